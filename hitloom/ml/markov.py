@@ -1,0 +1,65 @@
+"""The in-task solver for one shard of an absorbing Markov chain."""
+
+from collections.abc import Callable
+
+import numpy as np
+
+_RESIDUAL = 1e-13
+_RESTART = 30
+_MAX_DOUBLINGS = 64
+
+
+def absorption_chances(
+    source: np.ndarray, target: np.ndarray, share: np.ndarray, gains: np.ndarray, traffic: np.ndarray
+) -> np.ndarray:
+    """Solve ``x = gains + Qx`` for each column of ``gains``, where Q holds ``share`` at (source, target).
+
+    ``traffic`` is how often each state is left. Plain iteration would take as many steps as the longest
+    walk, and a crawler's walk is very long.
+    """
+    states = len(traffic)
+    target, share, gains = target.copy(), share.copy(), gains.copy()
+
+    # Links jump over states that have one way onward, twice as far each time, which flattens long chains.
+    is_corridor = np.bincount(source, minlength=states) == 1
+    way_onward = np.zeros(states, dtype=int)
+    way_onward[source] = np.arange(len(source))
+    for _ in range(_MAX_DOUBLINGS):
+        jumping = np.flatnonzero(is_corridor[target] & (share > 0))
+        if not len(jumping):
+            break
+        via = target[jumping]
+        np.add.at(gains, source[jumping], share[jumping, None] * gains[via])
+        share[jumping], target[jumping] = share[jumping] * share[way_onward[via]], target[way_onward[via]]
+
+    def onward(values: np.ndarray) -> np.ndarray:
+        return np.bincount(source, share * values[target], minlength=states)
+
+    solved = []
+    for gain in gains.T:
+        junctions = _minimize_residual(lambda x: (x - onward(x)) * ~is_corridor, gain * ~is_corridor, traffic)
+        solved.append(gain + onward(junctions))
+    return np.clip(np.column_stack(solved), 0, 1)
+
+
+def _minimize_residual(
+    apply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
+    """Restarted generalised conjugate residuals (Eisenstat, Elman and Schultz, 1983).
+
+    In the inner product weighted by traffic, I - Q is positive definite, so this always converges.
+    """
+    solution, residual, directions = np.zeros_like(wanted), wanted.copy(), []
+    while np.abs(residual).max() > _RESIDUAL:
+        direction, effect = residual.copy(), apply(residual)
+        for known, known_effect in directions:
+            overlap = np.sum(effect * known_effect * weight)
+            direction -= overlap * known
+            effect -= overlap * known_effect
+        length = np.sqrt(np.sum(effect * effect * weight))
+        direction, effect = direction / length, effect / length
+        step = np.sum(residual * effect * weight)
+        solution += step * direction
+        residual -= step * effect
+        directions = [*directions, (direction, effect)] if len(directions) < _RESTART else []
+    return solution
