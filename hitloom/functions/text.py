@@ -27,7 +27,10 @@ def blank_to_null(text: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """Text without its outer Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and text that starts and ends in visible ASCII needs none.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def decimal_number(text: Column) -> Column:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from hitloom import schemas
 from hitloom.functions.chance import uniform
 from hitloom.operators.reshape import literal_table
-from hitloom.operators.users import prior_user_history, user_averages
-from hitloom.skew.joins import salted_join
+from hitloom.operators.users import prior_user_history, with_profile
 from hitloom.skew.quantiles import quantiles_of_counts
 
 UNKNOWN = "unknown"
@@ -83,8 +82,7 @@ def modeling_dataset(sessions: DataFrame, history: str = "all") -> DataFrame:
     """
     schemas.require_columns(sessions, ["session_id", "converted", *SESSION_FEATURES], "the sessions")
     if history == "all":
-        known = user_averages(sessions).select("user_id", *HISTORY_FEATURES)
-        sessions = salted_join(sessions, known, "user_id", "left", "session_id")
+        sessions = with_profile(sessions, HISTORY_FEATURES)
     elif history == "prior":
         prior = (F.col(f"prior_{name}").alias(name) for name in HISTORY_FEATURES)
         sessions = sessions.join(prior_user_history(sessions).select("session_id", *prior), "session_id", "left")
@@ -115,5 +113,6 @@ def with_split(dataset: DataFrame, seed: int = 42) -> DataFrame:
     luck = uniform("entity_id", seed)
     draws = dataset.select("target", luck.alias("value"), F.lit(1).alias("rows"))
     cuts = quantiles_of_counts(draws, "target", SPLIT_ENDS).collect()
-    choices = (F.when((F.col("target") == cut.target) & (luck <= cut[name]), name) for cut in cuts for name in SPLIT_ENDS)
+    target = F.col("target")
+    choices = (F.when((target == cut.target) & (luck <= cut[name]), name) for cut in cuts for name in SPLIT_ENDS)
     return dataset.withColumn("split", F.coalesce(*choices, F.lit("test")))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from hitloom import schemas
 from hitloom.functions import text, timestamps
 from hitloom.functions.aggregates import total, varies
-from hitloom.operators.reshape import literal_table, side_by_side, spread_rows, stack
-from hitloom.skew.blocks import neighbour_pairs
+from hitloom.operators.reshape import literal_table, spread_rows, stack
+from hitloom.skew.blocks import count_steps, neighbour_pairs
+from hitloom.skew.heavy import by_key_weight
 from hitloom.skew.quantiles import column_quantiles
 
 VISIT_KEY = ("user_id", "source_session_id")
@@ -109,8 +110,21 @@ def attribute_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
-def hit_sequences(raw: DataFrame) -> DataFrame:
-    """One row on order within sessions: offsets that run backwards, and sessions that revisit a page."""
+def _sequences_whole(raw: DataFrame) -> DataFrame:
+    nulls_last = F.struct(F.isnull("hit_number"), "hit_number", F.isnull("hit_time_ms"), "hit_time_ms")
+    sessions = (
+        raw.select(*VISIT_KEY, "page_path", _number("hit_number"), _number("hit_time_ms"))
+        .groupBy(*VISIT_KEY)
+        .agg(
+            F.sort_array(F.collect_list(nulls_last))["hit_time_ms"].alias("offsets"),
+            (F.count("page_path") > F.size(F.collect_set("page_path"))).alias("revisits"),
+        )
+    )
+    reversals = count_steps(F.col("offsets"), lambda earlier, later: later < earlier)
+    return sessions.select("revisits", reversals.alias("reversals"))
+
+
+def _sequences_by_block(raw: DataFrame) -> DataFrame:
     # Rows that share a hit number are taken by rising offset, nulls last, so only their ends matter.
     numbered = (
         raw.select(*VISIT_KEY, _number("hit_number"), _number("hit_time_ms"))
@@ -120,21 +134,25 @@ def hit_sequences(raw: DataFrame) -> DataFrame:
             F.when(F.count("hit_time_ms") == F.count("*"), F.max("hit_time_ms")).alias("last_offset"),
         )
     )
-    reversals = neighbour_pairs(numbered, VISIT_KEY, ["first_offset", "last_offset"]).agg(
-        F.count_if(F.col("later.first_offset") < F.col("earlier.last_offset")).alias("decreasing_hit_time_rows")
-    )
-    revisits = (
-        raw.groupBy(*VISIT_KEY, "page_path")
-        .agg(F.count("page_path").alias("views"))
+    steps = neighbour_pairs(numbered, VISIT_KEY, ["first_offset", "last_offset"])
+    pages = raw.groupBy(*VISIT_KEY, "page_path").agg(F.count("page_path").alias("views"))
+    return (
+        stack([steps, pages])
         .groupBy(*VISIT_KEY)
-        .agg(F.max("views").alias("most_views"))
         .agg(
-            F.count("*").alias("total_sessions"),
-            F.count_if(F.col("most_views") > 1).alias("sessions_with_repeated_pages"),
+            (F.max("views") > 1).alias("revisits"),
+            F.count_if(F.col("later.first_offset") < F.col("earlier.last_offset")).alias("reversals"),
         )
+        .drop(*VISIT_KEY)
     )
-    return side_by_side(revisits, reversals).select(
-        "total_sessions", "decreasing_hit_time_rows", "sessions_with_repeated_pages"
+
+
+def hit_sequences(raw: DataFrame) -> DataFrame:
+    """One row on order within sessions: offsets that run backwards, and sessions that revisit a page."""
+    return by_key_weight(raw, VISIT_KEY, _sequences_whole, _sequences_by_block).agg(
+        F.count("*").alias("total_sessions"),
+        total("reversals").alias("decreasing_hit_time_rows"),
+        F.count_if("revisits").alias("sessions_with_repeated_pages"),
     )
 
 

@@ -102,18 +102,23 @@ def as_events(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return timed.withColumns(calendar).selectExpr(*schemas.EVENTS.names, *keep)
 
 
-def distinct_events(inspected: DataFrame) -> DataFrame:
+def distinct_events(valid: DataFrame) -> DataFrame:
     """One event per distinct valid row, with the number of raw rows behind it in ``copies``.
 
     Repeats are removed before the ten derived columns are added, which keeps the only shuffle narrow.
     """
-    distinct = valid_rows(inspected).groupBy(*schemas.RAW_COLUMNS).agg(F.count("*").alias("copies"))
+    distinct = valid.groupBy(*schemas.RAW_COLUMNS).agg(F.count("*").alias("copies"))
     return as_events(distinct, keep=["copies"])
 
 
+def counted_events(raw: DataFrame) -> DataFrame:
+    """:func:`distinct_events` straight from raw hits."""
+    return distinct_events(valid_rows(inspect_hits(raw)))
+
+
 def clean_hits(raw: DataFrame) -> DataFrame:
     """The event table of a raw export. Rows that differ stay, even if they claim the same hit number."""
-    return distinct_events(inspect_hits(raw)).drop("copies")
+    return counted_events(raw).drop("copies")
 
 
 def rejected_hits(raw: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.operators.journeys import shareable_journeys
 from hitloom.operators.outliers import FEATURES, Z_LIMIT, robust_z
-from hitloom.operators.reshape import literal_table, spread_rows, stack
+from hitloom.operators.reshape import spread_rows
 from hitloom.operators.scaling import select_features
 
 # Quantile sketches are off by at most one part in this many of a group's rows.
@@ -20,12 +20,16 @@ TAIL_QUANTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99}
 
 
 def column_cardinality(raw: DataFrame) -> DataFrame:
-    """Non-null rows and a HyperLogLog++ estimate of the distinct values of each export column."""
-    every_column = literal_table(raw.sparkSession, zip(schemas.RAW_COLUMNS), "column_name string")
-    cells = stack([raw.unpivot([], list(schemas.RAW_COLUMNS), "column_name", "value"), every_column])
-    return cells.groupBy("column_name").agg(
-        F.count("value").alias("non_null_rows"), F.approx_count_distinct("value", 0.01).alias("approx_distinct")
-    )
+    """Non-null rows and a HyperLogLog estimate of the distinct values of each export column."""
+
+    def describe(name: str) -> Column:
+        # Sketches ignore empty text, but not its hash.
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)
+        # A united sketch estimates from its registers alone, which no order of arrival can change.
+        estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias("approx_distinct")
+        return F.struct(F.lit(name).alias("column_name"), F.count(name).alias("non_null_rows"), estimate)
+
+    return raw.agg(F.array(*map(describe, schemas.RAW_COLUMNS)).alias("rows")).select(F.inline("rows"))
 
 
 def active_users(sessions: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:

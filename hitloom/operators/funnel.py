@@ -6,6 +6,7 @@
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from hitloom.functions.aggregates import REPORT_DECIMALS, first_in_session, last
 from hitloom.functions.stages import REPORT_FUNNEL, SHOP_FUNNEL, Stage
 from hitloom.operators.reshape import spread_rows
 from hitloom.skew.blocks import collect_in_order, hit_block
+from hitloom.skew.heavy import by_key_weight
 
 Stages = Sequence[Stage]
 
@@ -29,9 +31,9 @@ def stages_passed(stages: Stages) -> Column:
     return F.coalesce(*first_miss, F.lit(len(stages)))
 
 
-def gated_counts(stages: Stages) -> list[Column]:
-    """Over sessions with ``stages_passed``: all of them, and those that got through each stage."""
-    passed = F.col("stages_passed")
+def gated_counts(stages: Stages, passed: Column | None = None) -> list[Column]:
+    """All sessions, and those that ``passed`` each stage; by default, going by their stage flags."""
+    passed = stages_passed(stages) if passed is None else passed
     counts = (F.count_if(passed > index).alias(stage.name) for index, stage in enumerate(stages))
     return [F.count("*").alias("sessions"), *counts]
 
@@ -92,40 +94,43 @@ def touched_funnel(events: DataFrame, stages: Stages = REPORT_FUNNEL) -> DataFra
     return _stage_rows(counts, stages, measures)
 
 
-def _block_progress(stages: Stages) -> Column:
-    """For each number of stages reached before a block, the number reached after it."""
+def _matching_hits(stages: Stages) -> list[Column]:
+    hit = F.col("hit_number")
+    return [F.min(hit).alias("first_hit"), *(F.collect_list(F.when(s.matches(), hit)).alias(s.name) for s in stages)]
+
 
-    def first_from(hit_numbers: Column, start: Column) -> Column:
-        return F.array_min(F.filter(hit_numbers, lambda number: number >= start))
+def _walk(stages: Stages, reached: int) -> Column:
+    """Over :func:`_matching_hits`: the stages reached in order after these hits, given those reached before."""
 
     def advance(walk: Column, hit_numbers: Column) -> Column:
-        at = first_from(hit_numbers, walk["at"])
+        at = F.array_min(F.filter(hit_numbers, lambda number: number >= walk["at"]))
         return F.struct(at.alias("at"), (walk["reached"] + at.isNotNull().cast("int")).alias("reached"))
 
-    def walk_from(reached: int) -> Column:
-        start = F.struct(F.col("first_hit").alias("at"), F.lit(reached).alias("reached"))
-        return F.aggregate(F.array(*(stage.name for stage in stages[reached:])), start, advance)["reached"]
+    start = F.struct(F.col("first_hit").alias("at"), F.lit(reached).alias("reached"))
+    return F.aggregate(F.array(*(stage.name for stage in stages[reached:])), start, advance)["reached"]
+
+
+def _progress_whole(events: DataFrame, stages: Stages) -> DataFrame:
+    sessions = events.groupBy("session_id").agg(*_matching_hits(stages))
+    touched = ((F.size(stage.name) > 0).alias(stage.name) for stage in stages)
+    return sessions.select(_walk(stages, 0).alias("in_order"), *touched)
 
-    return F.array(*map(walk_from, range(len(stages))), F.lit(len(stages)))
+
+def _progress_by_block(events: DataFrame, stages: Stages) -> DataFrame:
+    """Each block becomes a small table from the stages reached before it to those reached after it."""
+    table = F.array(*(_walk(stages, reached) for reached in range(len(stages))), F.lit(len(stages)))
+    in_order = F.aggregate(collect_in_order("block", table), F.lit(0), lambda before, after: F.get(after, before))
+    touched = (F.max(F.size(stage.name) > 0).alias(stage.name) for stage in stages)
+    blocks = events.groupBy("session_id", hit_block()).agg(*_matching_hits(stages))
+    return blocks.groupBy("session_id").agg(in_order.alias("in_order"), *touched).drop("session_id")
 
 
 def ordered_funnel(events: DataFrame, stages: Stages = SHOP_FUNNEL) -> DataFrame:
     """The funnel with hit order enforced, beside the gated count. One hit may serve several stages."""
-    hit = F.col("hit_number")
-    blocks = events.groupBy("session_id", hit_block()).agg(
-        F.min(hit).alias("first_hit"),
-        *(F.collect_list(F.when(stage.matches(), hit)).alias(stage.name) for stage in stages),
-    )
-    sessions = blocks.groupBy("session_id").agg(
-        collect_in_order("block", _block_progress(stages)).alias("progress"),
-        *(F.max(F.size(stage.name) > 0).alias(stage.name) for stage in stages),
-    )
-    reached = sessions.select(
-        F.aggregate("progress", F.lit(0), lambda before, block: F.get(block, before)).alias("stages_passed"),
-        stages_passed(stages).alias("in_any_order"),
+    plans = (partial(plan, stages=stages) for plan in (_progress_whole, _progress_by_block))
+    counts = by_key_weight(events, ["session_id"], *plans).agg(
+        *gated_counts(stages, F.col("in_order")), F.struct(*gated_counts(stages)).alias("gated")
     )
-    in_any_order = (F.count_if(F.col("in_any_order") > index).alias(s.name) for index, s in enumerate(stages))
-    counts = reached.agg(*gated_counts(stages), F.struct(*in_any_order).alias("gated"))
 
     def measures(stage: Stage, count: Column, base: Column) -> dict[str, Column]:
         return {

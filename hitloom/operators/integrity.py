@@ -1,11 +1,13 @@
 """Checks that cleaned hits are safe to aggregate into sessions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitloom import schemas
 from hitloom.functions.aggregates import total, varies
-from hitloom.operators.reshape import stack
-from hitloom.skew.blocks import neighbour_pairs
+from hitloom.operators.reshape import stack, with_computed_once
+from hitloom.skew.blocks import count_steps, neighbour_pairs
+from hitloom.skew.heavy import by_key_weight
 
 # Columns that must hold one value throughout a session.
 CONSTANT_COLUMNS = (
@@ -30,8 +32,32 @@ class IntegrityError(ValueError):
     """Raised in strict mode when hits violate a session check."""
 
 
-def _violations(events: DataFrame) -> DataFrame:
-    """Rows of ``session_id`` and a count under each check; sound sessions have none."""
+def _attribute_checks() -> list[Column]:
+    return [
+        F.count_if(F.isnull("session_id")).alias("missing_session_id"),
+        *(varies(name).cast("long").alias(f"conflicting_{name}") for name in CONSTANT_COLUMNS),
+    ]
+
+
+def _check_whole(events: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("hit_number", "event_timestamp")))
+    sessions = events.groupBy("session_id").agg(*_attribute_checks(), in_order.alias("hits"))
+    hits = F.col("hits")
+
+    def shares_its_number(hit: Column, index: Column) -> Column:
+        return hit["hit_number"].isin(F.get(hits, index - 1)["hit_number"], F.get(hits, index + 1)["hit_number"])
+
+    def goes_back(earlier: Column, later: Column) -> Column:
+        return later["event_timestamp"] < earlier["event_timestamp"]
+
+    order_checks = {
+        "duplicate_hit_number": F.size(F.filter(hits, shares_its_number)).cast("long"),
+        "decreasing_timestamp": count_steps(hits, goes_back),
+    }
+    return sessions.withColumns(order_checks).select("session_id", *CHECKS)
+
+
+def _check_by_block(events: DataFrame) -> DataFrame:
     numbered = events.groupBy("session_id", "hit_number").agg(
         F.count("*").alias("hits"),
         F.min("event_timestamp").alias("earliest"),
@@ -40,22 +66,23 @@ def _violations(events: DataFrame) -> DataFrame:
     repeats = numbered.where("hits > 1").select("session_id", F.col("hits").alias("duplicate_hit_number"))
     # Hits that share a number are taken in time order, so time can only fall between two numbers.
     reversals = (
-        neighbour_pairs(numbered, ["session_id"], ["earliest", "latest", "hits"])
+        neighbour_pairs(numbered, ["session_id"], ["earliest", "latest"])
         .where(F.col("later.earliest") < F.col("earlier.latest"))
         .select("session_id", F.lit(1).alias("decreasing_timestamp"))
     )
-    per_session = events.groupBy("session_id").agg(
-        F.count_if(F.isnull("session_id")).alias("missing_session_id"),
-        *(varies(name).cast("long").alias(f"conflicting_{name}") for name in CONSTANT_COLUMNS),
-    )
-    conflicts = per_session.where(F.greatest(*per_session.columns[1:]) > 0)
-    return stack([repeats, reversals, conflicts])
+    found = stack([repeats, reversals, events.groupBy("session_id").agg(*_attribute_checks())])
+    return found.groupBy("session_id").agg(*(total(check).alias(check) for check in CHECKS))
+
+
+def _check_sessions(events: DataFrame) -> DataFrame:
+    schemas.require_columns(events, INPUT_COLUMNS, "the events")
+    return by_key_weight(events, ["session_id"], _check_whole, _check_by_block)
 
 
 def faulty_sessions(events: DataFrame) -> DataFrame:
     """One row per session that violates a check: a count under each check, and their names in ``reasons``."""
-    counts = _violations(events).groupBy("session_id").agg(*(total(check).alias(check) for check in CHECKS))
-    return counts.withColumn("reasons", F.concat_ws(",", *(F.when(F.col(check) > 0, check) for check in CHECKS)))
+    reasons = F.concat_ws(",", *(F.when(F.col(check) > 0, check) for check in CHECKS))
+    return with_computed_once(_check_sessions(events), "reasons", reasons).where(F.col("reasons") != "")
 
 
 def count_violations(violations: DataFrame) -> DataFrame:
@@ -66,7 +93,7 @@ def count_violations(violations: DataFrame) -> DataFrame:
 
 def integrity_checks(events: DataFrame) -> DataFrame:
     """One row per check with its ``violations``: hits for the first three checks, sessions for the conflicts."""
-    return count_violations(_violations(events))
+    return count_violations(_check_sessions(events))
 
 
 def require_no_violations(checks: DataFrame) -> None:

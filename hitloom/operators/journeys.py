@@ -1,49 +1,59 @@
 """Ordered journeys, the transitions in them, and the journeys that many sessions share."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.functions.aggregates import any_transaction
-from hitloom.operators.sessions import hit_aggregates
-from hitloom.skew.blocks import BLOCK_HITS, collect_in_order, hit_block, neighbour_pairs
-from hitloom.skew.joins import salt
+from hitloom.operators import sessions
+from hitloom.skew.blocks import collect_in_order, hit_block, neighbour_pairs
+from hitloom.skew.heavy import by_key_weight
+from hitloom.skew.joins import lookup_join, salt
+from hitloom.sources.scratch import materialize
 
 STEP_SEPARATOR = " → "
 MIN_PATTERN_SESSIONS = 5
 
 
-def _pieces(events: DataFrame, step: str) -> DataFrame:
-    """The ordered steps of each block of a session."""
-    return events.groupBy("session_id", hit_block()).agg(
-        collect_in_order("hit_number", step).alias("steps"), any_transaction().alias("converted")
-    )
+def _sequence_whole(events: DataFrame, step: str, also: Sequence[Column]) -> DataFrame:
+    return events.groupBy("session_id").agg(collect_in_order("hit_number", step).alias("event_sequence"), *also)
 
 
-def _assemble(pieces: DataFrame) -> DataFrame:
-    whole = pieces.groupBy("session_id").agg(
-        F.flatten(collect_in_order("block", "steps")).alias("event_sequence"), F.max("converted").alias("converted")
-    )
-    return whole.withColumns(
-        {
-            "journey_length": F.size("event_sequence").cast("long"),
-            "journey_text": F.array_join("event_sequence", STEP_SEPARATOR, ""),
-        }
-    )
+def _sequence_by_block(events: DataFrame, step: str, also: Sequence[Column]) -> DataFrame:
+    """Blocks are sorted in parallel, and only their packed arrays meet in the session's one output row."""
+    blocks = events.groupBy("session_id", hit_block()).agg(collect_in_order("hit_number", step).alias("steps"))
+    whole = blocks.groupBy("session_id").agg(F.flatten(collect_in_order("block", "steps")).alias("event_sequence"))
+    return whole.join(events.groupBy("session_id").agg(*also), "session_id") if also else whole
+
+
+def _describe_sequence() -> list[Column]:
+    return [
+        F.col("event_sequence"),
+        F.size("event_sequence").cast("long").alias("journey_length"),
+        F.array_join("event_sequence", STEP_SEPARATOR, "").alias("journey_text"),
+    ]
+
+
+def _sequences(events: DataFrame, step: str, also: Sequence[Column] = ()) -> DataFrame:
+    schemas.require_columns(events, [*schemas.EVENT_KEY, step], "the events")
+    plans = (partial(plan, step=step, also=also) for plan in (_sequence_whole, _sequence_by_block))
+    return by_key_weight(events, ["session_id"], *plans)
 
 
 def event_sequences(events: DataFrame, step: str = "event_name") -> DataFrame:
     """Each session's values of ``step`` in hit order: as an array, its length, and as text."""
-    schemas.require_columns(events, [*schemas.EVENT_KEY, step], "the events")
-    return _assemble(_pieces(events.withColumn("transactions", F.lit(0)), step)).drop("converted")
+    return _sequences(events, step).select("session_id", *_describe_sequence())
 
 
 def session_journeys(events: DataFrame) -> DataFrame:
     """The journey table: each session's whole sequence beside its timing, outcome, entry and exit."""
-    sequences = event_sequences(events)
-    totals = events.groupBy("session_id").agg(*hit_aggregates())
-    return sequences.join(totals, "session_id").select(
-        *sequences.columns,
+    schemas.require_columns(events, sessions.INPUT_COLUMNS, "the events")
+    return _sequences(events, "event_name", sessions.hit_aggregates()).select(
+        "session_id",
+        *_describe_sequence(),
         "user_id",
         "session_start",
         "session_end",
@@ -62,16 +72,20 @@ def session_journeys(events: DataFrame) -> DataFrame:
 def shareable_journeys(events: DataFrame, min_sessions: int) -> DataFrame:
     """The journeys that ``min_sessions`` sessions could have in common, with their ``converted`` flag.
 
-    Equal journeys are equally long. A very long session whose length too few others have can therefore be
-    left out before it is put together in one row.
+    Equal journeys are equally long. A huge session that is longer than every length which so many sessions
+    share can therefore be left out before it is put together in one row.
     """
-    lengths = events.groupBy("session_id").agg(F.count("*").alias("hits"))
-    unmatched = (
-        lengths.where(F.col("hits") > BLOCK_HITS)
-        .withColumn("peers", F.count("*").over(Window.partitionBy("hits")))
-        .where(F.col("peers") < min_sessions)
-    )
-    return _assemble(_pieces(events, "event_name").join(unmatched, "session_id", "left_anti"))
+    outcome = [any_transaction().alias("converted")]
+
+    def unless_unmatched(huge: DataFrame) -> DataFrame:
+        lengths = events.groupBy("session_id").agg(F.count("*").alias("hits")).groupBy("hits").count()
+        longest = lengths.where(F.col("count") >= min_sessions).agg(F.max("hits")).scalar()
+        matched = huge.groupBy("session_id").count().where(F.col("count") <= longest).drop("count")
+        hits = lookup_join(huge, materialize(matched, "matched-sessions"), "session_id", "left_semi", hit_block())
+        return _sequence_by_block(hits, "event_name", outcome)
+
+    whole = partial(_sequence_whole, step="event_name", also=outcome)
+    return by_key_weight(events, ["session_id"], whole, unless_unmatched).select(*_describe_sequence(), "converted")
 
 
 def count_patterns(journeys: DataFrame, min_sessions: int = MIN_PATTERN_SESSIONS) -> DataFrame:

@@ -1,96 +1,158 @@
 """The quality report: every audit of an export and the effect of cleaning, as one table of findings."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitloom.concurrency import run_together
 from hitloom.operators import audit
 from hitloom.operators.cleaning import cleaning_counts, export_columns
 from hitloom.operators.integrity import count_violations
-from hitloom.operators.reshape import literal_table, spread_rows, stack
+from hitloom.operators.reshape import literal_table
 from hitloom.operators.screening import ScreenedHits
 
 SUMMARY_SECTION = "summary"
 
-# Audit findings that the summary repeats, and the name they have there.
-_HEADLINES = {"duplicate_rows": "raw_duplicate_rows", "total_sessions": "raw_sessions"}
+# The counts that account for every raw row, and the section and metric that each repeats.
+_SUMMARY = {
+    "raw_rows": ("cleaning", "raw_rows"),
+    "raw_columns": ("input", "columns"),
+    "raw_duplicate_rows": ("duplicates", "duplicate_rows"),
+    "raw_sessions": ("hit_sequences", "total_sessions"),
+    "shared_visit_ids": ("visit_ids", "shared"),
+    "invalid_rows": ("cleaning", "invalid_rows"),
+    "duplicates_removed": ("cleaning", "duplicates_removed"),
+    "clean_rows": ("cleaning", "clean_rows"),
+    "clean_users": ("clean_users", "users"),
+    "clean_sessions": ("clean_sessions", "sessions"),
+    "faulty_sessions": ("set_aside", "sessions"),
+    "faulty_session_rows": ("set_aside", "hits"),
+}
 
 
-def _findings(section: str, result: DataFrame, items: Sequence[str] = ()) -> DataFrame:
-    """One finding per cell of a result. The ``items`` columns say what each row is about."""
-    metrics = [name for name in result.columns if name not in items]
-    cells = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in metrics)
-    item = " || '=' || ".join(items) or "CAST(NULL AS STRING)"
-    return result.selectExpr(
-        f"'{section}' AS section", f"{item} AS item", f"stack({len(metrics)}, {cells}) AS (metric, value)"
-    )
+class Finding(NamedTuple):
+    """One figure of the report, as text. ``item`` names the column or value that it is about, if any."""
 
+    section: str
+    item: str | None
+    metric: str
+    value: str | None
 
-def _with_headlines(findings: DataFrame) -> DataFrame:
-    headline = F.coalesce(*(F.when(F.col("metric") == old, new) for old, new in _HEADLINES.items()))
-    places = [
-        {"section": F.col("section"), "metric": F.col("metric")},
-        {"section": F.lit(SUMMARY_SECTION), "metric": headline},
-    ]
-    return spread_rows(findings, places, keep=["item", "value"]).where(F.isnotnull("metric"))
 
+class _Section(NamedTuple):
+    """A result of a fixed, small number of rows, and the columns that say what each row is about."""
 
-def audit_findings(raw: DataFrame, source_name: str) -> DataFrame:
-    """What the unfiltered export holds, as rows of ``section``, ``item``, ``metric`` and ``value`` (text)."""
-    facts = [
-        ("input", None, "name", source_name),
-        *(("input", name, "column_type", kind) for name, kind in raw.dtypes),
-        (SUMMARY_SECTION, None, "raw_columns", str(len(raw.columns))),
-    ]
-    hits = export_columns(raw)
-    shared = audit.shared_visit_ids(hits)
-    return stack(
-        [
-            literal_table(raw.sparkSession, facts, "section string, item string, metric string, value string"),
-            _findings("column_profile", audit.column_profile(hits), ["column_name"]),
-            _findings("top_categories", audit.top_categories(hits), ["column_name", "value"]),
-            _with_headlines(_findings("duplicates", audit.duplicates(hits))),
-            _findings("shared_visit_ids", shared, ["source_session_id"]),
-            _findings(SUMMARY_SECTION, shared.agg(F.count("hit_rows").alias("shared_visit_ids"))),
-            _findings("attribute_conflicts", audit.attribute_conflicts(hits), ["column_name"]),
-            _with_headlines(_findings("hit_sequences", audit.hit_sequences(hits))),
-            _findings("session_quantiles", audit.session_quantiles(hits), ["quantile_name"]),
-            _findings("date_coverage", audit.date_coverage(hits)),
-            _findings("numeric_ranges", audit.numeric_ranges(hits), ["column_name"]),
-        ]
-    )
-
-
-def cleaning_findings(raw: DataFrame, screened: ScreenedHits) -> DataFrame:
-    """What cleaning did to the export, in the layout of :func:`audit_findings`."""
-    clean, faults = screened.clean, screened.faults
-    sessions = clean.groupBy("session_id").agg(
-        F.count("*").alias("hits"),
-        F.count("event_timestamp").alias("timed_hits"),
-        (F.max("event_timestamp") >= F.min("event_timestamp")).alias("runs_forward"),
-    )
-    coverage = sessions.agg(
-        F.count("*").alias("clean_sessions"),
-        F.try_divide(F.sum("timed_hits"), F.sum("hits")).alias("parsed_timestamp_share"),
-        F.avg(F.col("runs_forward").cast("int")).alias("non_negative_duration_share"),
-    )
-    coverage_section = F.when(F.col("metric").endswith("_share"), "validation").otherwise(SUMMARY_SECTION)
-    set_aside = faults.agg(F.count("*").alias("faulty_sessions"))
-    set_aside_rows = screened.faulty_hits().agg(F.count("*").alias("faulty_session_rows"))
-    return stack(
-        [
-            _findings(SUMMARY_SECTION, cleaning_counts(raw, clean)),
-            _findings(SUMMARY_SECTION, clean.agg(F.count_distinct("user_id").alias("clean_users"))),
-            _findings(SUMMARY_SECTION, coverage).withColumn("section", coverage_section),
-            _findings(SUMMARY_SECTION, set_aside),
-            _findings(SUMMARY_SECTION, set_aside_rows),
-            _findings("integrity", count_violations(faults), ["check_name"]),
+    result: Callable[[], DataFrame]
+    items: Sequence[str] = ()
+
+
+def _gather(spark: SparkSession, sections: Mapping[str, _Section]) -> list[Finding]:
+    def findings(name: str, section: _Section) -> list[Finding]:
+        return [
+            Finding(name, "=".join(row[item] for item in section.items) or None, metric, _as_text(value))
+            for row in section.result().collect()
+            for metric, value in row.asDict().items()
+            if metric not in section.items
         ]
-    )
+
+    gathered = run_together(spark, {name: partial(findings, name, section) for name, section in sections.items()})
+    return [finding for part in gathered.values() for finding in part]
+
+
+def _as_text(value: object) -> str | None:
+    return None if value is None else str(value)
+
+
+def audit_findings(raw: DataFrame, source_name: str) -> list[Finding]:
+    """What the unfiltered export holds."""
+    hits = export_columns(raw)
+    sections = {
+        "column_profile": _Section(lambda: audit.column_profile(hits), ["column_name"]),
+        "top_categories": _Section(lambda: audit.top_categories(hits), ["column_name", "value"]),
+        "duplicates": _Section(lambda: audit.duplicates(hits)),
+        "visit_ids": _Section(lambda: audit.shared_visit_ids(hits).agg(F.count("*").alias("shared"))),
+        "attribute_conflicts": _Section(lambda: audit.attribute_conflicts(hits), ["column_name"]),
+        "hit_sequences": _Section(lambda: audit.hit_sequences(hits)),
+        "session_quantiles": _Section(lambda: audit.session_quantiles(hits), ["quantile_name"]),
+        "date_coverage": _Section(lambda: audit.date_coverage(hits)),
+        "numeric_ranges": _Section(lambda: audit.numeric_ranges(hits), ["column_name"]),
+    }
+    return [
+        Finding("input", None, "name", source_name),
+        Finding("input", None, "columns", str(len(raw.columns))),
+        *(Finding("column_types", name, "type", kind) for name, kind in raw.dtypes),
+        *_gather(raw.sparkSession, sections),
+    ]
+
+
+def cleaning_findings(raw: DataFrame, screened: ScreenedHits) -> list[Finding]:
+    """What cleaning and the session checks did to the export."""
+    clean = screened.clean
+
+    def clean_sessions() -> DataFrame:
+        sessions = clean.groupBy("session_id").agg(
+            F.count("*").alias("hits"),
+            F.count("event_timestamp").alias("timed_hits"),
+            (F.max("event_timestamp") >= F.min("event_timestamp")).cast("int").alias("runs_forward"),
+        )
+        return sessions.agg(
+            F.count("*").alias("sessions"),
+            F.try_divide(F.sum("timed_hits"), F.sum("hits")).alias("parsed_timestamp_share"),
+            F.avg("runs_forward").alias("non_negative_duration_share"),
+        )
+
+    def set_aside() -> DataFrame:
+        return screened.faulty_hits().agg(F.count_distinct("session_id").alias("sessions"), F.count("*").alias("hits"))
+
+    sections = {
+        "cleaning": _Section(lambda: cleaning_counts(raw, clean)),
+        "clean_users": _Section(lambda: clean.agg(F.count_distinct("user_id").alias("users"))),
+        "clean_sessions": _Section(clean_sessions),
+        "integrity": _Section(lambda: count_violations(screened.faults), ["check_name"]),
+        "set_aside": _Section(set_aside),
+    }
+    return _gather(raw.sparkSession, sections)
+
+
+def with_summary(findings: Sequence[Finding]) -> list[Finding]:
+    """The findings of audit and cleaning, led by their summary."""
+    values = {(finding.section, finding.metric): finding.value for finding in findings}
+    return [*(Finding(SUMMARY_SECTION, None, name, values[origin]) for name, origin in _SUMMARY.items()), *findings]
+
+
+def report_table(raw: DataFrame, findings: Iterable[Finding]) -> DataFrame:
+    """The findings as a table, with the list of shared visit ids, the one audit that grows with the export."""
+    shared = audit.shared_visit_ids(export_columns(raw)).unpivot("source_session_id", None, "metric", "value")
+    listed = shared.select(F.lit("shared_visit_ids"), "source_session_id", "metric", F.col("value").cast("string"))
+    layout = ", ".join(f"{name} string" for name in Finding._fields)
+    return literal_table(raw.sparkSession, findings, layout).union(listed)
 
 
 def report_summary(report: DataFrame) -> DataFrame:
     """The twelve counts of a stored report that account for every raw row."""
     summary = report.where(F.col("section") == SUMMARY_SECTION)
     return summary.select("metric", F.col("value").cast("long").alias("value"))
+
+
+def report_markdown(findings: Iterable[Finding]) -> str:
+    """The findings as a page for people: a table per section, with a row per item."""
+
+    def line(cells: Iterable[str | None]) -> str:
+        printable = (repr(cell or "")[1:-1].replace("|", "\\|") for cell in cells)
+        return f"| {' | '.join(printable)} |"
+
+    lines = ["# Quality report"]
+    for section, members in groupby(findings, key=lambda finding: finding.section):
+        rows: dict[str | None, dict[str, str | None]] = {}
+        for finding in members:
+            rows.setdefault(finding.item, {})[finding.metric] = finding.value
+        if None in rows:
+            rows = {metric: {"value": value} for metric, value in rows[None].items()}
+        header = ["", *next(iter(rows.values()))]
+        lines += ["", f"## {section.replace('_', ' ').capitalize()}", "", line(header), line(["---"] * len(header))]
+        lines += [line([item, *figures.values()]) for item, figures in rows.items()]
+    return "\n".join(lines) + "\n"

@@ -1,14 +1,16 @@
 """Reporting tables over sessions: headline figures, breakdowns, rankings and histograms."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.aggregates import REPORT_DECIMALS, any_transaction, total
-from hitloom.functions.timestamps import seconds_between
+from hitloom.functions.aggregates import REPORT_DECIMALS
 from hitloom.operators.journeys import count_transitions
-from hitloom.operators.reshape import side_by_side
-from hitloom.operators.users import user_averages
-from hitloom.skew.quantiles import column_quantiles, count_values, group_medians, quantiles_of_counts
+from hitloom.operators.reshape import side_by_side, stack
+from hitloom.operators.sessions import session_features
+from hitloom.operators.users import with_profile
+from hitloom.skew.quantiles import count_values, group_medians, quantiles_of_counts
 from hitloom.skew.windows import top_rows
 
 TOP_VALUES = 10
@@ -23,50 +25,54 @@ def _conversion() -> list[Column]:
     ]
 
 
-def _medians(frame: DataFrame, names: dict[str, str]) -> DataFrame:
-    """One row with the exact median of each column, under the name given for it."""
-    medians = column_quantiles(frame, list(names), {"median": 0.5})
-    return medians.agg(
-        *(F.max(F.when(F.col("feature") == column, F.col("median"))).alias(name) for column, name in names.items())
-    )
+def _column_figures(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row, from one scan, with a struct of ``rows``, ``sum``, ``mean`` and ``median`` for each column."""
+    counts = count_values(frame, columns)
+    sums = counts.groupBy("feature").agg(F.sum(F.col("value") * F.col("rows")).alias("sum"))
+    figures = stack([sums, quantiles_of_counts(counts, "feature", {"median": 0.5})])
+
+    def describe(column: str) -> Column:
+        rows, amount, median = (
+            F.max(F.when(F.col("feature") == column, F.col(figure))) for figure in ("rows", "sum", "median")
+        )
+        return F.struct(
+            F.coalesce(rows, F.lit(0)).alias("rows"),
+            F.coalesce(amount, F.lit(0)).alias("sum"),
+            (amount / rows).alias("mean"),
+            median.alias("median"),
+        ).alias(column)
+
+    return figures.agg(*map(describe, columns))
 
 
 def headline_metrics(sessions: DataFrame) -> DataFrame:
     """One row over all sessions: volume, duration, depth and conversion."""
-    totals = sessions.agg(
-        *_conversion(),
-        F.avg("session_duration_seconds").alias("average_duration_seconds"),
-        F.avg("event_count").alias("average_events_per_session"),
-        F.avg("navigation_depth").alias("average_page_hits_per_session"),
-    )
-    median = _medians(sessions, {"session_duration_seconds": "median_duration_seconds"})
-    return side_by_side(totals, median).select(
-        F.col("sessions").alias("total_sessions"),
-        "average_duration_seconds",
-        "median_duration_seconds",
-        "average_events_per_session",
-        "average_page_hits_per_session",
-        "converted_sessions",
-        "conversion_rate",
+    columns = ["session_duration_seconds", "event_count", "navigation_depth", "converted"]
+    return _column_figures(sessions, columns).selectExpr(
+        "converted.rows AS total_sessions",
+        "session_duration_seconds.mean AS average_duration_seconds",
+        "session_duration_seconds.median AS median_duration_seconds",
+        "event_count.mean AS average_events_per_session",
+        "navigation_depth.mean AS average_page_hits_per_session",
+        "CAST(converted.sum AS LONG) AS converted_sessions",
+        "converted.mean AS conversion_rate",
     )
 
 
 def period_overview(events: DataFrame) -> DataFrame:
     """One row straight from cleaned hits: volume, visitors, conversion and the typical session."""
-    sessions = events.groupBy("session_id").agg(
-        F.count("*").alias("hits"),
-        F.count_distinct("page_path").alias("pages"),
-        seconds_between(F.min("event_timestamp"), F.max("event_timestamp")).alias("duration"),
-        any_transaction().cast("int").alias("converted"),
+    columns = ["session_duration_seconds", "event_count", "unique_page_count", "converted"]
+    visitors = events.agg(F.count_distinct("user_id").alias("users"))
+    return side_by_side(_column_figures(session_features(events), columns), visitors).selectExpr(
+        "CAST(event_count.sum AS LONG) AS events",
+        "users",
+        "converted.rows AS sessions",
+        "CAST(converted.sum AS LONG) AS converted_sessions",
+        "converted.mean AS conversion_rate",
+        "session_duration_seconds.median AS median_duration_seconds",
+        "event_count.median AS median_events_per_session",
+        "unique_page_count.median AS median_unique_pages",
     )
-    typical = {
-        "duration": "median_duration_seconds",
-        "hits": "median_events_per_session",
-        "pages": "median_unique_pages",
-    }
-    volume = events.groupBy("user_id").count().agg(total("count").alias("events"), F.count("user_id").alias("users"))
-    outcomes = sessions.withColumn("converted", F.col("converted") == 1).agg(*_conversion())
-    return side_by_side(volume, outcomes, _medians(sessions, typical))
 
 
 def conversion_by(sessions: DataFrame, *dimensions: str) -> DataFrame:
@@ -88,25 +94,14 @@ def device_overview(sessions: DataFrame) -> DataFrame:
 
 def device_behavior(sessions: DataFrame) -> DataFrame:
     """Conversion, engagement and the return frequency of the visitors behind the sessions, by device."""
-    # Rolled up to a row per visitor and device first, so the join meets no busy visitor.
-    usage = sessions.groupBy("user_id", "device_type").agg(
-        F.count("*").alias("sessions"),
-        F.count_if("converted").alias("converted"),
-        F.sum("event_count").alias("events"),
-        F.sum("navigation_depth").alias("depth"),
-    )
-    returns = user_averages(sessions).select("user_id", "return_frequency")
-    count = F.sum("sessions")
     return (
-        usage.join(returns, "user_id", "left")
+        with_profile(sessions, ["return_frequency"])
         .groupBy("device_type")
         .agg(
-            count.alias("sessions"),
-            (F.sum("converted") / count).alias("conversion_rate"),
-            (F.sum("events") / count).alias("avg_event_count"),
-            (F.sum("depth") / count).alias("avg_navigation_depth"),
-            (F.sum(F.col("sessions") * F.col("return_frequency")) / count).alias("avg_return_frequency"),
+            *_conversion(),
+            *(F.avg(name).alias(f"avg_{name}") for name in ("event_count", "navigation_depth", "return_frequency")),
         )
+        .drop("converted_sessions")
     )
 
 

@@ -3,10 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hitloom import schemas
-from hitloom.operators.cleaning import distinct_events, inspect_hits
+from hitloom.functions.text import strip
+from hitloom.operators.audit import VISIT_KEY
+from hitloom.operators.cleaning import counted_events, distinct_events, export_columns, inspect_hits, valid_rows
 from hitloom.operators.integrity import faulty_sessions
+from hitloom.skew.heavy import by_key_weight
 from hitloom.skew.joins import lookup_join, measure_bytes
 from hitloom.sources.scratch import materialize
 
@@ -32,8 +36,21 @@ class ScreenedHits:
         return lookup_join(self.clean, reasons, "session_id", how, "event_timestamp", self.fault_bytes)
 
 
+def _clean_by_visit(raw: DataFrame) -> DataFrame:
+    return distinct_events(valid_rows(inspect_hits(raw)).repartition(*VISIT_KEY))
+
+
+def clean_by_session(raw: DataFrame) -> DataFrame:
+    """Distinct events, with the hits of each ordinary session in one partition.
+
+    The shuffle that removes repeats gathers them for free, and later steps then shuffle one row per session.
+    """
+    visit = [strip(F.col(name)) for name in VISIT_KEY]
+    return by_key_weight(export_columns(raw), visit, _clean_by_visit, counted_events)
+
+
 def screen_hits(raw: DataFrame) -> ScreenedHits:
     """Clean raw hits and check their sessions, storing both results for the steps that follow."""
-    clean = materialize(distinct_events(inspect_hits(raw)), "clean-hits")
+    clean = materialize(clean_by_session(raw), "clean-hits")
     faults = materialize(faulty_sessions(clean), "faulty-sessions")
     return ScreenedHits(clean, faults, measure_bytes(faults.select("session_id", "reasons")))

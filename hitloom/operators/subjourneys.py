@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from hitloom.functions.aggregates import any_transaction
 from hitloom.operators.journeys import MIN_PATTERN_SESSIONS, STEP_SEPARATOR
 from hitloom.operators.reshape import stack
-from hitloom.skew.blocks import BLOCK_HITS, collect_in_order, hit_block
-from hitloom.skew.joins import lookup_join, measure_bytes, salted_join
+from hitloom.skew.blocks import collect_in_order, hit_block
+from hitloom.skew.heavy import by_key_weight
+from hitloom.skew.joins import lookup_join, salted_join
 from hitloom.sources.scratch import materialize
 
 MAX_STEPS = 4
@@ -45,16 +46,9 @@ def _witnesses(hits: DataFrame) -> DataFrame:
 def _weighted_sequences(events: DataFrame) -> DataFrame:
     """Distinct step sequences in ``rest``, with the ``sessions`` and ``converted_sessions`` behind each."""
     hits = events.select("session_id", "hit_number", "event_name", "transactions")
-    long_sessions = hits.groupBy("session_id").count().where(F.col("count") > BLOCK_HITS).drop("count")
-    long_sessions = materialize(long_sessions, "long-sessions")
-    if size := measure_bytes(long_sessions):
-        long, ordinary = (
-            lookup_join(hits, long_sessions, "session_id", how, hit_block(), size)
-            for how in ("left_semi", "left_anti")
-        )
-        hits = ordinary.unionByName(_witnesses(long))
     return (
-        hits.groupBy("session_id")
+        by_key_weight(hits, ["session_id"], lambda ordinary: ordinary, _witnesses)
+        .groupBy("session_id")
         .agg(collect_in_order("hit_number", "event_name").alias("rest"), any_transaction().alias("converted"))
         .groupBy("rest")
         .agg(F.count("*").alias("sessions"), F.count_if("converted").alias("converted_sessions"))

@@ -1,12 +1,16 @@
 """Behaviour profiles of visitors, over all their sessions or as known at the start of each."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.functions.aggregates import ratio_or_zero
 from hitloom.functions.timestamps import hour_start
 from hitloom.operators.reshape import stack
+from hitloom.skew.heavy import by_key_weight
+from hitloom.skew.joins import salted_join
 from hitloom.skew.quantiles import group_medians
 from hitloom.skew.windows import running_totals
 
@@ -38,83 +42,121 @@ _MEANS = {
     "repeated_action_frequency": "repeated_action_count",
 }
 INPUT_COLUMNS = ("user_id", "session_start", *_MEANS.values())
+_PRIOR_MEANS = {name: column for name, column in _MEANS.items() if name != "avg_unique_action_count"}
+_PRIOR_AMOUNTS = ["sessions", "days", *_PRIOR_MEANS.values()]
+_DURATION, _MEDIAN = "session_duration_seconds", "median_session_duration_seconds"
 _MICROS = 1_000_000
 
 
 def _addend(column: str) -> Column:
     """Durations are added as whole microseconds, so the order of addition leaves no trace in a mean."""
-    return F.rint(F.col(column) * _MICROS) if column == "session_duration_seconds" else F.col(column)
+    return F.rint(F.col(column) * _MICROS) if column == _DURATION else F.col(column)
 
 
 def _mean(column: str, amount: Column, count: Column) -> Column:
     mean = ratio_or_zero(amount, count)
-    return mean / _MICROS if column == "session_duration_seconds" else mean
+    return mean / _MICROS if column == _DURATION else mean
 
 
 def _start_day() -> Column:
-    return F.col("session_start").cast("date").alias("day")
+    return F.col("session_start").cast("date")
 
 
-def user_averages(sessions: DataFrame) -> DataFrame:
-    """Every profile feature but the median. Sessions are rolled up by visitor and day, then by visitor."""
-    schemas.require_columns(sessions, INPUT_COLUMNS, "the sessions")
-    days = sessions.groupBy("user_id", _start_day()).agg(
-        F.count("*").alias("sessions"),
+def _sums() -> list[Column]:
+    return [
+        F.count("*").alias("session_count"),
         F.min("session_start").alias("first_seen"),
         F.max("session_start").alias("last_seen"),
         *(F.sum(_addend(column)).alias(column) for column in _MEANS.values()),
-    )
-    count = F.sum("sessions")
-    users = days.groupBy("user_id").agg(
-        count.alias("session_count"),
-        F.sum("event_count").alias("total_events"),
-        F.count("day").alias("active_days"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        *(_mean(column, F.sum(column), count).alias(name) for name, column in _MEANS.items()),
-    )
-    return users.withColumns(
-        {
-            "sessions_per_user": F.col("session_count"),
-            "avg_events_per_session": F.col("events_per_session"),
-            "return_frequency": F.try_divide("session_count", "active_days"),
-        }
+    ]
+
+
+def _aggregate_whole(sessions: DataFrame) -> DataFrame:
+    days = F.size(F.collect_set(_start_day())).cast("long").alias("active_days")
+    return sessions.groupBy("user_id").agg(*_sums(), days, F.median(_DURATION).alias(_MEDIAN))
+
+
+def _aggregate_by_value(sessions: DataFrame) -> DataFrame:
+    sums = sessions.groupBy("user_id").agg(*_sums(), F.count_distinct(_start_day()).alias("active_days"))
+    return sums.join(group_medians(sessions, "user_id", _DURATION, _MEDIAN), "user_id", "left")
+
+
+def _as_profiles(aggregated: DataFrame) -> DataFrame:
+    count = F.col("session_count")
+    means = {name: _mean(column, F.col(column), count) for name, column in _MEANS.items()}
+    derived = {
+        **means,
+        "total_events": F.col("event_count"),
+        "sessions_per_user": count,
+        "avg_events_per_session": means["events_per_session"],
+        "return_frequency": F.try_divide(count, "active_days"),
+    }
+    return aggregated.select(
+        "user_id",
+        *(derived.get(n, F.col(n)).alias(n, metadata={"comment": text}) for n, text in PROFILE_FEATURES.items()),
     )
 
 
 def user_behavior(sessions: DataFrame) -> DataFrame:
     """One profile per visitor. Each column carries its entry of ``PROFILE_FEATURES`` as a comment."""
-    averages = user_averages(sessions)
-    medians = group_medians(sessions, "user_id", "session_duration_seconds", "median_session_duration_seconds")
-    described = (F.col(name).alias(name, metadata={"comment": text}) for name, text in PROFILE_FEATURES.items())
-    return averages.join(medians, "user_id", "left").select("user_id", *described)
+    schemas.require_columns(sessions, INPUT_COLUMNS, "the sessions")
+    return _as_profiles(by_key_weight(sessions, ["user_id"], _aggregate_whole, _aggregate_by_value))
 
 
-def prior_user_history(sessions: DataFrame) -> DataFrame:
-    """For each session, its visitor's profile over the sessions that had ended before it began.
+def with_profile(sessions: DataFrame, features: Iterable[str]) -> DataFrame:
+    """Each session with some features of its visitor's profile."""
+    schemas.require_columns(sessions, ["session_id", *INPUT_COLUMNS], "the sessions")
+    wanted = ["user_id", *features]
 
-    Session starts and ends are laid on one timeline per visitor. Ends add to running totals and starts read
-    them, so no session is ever paired with another.
-    """
-    means = {name: column for name, column in _MEANS.items() if name != "avg_unique_action_count"}
-    amounts = ["sessions", "days", *means.values()]
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows.join(_as_profiles(_aggregate_whole(rows)).select(*wanted), "user_id", "left")
+
+    def scattered(rows: DataFrame) -> DataFrame:
+        profiles = _as_profiles(_aggregate_by_value(rows)).select(*wanted)
+        return salted_join(rows, profiles, "user_id", "left", "session_id")
+
+    return by_key_weight(sessions, ["user_id"], gathered, scattered)
+
+
+def _timeline(sessions: DataFrame) -> DataFrame:
+    """A row for each session's start, one for its end, and one for the first end of each active day."""
     starts = sessions.select("user_id", F.col("session_start").alias("at"), "session_id")
     ends = sessions.select(
         "user_id",
         F.col("session_end").alias("at"),
         F.lit(1).alias("sessions"),
-        *(_addend(column).alias(column) for column in means.values()),
+        *(_addend(column).alias(column) for column in _PRIOR_MEANS.values()),
     )
-    new_days = sessions.groupBy("user_id", _start_day()).agg(F.min("session_end").alias("at"), F.lit(1).alias("days"))
-    timeline = stack([starts, ends, new_days.drop("day")]).fillna(0, amounts)
+    days = sessions.groupBy("user_id", _start_day()).agg(F.min("session_end").alias("at"))
+    return stack([starts, ends, days.select("user_id", "at", F.lit(1).alias("days"))]).fillna(0, _PRIOR_AMOUNTS)
+
+
+def prior_user_history(sessions: DataFrame) -> DataFrame:
+    """For each session, its visitor's profile over the sessions that had ended before it began.
 
+    Session starts and ends are laid on one timeline per visitor. Ends add to running totals and starts read
+    them, so no session is ever paired with another.
+    """
+    schemas.require_columns(sessions, ["session_id", "session_end", *INPUT_COLUMNS], "the sessions")
     starts_first = ["at", F.isnull("session_id")]
-    known = running_totals(timeline, "user_id", starts_first, hour_start(F.col("at")), amounts)
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        so_far = Window.partitionBy("user_id").orderBy(*starts_first).rowsBetween(Window.unboundedPreceding, 0)
+        return _timeline(rows).withColumns({f"running_{name}": F.sum(name).over(so_far) for name in _PRIOR_AMOUNTS})
+
+    def hour_by_hour(rows: DataFrame) -> DataFrame:
+        summed = running_totals(_timeline(rows), "user_id", starts_first, hour_start(F.col("at")), _PRIOR_AMOUNTS)
+        return summed.drop(*(f"total_{name}" for name in _PRIOR_AMOUNTS))
+
     count = F.col("running_sessions")
-    return known.where(F.isnotnull("session_id")).select(
-        "session_id",
-        "user_id",
-        count.alias("prior_session_count"),
-        *(_mean(column, F.col(f"running_{column}"), count).alias(f"prior_{name}") for name, column in means.items()),
-        ratio_or_zero(count, "running_days").alias("prior_return_frequency"),
+    return (
+        by_key_weight(sessions, ["user_id"], gathered, hour_by_hour)
+        .where(F.isnotnull("session_id"))
+        .select(
+            "session_id",
+            "user_id",
+            count.alias("prior_session_count"),
+            *(_mean(c, F.col(f"running_{c}"), count).alias(f"prior_{name}") for name, c in _PRIOR_MEANS.items()),
+            ratio_or_zero(count, "running_days").alias("prior_return_frequency"),
+        )
     )

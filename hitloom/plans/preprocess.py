@@ -1,26 +1,23 @@
 """Jobs that turn a raw export into events, sessions and a quality report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom import schemas
+from hitloom.concurrency import run_together
 from hitloom.operators import cleaning, integrity, quality
-from hitloom.operators.screening import screen_hits
+from hitloom.operators.screening import ScreenedHits, screen_hits
 from hitloom.operators.sessions import session_features
 from hitloom.sources import delimited, files
 from hitloom.sources.scratch import materialize
 from hitloom.sources.tables import read_export, read_table, write_table, write_tables
 
 
-def _open_export(spark: SparkSession, export: str) -> tuple[DataFrame, str]:
-    """The raw hits, fit for many scans: a CSV export is parsed once into columnar, splittable form."""
-    raw, path = read_export(spark, export)
-    return materialize(raw, "raw-hits") if delimited.is_csv(path) else raw, path
-
-
 def clean_export(spark: SparkSession, export: str, output: str) -> dict[str, DataFrame]:
     """Write the distinct valid hits of an export, and counts that account for all its rows."""
     raw, _ = read_export(spark, export)
-    clean = write_table(cleaning.distinct_events(cleaning.inspect_hits(raw)), files.join(output, "clean_hits"))
+    clean = write_table(cleaning.counted_events(raw), files.join(output, "clean_hits"))
     counts = cleaning.cleaning_counts(raw, clean)
     return {"clean_hits": clean} | write_tables(spark, {"cleaning_counts": counts}, output)
 
@@ -31,11 +28,24 @@ def quarantine_export(spark: SparkSession, export: str, output: str) -> dict[str
     return write_tables(spark, {"rejected_hits": cleaning.rejected_hits(raw)}, output)
 
 
+def _audit_and_screen(spark: SparkSession, export: str) -> tuple[DataFrame, list[quality.Finding], ScreenedHits]:
+    raw, path = read_export(spark, export)
+    if delimited.is_csv(path):
+        # The audits scan the export many times, so it is parsed once into columnar, splittable form.
+        raw = materialize(raw, "raw-hits")
+    steps = {"audit": lambda: quality.audit_findings(raw, path), "screen": lambda: screen_hits(raw)}
+    return raw, *run_together(spark, steps).values()
+
+
+def _write_report(raw: DataFrame, audited: list[quality.Finding], screened: ScreenedHits, output: str) -> DataFrame:
+    findings = quality.with_summary(audited + quality.cleaning_findings(raw, screened))
+    files.write_text(raw.sparkSession, files.join(output, "quality_report.md"), quality.report_markdown(findings))
+    return write_table(quality.report_table(raw, findings), files.join(output, "quality_report"))
+
+
 def report_quality(spark: SparkSession, export: str, output: str) -> dict[str, DataFrame]:
-    """Write only the quality report of an export."""
-    raw, path = _open_export(spark, export)
-    report = quality.audit_findings(raw, path).unionByName(quality.cleaning_findings(raw, screen_hits(raw)))
-    return write_tables(spark, {"quality_report": report}, output)
+    """Write only the quality report of an export, as a table and as a Markdown page."""
+    return {"quality_report": _write_report(*_audit_and_screen(spark, export), output)}
 
 
 def preprocess(spark: SparkSession, export: str, output: str, strict: bool = False) -> dict[str, DataFrame]:
@@ -44,19 +54,18 @@ def preprocess(spark: SparkSession, export: str, output: str, strict: bool = Fal
     Sessions that fail an integrity check are set aside whole; with ``strict``, they stop the job before any
     table is written.
     """
-    raw, path = _open_export(spark, export)
-    screened = screen_hits(raw)
+    raw, audited, screened = _audit_and_screen(spark, export)
     if strict:
         integrity.require_no_violations(integrity.count_violations(screened.faults))
-    events = screened.sound_hits()
-    tables = {
-        "events": events,
-        "sessions": session_features(events),
-        "rejected_hits": cleaning.rejected_hits(raw),
-        "faulty_session_hits": screened.faulty_hits(),
-        "quality_report": quality.audit_findings(raw, path).unionByName(quality.cleaning_findings(raw, screened)),
+    events, path = screened.sound_hits(), partial(files.join, output)
+    writes = {
+        "events": lambda: write_table(events, path("events"), partition_by="event_date"),
+        "sessions": lambda: write_table(session_features(events), path("sessions")),
+        "rejected_hits": lambda: write_table(cleaning.rejected_hits(raw), path("rejected_hits")),
+        "faulty_session_hits": lambda: write_table(screened.faulty_hits(), path("faulty_session_hits")),
+        "quality_report": lambda: _write_report(raw, audited, screened, output),
     }
-    return write_tables(spark, tables, output, partition_by={"events": "event_date"})
+    return run_together(spark, writes)
 
 
 def build_sessions(spark: SparkSession, events: str, output: str, strict: bool = False) -> dict[str, DataFrame]:

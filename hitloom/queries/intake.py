@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.operators import cleaning, integrity, landing, late
-from hitloom.operators.screening import screen_hits
+from hitloom.operators.screening import clean_by_session, screen_hits
 from hitloom.plans import ingest, preprocess, updates
 from hitloom.queries.inputs import fresh_output, table, table_path
 from hitloom.sources import files
@@ -42,7 +42,7 @@ def clean_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows cleaning rejects, removes as repeats and keeps."""
     raw = table(spark, data_dir, "raw_hits")
-    return cleaning.cleaning_counts(raw, cleaning.distinct_events(cleaning.inspect_hits(raw)))
+    return cleaning.cleaning_counts(raw, cleaning.counted_events(raw))
 
 
 def rejected_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def rejected_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each session check among the cleaned raw hits."""
-    events = cleaning.clean_hits(table(spark, data_dir, "raw_hits")).select(*integrity.INPUT_COLUMNS)
+    events = clean_by_session(table(spark, data_dir, "raw_hits")).select(*integrity.INPUT_COLUMNS)
     return integrity.integrity_checks(materialize(events, "clean-hits"))
 
 

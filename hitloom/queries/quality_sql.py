@@ -77,7 +77,8 @@ AUDIT_DATE_COVERAGE = f"""
         count(*) FILTER (NOT coalesce(happened::DATE = source_day, false)) AS date_mismatch_rows
     FROM (
         SELECT {source_date("event_date")} AS source_day, {number("session_start_epoch")} AS began,
-            if({in_range("began")}, make_timestamp((began::DECIMAL(18, 6) * 1000000::HUGEINT)::BIGINT), NULL) AS started,
+            if({in_range("began")}, make_timestamp((began::DECIMAL(18, 6) * 1000000::HUGEINT)::BIGINT), NULL)
+                AS started,
             if({in_range("(began + millis / 1000)")}, started + to_microseconds(floor(millis * 1000)::BIGINT), NULL)
                 AS happened
         FROM ({_NUMBERED}))"""

@@ -4,7 +4,7 @@ A session is cut into blocks of consecutive hit numbers. Blocks are worked on in
 short summary of each meets the rest of its session. Nearly all sessions fit into one block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,12 @@ def collect_in_order(position: str, value: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct(position, item)))["item"]
 
 
+def count_steps(ordered: Column, condition: Callable[[Column, Column], Column]) -> Column:
+    """How many elements of an array meet ``condition(the element before, the element)``."""
+    meeting = F.filter(ordered, lambda item, index: condition(F.get(ordered, index - 1), item))
+    return F.size(meeting).cast("long")
+
+
 def neighbour_pairs(hits: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Every two rows of a session that follow each other, as the structs ``earlier`` and ``later``.
 

@@ -47,9 +47,9 @@ def quantiles_of_counts(counts: DataFrame, key: str, levels: Mapping[str, float]
     so_far = Window.partitionBy("group", "slice").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     placed = sliced.join(wanted, ["group", "slice"]).withColumn("before", before + F.sum(rows).over(so_far) - rows)
     return (
-        placed.groupBy("group")
+        placed.select("*", "group.*")
+        .groupBy(key)
         .agg(F.max("size").alias("rows"), *(_interpolate(at).alias(name) for name, at in positions.items()))
-        .select("group.*", "rows", *levels)
     )
 
 

@@ -100,12 +100,7 @@ def write_table(
     return stored if partition_by is None else stored.select(*frame.columns)
 
 
-def write_tables(
-    spark: SparkSession, frames: Mapping[str, DataFrame], folder: str, partition_by: Mapping[str, str] | None = None
-) -> dict[str, DataFrame]:
+def write_tables(spark: SparkSession, frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Overwrite several tables of a folder side by side, and return them as stored."""
-    writes = {
-        name: partial(write_table, frame, files.join(folder, name), (partition_by or {}).get(name))
-        for name, frame in frames.items()
-    }
+    writes = {name: partial(write_table, frame, files.join(folder, name)) for name, frame in frames.items()}
     return run_together(spark, writes)

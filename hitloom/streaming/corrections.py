@@ -81,5 +81,4 @@ def count_progress(notes: DataFrame, stages: funnel.Stages) -> DataFrame:
         first_in_session("source_event_date").alias("source_event_date"),
         *(F.max(stage.name).alias(stage.name) for stage in stages),
     )
-    passed = sessions.withColumn("stages_passed", funnel.stages_passed(stages))
-    return passed.groupBy("source_event_date").agg(*funnel.gated_counts(stages))
+    return sessions.groupBy("source_event_date").agg(*funnel.gated_counts(stages))

@@ -24,7 +24,7 @@ from hitloom.streaming.feeds import Feed, wait_for
 def stream_clean_hits(spark: SparkSession, raw_hits: Feed, output: str) -> dict[str, DataFrame]:
     """Append each valid hit once to ``live_events``, and every invalid row to ``live_rejected_hits``."""
     inspected = cleaning.inspect_hits(raw_hits.read(spark, schemas.RAW_HITS))
-    streams = {"live_events": state.first_sightings(inspected), "live_rejected_hits": cleaning.invalid_rows(inspected)}
+    streams = {"live_events": state.new_events(inspected), "live_rejected_hits": cleaning.invalid_rows(inspected)}
     writers = {
         name: rows.writeStream.format("parquet").option("path", files.join(output, name))
         for name, rows in streams.items()

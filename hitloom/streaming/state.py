@@ -4,6 +4,10 @@ Streams cannot count distinct values, and a set per key would grow without bound
 pass a deduplication, where each is a key of its own, and the aggregation just counts their first sightings.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +18,34 @@ from hitloom.operators import cleaning, sessions
 from hitloom.operators.reshape import stack
 
 
-def first_sightings(inspected: DataFrame) -> DataFrame:
+def _first_sightings(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of each key in the whole stream.
+
+    A streaming deduplication shuffles every row, so one task would get all the copies of a common key. They
+    are thinned out within each Arrow batch first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
+            first = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(first["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)
+
+
+def new_events(inspected: DataFrame) -> DataFrame:
     """Each valid hit as an event, when its first copy arrives. The state holds 16 bytes per hit."""
     identity = fingerprint(schemas.RAW_COLUMNS)
-    return cleaning.as_events(cleaning.valid_rows(inspected).withColumns(identity).dropDuplicates(list(identity)))
+    valid = cleaning.valid_rows(inspected).select(*schemas.RAW_COLUMNS).withColumns(identity)
+    return cleaning.as_events(_first_sightings(valid, list(identity)))
 
 
 def running_sessions(events: DataFrame) -> DataFrame:
     """The row of the session table for every session, renewed whenever one of its hits arrives."""
     hits = events.select(*sessions.INPUT_COLUMNS)
-    facts = stack([hits, sessions.distinct_values(hits)])
+    values = sessions.session_values(hits)
+    facts = stack([hits, _first_sightings(values, values.columns)])
     totals = facts.groupBy("session_id").agg(*sessions.hit_aggregates(), *sessions.variety_aggregates())
     return sessions.as_sessions(totals)
 
@@ -32,10 +54,10 @@ def running_hourly_traffic(events: DataFrame) -> DataFrame:
     """Hits, page hits, and exact sessions and visitors for every UTC hour and device category."""
     cell = ["hour_start", "device_type"]
     hits = events.withColumn("hour_start", hour_start(F.col("event_timestamp")))
-    newcomers = hits.unpivot(cell, ["session_id", "user_id"], "kind", "id").dropDuplicates()
+    ids = hits.unpivot(cell, ["session_id", "user_id"], "kind", "id")
     kind = F.col("kind")
     return (
-        stack([hits.select(*cell, "event_type"), newcomers])
+        stack([hits.select(*cell, "event_type"), _first_sightings(ids, ids.columns)])
         .groupBy(*cell)
         .agg(
             F.count_if(kind.isNull()).alias("hits"),
