@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from hitloom.plans import analysis, ingest, late, modeling, preprocess, reporting, workflow
 from hitloom.session import build_session
+from hitloom.sources.scratch import removed_afterwards
 from hitloom.streaming import jobs as streams
 from hitloom.streaming.feeds import Feed
 
@@ -97,7 +98,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         value = getattr(options, parameter.name)
         is_feed = parameter.annotation is Feed
         arguments[parameter.name] = Feed(value, options.files_per_batch, options.interval) if is_feed else value
-    for name, table in options.job(build_session(options.master), **arguments).items():
-        print(name)
-        if options.show and table is not None:
-            table.show(options.show)
+    spark = build_session(options.master)
+    with removed_afterwards(spark):
+        for name, table in options.job(spark, **arguments).items():
+            print(name)
+            if options.show and table is not None:
+                table.show(options.show)

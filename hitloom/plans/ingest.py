@@ -8,8 +8,7 @@ from hitloom import schemas
 from hitloom.operators import landing, reports
 from hitloom.operators.visits import flatten_visits
 from hitloom.sources import delimited, files
-from hitloom.sources.lines import read_lines
-from hitloom.sources.tables import read_table, write_table, write_tables
+from hitloom.sources.tables import read_landing, read_table, write_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +22,7 @@ def export_visits(spark: SparkSession, visits: str, output: str) -> dict[str, Da
 
 def load_exports(spark: SparkSession, folder: str, output: str) -> dict[str, DataFrame]:
     """Read a landing folder of CSV exports into ``raw_hits``, reporting files and quarantining bad lines."""
-    lines = read_lines(spark, folder)
+    lines = read_landing(spark, folder)
     headers = write_table(landing.check_headers(lines), files.join(output, "export_files"))
     statuses = dict(headers.groupBy("status").count().collect())
     log.info("Export files by status: %s; export_files names the columns that each lacks", statuses)

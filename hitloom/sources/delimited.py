@@ -5,9 +5,12 @@ Null is an empty field and empty text is ``""``. An export is one ``*.csv`` file
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitloom.sources import files
+from hitloom.sources.lines import csv_records
 
+UNSPLIT_BYTES = 1 << 30
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -33,11 +36,17 @@ def write_csv(frame: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text, under its header name. Parts whose headers differ make the read fail.
 
-    Values may hold line breaks, so each file is read by one task.
+    Spark cannot split a file whose values may hold line breaks, so large files are cut into records first.
     """
-    return spark.read.options(
-        **_DIALECT, multiLine=True, enforceSchema=False, nullValue=_UNUSED_NULL_SPELLING
-    ).csv(path)
+    options = {**_DIALECT, "nullValue": _UNUSED_NULL_SPELLING}
+    whole_files = spark.read.options(**options, multiLine=True, enforceSchema=False).csv(path)
+    if files.largest_file_bytes(spark, path) <= UNSPLIT_BYTES:
+        return whole_files
+    records, text = csv_records(spark, path), F.col("line_text")
+    if records.where("line_no = 1").select(text).distinct().count() > 1:
+        raise ValueError(f"The parts of {path} have differing headers")
+    fields = F.from_csv(text, whole_files.schema.toDDL(), {**options, "lineSep": "\n"})
+    return records.where((F.col("line_no") > 1) & (text != "")).select(fields.alias("fields")).select("fields.*")
 
 
 def find_export(spark: SparkSession, folder: str) -> str:

@@ -46,6 +46,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def largest_file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of the largest one directly in a folder."""
+    system, location = locate(spark, path)
+    return max((status.getLen() for status in system.listStatus(location)), default=0)
+
+
 def version_stamp(spark: SparkSession, path: str) -> str:
     """Text that changes when a path, its size, or the newest of its direct contents does."""
     system, location = locate(spark, path)

@@ -1,23 +1,24 @@
-"""Read a landing folder as numbered lines, splitting large files over many tasks."""
+"""Read text files as numbered lines or as whole CSV records, splitting large files over many tasks."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitloom import schemas
-from hitloom.sources import files
+from hitloom.skew.blocks import collect_in_order
+from hitloom.skew.windows import running_totals
 from hitloom.sources.scratch import materialize
-from hitloom.sources.tables import is_parquet, read_table
 
+# A quoted value that runs over more lines than this is taken for an unclosed quote.
+MAX_RECORD_LINES = 10_000
+_LINES_PER_SLICE = 1_000_000
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of the files in a folder, or of a stored table of lines.
+
+def numbered_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """``file_name``, ``line_no`` (from 1) and ``line_text`` of a file, or of the files in a folder.
 
     Spark does not list files whose name starts with a dot or an underscore.
     """
-    if not files.exists(spark, path) or is_parquet(spark, path):
-        return read_table(spark, path, schemas.EXPORT_LINES)
     # A split's lines get consecutive ids. They are stored because another scan could number them otherwise.
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep=line_end).select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("id"),
@@ -30,6 +31,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
         .select("file_name", "split", (lines_so_far - F.col("last_id")).alias("shift"))
     )
-    return lines.join(shifts, ["file_name", "split"]).select(
+    return lines.join(materialize(shifts, "line-shifts"), ["file_name", "split"]).select(
         "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_text"
     )
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`numbered_lines`, with the lines of a record that has line breaks in quotes joined again.
+
+    Such a record runs from one line with an odd number of quotes to the next. Only those lines are regrouped.
+    """
+    lines = numbered_lines(spark, path, line_end="\n")
+    place, number = ["file_name", "line_no"], F.col("line_no")
+    odd = lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1).select(*place, F.lit(1).alias("odd"))
+    spans = (
+        running_totals(odd, "file_name", [number], F.floor(number / _LINES_PER_SLICE), ["odd"])
+        .groupBy("file_name", F.ceil(F.col("running_odd") / 2))
+        .agg(F.min(number).alias("first"), F.max(number).alias("last"))
+    )
+    is_closed = (F.col("last") - F.col("first")).between(1, MAX_RECORD_LINES)
+    complaint = F.format_string("Unclosed quote in line %d of %s", "first", "file_name")
+    covered = F.when(is_closed, F.sequence("first", "last")).otherwise(F.raise_error(complaint))
+    parts = materialize(spans.select("file_name", "first", F.explode(covered).alias("line_no")), "record-parts")
+    joined = (
+        lines.join(parts, place)
+        .groupBy("file_name", "first")
+        .agg(F.array_join(collect_in_order("line_no", "line_text"), "\n"))
+    )
+    records = lines.join(parts, place, "left_anti").union(joined)
+    return records.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,8 @@ from hitloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_open_blocks: list[list[str]] = []
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -25,7 +29,22 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, under this application's part of the shared folder."""
     application = f"hitloom-{spark.sparkContext.applicationId}"
-    return files.join(_shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
+    path = files.join(_shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
+    for made in _open_blocks:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def removed_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that this process made during it."""
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for path in _open_blocks.pop():
+            system, location = files.locate(spark, path)
+            system.delete(location, True)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:

@@ -12,6 +12,7 @@ from hitloom import schemas
 from hitloom.concurrency import run_together
 from hitloom.functions.timestamps import from_epoch_micros, iso_timestamp
 from hitloom.sources import delimited, files
+from hitloom.sources.lines import numbered_lines
 from hitloom.sources.versioned import VersionedTable
 
 
@@ -57,6 +58,13 @@ def read_export(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
     return raw, path
 
 
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of the files in a landing folder, or of a Parquet table that holds such lines."""
+    if files.exists(spark, path) and not is_parquet(spark, path):
+        return numbered_lines(spark, path)
+    return read_table(spark, path, schemas.EXPORT_LINES)
+
+
 def conform(frame: DataFrame, schema: T.StructType, subject: str, lenient: bool = False) -> DataFrame:
     """Select the declared columns with their declared types, failing at once on absent ones.
 

@@ -46,7 +46,7 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, version: int, delete_if: Column | None = None) -> DataFrame:
         """Add or replace rows by key, and return them as stored. Rows meeting ``delete_if`` leave the table."""
         self._compact_if_due(version)
-        deleted = F.lit(False) if delete_if is None else delete_if
+        deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         marked = rows.withColumns({"_version": F.lit(version).cast("long"), "_deleted": deleted})
         return self._write(marked, version, "changes").drop("_version", "_deleted")
 

@@ -12,7 +12,6 @@ from hitloom.ml.encoding import FeatureEncoding, TrainingData
 from hitloom.plans import modeling
 from hitloom.queries import prediction
 from tests import builders
-from tests.compare import assert_same_rows
 
 TEXTS = ["device_type", "platform", "browser", "entry_page", "exit_page", "time_of_day"]
 SHORT_LEARNERS = {
@@ -119,7 +118,8 @@ def test_a_saved_model_scores_a_later_period(spark, data_dir):
 def test_the_comparison_can_be_recomputed_from_the_scores(data):
     comparison, scores, winner = conversion.compare_models(data, SHORT_LEARNERS)
     comparison = comparison.toPandas().set_index("model")
-    assert [winner.name] == [comparison.validation_average_precision.idxmax()] == list(comparison.query("is_best").index)
+    assert winner.name == comparison.validation_average_precision.idxmax()
+    assert list(comparison.query("is_best").index) == [winner.name]
     for model, held_out in scores.where("split = 'test'").toPandas().groupby("model"):
         row = comparison.loc[model]
         flagged = held_out.predicted_probability >= row.validation_threshold

@@ -37,7 +37,8 @@ def test_column_cardinality(spark, folder):
 
 def test_cardinality_ignores_order_and_repeats(spark):
     def estimate(numbers):
-        return estimates.column_cardinality(numbers.select(*(F.hex("id").alias(c) for c in schemas.RAW_COLUMNS))).first()
+        raw = numbers.select(*(F.hex("id").alias(name) for name in schemas.RAW_COLUMNS))
+        return estimates.column_cardinality(raw).first()
 
     once = estimate(spark.range(60_000, numPartitions=1)).approx_distinct
     again = estimate(spark.range(59_999, -1, -1, numPartitions=5).union(spark.range(900))).approx_distinct

@@ -59,8 +59,8 @@ def test_every_rule_gives_its_reason(spark):
 
 
 def test_counts_account_for_every_row(spark):
-    dirty = [raw_hit(hit_number="+1.0"), raw_hit(event_type=None), raw_hit(hit_number="1.5"), raw_hit(transactions="1.5")]
-    raw = builders.frame(spark, GOOD + dirty, schemas.RAW_HITS)
+    invalid = [raw_hit(event_type=None), raw_hit(hit_number="1.5"), raw_hit(transactions="1.5")]
+    raw = builders.frame(spark, [*GOOD, raw_hit(hit_number="+1.0"), *invalid], schemas.RAW_HITS)
     counts = cleaning.cleaning_counts(raw, cleaning.counted_events(raw)).first()
     assert counts.asDict() == {"raw_rows": 7, "invalid_rows": 3, "duplicates_removed": 1, "clean_rows": 3}
 

@@ -7,8 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hitloom import schemas
-from hitloom.sources import delimited, scratch, tables, versioned
-from hitloom.sources.lines import read_lines
+from hitloom.sources import delimited, files, scratch, tables, versioned
 from hitloom.sources.versioned import VersionedTable
 from tests import builders
 from tests.compare import assert_same_rows
@@ -20,20 +19,34 @@ def pairs(spark, *rows):
     return builders.frame(spark, (dict(zip(PAIR.names, row)) for row in rows), PAIR).coalesce(1)
 
 
-def test_any_text_survives_csv(spark, tmp_path):
+@pytest.fixture(params=["whole", "split"])
+def either_reader(request, monkeypatch, configure):
+    if request.param == "split":
+        monkeypatch.setattr(delimited, "UNSPLIT_BYTES", 0)
+        configure("spark.sql.files.maxPartitionBytes", 20_000)
+
+
+def test_any_text_survives_csv(spark, tmp_path, either_reader):
     values = [None, "\x00", "a\x00b", chr(0xFEFF), "\n", "\r", "\r\n", ",", *builders.AWKWARD_TEXT]
     written = pairs(spark, *((left, right) for left in values for right in values))
     delimited.write_csv(written, str(tmp_path / "pairs.csv"))
     assert_same_rows(tables.read_table(spark, str(tmp_path / "pairs.csv"), PAIR), written)
 
 
-def test_csv_from_other_tools_is_typed(spark, tmp_path):
+def test_csv_from_other_tools_is_typed(spark, tmp_path, either_reader):
     path = tmp_path / "typed.csv"
     path.write_bytes(b"\xef\xbb\xbfid,spare,at,orders,flag\r\n007,x,2024-03-10 02:30:00+00:00,1.0,True\r\n")
     layout = schemas.record(flag=schemas.BOOLEAN, id=schemas.TEXT, at=schemas.TIMESTAMP, orders=schemas.LONG)
     assert tables.read_table(spark, str(path), layout).collect() == [(True, "007", datetime(2024, 3, 10, 2, 30), 1)]
 
 
+def test_an_unclosed_quote_in_a_large_file_is_located(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "UNSPLIT_BYTES", 0)
+    (tmp_path / "torn.csv").write_text('key,value\na,"two\nlines"\nb,"open\nc,d\n')
+    with pytest.raises(PySparkException, match="Unclosed quote in line 4 of torn.csv"):
+        delimited.read_csv(spark, str(tmp_path / "torn.csv"))
+
+
 def test_a_bad_timestamp_fails_unless_lenient(spark, tmp_path):
     path = tmp_path / "times.csv"
     path.write_text("id,at\n1,soon\n2,\n")
@@ -69,7 +82,7 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, configur
     for name, lines in content.items():
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n")
     expected = [(name, number, line) for name, lines in content.items() for number, line in enumerate(lines, 1)]
-    assert sorted(read_lines(spark, str(tmp_path)).collect()) == expected
+    assert sorted(tables.read_landing(spark, str(tmp_path)).collect()) == expected
 
 
 def test_upserts_replace_add_and_delete_by_key(spark, tmp_path):
@@ -106,6 +119,13 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert Path(scratch.scratch_path(spark, "x")).is_relative_to(spark.conf.get(scratch.CHECKPOINT_SETTING))
 
 
+def test_only_the_scratch_of_the_block_is_removed(spark):
+    earlier = scratch.materialize(spark.range(3), "earlier")
+    with scratch.removed_afterwards(spark):
+        [part] = scratch.materialize(spark.range(3).coalesce(1), "inner").inputFiles()
+    assert not files.exists(spark, part) and earlier.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
