@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from hitloom.plans import analysis, ingest, late, modeling, preprocess, reporting, workflow
+from hitloom.plans import analysis, ingest, modeling, preprocess, reporting, updates, workflow
 from hitloom.session import build_session
 from hitloom.sources.scratch import removed_afterwards
 from hitloom.streaming import jobs as streams
@@ -23,8 +23,8 @@ JOBS = (
     preprocess.quarantine_export,
     preprocess.report_quality,
     preprocess.build_sessions,
-    late.merge_late_hits,
-    late.refresh_sessions,
+    updates.merge_late_hits,
+    updates.refresh_sessions,
     analysis.analyze_journeys,
     analysis.profile_users,
     analysis.segment_users,
