@@ -16,6 +16,7 @@ JOBS = (
     workflow.run_stage,
     ingest.export_visits,
     ingest.load_exports,
+    ingest.export_csv,
     ingest.hand_over_events,
     ingest.publish_events,
     preprocess.preprocess,

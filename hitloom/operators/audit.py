@@ -1,12 +1,12 @@
 """Describe a raw export before anything is filtered. Repeated and invalid rows count throughout.
 
 Text compares exactly as stored. A raw session is a pair of ``user_id`` and ``source_session_id``, null
-being a value.
+being a value. Six audits start from one of two summaries, so that a full report scans the export less often.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from hitloom import schemas
@@ -38,17 +38,35 @@ def _number(name: str) -> Column:
     return text.decimal_number(text.strip(F.col(name))).alias(name)
 
 
-def _value_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+def value_counts(raw: DataFrame, columns: Sequence[str] = schemas.RAW_COLUMNS) -> DataFrame:
+    """How many ``rows`` hold each ``value`` of each column, null included."""
     cells = raw.unpivot([], list(columns), "column_name", "value")
     return cells.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
 
 
-def column_profile(raw: DataFrame) -> DataFrame:
-    """For each column, its null rows, blank rows and exact number of distinct values."""
+def visit_summary(raw: DataFrame) -> DataFrame:
+    """Each raw session's size and duration, and for each constant attribute whether it varies."""
+    return (
+        raw.withColumn("hit_time_ms", _number("hit_time_ms"))
+        .groupBy(*VISIT_KEY)
+        .agg(
+            F.count("*").alias("event_count"),
+            ((F.max("hit_time_ms") - F.min("hit_time_ms")) / 1000).alias("duration_seconds"),
+            *(varies(name).alias(name) for name in CONSTANT_COLUMNS),
+        )
+    )
+
+
+def _by_column(counts: DataFrame, columns: Sequence[str]) -> GroupedData:
+    """Value counts with a group for each of some columns, even if the export has no rows."""
+    every_column = literal_table(counts.sparkSession, zip(columns), "column_name string")
+    return stack([counts.where(F.col("column_name").isin(*columns)), every_column]).groupBy("column_name")
+
+
+def column_profile(counts: DataFrame) -> DataFrame:
+    """From :func:`value_counts`: each column's null rows, blank rows and exact number of distinct values."""
     rows, value = F.col("rows"), F.col("value")
-    every_column = literal_table(raw.sparkSession, zip(schemas.RAW_COLUMNS), "column_name string")
-    counts = stack([_value_counts(raw, schemas.RAW_COLUMNS), every_column])
-    return counts.groupBy("column_name").agg(
+    return _by_column(counts, schemas.RAW_COLUMNS).agg(
         total(rows).alias("total_rows"),
         total(F.when(value.isNull(), rows)).alias("missing_rows"),
         total(F.when(text.strip(value) == "", rows)).alias("blank_rows"),
@@ -56,13 +74,25 @@ def column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def top_categories(raw: DataFrame, max_distinct: int = 20, limit: int = 10) -> DataFrame:
-    """The most frequent values of each text column that has at most ``max_distinct`` of them."""
+def numeric_ranges(counts: DataFrame) -> DataFrame:
+    """From :func:`value_counts`: each numeric field's range, and its negative and unreadable rows."""
+    rows, written = F.col("rows"), text.strip(F.col("value"))
+    number = F.col("number")
+    return _by_column(counts.withColumn("number", text.decimal_number(written)), NUMERIC_COLUMNS).agg(
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
+        total(F.when(number < 0, rows)).alias("negative_rows"),
+        total(F.when(number.isNull() & (written != ""), rows)).alias("unparsable_rows"),
+    )
+
+
+def top_categories(counts: DataFrame, max_distinct: int = 20, limit: int = 10) -> DataFrame:
+    """From :func:`value_counts`: the most frequent values of each text column that has few of them."""
     column = Window.partitionBy("column_name")
     rank = F.row_number().over(column.orderBy(F.desc("row_count"), "value"))
-    counts = _value_counts(raw, CATEGORY_COLUMNS).withColumnRenamed("rows", "row_count")
+    texts = counts.where(F.col("column_name").isin(*CATEGORY_COLUMNS)).withColumnRenamed("rows", "row_count")
     # Null and one value too many prove that a column is too varied, so tasks need to pass on no more.
-    evidence = counts.withColumn("value_rank", rank).where(F.col("value_rank") <= max_distinct + 2)
+    evidence = texts.withColumn("value_rank", rank).where(F.col("value_rank") <= max_distinct + 2)
     return (
         evidence.withColumn("distinct_values", F.count("value").over(column))
         .where(F.col("distinct_values") <= max_distinct)
@@ -73,36 +103,18 @@ def top_categories(raw: DataFrame, max_distinct: int = 20, limit: int = 10) -> D
     )
 
 
-def duplicates(raw: DataFrame) -> DataFrame:
-    """One row on repetition: exact copies, rows that claim the same hit, and hits claimed by differing rows."""
-    hit_key = [*VISIT_KEY, "hit_number"]
-    content = text.fingerprint(name for name in schemas.RAW_COLUMNS if name not in hit_key)
-    versions = raw.withColumns(content).groupBy(*hit_key, *content).agg(F.count("*").alias("rows"))
-    hits = versions.groupBy(*hit_key).agg(F.sum("rows").alias("rows"), F.count("*").alias("versions"))
-    rows = F.col("rows")
-    return hits.agg(
-        total(rows).alias("total_rows"),
-        total(rows - F.col("versions")).alias("duplicate_rows"),
-        total(F.when(rows > 1, rows)).alias("duplicate_hit_rows"),
-        F.count_if(F.col("versions") > 1).alias("conflicting_hit_keys"),
-    )
-
-
-def shared_visit_ids(raw: DataFrame) -> DataFrame:
-    """Visit ids that occur under several visitors: the reason why sessions need a composite key."""
+def shared_visit_ids(visits: DataFrame) -> DataFrame:
+    """From :func:`visit_summary`: the visit ids of several visitors, the reason for a composite session key."""
     return (
-        raw.groupBy(*VISIT_KEY)
-        .count()
-        .groupBy("source_session_id")
-        .agg(F.count("user_id").alias("users"), F.sum("count").alias("hit_rows"))
+        visits.groupBy("source_session_id")
+        .agg(F.count("user_id").alias("users"), F.sum("event_count").alias("hit_rows"))
         .where("users > 1")
     )
 
 
-def attribute_conflicts(raw: DataFrame) -> DataFrame:
-    """For each attribute that should be constant in a visit, the sessions in which it is not."""
-    sessions = raw.groupBy(*VISIT_KEY).agg(*(varies(name).alias(name) for name in CONSTANT_COLUMNS))
-    counts = sessions.agg(
+def attribute_conflicts(visits: DataFrame) -> DataFrame:
+    """From :func:`visit_summary`: for each attribute that should be constant, the sessions in which it is not."""
+    counts = visits.agg(
         F.count("*").alias("total_sessions"), *(F.count_if(name).alias(name) for name in CONSTANT_COLUMNS)
     )
     return counts.unpivot("total_sessions", None, "column_name", "conflicting_sessions").select(
@@ -110,6 +122,37 @@ def attribute_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
+def session_quantiles(visits: DataFrame, levels: Mapping[str, float] = SESSION_QUANTILES) -> DataFrame:
+    """From :func:`visit_summary`: exact quantiles of the duration and the number of rows of raw sessions."""
+    measures = ["duration_seconds", "event_count"]
+    quantiles = column_quantiles(visits, measures, levels).agg(
+        *(F.max(F.when(F.col("feature") == name, F.struct(*levels))).alias(name) for name in measures)
+    )
+    return spread_rows(
+        quantiles,
+        ({"quantile_name": F.lit(level), **{name: F.col(name)[level] for name in measures}} for level in levels),
+    )
+
+
+def duplicates(raw: DataFrame) -> DataFrame:
+    """One row on repetition: exact copies, rows that claim the same hit, and hits claimed by differing rows."""
+    hit_key, rows = [*VISIT_KEY, "hit_number"], F.col("rows")
+    content = text.fingerprint(name for name in schemas.RAW_COLUMNS if name not in hit_key)
+
+    def count_versions(claims: DataFrame) -> DataFrame:
+        return claims.groupBy(*hit_key).agg(F.count("*").alias("rows"), F.count_distinct(*content).alias("versions"))
+
+    def in_one_shuffle(claims: DataFrame) -> DataFrame:
+        return count_versions(claims.repartition(*VISIT_KEY))
+
+    return by_key_weight(raw.withColumns(content), VISIT_KEY, in_one_shuffle, count_versions).agg(
+        total(rows).alias("total_rows"),
+        total(rows - F.col("versions")).alias("duplicate_rows"),
+        total(F.when(rows > 1, rows)).alias("duplicate_hit_rows"),
+        F.count_if(F.col("versions") > 1).alias("conflicting_hit_keys"),
+    )
+
+
 def _sequences_whole(raw: DataFrame) -> DataFrame:
     nulls_last = F.struct(F.isnull("hit_number"), "hit_number", F.isnull("hit_time_ms"), "hit_time_ms")
     sessions = (
@@ -156,26 +199,6 @@ def hit_sequences(raw: DataFrame) -> DataFrame:
     )
 
 
-def session_quantiles(raw: DataFrame, levels: Mapping[str, float] = SESSION_QUANTILES) -> DataFrame:
-    """Exact quantiles of the duration and the number of rows of raw sessions."""
-    sessions = (
-        raw.select(*VISIT_KEY, _number("hit_time_ms"))
-        .groupBy(*VISIT_KEY)
-        .agg(
-            ((F.max("hit_time_ms") - F.min("hit_time_ms")) / 1000).alias("duration_seconds"),
-            F.count("*").alias("event_count"),
-        )
-    )
-    measures = ["duration_seconds", "event_count"]
-    quantiles = column_quantiles(sessions, measures, levels).agg(
-        *(F.max(F.when(F.col("feature") == name, F.struct(*levels))).alias(name) for name in measures)
-    )
-    return spread_rows(
-        quantiles,
-        ({"quantile_name": F.lit(level), **{name: F.col(name)[level] for name in measures}} for level in levels),
-    )
-
-
 def date_coverage(raw: DataFrame) -> DataFrame:
     """One row on the period covered, unreadable dates, and hits whose UTC day is not the source's day."""
     epoch, offset, day = F.col("session_start_epoch"), F.col("hit_time_ms"), F.col("event_date")
@@ -202,21 +225,3 @@ def date_coverage(raw: DataFrame) -> DataFrame:
         F.max("day").alias("last_source_date"),
         (F.count("*") - F.count_if(F.col("hit_day") == F.col("day"))).alias("date_mismatch_rows"),
     )
-
-
-def numeric_ranges(raw: DataFrame) -> DataFrame:
-    """For each numeric field, its range and how many of its values are negative or not numbers."""
-    stripped = raw.select(*(text.strip(F.col(name)).alias(name) for name in NUMERIC_COLUMNS))
-    parsed = stripped.withColumns({f"{name}_value": text.decimal_number(F.col(name)) for name in NUMERIC_COLUMNS})
-
-    def describe(name: str) -> Column:
-        number = F.col(f"{name}_value")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
-            F.count_if(number < 0).alias("negative_rows"),
-            F.count_if(number.isNull() & (F.col(name) != "")).alias("unparsable_rows"),
-        )
-
-    return parsed.agg(F.array(*map(describe, NUMERIC_COLUMNS)).alias("rows")).select(F.inline("rows"))

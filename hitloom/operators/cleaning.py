@@ -71,9 +71,15 @@ def inspect_hits(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return with_computed_once(typed, "reasons", F.concat_ws(",", *broken)).drop("transactions_number")
 
 
+def session_id(user_id: Column, visit_id: Column) -> Column:
+    """The session key. Visit ids alone are shared between visitors."""
+    return F.concat(user_id, F.lit(":"), visit_id)
+
+
 def valid_rows(inspected: DataFrame) -> DataFrame:
-    """The inspected rows that break no rule."""
-    return inspected.where(F.col("reasons") == "").drop("reasons")
+    """The inspected rows that break no rule, with their ``session_id``."""
+    valid = inspected.where(F.col("reasons") == "").drop("reasons")
+    return valid.withColumn("session_id", session_id(F.col("user_id"), F.col("source_session_id")))
 
 
 def invalid_rows(inspected: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -81,11 +87,6 @@ def invalid_rows(inspected: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return inspected.where(F.col("reasons") != "").select("raw.*", *keep, "reasons")
 
 
-def session_id() -> Column:
-    """The session key. Visit ids alone are shared between visitors."""
-    return F.concat("user_id", F.lit(":"), "source_session_id")
-
-
 def as_events(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Give valid rows the layout of the event table: session id, UTC times, event name and calendar."""
     moment = F.col("event_timestamp")
@@ -93,7 +94,6 @@ def as_events(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         {
             "session_start_timestamp": timestamps.from_epoch_micros(F.col("session_start_epoch") * 1_000_000),
             "event_timestamp": timestamps.from_epoch_micros(_event_millis() * 1000),
-            "session_id": session_id(),
             "source_event_date": F.col("event_date").cast("string"),
             "event_name": F.coalesce("event_action", "event_type"),
         }
@@ -105,9 +105,9 @@ def as_events(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def distinct_events(valid: DataFrame) -> DataFrame:
     """One event per distinct valid row, with the number of raw rows behind it in ``copies``.
 
-    Repeats are removed before the ten derived columns are added, which keeps the only shuffle narrow.
+    Repeats are removed before the derived columns are added, which keeps the only shuffle narrow.
     """
-    distinct = valid.groupBy(*schemas.RAW_COLUMNS).agg(F.count("*").alias("copies"))
+    distinct = valid.groupBy("session_id", *schemas.RAW_COLUMNS).agg(F.count("*").alias("copies"))
     return as_events(distinct, keep=["copies"])
 
 

@@ -8,6 +8,8 @@ from hitloom.functions.aggregates import total, varies
 from hitloom.operators.reshape import stack, with_computed_once
 from hitloom.skew.blocks import count_steps, neighbour_pairs
 from hitloom.skew.heavy import by_key_weight
+from hitloom.skew.joins import lookup_join
+from hitloom.sources.scratch import materialize
 
 # Columns that must hold one value throughout a session.
 CONSTANT_COLUMNS = (
@@ -19,7 +21,6 @@ CONSTANT_COLUMNS = (
     "platform",
     "browser",
 )
-INPUT_COLUMNS = ("session_id", "hit_number", "event_timestamp", *CONSTANT_COLUMNS)
 CHECKS = (
     "missing_session_id",
     "duplicate_hit_number",
@@ -39,9 +40,9 @@ def _attribute_checks() -> list[Column]:
     ]
 
 
-def _check_whole(events: DataFrame) -> DataFrame:
+def _check_whole(events: DataFrame, *also: Column) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("hit_number", "event_timestamp")))
-    sessions = events.groupBy("session_id").agg(*_attribute_checks(), in_order.alias("hits"))
+    sessions = events.groupBy("session_id").agg(*_attribute_checks(), in_order.alias("hits"), *also)
     hits = F.col("hits")
 
     def shares_its_number(hit: Column, index: Column) -> Column:
@@ -54,7 +55,7 @@ def _check_whole(events: DataFrame) -> DataFrame:
         "duplicate_hit_number": F.size(F.filter(hits, shares_its_number)).cast("long"),
         "decreasing_timestamp": count_steps(hits, goes_back),
     }
-    return sessions.withColumns(order_checks).select("session_id", *CHECKS)
+    return sessions.withColumns(order_checks).drop("hits")
 
 
 def _check_by_block(events: DataFrame) -> DataFrame:
@@ -75,14 +76,32 @@ def _check_by_block(events: DataFrame) -> DataFrame:
 
 
 def _check_sessions(events: DataFrame) -> DataFrame:
-    schemas.require_columns(events, INPUT_COLUMNS, "the events")
-    return by_key_weight(events, ["session_id"], _check_whole, _check_by_block)
+    """A constant column that the events lack cannot conflict."""
+    schemas.require_columns(events, [*schemas.EVENT_KEY, "event_timestamp"], "the events")
+    absent = dict.fromkeys(set(CONSTANT_COLUMNS) - set(events.columns), F.lit(0))
+    return by_key_weight(events.withColumns(absent), ["session_id"], _check_whole, _check_by_block)
+
+
+def _reasons() -> Column:
+    return F.concat_ws(",", *(F.when(F.col(check) > 0, check) for check in CHECKS))
+
+
+def judge_whole(events: DataFrame) -> DataFrame:
+    """Add to each hit its session's counts and ``reasons``, for sessions that fit into one row."""
+    sessions = _check_whole(events, F.collect_list(F.struct(*events.columns)).alias("members"))
+    return with_computed_once(sessions, "reasons", _reasons()).select(F.inline("members"), *CHECKS, "reasons")
+
+
+def judge_by_block(events: DataFrame) -> DataFrame:
+    """:func:`judge_whole` for the stored hits of sessions of any size."""
+    sessions = materialize(_check_by_block(events).withColumn("reasons", _reasons()), "session-checks")
+    return lookup_join(events, sessions, "session_id", "inner", F.struct(*events.columns))
 
 
 def faulty_sessions(events: DataFrame) -> DataFrame:
     """One row per session that violates a check: a count under each check, and their names in ``reasons``."""
-    reasons = F.concat_ws(",", *(F.when(F.col(check) > 0, check) for check in CHECKS))
-    return with_computed_once(_check_sessions(events), "reasons", reasons).where(F.col("reasons") != "")
+    checked = _check_sessions(events).select("session_id", *CHECKS)
+    return with_computed_once(checked, "reasons", _reasons()).where(F.col("reasons") != "")
 
 
 def count_violations(violations: DataFrame) -> DataFrame:

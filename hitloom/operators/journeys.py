@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hitloom import schemas
 from hitloom.functions.aggregates import any_transaction
 from hitloom.operators import sessions
-from hitloom.skew.blocks import collect_in_order, hit_block, neighbour_pairs
+from hitloom.skew.blocks import collect_in_order, hit_block, neighbour_pairs, pairs_in_one_window
 from hitloom.skew.heavy import by_key_weight
 from hitloom.skew.joins import lookup_join, salt
 from hitloom.sources.scratch import materialize
@@ -105,8 +105,9 @@ def journey_patterns(events: DataFrame, min_sessions: int = MIN_PATTERN_SESSIONS
 def count_transitions(hits: DataFrame, step: str = "event_name", noun: str = "event") -> DataFrame:
     """How often each value of ``step`` follows each other one, as ``from_<noun>`` and ``to_<noun>``."""
     schemas.require_columns(hits, [*schemas.EVENT_KEY, step], "the events")
+    plans = (partial(plan, keys=["session_id"], columns=[step]) for plan in (pairs_in_one_window, neighbour_pairs))
     return (
-        neighbour_pairs(hits, ["session_id"], [step])
+        by_key_weight(hits, ["session_id"], *plans)
         .groupBy(F.col("earlier")[step].alias(f"from_{noun}"), F.col("later")[step].alias(f"to_{noun}"))
         .agg(F.count("*").alias("transition_count"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom import schemas
-from hitloom.operators.cleaning import as_events, inspect_hits, invalid_rows, session_id, valid_rows
+from hitloom.operators.cleaning import as_events, inspect_hits, invalid_rows, valid_rows
 from hitloom.skew.joins import lookup_join
 from hitloom.sources.scratch import materialize
 
@@ -28,11 +28,10 @@ def resolve_deliveries(late: DataFrame) -> Deliveries:
     """
     inspected = inspect_hits(late, keep=["delivered_at"]).withColumn("row", F.monotonically_increasing_id())
     inspected = materialize(inspected, "late-hits")
-    claim = F.struct(session_id().alias("session_id"), "hit_number", "delivered_at")
-    valid = valid_rows(inspected).withColumn("claim", claim)
+    valid = valid_rows(inspected).withColumn("claim", F.struct(*schemas.EVENT_KEY, "delivered_at"))
 
     # A claim is clear if its lowest and highest version are one and the same.
-    version = F.struct(*schemas.RAW_COLUMNS)
+    version = F.struct("session_id", *schemas.RAW_COLUMNS)
     claims = valid.groupBy("claim").agg(
         F.max(version).alias("version"), (F.min(version) == F.max(version)).alias("is_clear")
     )

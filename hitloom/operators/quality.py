@@ -14,6 +14,7 @@ from hitloom.operators.cleaning import cleaning_counts, export_columns
 from hitloom.operators.integrity import count_violations
 from hitloom.operators.reshape import literal_table
 from hitloom.operators.screening import ScreenedHits
+from hitloom.sources.scratch import materialize
 
 SUMMARY_SECTION = "summary"
 
@@ -43,6 +44,13 @@ class Finding(NamedTuple):
     value: str | None
 
 
+class Audit(NamedTuple):
+    """The findings on an export, and its shared visit ids, the one result that grows with it."""
+
+    findings: list[Finding]
+    shared_ids: DataFrame
+
+
 class _Section(NamedTuple):
     """A result of a fixed, small number of rows, and the columns that say what each row is about."""
 
@@ -67,26 +75,33 @@ def _as_text(value: object) -> str | None:
     return None if value is None else str(value)
 
 
-def audit_findings(raw: DataFrame, source_name: str) -> list[Finding]:
+def audit_export(raw: DataFrame, source_name: str) -> Audit:
     """What the unfiltered export holds."""
     hits = export_columns(raw)
+    summaries = {
+        "counts": lambda: materialize(audit.value_counts(hits), "value-counts"),
+        "visits": lambda: materialize(audit.visit_summary(hits), "visits"),
+    }
+    counts, visits = run_together(raw.sparkSession, summaries).values()
+    shared_ids = audit.shared_visit_ids(visits)
     sections = {
-        "column_profile": _Section(lambda: audit.column_profile(hits), ["column_name"]),
-        "top_categories": _Section(lambda: audit.top_categories(hits), ["column_name", "value"]),
         "duplicates": _Section(lambda: audit.duplicates(hits)),
-        "visit_ids": _Section(lambda: audit.shared_visit_ids(hits).agg(F.count("*").alias("shared"))),
-        "attribute_conflicts": _Section(lambda: audit.attribute_conflicts(hits), ["column_name"]),
         "hit_sequences": _Section(lambda: audit.hit_sequences(hits)),
-        "session_quantiles": _Section(lambda: audit.session_quantiles(hits), ["quantile_name"]),
         "date_coverage": _Section(lambda: audit.date_coverage(hits)),
-        "numeric_ranges": _Section(lambda: audit.numeric_ranges(hits), ["column_name"]),
+        "session_quantiles": _Section(lambda: audit.session_quantiles(visits), ["quantile_name"]),
+        "attribute_conflicts": _Section(lambda: audit.attribute_conflicts(visits), ["column_name"]),
+        "visit_ids": _Section(lambda: shared_ids.agg(F.count("*").alias("shared"))),
+        "column_profile": _Section(lambda: audit.column_profile(counts), ["column_name"]),
+        "top_categories": _Section(lambda: audit.top_categories(counts), ["column_name", "value"]),
+        "numeric_ranges": _Section(lambda: audit.numeric_ranges(counts), ["column_name"]),
     }
-    return [
+    findings = [
         Finding("input", None, "name", source_name),
         Finding("input", None, "columns", str(len(raw.columns))),
         *(Finding("column_types", name, "type", kind) for name, kind in raw.dtypes),
         *_gather(raw.sparkSession, sections),
     ]
+    return Audit(findings, shared_ids)
 
 
 def cleaning_findings(raw: DataFrame, screened: ScreenedHits) -> list[Finding]:
@@ -112,7 +127,7 @@ def cleaning_findings(raw: DataFrame, screened: ScreenedHits) -> list[Finding]:
         "cleaning": _Section(lambda: cleaning_counts(raw, clean)),
         "clean_users": _Section(lambda: clean.agg(F.count_distinct("user_id").alias("users"))),
         "clean_sessions": _Section(clean_sessions),
-        "integrity": _Section(lambda: count_violations(screened.faults), ["check_name"]),
+        "integrity": _Section(lambda: count_violations(screened.faults()), ["check_name"]),
         "set_aside": _Section(set_aside),
     }
     return _gather(raw.sparkSession, sections)
@@ -124,12 +139,12 @@ def with_summary(findings: Sequence[Finding]) -> list[Finding]:
     return [*(Finding(SUMMARY_SECTION, None, name, values[origin]) for name, origin in _SUMMARY.items()), *findings]
 
 
-def report_table(raw: DataFrame, findings: Iterable[Finding]) -> DataFrame:
-    """The findings as a table, with the list of shared visit ids, the one audit that grows with the export."""
-    shared = audit.shared_visit_ids(export_columns(raw)).unpivot("source_session_id", None, "metric", "value")
+def report_table(findings: Iterable[Finding], shared_ids: DataFrame) -> DataFrame:
+    """The findings and the list of shared visit ids as one table."""
+    shared = shared_ids.unpivot("source_session_id", None, "metric", "value")
     listed = shared.select(F.lit("shared_visit_ids"), "source_session_id", "metric", F.col("value").cast("string"))
     layout = ", ".join(f"{name} string" for name in Finding._fields)
-    return literal_table(raw.sparkSession, findings, layout).union(listed)
+    return literal_table(shared_ids.sparkSession, findings, layout).union(listed)
 
 
 def report_summary(report: DataFrame) -> DataFrame:

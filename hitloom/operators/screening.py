@@ -1,4 +1,4 @@
-"""Clean an export once, and divide the result into sound and faulty sessions."""
+"""Clean an export and judge its sessions in one shuffle, and divide the result into sound and faulty hits."""
 
 from dataclasses import dataclass
 
@@ -7,50 +7,40 @@ from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.functions.text import strip
-from hitloom.operators.audit import VISIT_KEY
-from hitloom.operators.cleaning import counted_events, distinct_events, export_columns, inspect_hits, valid_rows
-from hitloom.operators.integrity import faulty_sessions
+from hitloom.operators import cleaning, integrity
 from hitloom.skew.heavy import by_key_weight
-from hitloom.skew.joins import lookup_join, measure_bytes
 from hitloom.sources.scratch import materialize
 
 
+def _judge_gathered(raw: DataFrame) -> DataFrame:
+    valid = cleaning.valid_rows(cleaning.inspect_hits(raw))
+    return integrity.judge_whole(cleaning.distinct_events(valid.repartition("session_id")))
+
+
+def _judge_scattered(raw: DataFrame) -> DataFrame:
+    return integrity.judge_by_block(materialize(cleaning.counted_events(raw), "heavy-sessions"))
+
+
+def judged_hits(raw: DataFrame) -> DataFrame:
+    """The distinct events of an export, each with its session's count under every check and its ``reasons``."""
+    session = cleaning.session_id(strip(F.col("user_id")), strip(F.col("source_session_id")))
+    return by_key_weight(cleaning.export_columns(raw), [session], _judge_gathered, _judge_scattered)
+
+
 @dataclass(frozen=True)
 class ScreenedHits:
-    """Stored cleaned hits, and the sessions among them that fail an integrity check."""
+    """The views of :func:`judged_hits`, which should be stored if more than one of them is read."""
 
     clean: DataFrame
-    faults: DataFrame
-    fault_bytes: int
 
     def sound_hits(self) -> DataFrame:
         """The hits of sessions that pass every check."""
-        return self._join_faults("left_anti").selectExpr(*schemas.EVENTS.names)
+        return self.clean.where("reasons = ''").selectExpr(*schemas.EVENTS.names)
 
     def faulty_hits(self) -> DataFrame:
         """All hits of the other sessions, with the ``reasons`` of their session. Nothing is reconciled."""
-        return self._join_faults("inner").selectExpr(*schemas.EVENTS.names, "reasons")
-
-    def _join_faults(self, how: str) -> DataFrame:
-        reasons = self.faults.select("session_id", "reasons")
-        return lookup_join(self.clean, reasons, "session_id", how, "event_timestamp", self.fault_bytes)
-
-
-def _clean_by_visit(raw: DataFrame) -> DataFrame:
-    return distinct_events(valid_rows(inspect_hits(raw)).repartition(*VISIT_KEY))
-
-
-def clean_by_session(raw: DataFrame) -> DataFrame:
-    """Distinct events, with the hits of each ordinary session in one partition.
-
-    The shuffle that removes repeats gathers them for free, and later steps then shuffle one row per session.
-    """
-    visit = [strip(F.col(name)) for name in VISIT_KEY]
-    return by_key_weight(export_columns(raw), visit, _clean_by_visit, counted_events)
-
+        return self.clean.where("reasons > ''").selectExpr(*schemas.EVENTS.names, "reasons")
 
-def screen_hits(raw: DataFrame) -> ScreenedHits:
-    """Clean raw hits and check their sessions, storing both results for the steps that follow."""
-    clean = materialize(clean_by_session(raw), "clean-hits")
-    faults = materialize(faulty_sessions(clean), "faulty-sessions")
-    return ScreenedHits(clean, faults, measure_bytes(faults.select("session_id", "reasons")))
+    def faults(self) -> DataFrame:
+        """One row for each of those sessions."""
+        return self.clean.where("reasons > ''").select("session_id", *integrity.CHECKS, "reasons").distinct()

@@ -5,6 +5,7 @@ with the same steps are mined once, and growing is a projection, so only counts
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -43,13 +44,22 @@ def _witnesses(hits: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_sequences(events: DataFrame) -> DataFrame:
+def _weighted_sequences(events: DataFrame, support: Callable[[int], int]) -> DataFrame:
     """Distinct step sequences in ``rest``, with the ``sessions`` and ``converted_sessions`` behind each."""
     hits = events.select("session_id", "hit_number", "event_name", "transactions")
+
+    def condense(huge: DataFrame) -> DataFrame:
+        # A name that is rare by itself is in no frequent pattern, and blanking those bounds the witnesses.
+        reach = hits.groupBy("event_name").agg(F.count_distinct("session_id").alias("sessions"))
+        common = reach.where(F.col("sessions") >= support(hits.select("session_id").distinct().count()))
+        marked = lookup_join(huge, materialize(common, "common-events"), "event_name", "left", hit_block())
+        return _witnesses(marked.withColumn("event_name", F.when(F.isnotnull("sessions"), F.col("event_name"))))
+
+    steps = F.array_compact(collect_in_order("hit_number", "event_name"))
     return (
-        by_key_weight(hits, ["session_id"], lambda ordinary: ordinary, _witnesses)
+        by_key_weight(hits, ["session_id"], lambda ordinary: ordinary, condense)
         .groupBy("session_id")
-        .agg(collect_in_order("hit_number", "event_name").alias("rest"), any_transaction().alias("converted"))
+        .agg(steps.alias("rest"), any_transaction().alias("converted"))
         .groupBy("rest")
         .agg(F.count("*").alias("sessions"), F.count_if("converted").alias("converted_sessions"))
     )
@@ -71,16 +81,19 @@ def frequent_subjourneys(
     events: DataFrame, min_sessions: int = MIN_PATTERN_SESSIONS, min_share: float = 0.01
 ) -> DataFrame:
     """Lists of two to four event names that at least ``min_sessions`` and ``min_share`` of sessions contain."""
+
+    def support(sessions: int) -> int:
+        return max(min_sessions, math.ceil(Fraction(str(min_share)) * sessions))
+
     weights = [F.sum(name).alias(name) for name in ("sessions", "converted_sessions")]
-    sequences = materialize(_weighted_sequences(events), "sequences")
+    sequences = materialize(_weighted_sequences(events, support), "sequences")
     sessions, converted = (count or 0 for count in sequences.agg(*weights).first())
-    support = max(min_sessions, math.ceil(Fraction(str(min_share)) * sessions))
 
     matches = sequences.withColumns({"steps": F.array().cast("array<string>"), "origin": F.xxhash64("rest")})
     levels = []
     for length in range(1, MAX_STEPS + 1):
         matches = _grow(matches)
-        frequent = matches.groupBy("steps").agg(*weights).where(F.col("sessions") >= support)
+        frequent = matches.groupBy("steps").agg(*weights).where(F.col("sessions") >= support(sessions))
         if length < MAX_STEPS:
             frequent = materialize(frequent, "subjourneys")
             matches = lookup_join(matches, frequent.select("steps"), "steps", "left_semi", "origin")

@@ -32,6 +32,16 @@ PROFILE_FEATURES = {
     "return_frequency": "Sessions per active day; 1 for someone who never comes twice in a day.",
 }
 
+# Spelled-out column names that dashboards may expect, and the features they stand for.
+LONG_NAMES = {
+    "average_session_duration": "avg_session_duration_seconds",
+    "average_session_duration_seconds": "avg_session_duration_seconds",
+    "average_events_per_session": "events_per_session",
+    "average_navigation_depth": "avg_navigation_depth",
+    "average_unique_event_count": "avg_unique_event_count",
+    "average_unique_action_count": "avg_unique_action_count",
+}
+
 # Profile features that are the mean of a session column.
 _MEANS = {
     "avg_session_duration_seconds": "session_duration_seconds",
@@ -45,17 +55,17 @@ INPUT_COLUMNS = ("user_id", "session_start", *_MEANS.values())
 _PRIOR_MEANS = {name: column for name, column in _MEANS.items() if name != "avg_unique_action_count"}
 _PRIOR_AMOUNTS = ["sessions", "days", *_PRIOR_MEANS.values()]
 _DURATION, _MEDIAN = "session_duration_seconds", "median_session_duration_seconds"
-_MICROS = 1_000_000
+_NANOS = 1e9
 
 
 def _addend(column: str) -> Column:
-    """Durations are added as whole microseconds, so the order of addition leaves no trace in a mean."""
-    return F.rint(F.col(column) * _MICROS) if column == _DURATION else F.col(column)
+    """Durations are added as whole nanoseconds, so the order of addition leaves no trace in a mean."""
+    return F.rint(F.col(column) * _NANOS) if column == _DURATION else F.col(column)
 
 
 def _mean(column: str, amount: Column, count: Column) -> Column:
     mean = ratio_or_zero(amount, count)
-    return mean / _MICROS if column == _DURATION else mean
+    return mean / _NANOS if column == _DURATION else mean
 
 
 def _start_day() -> Column:
@@ -97,15 +107,26 @@ def _as_profiles(aggregated: DataFrame) -> DataFrame:
     )
 
 
-def user_behavior(sessions: DataFrame) -> DataFrame:
-    """One profile per visitor. Each column carries its entry of ``PROFILE_FEATURES`` as a comment."""
-    schemas.require_columns(sessions, INPUT_COLUMNS, "the sessions")
-    return _as_profiles(by_key_weight(sessions, ["user_id"], _aggregate_whole, _aggregate_by_value))
+def _checked(sessions: DataFrame, *also: str) -> DataFrame:
+    """Sessions with all that a profile needs. A table without repeat counts is taken to have no repeats."""
+    if "repeated_action_count" not in sessions.columns:
+        sessions = sessions.withColumn("repeated_action_count", F.lit(0))
+    schemas.require_columns(sessions, [*INPUT_COLUMNS, *also], "the sessions")
+    return sessions
+
+
+def user_behavior(sessions: DataFrame, long_names: bool = False) -> DataFrame:
+    """One profile per visitor. Each column carries its entry of ``PROFILE_FEATURES`` as a comment.
+
+    With ``long_names``, the means are repeated under the names in ``LONG_NAMES``.
+    """
+    identified = _checked(sessions).where(F.isnotnull("user_id"))
+    profiles = _as_profiles(by_key_weight(identified, ["user_id"], _aggregate_whole, _aggregate_by_value))
+    return profiles.withColumns({long: F.col(name) for long, name in LONG_NAMES.items()}) if long_names else profiles
 
 
 def with_profile(sessions: DataFrame, features: Iterable[str]) -> DataFrame:
     """Each session with some features of its visitor's profile."""
-    schemas.require_columns(sessions, ["session_id", *INPUT_COLUMNS], "the sessions")
     wanted = ["user_id", *features]
 
     def gathered(rows: DataFrame) -> DataFrame:
@@ -115,7 +136,7 @@ def with_profile(sessions: DataFrame, features: Iterable[str]) -> DataFrame:
         profiles = _as_profiles(_aggregate_by_value(rows)).select(*wanted)
         return salted_join(rows, profiles, "user_id", "left", "session_id")
 
-    return by_key_weight(sessions, ["user_id"], gathered, scattered)
+    return by_key_weight(_checked(sessions, "session_id"), ["user_id"], gathered, scattered)
 
 
 def _timeline(sessions: DataFrame) -> DataFrame:
@@ -137,7 +158,6 @@ def prior_user_history(sessions: DataFrame) -> DataFrame:
     Session starts and ends are laid on one timeline per visitor. Ends add to running totals and starts read
     them, so no session is ever paired with another.
     """
-    schemas.require_columns(sessions, ["session_id", "session_end", *INPUT_COLUMNS], "the sessions")
     starts_first = ["at", F.isnull("session_id")]
 
     def gathered(rows: DataFrame) -> DataFrame:
@@ -150,7 +170,7 @@ def prior_user_history(sessions: DataFrame) -> DataFrame:
 
     count = F.col("running_sessions")
     return (
-        by_key_weight(sessions, ["user_id"], gathered, hour_by_hour)
+        by_key_weight(_checked(sessions, "session_id", "session_end"), ["user_id"], gathered, hour_by_hour)
         .where(F.isnotnull("session_id"))
         .select(
             "session_id",

@@ -31,12 +31,12 @@ def analyze_journeys(
     return written["sequences"] | written["flows"]
 
 
-def profile_users(spark: SparkSession, sessions: str, output: str) -> dict[str, DataFrame]:
+def profile_users(spark: SparkSession, sessions: str, output: str, long_names: bool = False) -> dict[str, DataFrame]:
     """Write each visitor's behaviour profile, and a dictionary of its features."""
     history = read_table(spark, sessions, schemas.SESSIONS)
     schemas.require_rows(history, sessions)
     tables = {
-        "user_features": users.user_behavior(history),
+        "user_features": users.user_behavior(history, long_names),
         "user_feature_dictionary": literal_table(spark, users.PROFILE_FEATURES.items(), _DICTIONARY),
     }
     return write_tables(spark, tables, output)

@@ -1,14 +1,17 @@
 """Jobs that move hits between forms: nested visits, CSV exports, landing folders and daily partitions."""
 
 import logging
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from hitloom import schemas
 from hitloom.operators import landing, reports
 from hitloom.operators.visits import flatten_visits
 from hitloom.sources import delimited, files
-from hitloom.sources.tables import read_landing, read_table, write_table, write_tables
+from hitloom.sources.tables import read_landing, read_stored, read_table, write_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +35,15 @@ def load_exports(spark: SparkSession, folder: str, output: str) -> dict[str, Dat
     return {"export_files": headers} | write_tables(spark, {"raw_hits": hits, "malformed_lines": malformed}, output)
 
 
+def export_csv(spark: SparkSession, table: str, output: str) -> dict[str, DataFrame]:
+    """Copy any stored table to CSV for other tools, with lists and records as JSON text."""
+    rows = read_stored(spark, table)
+    nested = {field.name: F.to_json(field.name) for field in rows.schema if not isinstance(field.dataType, AtomicType)}
+    name = PurePosixPath(table).stem
+    delimited.write_csv(rows.withColumns(nested), files.join(output, f"{name}.csv"))
+    return {name: read_stored(spark, files.join(output, f"{name}.csv"))}
+
+
 def hand_over_events(spark: SparkSession, events: str, output: str) -> dict[str, DataFrame]:
     """Write cleaned hits as the CSV hand-over ``events.csv``."""
     hand_over = files.join(output, "events.csv")

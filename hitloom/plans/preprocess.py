@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitloom import schemas
 from hitloom.concurrency import run_together
 from hitloom.operators import cleaning, integrity, quality
-from hitloom.operators.screening import ScreenedHits, screen_hits
+from hitloom.operators.screening import ScreenedHits, judged_hits
 from hitloom.operators.sessions import session_features
 from hitloom.sources import delimited, files
 from hitloom.sources.scratch import materialize
@@ -28,19 +28,22 @@ def quarantine_export(spark: SparkSession, export: str, output: str) -> dict[str
     return write_tables(spark, {"rejected_hits": cleaning.rejected_hits(raw)}, output)
 
 
-def _audit_and_screen(spark: SparkSession, export: str) -> tuple[DataFrame, list[quality.Finding], ScreenedHits]:
+def _audit_and_screen(spark: SparkSession, export: str) -> tuple[DataFrame, quality.Audit, ScreenedHits]:
     raw, path = read_export(spark, export)
     if delimited.is_csv(path):
         # The audits scan the export many times, so it is parsed once into columnar, splittable form.
         raw = materialize(raw, "raw-hits")
-    steps = {"audit": lambda: quality.audit_findings(raw, path), "screen": lambda: screen_hits(raw)}
+    steps = {
+        "audit": lambda: quality.audit_export(raw, path),
+        "screen": lambda: ScreenedHits(materialize(judged_hits(raw), "clean-hits")),
+    }
     return raw, *run_together(spark, steps).values()
 
 
-def _write_report(raw: DataFrame, audited: list[quality.Finding], screened: ScreenedHits, output: str) -> DataFrame:
-    findings = quality.with_summary(audited + quality.cleaning_findings(raw, screened))
+def _write_report(raw: DataFrame, audited: quality.Audit, screened: ScreenedHits, output: str) -> DataFrame:
+    findings = quality.with_summary(audited.findings + quality.cleaning_findings(raw, screened))
     files.write_text(raw.sparkSession, files.join(output, "quality_report.md"), quality.report_markdown(findings))
-    return write_table(quality.report_table(raw, findings), files.join(output, "quality_report"))
+    return write_table(quality.report_table(findings, audited.shared_ids), files.join(output, "quality_report"))
 
 
 def report_quality(spark: SparkSession, export: str, output: str) -> dict[str, DataFrame]:
@@ -56,7 +59,7 @@ def preprocess(spark: SparkSession, export: str, output: str, strict: bool = Fal
     """
     raw, audited, screened = _audit_and_screen(spark, export)
     if strict:
-        integrity.require_no_violations(integrity.count_violations(screened.faults))
+        integrity.require_no_violations(integrity.count_violations(screened.faults()))
     events, path = screened.sound_hits(), partial(files.join, output)
     writes = {
         "events": lambda: write_table(events, path("events"), partition_by="event_date"),

@@ -2,7 +2,7 @@
 
 Each stage keeps a small record in ``_stages``. The record is blanked before the stage writes anything and
 filled in when all its tables are committed, so no stage reads a half-written table. It also names the input
-that the stage saw, so a stage whose input has changed since no longer counts as finished.
+that the stage saw, so a stage whose input has changed since is run again.
 """
 
 import logging
@@ -56,10 +56,9 @@ class Workflow:
     stages: Mapping[str, Stage]
 
     def is_finished(self, name: str) -> bool:
-        """Whether a stage ran to its end on the present input, and its tables are still there."""
-        record = self._record(name)
-        stored = all(files.is_complete(self.spark, self._path(table)) for table in self.stages[name].tables)
-        return bool(record) and stored and record["input"] == self._input_version(name)
+        """Whether a stage's last run came to its end, and its tables are still there."""
+        stored = (files.is_complete(self.spark, self._path(table)) for table in self.stages[name].tables)
+        return bool(self._record(name)) and all(stored)
 
     def run_stage(self, name: str) -> dict[str, DataFrame]:
         """Run one stage, finished or not."""
@@ -78,7 +77,7 @@ class Workflow:
         """Run what is left to do; stages that read from the same one run side by side."""
 
         def advance(name: str) -> None:
-            if self.is_finished(name):
+            if self.is_finished(name) and self._record(name)["input"] == self._input_version(name):
                 log.info("Stage %s is finished already", name)
             else:
                 self.run_stage(name)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.operators import cleaning, integrity, landing, late
-from hitloom.operators.screening import clean_by_session, screen_hits
+from hitloom.operators.screening import ScreenedHits, judged_hits
 from hitloom.plans import ingest, preprocess, updates
 from hitloom.queries.inputs import fresh_output, table, table_path
 from hitloom.sources import files
-from hitloom.sources.scratch import materialize
 
 
 def export_visit_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +52,12 @@ def rejected_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each session check among the cleaned raw hits."""
-    events = clean_by_session(table(spark, data_dir, "raw_hits")).select(*integrity.INPUT_COLUMNS)
-    return integrity.integrity_checks(materialize(events, "clean-hits"))
+    return integrity.count_violations(faulty_sessions(spark, data_dir))
 
 
 def faulty_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of the cleaned raw hits that are set aside, with the checks that each violates."""
-    return screen_hits(table(spark, data_dir, "raw_hits")).faults
+    return ScreenedHits(judged_hits(table(spark, data_dir, "raw_hits"))).faults()
 
 
 def preprocess_export(spark: SparkSession, data_dir: str) -> DataFrame:

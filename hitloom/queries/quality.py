@@ -16,12 +16,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, blank and distinct values of each column."""
-    return audit.column_profile(table(spark, data_dir, "raw_hits"))
+    return audit.column_profile(audit.value_counts(table(spark, data_dir, "raw_hits")))
 
 
 def audit_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent values of each text column that has few."""
-    return audit.top_categories(table(spark, data_dir, "raw_hits"))
+    return audit.top_categories(audit.value_counts(table(spark, data_dir, "raw_hits"), audit.CATEGORY_COLUMNS))
 
 
 def audit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +31,12 @@ def audit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_shared_visit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit ids that more than one visitor uses."""
-    return audit.shared_visit_ids(table(spark, data_dir, "raw_hits"))
+    return audit.shared_visit_ids(audit.visit_summary(table(spark, data_dir, "raw_hits")))
 
 
 def audit_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions whose hits disagree on an attribute of the visit."""
-    return audit.attribute_conflicts(table(spark, data_dir, "raw_hits"))
+    return audit.attribute_conflicts(audit.visit_summary(table(spark, data_dir, "raw_hits")))
 
 
 def audit_hit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def audit_hit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quantiles of session duration and size."""
-    return audit.session_quantiles(table(spark, data_dir, "raw_hits"))
+    return audit.session_quantiles(audit.visit_summary(table(spark, data_dir, "raw_hits")))
 
 
 def audit_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def audit_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_numeric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of each numeric field, and its negative and unreadable values."""
-    return audit.numeric_ranges(table(spark, data_dir, "raw_hits"))
+    return audit.numeric_ranges(audit.value_counts(table(spark, data_dir, "raw_hits"), audit.NUMERIC_COLUMNS))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

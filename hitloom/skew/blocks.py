@@ -48,3 +48,10 @@ def neighbour_pairs(hits: DataFrame, keys: Sequence[str], columns: Sequence[str]
         .select(*keys, F.col("before_block").alias("earlier"), "later")
     )
     return linked.where(~opens_block).select(*keys, "earlier", "later").unionByName(across_blocks)
+
+
+def pairs_in_one_window(hits: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """:func:`neighbour_pairs` for sessions that one task can sort."""
+    session = Window.partitionBy(*keys).orderBy(F.col("hit_number").asc_nulls_last())
+    linked = hits.withColumn("later", F.struct(*columns)).withColumn("earlier", F.lag("later").over(session))
+    return linked.where(F.isnotnull("earlier")).select(*keys, "earlier", "later")

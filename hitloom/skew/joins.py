@@ -1,9 +1,12 @@
 """Joins of many facts to one row per key, where a single key may own most of the facts."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.aggregates import total
+from hitloom.skew.heavy import by_key_weight
 
 BROADCAST_SETTING = "spark.hitloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -45,7 +48,7 @@ def lookup_join(
     spread: Column | str,
     table_bytes: int | None = None,
 ) -> DataFrame:
-    """Broadcast the table if it is measured to be small, and use :func:`salted_join` otherwise.
+    """Broadcast the table if it is measured to be small, and shuffle otherwise, salting the heavy keys.
 
     ``table_bytes`` is the result of :func:`measure_bytes`, for callers that know it already.
     """
@@ -53,4 +56,5 @@ def lookup_join(
         table_bytes = measure_bytes(table)
     if table_bytes <= int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
         return facts.join(F.broadcast(table), key, how)
-    return salted_join(facts, table, key, how, spread)
+    scattered = partial(salted_join, table=table, key=key, how=how, spread=spread)
+    return by_key_weight(facts, [key], lambda ordinary: ordinary.join(table, key, how), scattered)

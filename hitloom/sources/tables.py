@@ -71,6 +71,10 @@ def conform(frame: DataFrame, schema: T.StructType, subject: str, lenient: bool
     A value that does not fit its type fails the job that reads it; with ``lenient`` it becomes null.
     """
     schemas.require_columns(frame, schema.names, subject)
+    nested = {field.name: field for field in schema if not isinstance(field.dataType, T.AtomicType)}
+    if nested:
+        # Unlike a cast, this matches the fields of structs by name.
+        frame = frame.to(T.StructType([nested.get(field.name, field) for field in frame.schema]))
     stored = frame.schema
     return frame.select(*(_as_declared(stored[field.name], field.dataType, lenient) for field in schema))
 

@@ -77,9 +77,16 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 
 def replay(spark: SparkSession, table: str, schema: StructType, batches: int = 3) -> Feed:
-    """A stored table, unchanged, as a feed of several batches: a backfill through a streaming job."""
+    """A stored table, unchanged, as a feed of several batches: a backfill through a streaming job.
+
+    A table of too few files is first copied into more.
+    """
+
+    def count_parts(folder: str) -> int:
+        return sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
+
     rows = read_table(spark, table, schema)
-    folder = scratch_path(spark, "replay")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    parts = sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
-    return Feed(folder, math.ceil(parts / batches))
+    if count_parts(table) < max(batches, 2):
+        table = scratch_path(spark, "replay")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(table)
+    return Feed(table, max(count_parts(table) // batches, 1))

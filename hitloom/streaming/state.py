@@ -37,7 +37,7 @@ def _first_sightings(rows: DataFrame, keys: list[str]) -> DataFrame:
 def new_events(inspected: DataFrame) -> DataFrame:
     """Each valid hit as an event, when its first copy arrives. The state holds 16 bytes per hit."""
     identity = fingerprint(schemas.RAW_COLUMNS)
-    valid = cleaning.valid_rows(inspected).select(*schemas.RAW_COLUMNS).withColumns(identity)
+    valid = cleaning.valid_rows(inspected).select("session_id", *schemas.RAW_COLUMNS).withColumns(identity)
     return cleaning.as_events(_first_sightings(valid, list(identity)))
 
 
