@@ -67,5 +67,5 @@ def top_anomalies(scored: DataFrame, limit: int = 10) -> DataFrame:
     evidence = ["anomaly_score", "robust_z_max", "feature_count_flagged"]
     anomalies = scored.where(F.col("anomaly_label") == "anomaly").select(*IDS, *evidence)
     return top_rows(anomalies, "anomaly_score", ["session_id"], limit, "anomaly_rank").select(
-        *IDS, "anomaly_rank", *evidence
+        *IDS, F.col("anomaly_rank").cast("long"), *evidence
     )

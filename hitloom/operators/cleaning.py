@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from hitloom import schemas
 from hitloom.functions import text, timestamps
 from hitloom.functions.aggregates import total
-from hitloom.operators.reshape import side_by_side, with_computed_once
+from hitloom.operators.reshape import computed_once, side_by_side
 
+_CHECKED = (*schemas.REQUIRED_RAW_COLUMNS, "transactions")
 _WHOLE_NUMBERS = ("session_start_epoch", "hit_number", "hit_time_ms", "transactions")
 
 
@@ -48,17 +49,17 @@ def _rules() -> dict[str, Column]:
 
 
 def inspect_hits(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each raw row typed, with its original text in ``raw`` and its broken rules in ``reasons``.
+    """The checked fields of each row, typed, with its original text in ``raw`` and its broken rules in ``reasons``.
 
     ``reasons`` is empty for a valid row. The columns in ``keep`` pass through.
     """
-    fields = {name: F.col(name) for name in schemas.RAW_COLUMNS}
+    fields = {name: F.col(name) for name in _CHECKED}
     stripped = export_columns(raw, keep).select(
         *keep,
-        F.struct(*fields.values()).alias("raw"),
+        F.struct(*schemas.RAW_COLUMNS).alias("raw"),
         *(text.strip(value).alias(name) for name, value in fields.items()),
     )
-    typed = stripped.withColumns(
+    typed = computed_once(stripped).withColumns(
         {
             **{name: text.blank_to_null(value) for name, value in fields.items()},
             **{name: text.whole_number(fields[name]) for name in _WHOLE_NUMBERS},
@@ -68,7 +69,7 @@ def inspect_hits(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         }
     )
     broken = (F.when(holds, None).otherwise(reason) for reason, holds in _rules().items())
-    return with_computed_once(typed, "reasons", F.concat_ws(",", *broken)).drop("transactions_number")
+    return computed_once(typed.withColumn("reasons", F.concat_ws(",", *broken)).drop("transactions_number"))
 
 
 def session_id(user_id: Column, visit_id: Column) -> Column:
@@ -77,9 +78,11 @@ def session_id(user_id: Column, visit_id: Column) -> Column:
 
 
 def valid_rows(inspected: DataFrame) -> DataFrame:
-    """The inspected rows that break no rule, with their ``session_id``."""
-    valid = inspected.where(F.col("reasons") == "").drop("reasons")
-    return valid.withColumn("session_id", session_id(F.col("user_id"), F.col("source_session_id")))
+    """The inspected rows that break no rule, with all 15 fields normalised and their ``session_id``."""
+    free_text = (name for name in schemas.RAW_COLUMNS if name not in _CHECKED)
+    added = {name: text.blank_to_null(text.strip(F.col("raw")[name])) for name in free_text}
+    added["session_id"] = session_id(F.col("user_id"), F.col("source_session_id"))
+    return inspected.where(F.col("reasons") == "").drop("reasons").withColumns(added)
 
 
 def invalid_rows(inspected: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.functions.aggregates import total, varies
-from hitloom.operators.reshape import stack, with_computed_once
+from hitloom.operators.reshape import computed_once, stack
 from hitloom.skew.blocks import count_steps, neighbour_pairs
 from hitloom.skew.heavy import by_key_weight
-from hitloom.skew.joins import lookup_join
-from hitloom.sources.scratch import materialize
 
 # Columns that must hold one value throughout a session.
 CONSTANT_COLUMNS = (
@@ -40,25 +38,35 @@ def _attribute_checks() -> list[Column]:
     ]
 
 
-def _check_whole(events: DataFrame, *also: Column) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("hit_number", "event_timestamp")))
-    sessions = events.groupBy("session_id").agg(*_attribute_checks(), in_order.alias("hits"), *also)
-    hits = F.col("hits")
+def _with_reasons(counts: DataFrame, *keep: str) -> DataFrame:
+    reasons = F.concat_ws(",", *(F.when(F.col(check) > 0, check) for check in CHECKS))
+    return counts.select("session_id", *CHECKS, reasons.alias("reasons"), *keep)
+
+
+def check_whole(events: DataFrame, **also: Column) -> DataFrame:
+    """Each session's count under every check and its ``reasons``, for sessions that fit into one row.
+
+    ``also`` names further aggregates.
+    """
+    hits = F.sort_array(F.collect_list(F.struct("hit_number", "event_timestamp")))
+    aggregates = (aggregate.alias(name) for name, aggregate in {"hits": hits, **also}.items())
+    sessions = events.groupBy("session_id").agg(*_attribute_checks(), *aggregates)
 
     def shares_its_number(hit: Column, index: Column) -> Column:
-        return hit["hit_number"].isin(F.get(hits, index - 1)["hit_number"], F.get(hits, index + 1)["hit_number"])
+        return hit["hit_number"].isin(*(F.get("hits", index + side)["hit_number"] for side in (-1, 1)))
 
     def goes_back(earlier: Column, later: Column) -> Column:
         return later["event_timestamp"] < earlier["event_timestamp"]
 
     order_checks = {
-        "duplicate_hit_number": F.size(F.filter(hits, shares_its_number)).cast("long"),
-        "decreasing_timestamp": count_steps(hits, goes_back),
+        "duplicate_hit_number": F.size(F.filter("hits", shares_its_number)).cast("long"),
+        "decreasing_timestamp": count_steps(F.col("hits"), goes_back),
     }
-    return sessions.withColumns(order_checks).drop("hits")
+    return _with_reasons(computed_once(sessions.withColumns(order_checks).drop("hits")), *also)
 
 
-def _check_by_block(events: DataFrame) -> DataFrame:
+def check_by_block(events: DataFrame) -> DataFrame:
+    """:func:`check_whole` for sessions of any size. It reads the events several times."""
     numbered = events.groupBy("session_id", "hit_number").agg(
         F.count("*").alias("hits"),
         F.min("event_timestamp").alias("earliest"),
@@ -72,36 +80,15 @@ def _check_by_block(events: DataFrame) -> DataFrame:
         .select("session_id", F.lit(1).alias("decreasing_timestamp"))
     )
     found = stack([repeats, reversals, events.groupBy("session_id").agg(*_attribute_checks())])
-    return found.groupBy("session_id").agg(*(total(check).alias(check) for check in CHECKS))
+    return _with_reasons(found.groupBy("session_id").agg(*(total(check).alias(check) for check in CHECKS)))
 
 
-def _check_sessions(events: DataFrame) -> DataFrame:
-    """A constant column that the events lack cannot conflict."""
+def faulty_sessions(events: DataFrame) -> DataFrame:
+    """The sessions that violate a check. A constant column that the events lack cannot conflict."""
     schemas.require_columns(events, [*schemas.EVENT_KEY, "event_timestamp"], "the events")
     absent = dict.fromkeys(set(CONSTANT_COLUMNS) - set(events.columns), F.lit(0))
-    return by_key_weight(events.withColumns(absent), ["session_id"], _check_whole, _check_by_block)
-
-
-def _reasons() -> Column:
-    return F.concat_ws(",", *(F.when(F.col(check) > 0, check) for check in CHECKS))
-
-
-def judge_whole(events: DataFrame) -> DataFrame:
-    """Add to each hit its session's counts and ``reasons``, for sessions that fit into one row."""
-    sessions = _check_whole(events, F.collect_list(F.struct(*events.columns)).alias("members"))
-    return with_computed_once(sessions, "reasons", _reasons()).select(F.inline("members"), *CHECKS, "reasons")
-
-
-def judge_by_block(events: DataFrame) -> DataFrame:
-    """:func:`judge_whole` for the stored hits of sessions of any size."""
-    sessions = materialize(_check_by_block(events).withColumn("reasons", _reasons()), "session-checks")
-    return lookup_join(events, sessions, "session_id", "inner", F.struct(*events.columns))
-
-
-def faulty_sessions(events: DataFrame) -> DataFrame:
-    """One row per session that violates a check: a count under each check, and their names in ``reasons``."""
-    checked = _check_sessions(events).select("session_id", *CHECKS)
-    return with_computed_once(checked, "reasons", _reasons()).where(F.col("reasons") != "")
+    checked = by_key_weight(events.withColumns(absent), ["session_id"], check_whole, check_by_block)
+    return checked.where("reasons != ''")
 
 
 def count_violations(violations: DataFrame) -> DataFrame:
@@ -112,7 +99,7 @@ def count_violations(violations: DataFrame) -> DataFrame:
 
 def integrity_checks(events: DataFrame) -> DataFrame:
     """One row per check with its ``violations``: hits for the first three checks, sessions for the conflicts."""
-    return count_violations(_check_sessions(events))
+    return count_violations(faulty_sessions(events))
 
 
 def require_no_violations(checks: DataFrame) -> None:

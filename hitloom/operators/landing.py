@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.functions.text import blank_to_null, csv_fields
-from hitloom.operators.reshape import with_computed_once
+from hitloom.operators.reshape import computed_once
 from hitloom.skew.joins import lookup_join
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -64,7 +64,7 @@ def split_records(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, Data
     layouts = headers.where(F.col("status") == "accepted").select("file_name", "width", "places")
     spread = F.floor(F.col("line_no") / _LINES_PER_SALT)
     records = lookup_join(lines.where(_is_data_line()), layouts, "file_name", "inner", spread)
-    records = with_computed_once(records, "fields", csv_fields(F.col("line_text")))
+    records = computed_once(records.withColumn("fields", csv_fields(F.col("line_text"))))
     reason = F.when(F.isnull("fields"), "bad_quoting").when(F.size("fields") > F.col("width"), "too_many_fields")
     values = (
         blank_to_null(F.get("fields", F.col("places")[index] - 1)).alias(name)

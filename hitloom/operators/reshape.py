@@ -33,10 +33,10 @@ def spread_rows(frame: DataFrame, rows: Iterable[Mapping[str, Column]], keep: Se
     return frame.select(*keep, F.inline(F.array(*records)))
 
 
-def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later steps filter on.
+def computed_once(frame: DataFrame) -> DataFrame:
+    """The same rows, with their costly columns evaluated here and not inside the steps that follow.
 
-    Catalyst pushes a filter below a projection by copying the projected expression into every place that
-    mentions it. It cannot do so through a generator.
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, and fuses long
+    projections into one method, which the JVM then declines to compile. A one-row generator prevents both.
     """
-    return frame.select("*", F.explode(F.array(value)).alias(name))
+    return frame.selectExpr("inline(array(struct(*)))")

@@ -8,28 +8,47 @@ from pyspark.sql import functions as F
 from hitloom import schemas
 from hitloom.functions.text import strip
 from hitloom.operators import cleaning, integrity
-from hitloom.skew.heavy import by_key_weight
+from hitloom.skew.heavy import Plan, by_key_weight
+from hitloom.skew.joins import lookup_join
 from hitloom.sources.scratch import materialize
 
 
-def _judge_gathered(raw: DataFrame) -> DataFrame:
-    valid = cleaning.valid_rows(cleaning.inspect_hits(raw))
-    return integrity.judge_whole(cleaning.distinct_events(valid.repartition("session_id")))
+def _clean_then(raw: DataFrame, light: Plan, heavy: Plan) -> DataFrame:
+    """Clean an export, and hand on ordinary sessions gathered by that shuffle and heavy ones stored."""
 
+    def gathered(rows: DataFrame) -> DataFrame:
+        valid = cleaning.valid_rows(cleaning.inspect_hits(rows))
+        return light(cleaning.distinct_events(valid.repartition("session_id")))
 
-def _judge_scattered(raw: DataFrame) -> DataFrame:
-    return integrity.judge_by_block(materialize(cleaning.counted_events(raw), "heavy-sessions"))
+    def scattered(rows: DataFrame) -> DataFrame:
+        return heavy(materialize(cleaning.counted_events(rows), "heavy-sessions"))
+
+    session = cleaning.session_id(strip(F.col("user_id")), strip(F.col("source_session_id")))
+    return by_key_weight(cleaning.export_columns(raw), [session], gathered, scattered)
+
+
+def export_faults(raw: DataFrame) -> DataFrame:
+    """The sessions of an export that violate a check once it is cleaned."""
+    return _clean_then(raw, integrity.check_whole, integrity.check_by_block).where("reasons != ''")
 
 
 def judged_hits(raw: DataFrame) -> DataFrame:
     """The distinct events of an export, each with its session's count under every check and its ``reasons``."""
-    session = cleaning.session_id(strip(F.col("user_id")), strip(F.col("source_session_id")))
-    return by_key_weight(cleaning.export_columns(raw), [session], _judge_gathered, _judge_scattered)
+
+    def carry_along(events: DataFrame) -> DataFrame:
+        sessions = integrity.check_whole(events, members=F.collect_list(F.struct(*events.columns)))
+        return sessions.select(F.inline("members"), *integrity.CHECKS, "reasons")
+
+    def join_back(events: DataFrame) -> DataFrame:
+        sessions = materialize(integrity.check_by_block(events), "session-checks")
+        return lookup_join(events, sessions, "session_id", "inner", F.struct(*events.columns))
+
+    return _clean_then(raw, carry_along, join_back)
 
 
 @dataclass(frozen=True)
 class ScreenedHits:
-    """The views of :func:`judged_hits`, which should be stored if more than one of them is read."""
+    """Views of the stored result of :func:`judged_hits`."""
 
     clean: DataFrame
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.operators import cleaning, integrity, landing, late
-from hitloom.operators.screening import ScreenedHits, judged_hits
+from hitloom.operators.screening import export_faults
 from hitloom.plans import ingest, preprocess, updates
 from hitloom.queries.inputs import fresh_output, table, table_path
 from hitloom.sources import files
@@ -57,7 +57,7 @@ def session_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def faulty_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of the cleaned raw hits that are set aside, with the checks that each violates."""
-    return ScreenedHits(judged_hits(table(spark, data_dir, "raw_hits"))).faults()
+    return export_faults(table(spark, data_dir, "raw_hits"))
 
 
 def preprocess_export(spark: SparkSession, data_dir: str) -> DataFrame:

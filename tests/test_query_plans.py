@@ -16,8 +16,8 @@ def plan_of(configure, capsys):
     configure("spark.sql.adaptive.enabled", False)
     configure("spark.sql.maxMetadataStringLength", 1000)
 
-    def explain(frame):
-        frame.explain()
+    def explain(frame, mode="simple"):
+        frame.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -45,6 +45,12 @@ def test_the_core_operators_scan_and_shuffle_once(spark, data_dir, plan_of, oper
     assert (plan.count("FileScan"), shuffles(plan)) == (1, 1)
 
 
+@pytest.mark.parametrize("operator", [cleaning.clean_hits, cleaning.rejected_hits, screening.judged_hits])
+def test_cleaning_generates_methods_that_the_jvm_will_compile(spark, small_data_dir, plan_of, operator):
+    code = plan_of(operator(table(spark, small_data_dir, "raw_hits")), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_the_funnel_reads_four_columns_and_shuffles_once(spark, data_dir, plan_of):
     plan = plan_of(navigation.funnel_gated(spark, data_dir))
     assert columns_read(plan) == {"session_id", "page_path", "event_name", "transactions"} and shuffles(plan) == 1
