@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from hitloom.plans import analysis, ingest, modeling, preprocess, reporting, updates, workflow
+from hitloom.queries import catalog
 from hitloom.session import build_session
 from hitloom.sources.scratch import removed_afterwards
 from hitloom.streaming import jobs as streams
@@ -14,6 +15,7 @@ from hitloom.streaming.feeds import Feed
 JOBS = (
     workflow.run_all,
     workflow.run_stage,
+    catalog.run_query,
     ingest.export_visits,
     ingest.load_exports,
     ingest.export_csv,
@@ -26,6 +28,7 @@ JOBS = (
     preprocess.build_sessions,
     updates.merge_late_hits,
     updates.refresh_sessions,
+    updates.compact_table,
     analysis.analyze_journeys,
     analysis.profile_users,
     analysis.segment_users,

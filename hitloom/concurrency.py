@@ -1,11 +1,11 @@
-"""Submit independent Spark actions together, so that the tail of one does not idle the cluster."""
+"""Keep the cluster busy: submit independent actions together, and spread costly work on few files."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
@@ -20,3 +20,9 @@ def run_together(
             name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()
         }
     return {name: future.result() for name, future in futures.items()}
+
+
+def on_all_cores(frame: DataFrame) -> DataFrame:
+    """Rows in enough partitions for a step that costs far more per row than a shuffle does."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame if len(frame.inputFiles()) >= cores else frame.repartition(cores)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitloom.concurrency import on_all_cores
 from hitloom.ml.isolation import IsolationForest
 from hitloom.operators.outliers import FEATURES, IDS, anomaly_features, fit_baseline, with_robust_z
 from hitloom.skew.quantiles import column_quantiles
@@ -34,7 +35,7 @@ def score_sessions(
     baseline = fit_baseline(matrix, features)
     scaled = [(F.col(name) - s.median) / (s.quartile_range or 1.0) for name, s in baseline.items()]
     forest = IsolationForest.fit(matrix, "session_id", scaled, rows, seed=seed)
-    scored = materialize(matrix.withColumn("isolation", forest.score(scaled)), "isolation-scores")
+    scored = materialize(on_all_cores(matrix).withColumn("isolation", forest.score(scaled)), "isolation-scores")
 
     bounds = column_quantiles(scored, ["isolation"], {"low": 0, "cut": 1 - anomaly_share, "high": 1}).first()
     isolation = F.col("isolation")

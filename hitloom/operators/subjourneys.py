@@ -89,8 +89,8 @@ def frequent_subjourneys(
     sequences = materialize(_weighted_sequences(events, support), "sequences")
     sessions, converted = (count or 0 for count in sequences.agg(*weights).first())
 
-    matches = sequences.withColumns({"steps": F.array().cast("array<string>"), "origin": F.xxhash64("rest")})
-    levels = []
+    no_steps_yet = {"steps": F.array().cast("array<string>"), "origin": F.xxhash64("rest")}
+    matches, levels = sequences.withColumns(no_steps_yet), []
     for length in range(1, MAX_STEPS + 1):
         matches = _grow(matches)
         frequent = matches.groupBy("steps").agg(*weights).where(F.col("sessions") >= support(sessions))

@@ -11,7 +11,7 @@ from hitloom import schemas
 from hitloom.operators import landing, reports
 from hitloom.operators.visits import flatten_visits
 from hitloom.sources import delimited, files
-from hitloom.sources.tables import read_landing, read_stored, read_table, write_table, write_tables
+from hitloom.sources.tables import read_landing, read_stored, read_table, write_partitions, write_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -57,5 +57,5 @@ def publish_events(spark: SparkSession, hand_over: str, output: str, lenient: bo
     A bad value fails the job, or becomes null with ``lenient``. ``event_days`` describes every stored day.
     """
     events = read_table(spark, hand_over, schemas.EVENTS, lenient)
-    stored = write_table(events, files.join(output, "events"), "event_date", keep_other_partitions=True)
+    stored = write_partitions(events, files.join(output, "events"), "event_date", schemas.EVENT_KEY, keep_others=True)
     return {"events": stored} | write_tables(spark, {"event_days": reports.daily_contents(stored)}, output)

@@ -11,7 +11,7 @@ from hitloom.operators.screening import ScreenedHits, judged_hits
 from hitloom.operators.sessions import session_features
 from hitloom.sources import delimited, files
 from hitloom.sources.scratch import materialize
-from hitloom.sources.tables import read_export, read_table, write_table, write_tables
+from hitloom.sources.tables import read_export, read_table, write_partitions, write_table, write_tables
 
 
 def clean_export(spark: SparkSession, export: str, output: str) -> dict[str, DataFrame]:
@@ -62,7 +62,7 @@ def preprocess(spark: SparkSession, export: str, output: str, strict: bool = Fal
         integrity.require_no_violations(integrity.count_violations(screened.faults()))
     events, path = screened.sound_hits(), partial(files.join, output)
     writes = {
-        "events": lambda: write_table(events, path("events"), partition_by="event_date"),
+        "events": lambda: write_partitions(events, path("events"), "event_date", schemas.EVENT_KEY),
         "sessions": lambda: write_table(session_features(events), path("sessions")),
         "rejected_hits": lambda: write_table(cleaning.rejected_hits(raw), path("rejected_hits")),
         "faulty_session_hits": lambda: write_table(screened.faulty_hits(), path("faulty_session_hits")),

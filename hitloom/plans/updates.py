@@ -18,7 +18,7 @@ from hitloom.skew.blocks import hit_block
 from hitloom.skew.joins import lookup_join
 from hitloom.sources import files
 from hitloom.sources.scratch import materialize
-from hitloom.sources.tables import read_table, write_table
+from hitloom.sources.tables import read_table, write_partitions, write_table
 from hitloom.sources.versioned import VersionedTable
 
 
@@ -31,25 +31,19 @@ def _seeded(spark: SparkSession, path: str, keys: Sequence[str], seed: Callable[
 
 def merge_late_hits(spark: SparkSession, events: str, deliveries: str, output: str) -> dict[str, DataFrame]:
     """Upsert late and corrected hits into a copy of the event table, and quarantine the refused ones."""
-    stored_events = partial(read_table, spark, events, schemas.EVENTS)
-    table, resolved = run_together(
-        spark,
-        {
-            "table": lambda: _seeded(spark, files.join(output, "merged_events"), schemas.EVENT_KEY, stored_events),
-            "resolved": lambda: late.resolve_deliveries(read_table(spark, deliveries, schemas.LATE_HITS)),
-        },
-    ).values()
-    quarantine = files.join(output, "refused_late_hits")
-    written = run_together(
-        spark,
-        {
-            "changed_events": lambda: table.upsert(resolved.accepted, table.next_version()),
-            "refused_late_hits": lambda: write_table(
-                resolved.refused, quarantine, "delivered_at", keep_other_partitions=True
-            ),
-        },
-    )
-    return {"merged_events": table.read(), **written}
+    path = partial(files.join, output)
+    seed = partial(read_table, spark, events, schemas.EVENTS)
+    preparations = {
+        "table": lambda: _seeded(spark, path("merged_events"), schemas.EVENT_KEY, seed),
+        "deliveries": lambda: late.resolve_deliveries(read_table(spark, deliveries, schemas.LATE_HITS)),
+    }
+    table, (accepted, refused) = run_together(spark, preparations).values()
+    quarantine = path("refused_late_hits")
+    writes = {
+        "changed_events": lambda: table.upsert(accepted, table.next_version()),
+        "refused_late_hits": lambda: write_partitions(refused, quarantine, "delivered_at", keep_others=True),
+    }
+    return run_together(spark, writes) | {"merged_events": table.read()}
 
 
 def refresh_sessions(spark: SparkSession, events: str, deliveries: str, output: str) -> dict[str, DataFrame]:
@@ -59,30 +53,33 @@ def refresh_sessions(spark: SparkSession, events: str, deliveries: str, output:
     ``held_sessions``. ``refresh_log`` says what happened to each stored session that was touched.
     """
 
-    def all_sessions() -> DataFrame:
+    def seed() -> DataFrame:
         return session_features(read_table(spark, events, schemas.EVENTS))
 
-    table, merged = run_together(
-        spark,
-        {
-            "table": lambda: _seeded(spark, files.join(output, "refreshed_sessions"), ["session_id"], all_sessions),
-            "merged": lambda: merge_late_hits(spark, events, deliveries, output),
-        },
-    ).values()
+    path = partial(files.join, output)
+    preparations = {
+        "table": lambda: _seeded(spark, path("refreshed_sessions"), ["session_id"], seed),
+        "merged": lambda: merge_late_hits(spark, events, deliveries, output),
+    }
+    table, merged = run_together(spark, preparations).values()
     touched = merged["changed_events"].select("session_id").distinct()
     hits = lookup_join(merged["merged_events"], touched, "session_id", "left_semi", hit_block())
     hits = materialize(hits, "touched-hits")
-    held = write_table(faulty_sessions(hits), files.join(output, "held_sessions"))
-
-    version = table.next_version()
-    outcomes = late.refresh_outcomes(touched, held, table.read(before=version))
-    written = run_together(
-        spark,
-        {
-            "changed_sessions": lambda: table.upsert(
-                session_features(hits).join(held, "session_id", "left_anti"), version
-            ),
-            "refresh_log": lambda: write_table(outcomes, files.join(output, "refresh_log")),
-        },
-    )
-    return {"refreshed_sessions": table.read(), "held_sessions": held, **written}
+    held = write_table(faulty_sessions(hits), path("held_sessions"))
+
+    rebuilt = session_features(hits).join(held, "session_id", "left_anti")
+    outcomes = late.refresh_outcomes(touched, held, table.read())
+    writes = {
+        "changed_sessions": lambda: table.upsert(rebuilt, table.next_version()),
+        "refresh_log": lambda: write_table(outcomes, path("refresh_log")),
+    }
+    return run_together(spark, writes) | {"refreshed_sessions": table.read(), "held_sessions": held}
+
+
+def compact_table(spark: SparkSession, table: str) -> dict[str, DataFrame]:
+    """Fold the changes of an upserted table into a snapshot now, which makes reading it a plain scan."""
+    versioned = VersionedTable.open(spark, table)
+    if versioned is None:
+        raise FileNotFoundError(f"No upserted table at {table}")
+    versioned.compact()
+    return {table: versioned.read()}

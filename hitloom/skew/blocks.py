@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_HITS = 4096
+BLOCK_HITS = 1024
 
 
 def hit_block() -> Column:

@@ -30,7 +30,7 @@ def quantiles_of_counts(counts: DataFrame, key: str, levels: Mapping[str, float]
     """
     # Structs compare equal on null fields, which makes the join below keep a null key.
     sliced = counts.select(
-        F.struct(key).alias("group"), value_slice(F.col("value")).alias("slice"), "value", "rows"
+        F.struct(key).alias("group"), value_slice(counts.sparkSession, F.col("value")).alias("slice"), "value", "rows"
     )
     rows, before = F.col("rows"), F.col("before")
     positions = {name: (F.col("size") - 1) * float(level) for name, level in levels.items()}

@@ -2,20 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitloom.sources.scratch import materialize
 
-_SLICES_PER_DOUBLING = 2048
 _SMALLEST_EXPONENT = -1075
 # monotonically_increasing_id() keeps the partition above this many bits and the row's position below.
 _POSITION_BITS = 33
 
 
-def value_slice(value: Column) -> Column:
-    """A coarse copy of a number that never falls as the number rises; a slice is 0.03% wide."""
-    magnitude = F.rint((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _SLICES_PER_DOUBLING)
+def value_slice(spark: SparkSession, value: Column) -> Column:
+    """A coarse copy of a number that never falls as the number rises.
+
+    Slices are logarithmic, from 0.5% down to 0.01% wide: finer the more shuffle partitions a session is set up for.
+    """
+    per_doubling = min(max(8 * int(spark.conf.get("spark.sql.shuffle.partitions")), 128), 8192)
+    magnitude = F.rint((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * per_doubling)
     return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
 
 

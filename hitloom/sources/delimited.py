@@ -19,6 +19,7 @@ _DIALECT = {
 }
 # Spark reads "" as null unless null has a spelling of its own. These noncharacters are never written.
 _UNUSED_NULL_SPELLING = "\ufdd0\ufdd1\ufdd2"
+READ_OPTIONS = {**_DIALECT, "nullValue": _UNUSED_NULL_SPELLING, "multiLine": True, "enforceSchema": False}
 
 
 def is_csv(path: str) -> bool:
@@ -38,14 +39,13 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Spark cannot split a file whose values may hold line breaks, so large files are cut into records first.
     """
-    options = {**_DIALECT, "nullValue": _UNUSED_NULL_SPELLING}
-    whole_files = spark.read.options(**options, multiLine=True, enforceSchema=False).csv(path)
+    whole_files = spark.read.options(**READ_OPTIONS).csv(path)
     if files.largest_file_bytes(spark, path) <= UNSPLIT_BYTES:
         return whole_files
     records, text = csv_records(spark, path), F.col("line_text")
     if records.where("line_no = 1").select(text).distinct().count() > 1:
         raise ValueError(f"The parts of {path} have differing headers")
-    fields = F.from_csv(text, whole_files.schema.toDDL(), {**options, "lineSep": "\n"})
+    fields = F.from_csv(text, whole_files.schema.toDDL(), {**READ_OPTIONS, "lineSep": "\n"})
     return records.where((F.col("line_no") > 1) & (text != "")).select(fields.alias("fields")).select("fields.*")
 
 

@@ -1,6 +1,6 @@
 """Typed reads and overwriting writes of stored tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -97,19 +97,22 @@ def _as_declared(field: T.StructField, declared: T.DataType, lenient: bool) -> C
     return typed.alias(field.name)
 
 
-def write_table(
-    frame: DataFrame, path: str, partition_by: str | None = None, keep_other_partitions: bool = False
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Overwrite a Parquet table, and return it as stored."""
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def write_partitions(
+    frame: DataFrame, path: str, column: str, order: Sequence[str] = (), keep_others: bool = False
 ) -> DataFrame:
-    """Overwrite a Parquet table, or only the partitions that ``frame`` has rows for, and return it as stored."""
-    if partition_by is None:
-        writer = frame.write
-    else:
-        # Rebalancing gives each partition few, well-sized files, and splits a dominant one over many tasks.
-        writer = frame.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        writer = writer.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-    writer.mode("overwrite").parquet(path)
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    return stored if partition_by is None else stored.select(*frame.columns)
+    """Overwrite a table divided by ``column``, or only the partitions that ``frame`` has, and return all of it.
+
+    Rebalancing gives each partition few, well-sized files in ``order``, and splits a dominant one over many tasks.
+    """
+    writer = frame.hint("rebalance", column).sortWithinPartitions(column, *order).write.partitionBy(column)
+    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
 def write_tables(spark: SparkSession, frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -18,6 +18,7 @@ from hitloom.sources import files
 _DESCRIPTION = "_table.json"
 _FOLDER = re.compile(r"(\d+)-(changes|full)")
 _MIN_CHANGES_TO_COMPACT = 16
+_MIN_SHARE_TO_COMPACT = 0.25
 
 
 class VersionedTable:
@@ -65,6 +66,12 @@ class VersionedTable:
         changes = changes.where(~F.col("_deleted")).drop("_version", "_deleted", "_age")
         return changes if snapshot is None else snapshot.unionByName(changes)
 
+    def compact(self, before: int | None = None) -> None:
+        """Fold the changes into a new snapshot, so that reading needs no join."""
+        folders = self._live_folders(before)
+        if folders and folders[0][1] == "changes":
+            self.replace(self.read(before), folders[0][0])
+
     def _folder(self, version: int, kind: str) -> str:
         return files.join(self.path, f"{version:010d}-{kind}")
 
@@ -94,12 +101,12 @@ class VersionedTable:
         return self._scan([(version, kind)], kind)
 
     def _compact_if_due(self, version: int) -> None:
-        """Snapshot the table once its changes outweigh the last snapshot, so a row is rarely rewritten."""
+        """Waiting until the changes are large for their snapshot keeps rewriting in proportion to them."""
         folders = self._live_folders(before=version)
         if len(folders) < _MIN_CHANGES_TO_COMPACT:
             return
         sizes = {"full": 0, "changes": 0}
         for number, kind in folders:
             sizes[kind] += files.size_in_bytes(self.spark, self._folder(number, kind))
-        if sizes["changes"] >= sizes["full"]:
-            self.replace(self.read(before=version), folders[0][0])
+        if sizes["changes"] >= _MIN_SHARE_TO_COMPACT * sizes["full"]:
+            self.compact(before=version)

@@ -1,6 +1,7 @@
 """Streams of arriving files, and the means to run queries on them."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from hitloom.sources import files
+from hitloom import schemas
+from hitloom.sources import delimited, files
 from hitloom.sources.scratch import scratch_path
-from hitloom.sources.tables import read_table
+from hitloom.sources.tables import conform, read_table
 
 # No row may be dropped for being late, so state is never evicted and has to live outside the JVM heap.
 _STATE_SETTINGS = {
@@ -21,11 +23,12 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which Parquet files arrive.
+    """A folder into which Parquet files arrive, or CSV files with the declared header if its name ends in ``.csv``.
 
     With an ``interval`` such as "1 minute", queries keep running. Without one, they work off the files that are
     there and stop, to be resumed by the next run.
@@ -37,14 +40,17 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows. A file counts whenever it appears, however old it is."""
-        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
-        return spark.readStream.schema(schema).options(**options).parquet(self.folder)
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        if not delimited.is_csv(self.folder):
+            return reader.schema(schema).parquet(self.folder)
+        as_text = schemas.record(**dict.fromkeys(schema.names, schemas.TEXT))
+        return conform(reader.schema(as_text).options(**delimited.READ_OPTIONS).csv(self.folder), schema, self.folder)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, output: str, name: str) -> StreamingQuery:
         """Start a query, or resume it from its checkpoint under ``output``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = files.join(output, "_checkpoints", name)
-        with _state_on_disk(spark):
+        with _STARTING, _state_on_disk(spark):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def run(self, changes: DataFrame, store: Callable[[DataFrame, int], object], output: str, name: str) -> None:

@@ -1,13 +1,12 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack, nullcontext
 
 import pytest
 from pyspark.sql import SparkSession
 
 from hitloom.session import build_session
-from hitloom.skew import blocks
-from hitloom.skew.heavy import HEAVY_SETTING
-from hitloom.skew.joins import BROADCAST_SETTING
+from tests.settings import plans_for_huge_data, setting
 
 
 @pytest.fixture(scope="session")
@@ -39,28 +38,12 @@ def small_data_dir() -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in before.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
-@pytest.fixture
-def as_if_huge(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Send small data down the paths meant for heavy keys and for tables too large to broadcast."""
-    configure(HEAVY_SETTING, 6)
-    configure(BROADCAST_SETTING, -1)
-    monkeypatch.setattr(blocks, "BLOCK_HITS", 4)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(setting(spark, key, value))
 
 
 @pytest.fixture(params=["ordinary", "huge"])
-def either_plan(request: pytest.FixtureRequest) -> None:
+def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test once with the plans for ordinary keys and once with those for heavy ones."""
-    if request.param == "huge":
-        request.getfixturevalue("as_if_huge")
-        request.getfixturevalue("configure")(HEAVY_SETTING, 1)
+    with plans_for_huge_data(spark, heavy_rows=1) if request.param == "huge" else nullcontext():
+        yield

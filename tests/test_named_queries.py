@@ -1,40 +1,48 @@
 """Every named query that SQL can state, against DuckDB."""
 
 import importlib
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from hitloom.queries import intake_sql, live, navigation_sql, visitors_sql
+from hitloom.queries import intake_sql, navigation_sql, visitors_sql
+from hitloom.queries.catalog import named_queries
 from tests import builders
 from tests.compare import assert_same_rows, duckdb_over
+from tests.settings import plans_for_huge_data
+
+QUERIES = named_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+} | {
+    "stream_clean_hits": intake_sql.CLEAN_HITS,
+    "stream_sessions": intake_sql.BUILD_SESSIONS,
+    "stream_transitions": navigation_sql.TRANSITION_COUNTS,
+    "stream_user_behavior": visitors_sql.USER_BEHAVIOR,
+}
+# The workflow's own tests compare this one.
+del STATEMENTS["run_all_stages"]
 
-TOPICS = ("intake", "quality", "navigation", "traffic", "visitors", "unusual", "prediction", "live")
+SIZE_SENSITIVE = """
+    read_export_files faulty_sessions preprocess_export build_sessions refused_late_hits refresh_sessions
+    audit_duplicates audit_hit_sequences analyze_journeys event_sequences transition_frequencies page_transitions
+    journey_patterns frequent_subjourneys funnel_in_hit_order user_behavior prior_user_history modeling_dataset
+    stream_transitions
+""".split()
+NEED_ROWS = "read_export_files malformed_export_lines user_behavior feature_distributions modeling_dataset".split()
 
 
-def _definitions() -> dict:
-    found = {
-        "stream_clean_hits": (live.stream_clean_hits, intake_sql.CLEAN_HITS),
-        "stream_sessions": (live.stream_sessions, intake_sql.BUILD_SESSIONS),
-        "stream_transitions": (live.stream_transitions, navigation_sql.TRANSITION_COUNTS),
-        "stream_user_behavior": (live.stream_user_behavior, visitors_sql.USER_BEHAVIOR),
-    }
-    for topic in TOPICS:
-        statements = vars(importlib.import_module(f"hitloom.queries.{topic}_sql"))
-        for name, query in inspect.getmembers(importlib.import_module(f"hitloom.queries.{topic}"), inspect.isfunction):
-            if name.upper() in statements:
-                found[name] = (query, statements[name.upper()])
-    return found
+def compare_side_by_side(request, spark, folder):
+    """The finished comparisons that the selected tests want from a fixture. Small queries overlap well."""
 
+    def compare(name):
+        assert_same_rows(QUERIES[name](spark, folder), duckdb_over(folder).sql(STATEMENTS[name]).to_arrow_table())
 
-DEFINITIONS = _definitions()
-SIZE_SENSITIVE = """
-    read_export_files faulty_sessions preprocess_export build_sessions refused_late_hits refresh_sessions
-    audit_hit_sequences analyze_journeys event_sequences transition_frequencies page_transitions journey_patterns
-    frequent_subjourneys funnel_in_hit_order user_behavior prior_user_history modeling_dataset stream_transitions
-""".split()
-REFUSE_EMPTY_INPUT = ("read_export_files", "malformed_export_lines", "user_behavior", "feature_distributions")
-REFUSE_EMPTY_INPUT += ("modeling_dataset",)
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.fixture(scope="module")
@@ -43,34 +51,45 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return builders.store_folder(tmp_path_factory.mktemp("empty"))
+def on_shop_data(request, spark, small_data_dir):
+    return compare_side_by_side(request, spark, small_data_dir)
 
 
-def assert_matches_sql(spark, name, folder):
-    query, statement = DEFINITIONS[name]
-    assert_same_rows(query(spark, folder), duckdb_over(folder).sql(statement).to_arrow_table())
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir):
+    return compare_side_by_side(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def as_if_huge(request, spark, awkward_dir):
+    with plans_for_huge_data(spark, heavy_rows=6):
+        return compare_side_by_side(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    return compare_side_by_side(request, spark, builders.store_folder(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_shop_data(spark, small_data_dir, name):
-    assert_matches_sql(spark, name, small_data_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_shop_data(self, on_shop_data, name):
+    on_shop_data[name].result()
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(spark, name, awkward_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_awkward_rows(self, on_awkward_rows, name):
+    on_awkward_rows[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_SENSITIVE)
-def test_with_the_plans_for_huge_data(spark, awkward_dir, as_if_huge, name):
-    assert_matches_sql(spark, name, awkward_dir)
+def test_with_the_plans_for_huge_data(self, as_if_huge, name):
+    as_if_huge[name].result()
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in REFUSE_EMPTY_INPUT:
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_empty_tables(self, on_empty_tables, name):
+    if name in NEED_ROWS:
         with pytest.raises(ValueError, match="empty|No export file"):
-            assert_matches_sql(spark, name, empty_dir)
+            on_empty_tables[name].result()
     else:
-        assert_matches_sql(spark, name, empty_dir)
+        on_empty_tables[name].result()

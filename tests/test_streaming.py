@@ -8,6 +8,7 @@ import pytest
 from hitloom import schemas
 from hitloom.queries import intake_sql, live_sql, navigation_sql, visitors_sql
 from hitloom.queries.inputs import LAYOUTS, table_path
+from hitloom.sources import delimited
 from hitloom.streaming import jobs
 from hitloom.streaming.feeds import Feed, replay
 from tests import builders
@@ -67,3 +68,10 @@ def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark,
     jobs.stream_hourly_traffic(spark, feed, str(tmp_path))
     assert len(list(tmp_path.glob("live_traffic/*-changes"))) == 3
     assert spark.conf.getAll == settings
+
+
+def test_exports_can_arrive_as_csv(spark, tmp_path):
+    rows = builders.frame(spark, [builders.raw_hit(event_label="two\nlines")] * 2, schemas.RAW_HITS)
+    delimited.write_csv(rows, str(tmp_path / "arriving.csv"))
+    written = jobs.stream_clean_hits(spark, Feed(str(tmp_path / "arriving.csv")), str(tmp_path / "out"))
+    assert written["live_events"].select("session_id", "event_label").collect() == [("007:1", "two\nlines")]

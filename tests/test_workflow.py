@@ -75,3 +75,11 @@ def test_commands_run_batch_and_streaming_jobs(spark, tmp_path, monkeypatch, cap
     assert spark.read.parquet(str(tmp_path / "out" / "patterns")).collect() == [("PAGE", 1, 2, 0.0)]
     cli.main(["--show", "5", "stream-funnel", *paths, "--files-per-batch", "1"])
     assert "2024-03-09" in capsys.readouterr().out
+    cli.main(["export-csv", str(tmp_path / "out" / "journeys"), str(tmp_path / "out")])
+    assert '"[""PAGE""]"' in "".join(part.read_text() for part in tmp_path.glob("out/journeys.csv/*.csv"))
+
+
+def test_a_named_query_outlives_its_scratch(spark, tmp_path, monkeypatch, small_data_dir):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    cli.main(["run-query", "feature_distributions", small_data_dir, str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "feature_distributions")).count() == 6
