@@ -91,7 +91,7 @@ def invalid_rows(inspected: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def as_events(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Give valid rows the layout of the event table: session id, UTC times, event name and calendar."""
+    """Give valid rows the layout of the event table, with UTC times, event name and calendar."""
     moment = F.col("event_timestamp")
     timed = valid.withColumns(
         {

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.operators.cleaning import as_events, inspect_hits, invalid_rows, valid_rows
-from hitloom.skew.joins import lookup_join
+from hitloom.skew.blocks import hit_block
+from hitloom.skew.joins import lookup_join, may_broadcast, measure_bytes
 from hitloom.sources.scratch import materialize
 
 AMBIGUOUS = "ambiguous_version"
@@ -48,21 +49,32 @@ def resolve_deliveries(late: DataFrame) -> Deliveries:
     return Deliveries(as_events(latest.select("version.*")), refused)
 
 
+def hits_of_sessions(events: DataFrame, touched: DataFrame) -> DataFrame:
+    """All events of the ``touched`` sessions.
+
+    If these are too many to broadcast, a narrow join first finds their days, so that only those are shuffled.
+    """
+    size = measure_bytes(touched)
+    if not may_broadcast(events.sparkSession, size):
+        presence = events.select("session_id", "event_date").distinct().join(touched, "session_id")
+        days = [row.event_date for row in presence.select("event_date").distinct().collect()]
+        events = events.where(F.col("event_date").isin(days))
+    return lookup_join(events, touched, "session_id", "left_semi", hit_block(), size)
+
+
 def refresh_outcomes(touched: DataFrame, faulty: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``refresh_status`` of each touched session; one that is both new and faulty has none."""
 
     def marked(sessions: DataFrame, flag: str) -> DataFrame:
         return sessions.select("session_id", F.lit(True).alias(flag))
 
-    known = stored.join(touched, "session_id", "left_semi")
-    status = F.when(F.col("known"), F.when(F.col("faulty"), "held").otherwise("updated")).when(
-        F.isnull("faulty"), "inserted"
-    )
+    is_new, is_sound = F.isnull("stored"), F.isnull("faulty")
+    status = F.when(is_new, "inserted").when(is_sound, "updated").otherwise("held")
     return (
-        touched.join(marked(known, "known"), "session_id", "left")
+        touched.join(marked(stored.join(touched, "session_id", "left_semi"), "stored"), "session_id", "left")
         .join(marked(faulty, "faulty"), "session_id", "left")
+        .where(is_sound | ~is_new)
         .select("session_id", status.alias("refresh_status"))
-        .where(F.isnotnull("refresh_status"))
     )
 
 

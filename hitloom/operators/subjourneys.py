@@ -16,7 +16,7 @@ from hitloom.operators.journeys import MIN_PATTERN_SESSIONS, STEP_SEPARATOR
 from hitloom.operators.reshape import stack
 from hitloom.skew.blocks import collect_in_order, hit_block
 from hitloom.skew.heavy import by_key_weight
-from hitloom.skew.joins import lookup_join, salted_join
+from hitloom.skew.joins import lookup_join, may_broadcast, measure_bytes, salted_join
 from hitloom.sources.scratch import materialize
 
 MAX_STEPS = 4
@@ -77,6 +77,14 @@ def _grow(matches: DataFrame) -> DataFrame:
     )
 
 
+def _prune(matches: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Keep the matches of frequent patterns. Only if those are too many to broadcast are matches ever stored."""
+    size = measure_bytes(frequent)
+    if not may_broadcast(matches.sparkSession, size):
+        matches = materialize(matches, "matches")
+    return lookup_join(matches, frequent, "steps", "left_semi", "origin", size)
+
+
 def frequent_subjourneys(
     events: DataFrame, min_sessions: int = MIN_PATTERN_SESSIONS, min_share: float = 0.01
 ) -> DataFrame:
@@ -96,7 +104,7 @@ def frequent_subjourneys(
         frequent = matches.groupBy("steps").agg(*weights).where(F.col("sessions") >= support(sessions))
         if length < MAX_STEPS:
             frequent = materialize(frequent, "subjourneys")
-            matches = lookup_join(matches, frequent.select("steps"), "steps", "left_semi", "origin")
+            matches = _prune(matches, frequent.select("steps"))
         levels.append(frequent)
 
     rate = F.col("converted_sessions") / F.col("sessions")

@@ -14,8 +14,6 @@ from hitloom.concurrency import run_together
 from hitloom.operators import late
 from hitloom.operators.integrity import faulty_sessions
 from hitloom.operators.sessions import session_features
-from hitloom.skew.blocks import hit_block
-from hitloom.skew.joins import lookup_join
 from hitloom.sources import files
 from hitloom.sources.scratch import materialize
 from hitloom.sources.tables import read_table, write_partitions, write_table
@@ -63,8 +61,7 @@ def refresh_sessions(spark: SparkSession, events: str, deliveries: str, output:
     }
     table, merged = run_together(spark, preparations).values()
     touched = merged["changed_events"].select("session_id").distinct()
-    hits = lookup_join(merged["merged_events"], touched, "session_id", "left_semi", hit_block())
-    hits = materialize(hits, "touched-hits")
+    hits = materialize(late.hits_of_sessions(merged["merged_events"], touched), "touched-hits")
     held = write_table(faulty_sessions(hits), path("held_sessions"))
 
     rebuilt = session_features(hits).join(held, "session_id", "left_anti")

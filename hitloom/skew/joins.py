@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.functions.aggregates import total
@@ -29,6 +29,11 @@ def measure_bytes(table: DataFrame) -> int:
     return table.agg(total(row_bytes(table))).first()[0]
 
 
+def may_broadcast(spark: SparkSession, table_bytes: int) -> bool:
+    """Whether a table of a measured size is within the session's limit."""
+    return table_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str, spread: Column | str) -> DataFrame:
     """Shuffle join that scatters the facts of one key by ``spread``.
 
@@ -54,7 +59,7 @@ def lookup_join(
     """
     if table_bytes is None:
         table_bytes = measure_bytes(table)
-    if table_bytes <= int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if may_broadcast(facts.sparkSession, table_bytes):
         return facts.join(F.broadcast(table), key, how)
     scattered = partial(salted_join, table=table, key=key, how=how, spread=spread)
     return by_key_weight(facts, [key], lambda ordinary: ordinary.join(table, key, how), scattered)

@@ -1,15 +1,25 @@
-"""Temporary changes to the session that steer queries down particular paths."""
+"""Settings that steer queries down particular paths."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
+from hitloom.ml.logistic import LogisticModel
+from hitloom.ml.trees import TreeModel
 from hitloom.skew import blocks
 from hitloom.skew.heavy import HEAVY_SETTING
 from hitloom.skew.joins import BROADCAST_SETTING
 
+# For tests of what happens around the models. The full ones have a test of their own.
+SHORT_LEARNERS = {
+    "logistic_regression": LogisticModel.fit,
+    "random_forest": partial(TreeModel.fit_forest, trees=40),
+    "hist_gradient_boosting": partial(TreeModel.fit_boosting, trees=10),
+}
+
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:

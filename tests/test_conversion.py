@@ -6,19 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitloom import schemas
+from hitloom.concurrency import run_together
 from hitloom.ml import conversion, dataset, logistic, trees
 from hitloom.ml.conversion import ConversionModel
 from hitloom.ml.encoding import FeatureEncoding, TrainingData
 from hitloom.plans import modeling
 from hitloom.queries import prediction
 from tests import builders
+from tests.settings import SHORT_LEARNERS
 
 TEXTS = ["device_type", "platform", "browser", "entry_page", "exit_page", "time_of_day"]
-SHORT_LEARNERS = {
-    "logistic_regression": logistic.LogisticModel.fit,
-    "random_forest": partial(trees.TreeModel.fit_forest, trees=40),
-    "hist_gradient_boosting": partial(trees.TreeModel.fit_boosting, trees=10),
-}
 
 
 def by_entity(table):
@@ -115,16 +112,24 @@ def test_a_saved_model_scores_a_later_period(spark, data_dir):
     assert (scores.predicted_label == (scores.predicted_probability >= scores.threshold)).all()
 
 
-def test_the_comparison_can_be_recomputed_from_the_scores(data):
-    comparison, scores, winner = conversion.compare_models(data, SHORT_LEARNERS)
-    comparison = comparison.toPandas().set_index("model")
-    assert winner.name == comparison.validation_average_precision.idxmax()
-    assert list(comparison.query("is_best").index) == [winner.name]
-    for model, held_out in scores.where("split = 'test'").toPandas().groupby("model"):
-        row = comparison.loc[model]
+def test_the_comparison_can_be_recomputed_from_separate_fits(spark, data_dir):
+    queries = {
+        "comparison": prediction.train_conversion_models,
+        "logistic_regression": prediction.conversion_logistic,
+        "random_forest": prediction.conversion_forest,
+        "hist_gradient_boosting": prediction.conversion_boosting,
+    }
+    results = run_together(spark, {name: partial(query, spark, data_dir) for name, query in queries.items()})
+    results = {name: result.toPandas() for name, result in results.items()}
+    comparison = results.pop("comparison").set_index("model")
+    assert list(comparison.query("is_best").index) == [comparison.validation_average_precision.idxmax()]
+    for model, scores in results.items():
+        row, held_out = comparison.loc[model], scores[scores.split == "test"]
         flagged = held_out.predicted_probability >= row.validation_threshold
         assert row.test_roc_auc == pytest.approx(roc_auc(held_out)) and row.test_roc_auc > 0.8
         assert row.test_precision == pytest.approx(held_out.target[flagged].mean())
+    boosted = results["hist_gradient_boosting"].query("split == 'train'")
+    assert boosted.predicted_probability.mean() == pytest.approx(boosted.target.mean(), abs=0.02)
 
 
 @pytest.mark.parametrize("name", SHORT_LEARNERS)

@@ -72,22 +72,22 @@ def on_empty_tables(request, spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_shop_data(self, on_shop_data, name):
+def test_on_shop_data(on_shop_data, name):
     on_shop_data[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows(self, on_awkward_rows, name):
+def test_on_awkward_rows(on_awkward_rows, name):
     on_awkward_rows[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_SENSITIVE)
-def test_with_the_plans_for_huge_data(self, as_if_huge, name):
+def test_with_the_plans_for_huge_data(as_if_huge, name):
     as_if_huge[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(self, on_empty_tables, name):
+def test_on_empty_tables(on_empty_tables, name):
     if name in NEED_ROWS:
         with pytest.raises(ValueError, match="empty|No export file"):
             on_empty_tables[name].result()

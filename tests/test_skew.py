@@ -44,7 +44,8 @@ def test_a_table_over_the_limit_is_not_broadcast_and_the_hot_key_is_scattered(lo
     configure("spark.sql.shuffle.partitions", 16)
     joined = joins.lookup_join(lopsided, lopsided.select("key").distinct(), "key", "inner", "id")
     sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert len(sizes) == 16 and max(sizes) < 0.1 * sum(sizes)
+    # The ordinary keys fill 16 partitions, and the hot key by itself 16 more.
+    assert len(sizes) == 32 and max(sizes) < 0.06 * sum(sizes)
 
 
 def test_neighbours_are_found_across_empty_and_single_hit_blocks(spark, monkeypatch):

@@ -1,19 +1,23 @@
 import inspect
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
 from hitloom import cli, schemas
-from hitloom.ml.conversion import ConversionModel
+from hitloom.ml.conversion import LEARNERS, ConversionModel
 from hitloom.plans import workflow
 from hitloom.plans.workflow import MissingInput, Stage, Workflow
+from hitloom.queries import end_to_end
 from hitloom.queries.end_to_end_sql import RUN_ALL_STAGES
 from hitloom.queries.inputs import table_path
 from hitloom.sources.tables import write_tables
 from tests import builders
 from tests.compare import assert_same_rows, duckdb_over
+from tests.settings import SHORT_LEARNERS
 
 
+@patch.dict(LEARNERS, SHORT_LEARNERS)
 def test_a_stopped_run_resumes_to_the_right_tables(spark, tmp_path, small_data_dir):
     def stop_midway(spark, _, output):
         write_tables(spark, {"anomaly_scores": spark.range(1)}, output)
@@ -25,7 +29,8 @@ def test_a_stopped_run_resumes_to_the_right_tables(spark, tmp_path, small_data_d
         workflow.run_all(spark, export, str(tmp_path), broken)
     first_files = set(tmp_path.glob("sessions/*"))
 
-    counts = workflow.run_all(spark, export, str(tmp_path))["table_counts"]
+    with patch.object(end_to_end, "fresh_output", return_value=str(tmp_path)):
+        counts = end_to_end.run_all_stages(spark, small_data_dir)
 
     assert_same_rows(counts, duckdb_over(small_data_dir).sql(RUN_ALL_STAGES).to_arrow_table())
     assert set(tmp_path.glob("sessions/*")) == first_files
