@@ -18,17 +18,17 @@ def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
 
 def first_in_session(name: str) -> Column:
     """The first non-null value of a column in hit order."""
-    return F.min_by(name, F.when(F.isnotnull(name), F.col("hit_number")))
+    return F.expr(f"min_by({name}, if({name} IS NULL, NULL, hit_number))")
 
 
 def last_in_session(name: str) -> Column:
     """The last non-null value of a column in hit order."""
-    return F.max_by(name, F.when(F.isnotnull(name), F.col("hit_number")))
+    return F.expr(f"max_by({name}, if({name} IS NULL, NULL, hit_number))")
 
 
 def any_transaction() -> Column:
     """Whether some hit of the group carries a transaction."""
-    return F.coalesce(F.max("transactions"), F.lit(0)) > 0
+    return F.expr("coalesce(max(transactions), 0) > 0")
 
 
 def varies(name: str) -> Column:
@@ -36,5 +36,4 @@ def varies(name: str) -> Column:
 
     Comparing the extremes of a 64-bit hash needs 16 bytes per group and no shuffle of distinct values.
     """
-    digest = F.xxhash64(name)
-    return F.min(digest) != F.max(digest)
+    return F.expr(f"min(xxhash64({name})) != max(xxhash64({name}))")

@@ -1,4 +1,7 @@
-"""Tolerant parsers for export text. Whatever cannot be read becomes null; nothing raises."""
+"""Tolerant parsers for export text. Whatever cannot be read becomes null; nothing raises.
+
+The field parsers take and return SQL expressions, so that they nest and reach the JVM in one call.
+"""
 
 from collections.abc import Iterable
 
@@ -12,6 +15,7 @@ WHITE_SPACE = (
 )
 
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_EIGHT_DIGITS = r"\A[0-9]{8}\z"
 _ZERO = r"\A[+-]?[0.]++(?:[eE]|\z)"
 # At most 19 digits from the first to the last non-zero one, as in every 64-bit integer.
 _FEW_DIGITS = r"\A[+-]?[0.]*+(?:[0-9]\.?){0,19}+[0.]*+(?:[eE]|\z)"
@@ -20,42 +24,41 @@ _FEW_DIGITS = r"\A[+-]?[0.]*+(?:[0-9]\.?){0,19}+[0.]*+(?:[eE]|\z)"
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
-def blank_to_null(text: Column) -> Column:
+def blank_to_null(text: str) -> str:
     """Null in place of empty text."""
-    return F.nullif(text, F.lit(""))
+    return f"nullif({text}, '')"
 
 
-def strip(text: Column) -> Column:
+def strip(text: str) -> str:
     """Text without its outer Unicode white space."""
     # Trimming by a set of characters is slow, and text that starts and ends in visible ASCII needs none.
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return f"""CASE
+        WHEN {text} >= '!' AND {text} <= '~' AND substr(binary({text}), -1) >= X'21'
+            AND substr(binary({text}), -1) <= X'7E' THEN {text}
+        ELSE btrim({text}, '{WHITE_SPACE}') END"""
 
 
-def decimal_number(text: Column) -> Column:
+def decimal_number(text: str) -> str:
     """A decimal with optional sign, fraction and exponent as a double; not ``NaN``, ``2d`` or ``0x1f``."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return f"CASE WHEN {text} RLIKE r'{_DECIMAL}' THEN try_cast({text} AS DOUBLE) END"
 
 
-def whole_number(text: Column) -> Column:
+def whole_number(text: str) -> str:
     """A decimal that is exactly a 64-bit integer, however it is spelled (``+3``, ``3.0``, ``30e-1``)."""
-    plain = text.try_cast("long")
+    plain, exact = f"try_cast({text} AS LONG)", f"try_cast({text} AS DECIMAL(38, 19))"
     # The range check spares the decimal cast absurd exponents; the digit check rules out rounding.
-    exact = text.try_cast("decimal(38,19)")
-    is_whole = F.abs(text.try_cast("double")).between(1, 1e19) & text.rlike(_FEW_DIGITS) & (exact % 1 == 0)
-    return (
-        F.when(plain.cast("string") == text, plain)
-        .when(~text.rlike(_DECIMAL), None)
-        .when(text.rlike(_ZERO), 0)
-        .when(is_whole, exact.try_cast("long"))
-    )
+    return f"""CASE
+        WHEN string({plain}) = {text} THEN {plain}
+        WHEN {text} NOT RLIKE r'{_DECIMAL}' THEN NULL
+        WHEN {text} RLIKE r'{_ZERO}' THEN 0
+        WHEN abs(try_cast({text} AS DOUBLE)) BETWEEN 1 AND 1e19 AND {text} RLIKE r'{_FEW_DIGITS}'
+            AND mod({exact}, 1) = 0 THEN try_cast({exact} AS LONG) END"""
 
 
-def compact_date(text: Column) -> Column:
+def compact_date(text: str) -> str:
     """A real calendar date written as eight digits, ``YYYYMMDD``."""
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(r"\A[0-9]{8}\z"), dashed.try_cast("date"))
+    dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
+    return f"CASE WHEN {text} RLIKE r'{_EIGHT_DIGITS}' THEN try_cast({dashed} AS DATE) END"
 
 
 def csv_fields(line: Column) -> Column:
@@ -76,5 +79,5 @@ def fingerprint(names: Iterable[str]) -> dict[str, Column]:
 
     Spark's hashes skip nulls, so each value is paired with its null flag to keep positions apart.
     """
-    parts = [part for name in names for part in (F.isnull(name), F.col(name))]
-    return {f"fingerprint_{seed}": F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)}
+    parts = ", ".join(f"{name} IS NULL, {name}" for name in names)
+    return {f"fingerprint_{seed}": F.expr(f"xxhash64({seed}, {parts})") for seed in (1, 2)}

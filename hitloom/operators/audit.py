@@ -35,7 +35,7 @@ MISSING_LABEL = "<missing>"
 
 
 def _number(name: str) -> Column:
-    return text.decimal_number(text.strip(F.col(name))).alias(name)
+    return F.expr(text.decimal_number(text.strip(name))).alias(name)
 
 
 def value_counts(raw: DataFrame, columns: Sequence[str] = schemas.RAW_COLUMNS) -> DataFrame:
@@ -69,20 +69,19 @@ def column_profile(counts: DataFrame) -> DataFrame:
     return _by_column(counts, schemas.RAW_COLUMNS).agg(
         total(rows).alias("total_rows"),
         total(F.when(value.isNull(), rows)).alias("missing_rows"),
-        total(F.when(text.strip(value) == "", rows)).alias("blank_rows"),
+        total(F.when(F.expr(text.strip("value")) == "", rows)).alias("blank_rows"),
         F.count(value).alias("distinct_values"),
     )
 
 
 def numeric_ranges(counts: DataFrame) -> DataFrame:
     """From :func:`value_counts`: each numeric field's range, and its negative and unreadable rows."""
-    rows, written = F.col("rows"), text.strip(F.col("value"))
-    number = F.col("number")
-    return _by_column(counts.withColumn("number", text.decimal_number(written)), NUMERIC_COLUMNS).agg(
+    rows, number, written = F.col("rows"), F.col("number"), text.strip("value")
+    return _by_column(counts.withColumn("number", F.expr(text.decimal_number(written))), NUMERIC_COLUMNS).agg(
         F.min(number).alias("min_value"),
         F.max(number).alias("max_value"),
         total(F.when(number < 0, rows)).alias("negative_rows"),
-        total(F.when(number.isNull() & (written != ""), rows)).alias("unparsable_rows"),
+        total(F.when(number.isNull() & (F.expr(written) != ""), rows)).alias("unparsable_rows"),
     )
 
 
@@ -205,7 +204,7 @@ def date_coverage(raw: DataFrame) -> DataFrame:
     parsed = raw.select(
         _number("session_start_epoch"),
         _number("hit_time_ms"),
-        text.compact_date(text.strip(day)).alias("event_date"),
+        F.expr(text.compact_date(text.strip("event_date"))).alias("event_date"),
     )
     start_is_good = timestamps.epoch_in_range(epoch)
     start_micros = F.floor(epoch) * 1_000_000 + F.rint((epoch - F.floor(epoch)) * 1_000_000).cast("long")

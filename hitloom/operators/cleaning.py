@@ -13,8 +13,17 @@ from hitloom.functions import text, timestamps
 from hitloom.functions.aggregates import total
 from hitloom.operators.reshape import computed_once, side_by_side
 
-_CHECKED = (*schemas.REQUIRED_RAW_COLUMNS, "transactions")
-_WHOLE_NUMBERS = ("session_start_epoch", "hit_number", "hit_time_ms", "transactions")
+# The fields that decide whether a hit is valid, and how each is read once it is stripped.
+_CHECKED = {
+    "user_id": text.blank_to_null,
+    "source_session_id": text.blank_to_null,
+    "event_date": text.compact_date,
+    "session_start_epoch": text.whole_number,
+    "hit_number": text.whole_number,
+    "hit_time_ms": text.whole_number,
+    "event_type": lambda name: f"upper({text.blank_to_null(name)})",
+    "transactions": text.whole_number,
+}
 
 
 def export_columns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -53,20 +62,16 @@ def inspect_hits(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     ``reasons`` is empty for a valid row. The columns in ``keep`` pass through.
     """
-    fields = {name: F.col(name) for name in _CHECKED}
-    stripped = export_columns(raw, keep).select(
+    stripped = export_columns(raw, keep).selectExpr(
         *keep,
-        F.struct(*schemas.RAW_COLUMNS).alias("raw"),
-        *(text.strip(value).alias(name) for name, value in fields.items()),
+        f"struct({', '.join(schemas.RAW_COLUMNS)}) AS raw",
+        *(f"{text.strip(name)} AS {name}" for name in _CHECKED),
     )
-    typed = computed_once(stripped).withColumns(
-        {
-            **{name: text.blank_to_null(value) for name, value in fields.items()},
-            **{name: text.whole_number(fields[name]) for name in _WHOLE_NUMBERS},
-            "event_type": F.upper(text.blank_to_null(fields["event_type"])),
-            "event_date": text.compact_date(fields["event_date"]),
-            "transactions_number": text.decimal_number(fields["transactions"]),
-        }
+    typed = computed_once(stripped).selectExpr(
+        *keep,
+        "raw",
+        *(f"{parse(name)} AS {name}" for name, parse in _CHECKED.items()),
+        f"{text.decimal_number('transactions')} AS transactions_number",
     )
     broken = (F.when(holds, None).otherwise(reason) for reason, holds in _rules().items())
     return computed_once(typed.withColumn("reasons", F.concat_ws(",", *broken)).drop("transactions_number"))
@@ -80,7 +85,7 @@ def session_id(user_id: Column, visit_id: Column) -> Column:
 def valid_rows(inspected: DataFrame) -> DataFrame:
     """The inspected rows that break no rule, with all 15 fields normalised and their ``session_id``."""
     free_text = (name for name in schemas.RAW_COLUMNS if name not in _CHECKED)
-    added = {name: text.blank_to_null(text.strip(F.col("raw")[name])) for name in free_text}
+    added = {name: F.expr(text.blank_to_null(text.strip(f"raw.{name}"))) for name in free_text}
     added["session_id"] = session_id(F.col("user_id"), F.col("source_session_id"))
     return inspected.where(F.col("reasons") == "").drop("reasons").withColumns(added)
 

@@ -27,8 +27,8 @@ def touch_aggregates(stages: Stages) -> list[Column]:
 
 def stages_passed(stages: Stages) -> Column:
     """How many of a session's stage flags are true before the first false one."""
-    first_miss = (F.when(~F.col(stage.name), index) for index, stage in enumerate(stages))
-    return F.coalesce(*first_miss, F.lit(len(stages)))
+    first_miss = " ".join(f"WHEN NOT `{stage.name}` THEN {index}" for index, stage in enumerate(stages))
+    return F.expr(f"CASE {first_miss} ELSE {len(stages)} END")
 
 
 def gated_counts(stages: Stages, passed: Column | None = None) -> list[Column]:

@@ -39,8 +39,8 @@ def _attribute_checks() -> list[Column]:
 
 
 def _with_reasons(counts: DataFrame, *keep: str) -> DataFrame:
-    reasons = F.concat_ws(",", *(F.when(F.col(check) > 0, check) for check in CHECKS))
-    return counts.select("session_id", *CHECKS, reasons.alias("reasons"), *keep)
+    violated = ", ".join(f"if({check} > 0, '{check}', NULL)" for check in CHECKS)
+    return counts.selectExpr("session_id", *CHECKS, f"concat_ws(',', {violated}) AS reasons", *keep)
 
 
 def check_whole(events: DataFrame, **also: Column) -> DataFrame:

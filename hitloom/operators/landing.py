@@ -67,10 +67,10 @@ def split_records(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, Data
     records = computed_once(records.withColumn("fields", csv_fields(F.col("line_text"))))
     reason = F.when(F.isnull("fields"), "bad_quoting").when(F.size("fields") > F.col("width"), "too_many_fields")
     values = (
-        blank_to_null(F.get("fields", F.col("places")[index] - 1)).alias(name)
+        f"{blank_to_null(f'get(fields, places[{index}] - 1)')} AS {name}"
         for index, name in enumerate(schemas.RAW_COLUMNS)
     )
     return (
-        records.where(reason.isNull()).select("file_name", "line_no", *values),
+        records.where(reason.isNull()).selectExpr("file_name", "line_no", *values),
         records.where(reason.isNotNull()).select("file_name", "line_no", "line_text", reason.alias("reason")),
     )

@@ -32,15 +32,9 @@ def _column_figures(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     figures = stack([sums, quantiles_of_counts(counts, "feature", {"median": 0.5})])
 
     def describe(column: str) -> Column:
-        rows, amount, median = (
-            F.max(F.when(F.col("feature") == column, F.col(figure))) for figure in ("rows", "sum", "median")
-        )
-        return F.struct(
-            F.coalesce(rows, F.lit(0)).alias("rows"),
-            F.coalesce(amount, F.lit(0)).alias("sum"),
-            (amount / rows).alias("mean"),
-            median.alias("median"),
-        ).alias(column)
+        rows, amount, median = (f"max(if(feature = '{column}', {name}, NULL))" for name in ("rows", "sum", "median"))
+        parts = f"coalesce({rows}, 0) AS rows, coalesce({amount}, 0) AS sum, {amount} / {rows} AS mean"
+        return F.expr(f"struct({parts}, {median} AS median) AS {column}")
 
     return figures.agg(*map(describe, columns))
 

@@ -49,7 +49,7 @@ def standard_scales(frame: DataFrame, features: Sequence[str]) -> Scales:
 def apply_scales(frame: DataFrame, scales: Scales) -> DataFrame:
     """Centre and divide each feature. A spread of 0 counts as 1, so outliers keep their distance."""
     scaled = {
-        name: (F.col(name).cast("double") - centre) / (spread or 1.0) for name, (centre, spread) in scales.items()
+        name: F.expr(f"(double(`{name}`) - {centre}D) / {spread or 1.0}D") for name, (centre, spread) in scales.items()
     }
     return frame.withColumns(scaled)
 
@@ -61,5 +61,5 @@ def scale_features(frame: DataFrame, features: Sequence[str], scaling: str = "ro
     if scaling == "none":
         return frame
     fit = robust_scales if scaling == "robust" else standard_scales
-    denoised = {name: F.when(F.abs(name) <= _NOISE, 0.0).otherwise(F.col(name)) for name in features}
+    denoised = {name: F.expr(f"if(abs(`{name}`) <= {_NOISE}, 0D, `{name}`)") for name in features}
     return apply_scales(frame, fit(frame, features)).withColumns(denoised)

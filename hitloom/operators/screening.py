@@ -23,7 +23,7 @@ def _clean_then(raw: DataFrame, light: Plan, heavy: Plan) -> DataFrame:
     def scattered(rows: DataFrame) -> DataFrame:
         return heavy(materialize(cleaning.counted_events(rows), "heavy-sessions"))
 
-    session = cleaning.session_id(strip(F.col("user_id")), strip(F.col("source_session_id")))
+    session = cleaning.session_id(F.expr(strip("user_id")), F.expr(strip("source_session_id")))
     return by_key_weight(cleaning.export_columns(raw), [session], gathered, scattered)
 
 

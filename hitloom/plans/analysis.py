@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom import schemas
-from hitloom.concurrency import run_together
 from hitloom.operators import anomalies, funnel, journeys, outliers, scaling, segments, users
 from hitloom.operators.reshape import literal_table
-from hitloom.sources import files
-from hitloom.sources.tables import read_table, write_table, write_tables
+from hitloom.sources.tables import read_table, write_tables
 
 _DICTIONARY = "feature string, description string"
 
@@ -17,18 +15,14 @@ def analyze_journeys(
 ) -> dict[str, DataFrame]:
     """Write the ``journeys``, ``patterns``, ``transitions`` and gated ``funnel`` of stored events."""
     hits = read_table(spark, events, schemas.EVENTS)
-
-    def sequences() -> dict[str, DataFrame]:
-        stored = write_table(journeys.session_journeys(hits), files.join(output, "journeys"))
-        patterns = journeys.count_patterns(stored, min_sessions)
-        return {"journeys": stored} | write_tables(spark, {"patterns": patterns}, output)
-
-    def flows() -> dict[str, DataFrame]:
-        tables = {"transitions": journeys.transition_frequencies(hits), "funnel": funnel.gated_funnel(hits)}
-        return write_tables(spark, tables, output)
-
-    written = run_together(spark, {"sequences": sequences, "flows": flows})
-    return written["sequences"] | written["flows"]
+    tables = {
+        "journeys": lambda: journeys.session_journeys(hits),
+        "transitions": lambda: journeys.transition_frequencies(hits),
+        "funnel": lambda: funnel.gated_funnel(hits),
+    }
+    written = write_tables(spark, tables, output)
+    patterns = journeys.count_patterns(written["journeys"], min_sessions)
+    return written | write_tables(spark, {"patterns": patterns}, output)
 
 
 def profile_users(spark: SparkSession, sessions: str, output: str, long_names: bool = False) -> dict[str, DataFrame]:
@@ -85,8 +79,8 @@ def detect_anomalies(
     """Write every session's ``anomaly_scores``, the ``anomaly_summary`` by label and the ``top_anomalies``."""
     scored = anomalies.score_sessions(read_table(spark, sessions, schemas.SESSIONS), features, anomaly_share)
     tables = {
-        "anomaly_scores": anomalies.rank_sessions(scored, features),
-        "anomaly_summary": anomalies.summarize_labels(scored, features),
-        "top_anomalies": anomalies.top_anomalies(scored),
+        "anomaly_scores": lambda: anomalies.rank_sessions(scored, features),
+        "anomaly_summary": lambda: anomalies.summarize_labels(scored, features),
+        "top_anomalies": lambda: anomalies.top_anomalies(scored),
     }
     return write_tables(spark, tables, output)

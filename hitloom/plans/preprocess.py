@@ -77,8 +77,8 @@ def build_sessions(spark: SparkSession, events: str, output: str, strict: bool =
     Violations remove no row; with ``strict``, they stop the job before any table is written.
     """
     hits = read_table(spark, events, schemas.EVENTS)
-    checks = integrity.integrity_checks(hits)
+    tables = {"sessions": lambda: session_features(hits), "integrity_checks": lambda: integrity.integrity_checks(hits)}
     if strict:
-        checks = materialize(checks, "integrity-checks")
-        integrity.require_no_violations(checks)
-    return write_tables(spark, {"sessions": session_features(hits), "integrity_checks": checks}, output)
+        tables["integrity_checks"] = materialize(integrity.integrity_checks(hits), "integrity-checks")
+        integrity.require_no_violations(tables["integrity_checks"])
+    return write_tables(spark, tables, output)

@@ -17,12 +17,12 @@ def session_report(spark: SparkSession, sessions: str, output: str) -> dict[str,
     history = read_table(spark, sessions, schemas.SESSIONS)
     history.createOrReplaceTempView(SESSIONS_VIEW)
     tables = {
-        "headline": reports.headline_metrics(history),
-        "sessions_by_device": reports.conversion_by(history, "device_type"),
-        "sessions_by_date": reports.sessions_by(history, "session_date"),
-        "top_entry_pages": reports.top_values(history, "entry_page", "page_rank"),
-        "top_exit_pages": reports.top_values(history, "exit_page", "page_rank"),
-        "top_first_events": reports.top_values(history, "first_event", "event_rank"),
+        "headline": lambda: reports.headline_metrics(history),
+        "sessions_by_device": lambda: reports.conversion_by(history, "device_type"),
+        "sessions_by_date": lambda: reports.sessions_by(history, "session_date"),
+        "top_entry_pages": lambda: reports.top_values(history, "entry_page", "page_rank"),
+        "top_exit_pages": lambda: reports.top_values(history, "exit_page", "page_rank"),
+        "top_first_events": lambda: reports.top_values(history, "first_event", "event_rank"),
     }
     return write_tables(spark, tables, output)
 
@@ -35,10 +35,10 @@ def funnel_report(spark: SparkSession, events: str, output: str) -> dict[str, Da
     sessions.createOrReplaceTempView(SESSIONS_VIEW)
     outline = materialize(sessions.select("first_event", "exit_page", "device_type", "converted"), "sessions")
     tables = {
-        "stage_reach": funnel.touched_funnel(hits),
-        "entry_event_share": reports.entry_event_share(outline),
-        "exit_page_share": reports.exit_page_share(outline),
-        "top_transitions": reports.top_transitions(hits),
-        "device_conversion": reports.device_conversion(outline),
+        "stage_reach": lambda: funnel.touched_funnel(hits),
+        "entry_event_share": lambda: reports.entry_event_share(outline),
+        "exit_page_share": lambda: reports.exit_page_share(outline),
+        "top_transitions": lambda: reports.top_transitions(hits),
+        "device_conversion": lambda: reports.device_conversion(outline),
     }
     return write_tables(spark, tables, output)

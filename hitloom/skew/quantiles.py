@@ -6,10 +6,8 @@ are sorted.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.skew.windows import value_slice
@@ -17,8 +15,8 @@ from hitloom.skew.windows import value_slice
 
 def count_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many ``rows`` hold each non-null ``value`` of each numeric column, named in ``feature``."""
-    numbers = frame.select(*(F.col(name).cast("double") for name in columns))
-    values = numbers.unpivot([], list(columns), "feature", "value").where(F.isnotnull("value"))
+    numbers = frame.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in columns))
+    values = numbers.unpivot([], None, "feature", "value").where(F.isnotnull("value"))
     return values.groupBy("feature", "value").agg(F.count("*").alias("rows"))
 
 
@@ -30,35 +28,33 @@ def quantiles_of_counts(counts: DataFrame, key: str, levels: Mapping[str, float]
     """
     # Structs compare equal on null fields, which makes the join below keep a null key.
     sliced = counts.select(
-        F.struct(key).alias("group"), value_slice(counts.sparkSession, F.col("value")).alias("slice"), "value", "rows"
+        F.struct(key).alias("part"), value_slice(counts.sparkSession, F.col("value")).alias("slice"), "value", "rows"
     )
-    rows, before = F.col("rows"), F.col("before")
-    positions = {name: (F.col("size") - 1) * float(level) for name, level in levels.items()}
-    holds_a_position = reduce(or_, ((before - 1 < at) & (at < before + rows) for at in positions.values()))
-
-    group = Window.partitionBy("group")
+    positions = {name: f"((size - 1) * {float(level)}D)" for name, level in levels.items()}
     wanted = (
-        sliced.groupBy("group", "slice")
-        .agg(F.sum(rows).alias("rows"))
-        .withColumns({"size": F.sum(rows).over(group), "before": F.sum(rows).over(group.orderBy("slice")) - rows})
-        .where(holds_a_position)
+        sliced.groupBy("part", "slice")
+        .agg(F.sum("rows").alias("rows"))
+        .selectExpr(
+            "*",
+            "sum(rows) OVER (PARTITION BY part) AS size",
+            "sum(rows) OVER (PARTITION BY part ORDER BY slice) - rows AS start",
+        )
+        .where(" OR ".join(f"{at} > start - 1 AND {at} < start + rows" for at in positions.values()))
         .drop("rows")
     )
-    so_far = Window.partitionBy("group", "slice").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    placed = sliced.join(wanted, ["group", "slice"]).withColumn("before", before + F.sum(rows).over(so_far) - rows)
-    return (
-        placed.select("*", "group.*")
-        .groupBy(key)
-        .agg(F.max("size").alias("rows"), *(_interpolate(at).alias(name) for name, at in positions.items()))
+    placed = sliced.join(wanted, ["part", "slice"]).selectExpr(
+        "part.*",
+        "size",
+        "value",
+        "start + sum(rows) OVER (PARTITION BY part, slice ORDER BY value ROWS UNBOUNDED PRECEDING) - rows AS start",
     )
+    quantiles = (_interpolate(at).alias(name) for name, at in positions.items())
+    return placed.groupBy(key).agg(F.max("size").alias("rows"), *quantiles)
 
 
-def _interpolate(position: Column) -> Column:
-    low, high = (
-        F.max(F.when(F.col("before") <= index, F.col("value")))
-        for index in (F.floor(position), F.ceil(position))
-    )
-    return F.when(low == high, low).otherwise(low + (high - low) * F.max(position % 1))
+def _interpolate(position: str) -> Column:
+    low, high = (f"max(if(start <= {index}({position}), value, NULL))" for index in ("floor", "ceil"))
+    return F.expr(f"if({low} = {high}, {low}, {low} + ({high} - {low}) * max({position} - floor({position})))")
 
 
 def column_quantiles(frame: DataFrame, columns: Sequence[str], levels: Mapping[str, float]) -> DataFrame:

@@ -69,6 +69,6 @@ def with_rank(frame: DataFrame, order: Sequence[Column | str], name: str) -> Dat
 def top_rows(frame: DataFrame, measure: str, tie_break: Sequence[str], limit: int, name: str) -> DataFrame:
     """The ``limit`` rows with the highest ``measure``, numbered from 1 in the column ``name``."""
     best = frame.orderBy(F.desc(measure), *tie_break).limit(limit)
-    entry = F.struct((-F.col(measure)).alias("lack"), *tie_break, F.struct(*frame.columns).alias("row"))
-    podium = best.agg(F.sort_array(F.collect_list(entry))["row"].alias("rows"))
-    return podium.select(F.posexplode("rows")).select("col.*", (F.col("pos") + 1).alias(name))
+    entry = f"struct(-{measure}, {', '.join(tie_break)}, struct(*) AS whole)"
+    podium = best.selectExpr(f"sort_array(collect_list({entry})).whole AS entries")
+    return podium.selectExpr("posexplode(entries)").selectExpr("col.*", f"pos + 1 AS {name}")

@@ -1,6 +1,6 @@
 """Typed reads and overwriting writes of stored tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -76,13 +76,18 @@ def conform(frame: DataFrame, schema: T.StructType, subject: str, lenient: bool
         # Unlike a cast, this matches the fields of structs by name.
         frame = frame.to(T.StructType([nested.get(field.name, field) for field in frame.schema]))
     stored = frame.schema
-    return frame.select(*(_as_declared(stored[field.name], field.dataType, lenient) for field in schema))
+    conversions = {
+        field.name: _convert(stored[field.name], field.dataType, lenient)
+        for field in schema
+        if field.name not in nested and stored[field.name].dataType != field.dataType
+    }
+    if conversions:
+        frame = frame.withColumns(conversions)
+    return frame if stored.names == schema.names else frame.selectExpr(*schema.names)
 
 
-def _as_declared(field: T.StructField, declared: T.DataType, lenient: bool) -> Column:
+def _convert(field: T.StructField, declared: T.DataType, lenient: bool) -> Column:
     value = F.col(field.name)
-    if field.dataType.simpleString() == declared.simpleString():
-        return value
     if (field.dataType, declared) == (schemas.TEXT, schemas.TIMESTAMP):
         typed = iso_timestamp(value)
     elif (field.dataType, declared) == (T.TimestampType(), schemas.TIMESTAMP):
@@ -94,7 +99,7 @@ def _as_declared(field: T.StructField, declared: T.DataType, lenient: bool) -> C
     if not lenient:
         complaint = F.concat(F.lit(f"Bad {declared.simpleString()} in {field.name}: "), value.cast("string"))
         typed = F.coalesce(typed, F.when(value.isNotNull(), F.raise_error(complaint)))
-    return typed.alias(field.name)
+    return typed
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
@@ -112,10 +117,19 @@ def write_partitions(
     """
     writer = frame.hint("rebalance", column).sortWithinPartitions(column, *order).write.partitionBy(column)
     writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
 
 
-def write_tables(spark: SparkSession, frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Overwrite several tables of a folder side by side, and return them as stored."""
-    writes = {name: partial(write_table, frame, files.join(folder, name)) for name, frame in frames.items()}
-    return run_together(spark, writes)
+def write_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """Overwrite several tables of a folder side by side, and return them as stored.
+
+    A table that takes jobs of its own to plan can be given as a function, which then runs alongside as well.
+    """
+
+    def write(name: str) -> DataFrame:
+        table = tables[name]
+        return write_table(table if isinstance(table, DataFrame) else table(), files.join(folder, name))
+
+    return run_together(spark, {name: partial(write, name) for name in tables})

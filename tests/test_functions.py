@@ -20,11 +20,15 @@ def evaluate(spark, function, values, kind="string"):
     return [row[0] for row in rows.select(function(F.col("value"))).collect()]
 
 
+def parse(spark, parser, values):
+    return evaluate(spark, lambda _: F.expr(parser("value")), values)
+
+
 def test_strip_removes_exactly_the_unicode_white_space(spark):
     spaces = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace() and not 0x1C <= point <= 0x1F]
     kept = ["~", "~a", "é", "aé", "\x00a\x1f", chr(0x200B) + "a" + chr(0xFEFF), "a b"]
     values = [pattern.format(space) for space in spaces for pattern in ("{0}a", "a{0}", "{0}{0}")]
-    assert evaluate(spark, text.strip, values + kept) == ["a", "a", ""] * len(spaces) + kept
+    assert parse(spark, text.strip, values + kept) == ["a", "a", ""] * len(spaces) + kept
 
 
 @pytest.mark.parametrize("ansi", [True, False])
@@ -45,17 +49,17 @@ def test_whole_numbers_are_exact(spark, configure, ansi):
         number = Decimal(value)
         return int(number) if -(2**63) <= number < 2**63 and number == number.to_integral_value() else None
 
-    assert dict(zip(values, evaluate(spark, text.whole_number, values))) == {v: expected(v) for v in values}
+    assert dict(zip(values, parse(spark, text.whole_number, values))) == {v: expected(v) for v in values}
 
 
 def test_only_decimals_are_numbers(spark):
     values = ["-2.5", ".5", "5.", "1e3", "NaN", "Infinity", "2d", "0x1p3", "1,200", "", None]
-    assert evaluate(spark, text.decimal_number, values) == [-2.5, 0.5, 5.0, 1000.0] + [None] * 7
+    assert parse(spark, text.decimal_number, values) == [-2.5, 0.5, 5.0, 1000.0] + [None] * 7
 
 
 def test_compact_dates_must_be_real(spark):
     values = ["20240229", "20230229", "20241301", "2024-01-01", "240101", "202401011", "2024010x"]
-    assert evaluate(spark, text.compact_date, values) == [date(2024, 2, 29)] + [None] * 6
+    assert parse(spark, text.compact_date, values) == [date(2024, 2, 29)] + [None] * 6
 
 
 def test_csv_fields_follow_the_standard(spark):
