@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.functions.aggregates import ratio_or_zero
-from hitloom.functions.timestamps import hour_start
+from hitloom.functions.timestamps import from_epoch_micros, seconds_between
 from hitloom.operators.reshape import stack
 from hitloom.skew.heavy import by_key_weight
 from hitloom.skew.joins import salted_join
@@ -56,6 +56,8 @@ _PRIOR_MEANS = {name: column for name, column in _MEANS.items() if name != "avg_
 _PRIOR_AMOUNTS = ["sessions", "days", *_PRIOR_MEANS.values()]
 _DURATION, _MEDIAN = "session_duration_seconds", "median_session_duration_seconds"
 _NANOS = 1e9
+# The timeline of a heavy visitor is summed in this many parts.
+_PERIODS = 2048
 
 
 def _addend(column: str) -> Column:
@@ -164,13 +166,15 @@ def prior_user_history(sessions: DataFrame) -> DataFrame:
         so_far = Window.partitionBy("user_id").orderBy(*starts_first).rowsBetween(Window.unboundedPreceding, 0)
         return _timeline(rows).withColumns({f"running_{name}": F.sum(name).over(so_far) for name in _PRIOR_AMOUNTS})
 
-    def hour_by_hour(rows: DataFrame) -> DataFrame:
-        summed = running_totals(_timeline(rows), "user_id", starts_first, hour_start(F.col("at")), _PRIOR_AMOUNTS)
+    def period_by_period(rows: DataFrame) -> DataFrame:
+        span = rows.agg(seconds_between(F.min("session_start"), F.max("session_end"))).first()[0] or 1.0
+        period = F.floor(seconds_between(from_epoch_micros(F.lit(0)), F.col("at")) / span * _PERIODS)
+        summed = running_totals(_timeline(rows), "user_id", starts_first, period, _PRIOR_AMOUNTS)
         return summed.drop(*(f"total_{name}" for name in _PRIOR_AMOUNTS))
 
     count = F.col("running_sessions")
     return (
-        by_key_weight(_checked(sessions, "session_id", "session_end"), ["user_id"], gathered, hour_by_hour)
+        by_key_weight(_checked(sessions, "session_id", "session_end"), ["user_id"], gathered, period_by_period)
         .where(F.isnotnull("session_id"))
         .select(
             "session_id",

@@ -175,7 +175,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
                 navigation_depth=rng.randrange(hits + 1),
                 repeated_action_count=pick([0, 0, 0, 5]),
                 events_per_minute=hits / seconds * 60 if seconds else None,
-                converted=rng.random() < 0.2,
+                converted=rng.random() < (0.9 if hits > 5 else 0.02),
                 device_type=pick(_DEVICES),
                 first_event=pick(_NAMES),
                 entry_page=pick(_PAGES + AWKWARD_TEXT),

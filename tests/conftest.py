@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hitloom.session import build_session
+from tests import builders
 from tests.settings import plans_for_huge_data, setting
 
 
@@ -37,6 +38,22 @@ def small_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return builders.store_folder(tmp_path_factory.mktemp("awkward"), **builders.awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return builders.store_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """Run a test on the shop's data and on the awkward tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""

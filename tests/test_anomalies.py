@@ -25,7 +25,7 @@ def plain_path_lengths(points, trees=300):
             descend(sample[side(sample[:, axis], cut)], rows[side(points[rows, axis], cut)], depth + 1)
 
     for _ in range(trees):
-        descend(rng.choice(points, 256, replace=False), np.arange(len(points)), 0)
+        descend(rng.choice(points, min(256, len(points)), replace=False), np.arange(len(points)), 0)
     return walked
 
 
@@ -35,13 +35,13 @@ def sessions_lasting(spark, durations):
 
 
 @pytest.fixture(scope="module")
-def score_table(spark, data_dir):
-    return unusual.detect_anomalies(spark, data_dir)
+def score_table(spark, folder):
+    return unusual.detect_anomalies(spark, folder)
 
 
 @pytest.fixture(scope="module")
-def scores(spark, data_dir, score_table):
-    features = unusual.anomaly_features(spark, data_dir).drop("user_id")
+def scores(spark, folder, score_table):
+    features = unusual.anomaly_features(spark, folder).drop("user_id")
     return score_table.join(features, "session_id").toPandas().sort_values("anomaly_rank", ignore_index=True)
 
 
@@ -62,15 +62,15 @@ def test_labels_scores_and_ranks_are_consistent(scores):
     assert scores.groupby(list(FEATURES)).anomaly_score.nunique().max() == 1
 
 
-def test_the_second_opinion_is_the_robust_z_score(spark, data_dir, score_table):
-    expected = unusual.robust_z_scores(spark, data_dir)
+def test_the_second_opinion_is_the_robust_z_score(spark, folder, score_table):
+    expected = unusual.robust_z_scores(spark, folder)
     assert_same_rows(score_table.select(*expected.columns), expected)
 
 
-def test_reruns_give_the_same_summary_and_top_ten(spark, data_dir, score_table, scores):
-    top = unusual.top_anomalies(spark, data_dir)
+def test_reruns_give_the_same_summary_and_top_ten(spark, folder, score_table, scores):
+    top = unusual.top_anomalies(spark, folder)
     assert_same_rows(top, score_table.where("anomaly_rank <= 10").select(*top.columns))
-    summary = unusual.anomaly_summary(spark, data_dir).toPandas().set_index("anomaly_label").sort_index()
+    summary = unusual.anomaly_summary(spark, folder).toPandas().set_index("anomaly_label").sort_index()
     means = ["anomaly_score", *FEATURES]
     np.testing.assert_allclose(summary[means], scores.groupby("anomaly_label")[means].mean())
     assert list(summary.anomaly_count) == list(scores.groupby("anomaly_label").size())

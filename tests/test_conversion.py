@@ -37,18 +37,13 @@ def plain_encoding(rows):
 
 
 @pytest.fixture(scope="module")
-def table(spark, data_dir):
-    return prediction.modeling_dataset(spark, data_dir)
+def table(spark, folder):
+    return prediction.modeling_dataset(spark, folder)
 
 
 @pytest.fixture(scope="module")
-def rows(spark, data_dir, table):
-    return by_entity(table).join(by_entity(prediction.stratified_split(spark, data_dir)).split)
-
-
-@pytest.fixture(scope="module")
-def data(table):
-    return TrainingData.prepare(table)
+def rows(spark, folder, table):
+    return by_entity(table).join(by_entity(prediction.stratified_split(spark, folder)).split)
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +71,7 @@ def test_the_split_is_exact_unbiased_and_independent_of_row_order(table, rows):
     for _, members in rows.groupby("target"):
         for split, share in {"train": 0.6, "validation": 0.2, "test": 0.2}.items():
             assert abs((members.split == split).sum() - share * len(members)) < 2
-    assert abs(np.corrcoef(rows.split == "train", np.arange(len(rows)))[0, 1]) < 0.06
+    assert abs(np.corrcoef(rows.split == "train", np.arange(len(rows)))[0, 1]) < 3.5 / np.sqrt(len(rows))
     assert by_entity(dataset.with_split(table.repartition(7))).split.equals(rows.split)
     assert not by_entity(dataset.with_split(table, seed=1)).split.equals(rows.split)
 
@@ -92,15 +87,15 @@ def test_encoding_equals_pandas(spark, tmp_path, either_plan):
     assert set(encoded.active_levels.map(len)) == {5, 6}
 
 
-def test_logistic_scores_are_those_of_the_exact_optimum(spark, data_dir, rows, optimum):
-    scores = by_entity(prediction.conversion_logistic(spark, data_dir))
+def test_logistic_scores_are_those_of_the_exact_optimum(spark, folder, rows, optimum):
+    scores = by_entity(prediction.conversion_logistic(spark, folder))
     assert scores.split.equals(rows.split)
     assert (scores.predicted_probability - optimum[1]).abs().max() < 0.005
     assert roc_auc(scores[scores.split == "test"]) > 0.9
 
 
-def test_the_strongest_coefficients_are_those_of_the_exact_optimum(spark, data_dir, optimum):
-    found = prediction.coefficient_importance(spark, data_dir).toPandas().sort_values("importance_rank")
+def test_the_strongest_coefficients_are_those_of_the_exact_optimum(spark, folder, optimum):
+    found = prediction.coefficient_importance(spark, folder).toPandas().sort_values("importance_rank")
     np.testing.assert_allclose(found.coefficient, optimum[0][found.feature], atol=0.01)
     np.testing.assert_allclose(found.abs_coefficient, optimum[0].abs().nlargest(10), atol=0.01)
 
@@ -133,9 +128,11 @@ def test_the_comparison_can_be_recomputed_from_separate_fits(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", SHORT_LEARNERS)
-def test_models_with_shared_slots_reload_and_refit_alike(spark, tmp_path, monkeypatch, table, data, name):
-    monkeypatch.setattr(logistic, "OWN_SLOTS", 128)
-    monkeypatch.setattr(trees, "INDICATOR_SLOTS", 20)
+def test_models_with_shared_slots_reload_and_refit_alike(spark, tmp_path, monkeypatch, awkward_dir, name):
+    monkeypatch.setattr(logistic, "OWN_SLOTS", 32)
+    monkeypatch.setattr(trees, "INDICATOR_SLOTS", 2)
+    table = prediction.modeling_dataset(spark, awkward_dir)
+    data = TrainingData.prepare(table)
     ConversionModel(name, SHORT_LEARNERS[name](data), 0.25).save(spark, str(tmp_path))
     reloaded = by_entity(ConversionModel.load(spark, str(tmp_path)).score(table))
     refitted = by_entity(conversion.score_all_rows(SHORT_LEARNERS[name](data), data))

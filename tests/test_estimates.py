@@ -10,15 +10,11 @@ from hitloom import schemas
 from hitloom.operators import estimates
 from hitloom.queries import navigation, quality, traffic, unusual
 from hitloom.queries.inputs import table
-from tests import builders
 
 
-@pytest.fixture(scope="module", params=["shop", "awkward", "empty"])
-def folder(request, data_dir, tmp_path_factory):
-    if request.param == "shop":
-        return data_dir
-    tables = builders.awkward_tables() if request.param == "awkward" else {}
-    return builders.store_folder(tmp_path_factory.mktemp(request.param), **tables)
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
 
 
 def assert_near_rank(values, estimate, level):

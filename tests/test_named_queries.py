@@ -7,7 +7,6 @@ import pytest
 
 from hitloom.queries import intake_sql, navigation_sql, visitors_sql
 from hitloom.queries.catalog import named_queries
-from tests import builders
 from tests.compare import assert_same_rows, duckdb_over
 from tests.settings import plans_for_huge_data
 
@@ -45,11 +44,6 @@ def compare_side_by_side(request, spark, folder):
         return {name: pool.submit(compare, name) for name in names}
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return builders.store_folder(tmp_path_factory.mktemp("awkward"), **builders.awkward_tables())
-
-
 @pytest.fixture(scope="module")
 def on_shop_data(request, spark, small_data_dir):
     return compare_side_by_side(request, spark, small_data_dir)
@@ -67,8 +61,8 @@ def as_if_huge(request, spark, awkward_dir):
 
 
 @pytest.fixture(scope="module")
-def on_empty_tables(request, spark, tmp_path_factory):
-    return compare_side_by_side(request, spark, builders.store_folder(tmp_path_factory.mktemp("empty")))
+def on_empty_tables(request, spark, empty_dir):
+    return compare_side_by_side(request, spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -35,6 +35,17 @@ def test_the_three_funnels_differ_as_documented(spark, either_plan):
     assert [row.ordered_count for row in funnel.ordered_funnel(events).collect()] == [2, 1, 1, 1]
 
 
+def test_journeys_need_only_the_columns_that_they_use(spark):
+    steps = [("a", 2, "Quickview Click", "/x"), ("a", 1, "PAGE", "/x"), ("a", 3, "PAGE", "/basket.html")]
+    steps += [("b", 1, "PAGE", "/x"), ("b", 2, "Add to Cart", "/x"), ("c", 1, "PAGE", "/x")]
+    events = builders.frame(spark, (event(*step) for step in steps), schemas.EVENTS)
+    events = events.select("session_id", "hit_number", "event_name", "page_path", "transactions")
+    assert min(journeys.event_sequences(events).collect()).journey_text == "PAGE → Quickview Click → PAGE"
+    assert [row.transition_probability for row in journeys.transition_frequencies(events).collect()] == [1 / 3] * 3
+    assert journeys.journey_patterns(events, min_sessions=2).collect() == []
+    assert [row.stage_count for row in funnel.gated_funnel(events).collect()] == [1, 1, 0, 0]
+
+
 def test_stages_are_a_parameter_and_one_hit_may_serve_several(spark):
     stages = [Stage("help", page_fragments=("(faq)",)), Stage("contact", pages=("/(FAQ)/mail",))]
     events = walks(spark, both=["/(FAQ)/mail"], neither=["/faq"])
@@ -79,12 +90,8 @@ def assert_exact_chances(events, **options):
     assert dict(found.collect()) == pytest.approx(exact_chances(events), abs=1e-6)
 
 
-def test_page_chances_on_shop_data(spark, data_dir):
-    assert_exact_chances(table(spark, data_dir, "processed_events"))
-
-
-def test_page_chances_on_awkward_rows(spark):
-    assert_exact_chances(builders.frame(spark, builders.awkward_tables()["processed_events"], schemas.EVENTS))
+def test_page_chances_equal_a_direct_solution(spark, folder):
+    assert_exact_chances(table(spark, folder, "processed_events"))
 
 
 def test_page_chances_on_walks_that_mix_slowly(spark):

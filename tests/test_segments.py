@@ -32,13 +32,13 @@ def best_inertia(points, clusters):
 
 
 @pytest.fixture(scope="module")
-def points(spark, data_dir):
-    return visitors.user_matrix_robust(spark, data_dir).toPandas().set_index("user_id").sort_index()
+def points(spark, folder):
+    return visitors.user_matrix_robust(spark, folder).toPandas().set_index("user_id").sort_index()
 
 
 @pytest.fixture(scope="module")
-def members(spark, data_dir):
-    return visitors.user_segments(spark, data_dir).toPandas().set_index("user_id").sort_index()
+def members(spark, folder):
+    return visitors.user_segments(spark, folder).toPandas().set_index("user_id").sort_index()
 
 
 def test_outliers_keep_their_distance_when_quartiles_coincide(spark):
@@ -79,8 +79,8 @@ def test_segments_are_a_settled_and_good_clustering(points, members):
     assert (own**2).sum() <= 1.05 * best_inertia(points.to_numpy(), 3)
 
 
-def test_the_sweep_matches_in_memory_fits(spark, data_dir, points):
-    sweep = visitors.segment_count_sweep(spark, data_dir).toPandas()
+def test_the_sweep_matches_in_memory_fits(spark, folder, points):
+    sweep = visitors.segment_count_sweep(spark, folder).toPandas()
     assert list(sweep.k) == list(range(2, 9)) and sweep.inertia.is_monotonic_decreasing
     assert list(sweep.total_inertia) == pytest.approx([((points - points.mean()) ** 2).sum().sum()] * 7)
     assert (sweep.users == len(points)).all() and (sweep.smallest_segment >= 1).all()
@@ -88,15 +88,15 @@ def test_the_sweep_matches_in_memory_fits(spark, data_dir, points):
         assert fit.inertia <= 1.05 * best_inertia(points.to_numpy(), fit.k)
 
 
-def test_summary_and_outcomes_describe_the_same_segments(spark, data_dir, members):
-    unscaled = visitors.user_matrix_raw(spark, data_dir).toPandas().set_index("user_id").groupby(members.segment_label)
-    summary = visitors.segment_users(spark, data_dir).toPandas().set_index("segment_label").sort_index()
+def test_summary_and_outcomes_describe_the_same_segments(spark, folder, members):
+    unscaled = visitors.user_matrix_raw(spark, folder).toPandas().set_index("user_id").groupby(members.segment_label)
+    summary = visitors.segment_users(spark, folder).toPandas().set_index("segment_label").sort_index()
     assert list(summary.pop("users")) == list(unscaled.size())
     np.testing.assert_allclose(summary, unscaled.mean())
 
-    flags = unusual.robust_z_scores(spark, data_dir).select("session_id", "statistical_outlier")
-    sessions = table(spark, data_dir, "session_history").join(flags, "session_id").toPandas().join(members, "user_id")
-    assert sorted(visitors.segment_conversion(spark, data_dir).collect()) == [
+    flags = unusual.robust_z_scores(spark, folder).select("session_id", "statistical_outlier")
+    sessions = table(spark, folder, "session_history").join(flags, "session_id").toPandas().join(members, "user_id")
+    assert sorted(visitors.segment_conversion(spark, folder).collect()) == [
         (label, rows.user_id.nunique(), rows.user_id[rows.converted].nunique(), len(rows), rows.converted.sum())
         + (rows.converted.mean(), rows.statistical_outlier.sum())
         for label, rows in sessions.groupby("segment_label")
