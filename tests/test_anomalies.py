@@ -69,7 +69,7 @@ def test_the_second_opinion_is_the_robust_z_score(spark, folder, score_table):
 
 def test_reruns_give_the_same_summary_and_top_ten(spark, folder, score_table, scores):
     top = unusual.top_anomalies(spark, folder)
-    assert_same_rows(top, score_table.where("anomaly_rank <= 10").select(*top.columns))
+    assert_same_rows(top, score_table.where("anomaly_label = 'anomaly' AND anomaly_rank <= 10").select(*top.columns))
     summary = unusual.anomaly_summary(spark, folder).toPandas().set_index("anomaly_label").sort_index()
     means = ["anomaly_score", *FEATURES]
     np.testing.assert_allclose(summary[means], scores.groupby("anomaly_label")[means].mean())

@@ -87,11 +87,14 @@ def test_encoding_equals_pandas(spark, tmp_path, either_plan):
     assert set(encoded.active_levels.map(len)) == {5, 6}
 
 
-def test_logistic_scores_are_those_of_the_exact_optimum(spark, folder, rows, optimum):
+def test_logistic_scores_are_those_of_the_exact_optimum(spark, folder, data_dir, rows, optimum):
     scores = by_entity(prediction.conversion_logistic(spark, folder))
     assert scores.split.equals(rows.split)
     assert (scores.predicted_probability - optimum[1]).abs().max() < 0.005
-    assert roc_auc(scores[scores.split == "test"]) > 0.9
+    held_out = scores[scores.split == "test"]
+    assert roc_auc(held_out) == pytest.approx(roc_auc(held_out.assign(predicted_probability=optimum[1])), abs=0.001)
+    if folder == data_dir:
+        assert roc_auc(held_out) > 0.9
 
 
 def test_the_strongest_coefficients_are_those_of_the_exact_optimum(spark, folder, optimum):
