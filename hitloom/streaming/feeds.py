@@ -23,7 +23,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On local disks, the default manager starts several processes per checkpoint file, and Hadoop keeps checksums anyway.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 _STARTING = threading.Lock()
+_ROWS_WORTH_A_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -50,7 +58,8 @@ class Feed:
         """Start a query, or resume it from its checkpoint under ``output``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = files.join(output, "_checkpoints", name)
-        with _STARTING, _state_on_disk(spark):
+        is_local = files.locate(spark, checkpoint)[0].getScheme() == "file"
+        with _STARTING, _defaults(spark, _STATE_SETTINGS | (_LOCAL_DISK_SETTINGS if is_local else {})):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def run(self, changes: DataFrame, store: Callable[[DataFrame, int], object], output: str, name: str) -> None:
@@ -60,11 +69,11 @@ class Feed:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session leaves open, just while a query takes its copy of them."""
-    supplied = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Supply the settings that the session leaves open, just while a query takes its copy of them."""
+    supplied = [key for key in settings if spark.conf.get(key, None) is None]
     for key in supplied:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -93,6 +102,8 @@ def replay(spark: SparkSession, table: str, schema: StructType, batches: int = 3
 
     rows = read_table(spark, table, schema)
     if count_parts(table) < max(batches, 2):
+        batch_rows = rows.count() / batches
+        tasks = min(batch_rows // _ROWS_WORTH_A_TASK + 1, spark.sparkContext.defaultParallelism)
         table = scratch_path(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(table)
-    return Feed(table, max(count_parts(table) // batches, 1))
+        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(table)
+    return Feed(table, max(round(count_parts(table) / batches), 1))
