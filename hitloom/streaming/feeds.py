@@ -30,6 +30,7 @@ _LOCAL_DISK_SETTINGS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 _ROWS_WORTH_A_TASK = 25_000
 
@@ -39,12 +40,14 @@ class Feed:
     """A folder into which Parquet files arrive, or CSV files with the declared header if its name ends in ``.csv``.
 
     With an ``interval`` such as "1 minute", queries keep running. Without one, they work off the files that are
-    there and stop, to be resumed by the next run.
+    there and stop, to be resumed by the next run. ``state_partitions`` replaces the session's number of shuffle
+    partitions, which a query keeps from its first run.
     """
 
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows. A file counts whenever it appears, however old it is."""
@@ -59,8 +62,13 @@ class Feed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = files.join(output, "_checkpoints", name)
         is_local = files.locate(spark, checkpoint)[0].getScheme() == "file"
-        with _STARTING, _defaults(spark, _STATE_SETTINGS | (_LOCAL_DISK_SETTINGS if is_local else {})):
-            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        defaults = _STATE_SETTINGS | (_LOCAL_DISK_SETTINGS if is_local else {})
+        with _STARTING:
+            settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+            if self.state_partitions:
+                settings[_PARTITIONS] = str(self.state_partitions)
+            with _while_starting(spark, settings):
+                return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def run(self, changes: DataFrame, store: Callable[[DataFrame, int], object], output: str, name: str) -> None:
         """Hand each batch of changed rows to ``store``, which must be able to write a batch again."""
@@ -69,16 +77,19 @@ class Feed:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Supply the settings that the session leaves open, just while a query takes its copy of them."""
-    supplied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in supplied:
-        spark.conf.set(key, settings[key])
+def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change the session's settings just while a query takes its copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in supplied:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -101,9 +112,11 @@ def replay(spark: SparkSession, table: str, schema: StructType, batches: int = 3
         return sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
 
     rows = read_table(spark, table, schema)
+    size = rows.count()
     if count_parts(table) < max(batches, 2):
-        batch_rows = rows.count() / batches
-        tasks = min(batch_rows // _ROWS_WORTH_A_TASK + 1, spark.sparkContext.defaultParallelism)
+        tasks = min(size // (batches * _ROWS_WORTH_A_TASK) + 1, spark.sparkContext.defaultParallelism)
         table = scratch_path(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(table)
-    return Feed(table, max(round(count_parts(table) / batches), 1))
+        rows.write.option("maxRecordsPerFile", math.ceil(size / (batches * tasks))).parquet(table)
+    # Every state partition commits files in every batch, so a small table gets fewer than the session allows.
+    partitions = min(max(size // _ROWS_WORTH_A_TASK, 4), int(spark.conf.get(_PARTITIONS)))
+    return Feed(table, max(round(count_parts(table) / batches), 1), state_partitions=partitions)
