@@ -1,4 +1,4 @@
-"""Clean an export and judge its sessions in one shuffle, and divide the result into sound and faulty hits."""
+"""Clean an export and check its sessions in one shuffle, and divide the result into sound and faulty hits."""
 
 from dataclasses import dataclass
 
