@@ -168,7 +168,8 @@ class ShingleJoin:
             & (F.least("a.size", "b.size") >= overlap)
             & (room > 0)
         )
-        counted = met.groupBy(F.col("a.node").alias("node"), F.col("b.node").alias("other")).agg(
+        pair = F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("other")
+        counted = met.groupBy(*pair).agg(
             ((F.sum(F.least("a.weight", room)) >= F.max(matches)) & (F.max(room - matches) >= 0)).alias("enough")
         )
         return counted.where("enough").drop("enough")
