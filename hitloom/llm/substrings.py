@@ -3,7 +3,7 @@
 Streaming every document past every shard would take quadratic work, so shards are made by content. The *anchor* of
 a window is the least hash of its short phrases, and equal windows have equal anchors. Consecutive windows with one
 anchor form a *segment*. Segments with the same anchor meet in one shard, which indexes them and streams them through
-its index. A segment whose anchor occurs nowhere else cannot hold a repeat, and identical segments travel once.
+its index. A segment whose anchor occurs only once cannot hold a repeat, and identical segments travel once.
 """
 
 import math
@@ -41,8 +41,11 @@ def _segments(window_words: int, chunk: pa.RecordBatch) -> dict:
     cuts = -(-np.diff(runs) // window_words)
     opens = np.repeat(runs[:-1], cuts) + window_words * ranges(np.zeros_like(cuts), cuts)
     sizes = np.diff(opens, append=len(first)) + window_words - 1
+    inside = sizes - anchor_words + 1
+    is_anchor = phrases[ranges(first[opens], inside)] == np.repeat(anchor[opens], inside)
     return {
         "anchor": anchor[opens],
+        "occurrences": sums_of(is_anchor, bounds_of(inside), np.int32),
         "digest": words.phrase_hashes(first[opens], sizes),
         "row": chunk["row"].take(doc[opens]),
         "start": (first[opens] - words.bounds[doc[opens]]).astype(np.int32),
@@ -82,11 +85,12 @@ def _repeats_in_shard(window_words: int, shard: pa.Table) -> pa.Table:
 
 
 def _suspects(texts: DataFrame, window_words: int) -> DataFrame:
-    """The segments whose anchor occurs more than once."""
-    schema = "anchor long, digest long, row long, start int, size int"
+    """The segments whose anchor occurs more than once, be it within one segment."""
+    schema = "anchor long, occurrences int, digest long, row long, start int, size int"
     segments = stored(map_texts(texts, partial(_segments, window_words), schema), "segments")
-    anchors = stored(segments.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
-    return stored(segments.join(anchors.hint("shuffle_hash"), "anchor"), "suspects")
+    counts = segments.groupBy("anchor").agg(F.sum("occurrences").alias("occurrences"))
+    anchors = stored(counts.where("occurrences > 1").select("anchor"), "anchors")
+    return stored(segments.drop("occurrences").join(anchors.hint("shuffle_hash"), "anchor"), "suspects")
 
 
 def _repeats(texts: DataFrame, suspects: DataFrame, window_words: int, shard_words: int) -> DataFrame:
