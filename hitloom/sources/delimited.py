@@ -4,13 +4,16 @@ Null is an empty field and empty text is ``""``. An export is one ``*.csv`` file
 ``*.csv`` folder of part files.
 """
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitloom.operators.reshape import computed_once
 from hitloom.sources import files
-from hitloom.sources.lines import csv_records
+from hitloom.sources.lines import part_lines
+from hitloom.sources.records import FIELD, complaint, csv_records
 
-UNSPLIT_BYTES = 1 << 30
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -19,7 +22,9 @@ _DIALECT = {
 }
 # Spark reads "" as null unless null has a spelling of its own. These noncharacters are never written.
 _UNUSED_NULL_SPELLING = "\ufdd0\ufdd1\ufdd2"
-READ_OPTIONS = {**_DIALECT, "nullValue": _UNUSED_NULL_SPELLING, "multiLine": True, "enforceSchema": False}
+_READ_OPTIONS = {**_DIALECT, "nullValue": _UNUSED_NULL_SPELLING, "multiLine": True, "enforceSchema": False}
+# A stream reads each arriving file in one task, and stops at a record that does not fit its header.
+STREAM_OPTIONS = {**_READ_OPTIONS, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 
 
 def is_csv(path: str) -> bool:
@@ -34,19 +39,35 @@ def write_csv(frame: DataFrame, path: str) -> None:
     ).csv(path)
 
 
+def _column_names(records: DataFrame, path: str) -> list[str]:
+    """The header's names. An empty or repeated one is replaced by its position."""
+    headers = [text for text, in records.where("line_no = 1").select("line_text").distinct().take(2)]
+    if len(headers) > 1:
+        raise ValueError(f"The parts of {path} have differing headers")
+    if not any(headers) or "\r" in headers[0]:
+        raise ValueError(f"{path} must start with a header that ends in a line feed")
+    names = next(csv.reader(headers))
+    folded = [name.lower() for name in names]
+    return [name if name and folded.index(name.lower()) == place else f"_c{place}" for place, name in enumerate(names)]
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as text, under its header name. Parts whose headers differ make the read fail.
+    """Every column as text, under its header name. Files of any size are read alike, split over many tasks.
 
-    Spark cannot split a file whose values may hold line breaks, so large files are cut into records first.
+    Empty lines are skipped, the missing fields of a short record are null, and a quote inside an unquoted field is
+    ordinary text. No row is ever lost: broken quoting or a surplus field fails the job, naming file and line.
     """
-    whole_files = spark.read.options(**READ_OPTIONS).csv(path)
-    if files.largest_file_bytes(spark, path) <= UNSPLIT_BYTES:
-        return whole_files
-    records, text = csv_records(spark, path), F.col("line_text")
-    if records.where("line_no = 1").select(text).distinct().count() > 1:
-        raise ValueError(f"The parts of {path} have differing headers")
-    fields = F.from_csv(text, whole_files.schema.toDDL(), {**READ_OPTIONS, "lineSep": "\n"})
-    return records.where((F.col("line_no") > 1) & (text != "")).select(fields.alias("fields")).select("fields.*")
+    records, text = csv_records(part_lines(spark, path)), F.col("line_text")
+    names = _column_names(records, path)
+    checked = (
+        F.when(text.rlike(rf"\A(?:{FIELD},){{0,{len(names) - 1}}}+{FIELD}\z"), text)
+        .when(text.rlike(rf"\A(?:{FIELD},)*+{FIELD}\z"), complaint("More fields than in the header"))
+        .otherwise(complaint("Broken quoting"))
+    )
+    layout = ", ".join(f"field_{place} string" for place in range(len(names)))
+    fields = F.from_csv(checked, layout, {**_READ_OPTIONS, "lineSep": "\n"}).alias("fields")
+    parsed = computed_once(records.where((F.col("line_no") > 1) & (text != "")).select(fields))
+    return parsed.select("fields.*").toDF(*names)
 
 
 def find_export(spark: SparkSession, folder: str) -> str:

@@ -46,10 +46,22 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def largest_file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of the largest one directly in a folder."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
     system, location = locate(spark, path)
-    return max((status.getLen() for status in system.listStatus(location)), default=0)
+    return system.getFileStatus(location).isDirectory()
+
+
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The path and size of a file, or of each file directly in a folder."""
+    system, location = locate(spark, path)
+    return {entry.getPath().toString(): entry.getLen() for entry in system.listStatus(location) if entry.isFile()}
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, and with its special characters escaped."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
 
 
 def version_stamp(spark: SparkSession, path: str) -> str:
@@ -61,30 +73,39 @@ def version_stamp(spark: SparkSession, path: str) -> str:
     return f"{system.makeQualified(location).toString()} {size_in_bytes(spark, path)} {newest}"
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace one small UTF-8 file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace one small file."""
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace one small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create or replace one small JSON file."""
     write_text(spark, path, json.dumps(content, indent=2))
 
 
-def read_json(spark: SparkSession, path: str) -> dict | None:
-    """The content of a small JSON file; None if it is absent or its writer was cut off."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = locate(spark, path)
-    if not system.exists(location):
-        return None
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
-    except json.JSONDecodeError:
-        return None
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """The content of a small JSON file; None if it is absent or its writer was cut off."""
+    try:
+        return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
+    except json.JSONDecodeError:
+        return None

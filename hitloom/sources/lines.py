@@ -1,30 +1,55 @@
-"""Read text files as numbered lines or as whole CSV records, splitting large files over many tasks."""
+"""Read text files as numbered lines, splitting large files over many tasks."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import posixpath
+import re
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitloom.skew.blocks import collect_in_order
-from hitloom.skew.windows import running_totals
+from hitloom import schemas
+from hitloom.operators.reshape import literal_table, stack
+from hitloom.sources import files
 from hitloom.sources.scratch import materialize
 
-# A quoted value that runs over more lines than this is taken for an unclosed quote.
-MAX_RECORD_LINES = 10_000
-_LINES_PER_SLICE = 1_000_000
 
+def _is_hidden(path: str) -> bool:
+    return posixpath.basename(path).startswith((".", "_"))
 
-def numbered_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line_text`` of a file, or of the files in a folder.
 
-    Spark does not list files whose name starts with a dot or an underscore.
-    """
-    # A split's lines get consecutive ids. They are stored because another scan could number them otherwise.
-    lines = spark.read.text(path, lineSep=line_end).select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+def _placed(lines: DataFrame, file_name: Column) -> DataFrame:
+    return lines.select(
+        file_name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("id"),
         F.col("value").alias("line_text"),
     )
-    lines = materialize(lines, "lines")
+
+
+def _visible_lines(spark: SparkSession, paths: Sequence[str], line_end: str | None) -> DataFrame:
+    literal_paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in paths]
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return _placed(spark.read.text(literal_paths, lineSep=line_end), name)
+
+
+def _hidden_lines(spark: SparkSession, paths: Sequence[str], line_end: str | None) -> DataFrame:
+    """Spark skips names that start with a dot or an underscore, so a Hadoop mount table lends these files others."""
+    table, aliases = uuid.uuid4().hex, {posixpath.basename(path).encode().hex(): path for path in paths}
+    mounts = {f"fs.viewfs.mounttable.{table}.link./{alias}": files.uri(spark, path) for alias, path in aliases.items()}
+    lines = spark.read.options(**mounts).text([f"viewfs://{table}/{alias}" for alias in aliases], lineSep=line_end)
+    return _placed(lines, F.unhex("_metadata.file_name").cast("string"))
+
+
+def numbered_lines(spark: SparkSession, paths: Sequence[str], line_end: str | None = None) -> DataFrame:
+    """``file_name``, ``line_no`` (from 1) and ``line_text`` of some files of one folder, whatever their names."""
+    if not paths:
+        return literal_table(spark, [], schemas.EXPORT_LINES.toDDL())
+    by_reader = {}
+    for path in paths:
+        by_reader.setdefault(_hidden_lines if _is_hidden(path) else _visible_lines, []).append(path)
+    # A split's lines get consecutive ids. They are stored because another scan could number them otherwise.
+    lines = materialize(stack(read(spark, group, line_end) for read, group in by_reader.items()), "lines")
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = (
         lines.groupBy("file_name", "split")
@@ -36,27 +61,15 @@ def numbered_lines(spark: SparkSession, path: str, line_end: str | None = None)
     )
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`numbered_lines`, with the lines of a record that has line breaks in quotes joined again.
+def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of every file in a folder. An empty file has one empty line, so that it is reported."""
+    sizes = files.file_sizes(spark, folder)
+    blanks = [(posixpath.basename(path), 1, "") for path, size in sizes.items() if not size]
+    lines = numbered_lines(spark, [path for path, size in sizes.items() if size])
+    return lines.union(literal_table(spark, blanks, schemas.EXPORT_LINES.toDDL()))
 
-    Such a record runs from one line with an odd number of quotes to the next. Only those lines are regrouped.
-    """
-    lines = numbered_lines(spark, path, line_end="\n")
-    place, number = ["file_name", "line_no"], F.col("line_no")
-    odd = lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1).select(*place, F.lit(1).alias("odd"))
-    spans = (
-        running_totals(odd, "file_name", [number], F.floor(number / _LINES_PER_SLICE), ["odd"])
-        .groupBy("file_name", F.ceil(F.col("running_odd") / 2))
-        .agg(F.min(number).alias("first"), F.max(number).alias("last"))
-    )
-    is_closed = (F.col("last") - F.col("first")).between(1, MAX_RECORD_LINES)
-    complaint = F.format_string("Unclosed quote in line %d of %s", "first", "file_name")
-    covered = F.when(is_closed, F.sequence("first", "last")).otherwise(F.raise_error(complaint))
-    parts = materialize(spans.select("file_name", "first", F.explode(covered).alias("line_no")), "record-parts")
-    joined = (
-        lines.join(parts, place)
-        .groupBy("file_name", "first")
-        .agg(F.array_join(collect_in_order("line_no", "line_text"), "\n"))
-    )
-    records = lines.join(parts, place, "left_anti").union(joined)
-    return records.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
+
+def part_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of one file, or of the parts in a folder, split at line feeds only."""
+    parts = [part for part in files.file_sizes(spark, path) if not _is_hidden(part)]
+    return numbered_lines(spark, parts if files.is_folder(spark, path) else [path], line_end="\n")

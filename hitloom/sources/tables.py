@@ -12,13 +12,14 @@ from hitloom import schemas
 from hitloom.concurrency import run_together
 from hitloom.functions.timestamps import from_epoch_micros, iso_timestamp
 from hitloom.sources import delimited, files
-from hitloom.sources.lines import numbered_lines
+from hitloom.sources.lines import landing_lines
 from hitloom.sources.versioned import VersionedTable
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether a path names a Parquet file or a folder of them."""
-    return path.rstrip("/").endswith(".parquet") or files.any_match(spark, files.join(path, "*.parquet"))
+    """Whether a path names a Parquet file, or a folder of them without a visible CSV export."""
+    has_parquet, has_csv = (files.any_match(spark, files.join(path, names)) for names in ("*.parquet", "[^.]*.csv"))
+    return path.rstrip("/").endswith(".parquet") or (has_parquet and not has_csv)
 
 
 def read_stored(spark: SparkSession, path: str, layout_if_empty: T.StructType | None = None) -> DataFrame:
@@ -61,7 +62,7 @@ def read_export(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of the files in a landing folder, or of a Parquet table that holds such lines."""
     if files.exists(spark, path) and not is_parquet(spark, path):
-        return numbered_lines(spark, path)
+        return landing_lines(spark, path)
     return read_table(spark, path, schemas.EXPORT_LINES)
 
 

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hitloom import schemas
-from hitloom.sources import delimited, files, scratch, tables, versioned
+from hitloom.sources import delimited, files, records, scratch, tables, versioned
 from hitloom.sources.versioned import VersionedTable
 from tests import builders
 from tests.compare import assert_same_rows
@@ -20,31 +20,52 @@ def pairs(spark, *rows):
 
 
 @pytest.fixture(params=["whole", "split"])
-def either_reader(request, monkeypatch, configure):
+def any_split(request, monkeypatch, configure):
     if request.param == "split":
-        monkeypatch.setattr(delimited, "UNSPLIT_BYTES", 0)
-        configure("spark.sql.files.maxPartitionBytes", 20_000)
+        monkeypatch.setattr(records, "LINES_PER_SLICE", 2)
+        configure("spark.sql.files.openCostInBytes", 1)
+        configure("spark.sql.files.minPartitionNum", 5)
 
 
-def test_any_text_survives_csv(spark, tmp_path, either_reader):
+def test_any_text_survives_csv(spark, tmp_path, any_split):
     values = [None, "\x00", "a\x00b", chr(0xFEFF), "\n", "\r", "\r\n", ",", *builders.AWKWARD_TEXT]
     written = pairs(spark, *((left, right) for left in values for right in values))
     delimited.write_csv(written, str(tmp_path / "pairs.csv"))
     assert_same_rows(tables.read_table(spark, str(tmp_path / "pairs.csv"), PAIR), written)
 
 
-def test_csv_from_other_tools_is_typed(spark, tmp_path, either_reader):
+def test_csv_from_other_tools_is_typed(spark, tmp_path, any_split):
     path = tmp_path / "typed.csv"
     path.write_bytes(b"\xef\xbb\xbfid,spare,at,orders,flag\r\n007,x,2024-03-10 02:30:00+00:00,1.0,True\r\n")
     layout = schemas.record(flag=schemas.BOOLEAN, id=schemas.TEXT, at=schemas.TIMESTAMP, orders=schemas.LONG)
     assert tables.read_table(spark, str(path), layout).collect() == [(True, "007", datetime(2024, 3, 10, 2, 30), 1)]
 
 
-def test_an_unclosed_quote_in_a_large_file_is_located(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(delimited, "UNSPLIT_BYTES", 0)
-    (tmp_path / "torn.csv").write_text('key,value\na,"two\nlines"\nb,"open\nc,d\n')
-    with pytest.raises(PySparkException, match="Unclosed quote in line 4 of torn.csv"):
-        delimited.read_csv(spark, str(tmp_path / "torn.csv"))
+def test_bare_quotes_short_records_and_quoted_line_breaks_lose_no_row(spark, tmp_path, any_split):
+    (tmp_path / "_odd.csv").write_text('key,value\na,15" laptop\nb\n\nc,"x\n\n""y"",\n"\n",\n",13" or 14"\ne,12"\n')
+    assert dict(delimited.read_csv(spark, str(tmp_path / "_odd.csv")).collect()) == {
+        "a": '15" laptop',
+        "b": None,
+        "c": 'x\n\n"y",\n',
+        ",\n": '13" or 14"',
+        "e": '12"',
+    }
+
+
+@pytest.mark.parametrize(
+    ("torn", "problem"),
+    [
+        ('b,"open\nc,d', "Unclosed quote"),
+        ('b,"open\nc,"d"', "Unclosed quote"),
+        ('b,"half"closed\nc,d', "Broken quoting"),
+        ("b,one,too many\nc,d", "More fields than in the header"),
+    ],
+)
+def test_a_broken_record_is_located(spark, tmp_path, any_split, torn, problem):
+    # The damage is made up for the test.
+    (tmp_path / "torn.csv").write_text(f'key,value\na,"two\nlines"\n{torn}\n')
+    with pytest.raises(PySparkException, match=f"{problem} in line 4 of torn.csv"):
+        delimited.read_csv(spark, str(tmp_path / "torn.csv")).count()
 
 
 def test_a_bad_timestamp_fails_unless_lenient(spark, tmp_path):
@@ -78,7 +99,7 @@ def test_a_folder_must_hold_exactly_one_export(spark, tmp_path):
 
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 500)
-    content = {"big +1%.csv": [f"line {n}" * (n % 3) for n in range(1, 401)], "small.csv": ["only"]}
+    content = {"big +1%[a].csv": [f"line {n}" * (n % 3) for n in range(1, 401)], "small.csv": ["only"]}
     for name, lines in content.items():
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n")
     expected = [(name, number, line) for name, lines in content.items() for number, line in enumerate(lines, 1)]
@@ -115,6 +136,15 @@ def test_compaction_changes_no_row(spark, tmp_path, monkeypatch, keys):
     assert sorted(table.read().collect()) == sorted(rows[-2:] if keys else rows)
 
 
+def test_a_writer_expires_only_the_superseded_versions_that_it_wrote(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace(pairs(spark, ("a", "0")), 0)
+    table = VersionedTable(spark, str(tmp_path))
+    for version in range(1, 5):
+        table.replace(pairs(spark, ("a", str(version))), version)
+    assert sorted(int(folder.name[:10]) for folder in tmp_path.glob("*-full")) == [0, 3, 4]
+    assert table.read(before=4).collect() == [("a", "3")]
+
+
 def test_scratch_lies_in_the_shared_folder(spark):
     assert Path(scratch.scratch_path(spark, "x")).is_relative_to(spark.conf.get(scratch.CHECKPOINT_SETTING))
 
