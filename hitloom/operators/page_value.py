@@ -1,33 +1,35 @@
 """The chance that a walk from a page, along the observed moves, ends in a conversion.
 
-Hits are first reduced to a graph of distinct moves, an absorbing Markov chain, which is solved by block
-Jacobi iteration. Pages are dealt into shards of bounded size, the busiest together. Each sweep carries the
-current values across shard borders with a join and then solves every shard by itself.
+Hits are first reduced to a graph of distinct moves, an absorbing Markov chain with ``chance = gain + Q chance``.
+Multiplying by Q is one join and one aggregation. Plain repetition would take as many steps as the longest walk, and
+a crawler's is very long, so two things shorten it:
 
-The chance of leaving unconverted is solved alongside. Both start at 0 and only rise, so what their sum
-lacks to 1 bounds the error.
+- Links jump over pages that have one way onward, twice as far each time, which flattens chains.
+- The residual is carried through several steps, and the values move by the blend of those steps that leaves the least
+  residual (restarted GMRES; Saad and Schultz, 1986). Only the steps' inner products leave the executors.
+
+The expected ``length`` of a walk is solved alongside, because the error is at most the residual times that length.
 """
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.aggregates import any_transaction, last_in_session
-from hitloom.ml.markov import absorption_chances
+from hitloom.functions.aggregates import any_transaction, last_in_session, total
+from hitloom.ml.arrays import as_matrix, sum_batches
 from hitloom.operators.journeys import count_transitions, page_views
 from hitloom.operators.reshape import stack
-from hitloom.skew.joins import lookup_join, measure_bytes, salt
-from hitloom.skew.windows import running_totals
 from hitloom.sources.scratch import materialize
 
-SHARD_LINKS = 1_000_000
-_OUTCOMES = ["converts", "leaves"]
+STEPS_PER_CYCLE = 12
+# The links into a hub page are joined in parts of about this many.
+LINKS_PER_PART = 100_000
+_UNKNOWNS = {"chance": "gain", "length": "1D"}
 
 
-def _link_table(events: DataFrame) -> DataFrame:
-    """``moves`` from ``page`` to ``next_page``. Session ends have no next page and are split by outcome."""
+def _move_counts(events: DataFrame) -> DataFrame:
+    """``moves`` from ``page`` to ``next_page``. Session ends have no next page, and count those that convert."""
     moves = count_transitions(page_views(events), "page_path").toDF("page", "next_page", "moves")
     ends = (
         events.withColumn("page", F.when(F.col("event_type") == "PAGE", F.col("page_path")))
@@ -35,71 +37,126 @@ def _link_table(events: DataFrame) -> DataFrame:
         .agg(last_in_session("page").alias("page"), any_transaction().alias("converted"))
         .where(F.isnotnull("page"))
         .groupBy("page")
-        .agg(
-            F.count("*").alias("moves"),
-            F.count_if("converted").alias("converts"),
-            F.count_if(~F.col("converted")).alias("leaves"),
-        )
+        .agg(F.count("*").alias("moves"), F.count_if("converted").alias("converts"))
     )
     return stack([moves, ends])
 
 
-def _solve_shard(links: pa.Table) -> pa.Table:
-    pages = pc.unique(links["page"])
-    source, target = (pc.index_in(links[end], pages).fill_null(-1).to_numpy() for end in ("page", "next_page"))
-    moves = links["moves"].to_numpy()
-    # A reload changes no chance, so it counts as a view only.
-    traffic = np.bincount(source, moves * (target != source))
-    gains = np.column_stack([np.bincount(source, links[name].fill_null(0)) / traffic for name in _OUTCOMES])
-    onward = (target >= 0) & (target != source)
-    source, target, views = source[onward], target[onward], np.bincount(source, moves).astype(np.int64)
-    chances = absorption_chances(source, target, moves[onward] / traffic[source], gains, traffic)
-    return pa.table({"page": pages, "views": views, **dict(zip(_OUTCOMES, chances.T))})
-
-
-def _solve_shards(links: DataFrame) -> DataFrame:
-    return links.groupBy("shard").applyInArrow(_solve_shard, "page string, views long, converts double, leaves double")
-
-
-def _shard_links(links: DataFrame, shard_links: int) -> DataFrame:
-    """Add each link's ``shard``, and whether it ``crosses`` into another one."""
-    pages = links.groupBy("page").agg(F.count("*").alias("links"), F.sum("moves").alias("views"))
-    busiest_first = F.struct(-F.floor(F.log2("views")), salt("page"))
-    placed = running_totals(pages.withColumn("site", F.lit("")), "site", ["page"], busiest_first, ["links"])
-    shard = F.floor((F.col("running_links") - 1) / shard_links).alias("shard")
-    shards = materialize(placed.select("page", shard), "page-shards")
-    size = measure_bytes(shards)
-    links = lookup_join(links, shards, "page", "left", "next_page", size)
-    links = lookup_join(links, shards.toDF("next_page", "next_shard"), "next_page", "left", "page", size)
-    return links.withColumn("crosses", F.coalesce(F.col("shard") != F.col("next_shard"), F.lit(False)))
-
-
-def _sweep_until_settled(links: DataFrame, tolerance: float, max_sweeps: int) -> DataFrame:
-    inner, crossing = links.where(~F.col("crosses")), links.where("crosses").drop(*_OUTCOMES)
-    border, size = crossing.groupBy("shard", "page").agg(F.sum("moves").alias("moves")), None
-    for _ in range(max_sweeps):
-        values = materialize(_solve_shards(stack([inner, border])), "page-values")
-        undecided = values.agg(F.max(1 - F.col("converts") - F.col("leaves"))).first()[0]
-        if undecided <= tolerance:
-            return values
-        size = size or measure_bytes(values)
-        beyond = values.select(F.col("page").alias("next_page"), *_OUTCOMES)
-        border = (
-            lookup_join(crossing, beyond, "next_page", "inner", "page", size)
-            .groupBy("shard", "page")
-            .agg(F.sum("moves").alias("moves"), *(F.sum(F.col("moves") * F.col(o)).alias(o) for o in _OUTCOMES))
-        )
-    raise RuntimeError(f"Page chances did not settle to {tolerance} in {max_sweeps} sweeps; use larger shards")
-
-
-def page_conversion_chance(
-    events: DataFrame, shard_links: int = SHARD_LINKS, tolerance: float = 1e-6, max_sweeps: int = 1000
-) -> DataFrame:
-    """One row per viewed page with its ``views`` and its ``conversion_chance``, right to ``tolerance``."""
-    links = materialize(_link_table(events), "page-links")
-    if links.count() <= shard_links:
-        values = _solve_shards(links.withColumn("shard", F.lit(0)))
-    else:
-        sharded = materialize(_shard_links(links, shard_links), "sharded-links")
-        values = _sweep_until_settled(sharded, tolerance, max_sweeps)
-    return values.select(F.col("page").alias("page_path"), "views", F.col("converts").alias("conversion_chance"))
+def _pages(moves: DataFrame) -> DataFrame:
+    """Each page's ``views``, ``traffic`` and ``gain``; and the ``exit`` of one with a single way onward.
+
+    A reload changes no chance, so it is a view but no traffic.
+    """
+    onward = "FILTER (WHERE next_page != page)"
+    counted = moves.groupBy("page").agg(
+        F.sum("moves").alias("views"),
+        F.expr("sum(moves) FILTER (WHERE NOT next_page <=> page) AS traffic"),
+        total("converts").alias("converts"),
+        F.expr(f"if(count(*) {onward} = 1, max(next_page) {onward}, NULL) AS exit"),
+        F.expr(f"sum(moves) {onward} AS onward"),
+    )
+    return counted.selectExpr("page", "views", "traffic", "converts / traffic gain", "exit", "onward / traffic share")
+
+
+def _jump(links: DataFrame, corridors: DataFrame) -> DataFrame:
+    """Lead each link (``page``, ``next_page``, ``share``, ``gain``) that enters a corridor to that corridor's end."""
+    via = corridors.selectExpr("page AS next_page", "struct(next_page, share, gain) AS via")
+    return links.join(via, "next_page", "left").selectExpr(
+        "page",
+        "nvl(via.next_page, next_page) AS next_page",
+        "share * nvl(via.share, 1) AS share",
+        "gain + share * nvl(via.gain, 0) AS gain",
+        "via IS NOT NULL AS jumped",
+    )
+
+
+def _flattened_links(moves: DataFrame, pages: DataFrame) -> DataFrame:
+    corridors = pages.where("exit IS NOT NULL").selectExpr("page", "exit AS next_page", "share", "gain")
+    # Enough doublings for the longest chain there can be. Corridors that form a ring have no end to reach.
+    for _ in range(corridors.count().bit_length()):
+        corridors = materialize(_jump(corridors, corridors), "corridors")
+        if corridors.where("jumped").isEmpty():
+            break
+    links = moves.where("next_page != page").join(pages.select("page", "traffic"), "page")
+    return materialize(_jump(links.selectExpr("*", "moves / traffic AS share", "0D AS gain"), corridors), "page-links")
+
+
+def _system(moves: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links, and every page with its ``facts`` and its values at 0.
+
+    Each page also gets a link to itself without a share, which carries its row through a step.
+    """
+    links = _flattened_links(moves, pages)
+    arrivals = links.selectExpr("next_page AS page", "1 AS arrivals")
+    facts = stack([pages, links.select("page", "gain"), arrivals]).groupBy("page").agg(
+        F.struct(
+            *(F.sum(name).alias(name) for name in ("views", "traffic", "gain")),
+            (F.floor(F.count("arrivals") / LINKS_PER_PART) + 1).alias("parts"),
+        ).alias("facts")
+    )
+    facts = materialize(facts, "page-facts")
+    parted = links.join(facts.selectExpr("page AS next_page", "facts.parts"), "next_page").selectExpr(
+        "page", "next_page", "pmod(xxhash64(page), parts) AS part", "share"
+    )
+    carriers = facts.selectExpr("page", "page AS next_page", "0L AS part")
+    values = facts.withColumns(dict.fromkeys(_UNKNOWNS, F.lit([0.0])))
+    return materialize(stack([parted, carriers]), "parted-links"), values
+
+
+def _step(links: DataFrame, values: DataFrame, is_first: bool) -> DataFrame:
+    """Extend each unknown's list [value, residual, Q residual, QQ residual, ...] by one entry."""
+    offered = values.selectExpr("* EXCEPT (page)", "page AS next_page", "explode(sequence(0L, facts.parts - 1)) part")
+    summed = links.join(offered, ["next_page", "part"]).groupBy("page").agg(
+        F.expr(f"first(struct(facts, {', '.join(_UNKNOWNS)})) FILTER (WHERE share IS NULL) AS own"),
+        *(F.expr(f"nvl(sum(share * element_at({name}, -1)), 0) AS {name}") for name in _UNKNOWNS),
+    )
+    entries = {
+        name: f"{name} + {gain} - own.{name}[0]" if is_first else name for name, gain in _UNKNOWNS.items()
+    }
+    return summed.withColumn("gain", F.col("own.facts.gain")).selectExpr(
+        "page", "own.facts", *(f"array_append(own.{name}, {entry}) AS {name}" for name, entry in entries.items())
+    )
+
+
+def _inner_products(batch: pa.RecordBatch) -> np.ndarray:
+    """For each unknown, those among its residual and what each step would take from that, weighted by traffic."""
+    products = []
+    for name in _UNKNOWNS:
+        steps = as_matrix(batch[name], len(batch[name][0]))[:, 1:]
+        columns = np.column_stack([steps[:, 0], -np.diff(steps)])
+        products.append(columns.T * batch["traffic"].to_numpy() @ columns)
+    return np.ravel(products)
+
+
+def _blend(name: str, products: np.ndarray) -> Column:
+    """The improved value of an unknown, as a list of one."""
+    scale = np.sqrt(products.diagonal()[1:] + 1e-24 * products[0, 0] + np.finfo(float).tiny)
+    weights = np.linalg.lstsq(products[1:, 1:] / np.outer(scale, scale), products[1:, 0] / scale, rcond=1e-14)[0] / scale
+    moves = " + ".join(f"{weight!r}D * {name}[{step}]" for step, weight in enumerate(weights.tolist(), 1))
+    return F.expr(f"array({name}[0] + ({moves}))")
+
+
+def _error_bound(values: DataFrame) -> float:
+    residual, length, doubt = values.selectExpr("max(abs(chance[1]))", "max(length[0])", "max(abs(length[1]))").first()
+    return residual * length / (1 - doubt) if doubt < 1 else np.inf
+
+
+def page_conversion_chance(events: DataFrame, tolerance: float = 1e-6, max_cycles: int = 200) -> DataFrame:
+    """One row per viewed page with its ``views`` and its ``conversion_chance``, proven right to ``tolerance``.
+
+    The job fails rather than return values that ``max_cycles`` did not settle.
+    """
+    moves = materialize(_move_counts(events), "page-moves")
+    links, values = _system(moves, materialize(_pages(moves), "pages"))
+    for _ in range(max_cycles):
+        values = materialize(_step(links, values, is_first=True), "page-residuals")
+        if values.isEmpty() or _error_bound(values) <= tolerance:
+            chance = "least(greatest(chance[0], 0), 1) AS conversion_chance"
+            return values.selectExpr("page AS page_path", "facts.views", chance)
+        for _ in range(STEPS_PER_CYCLE):
+            values = _step(links, values, is_first=False)
+        values = materialize(values, "page-steps")
+        products = sum_batches(values.select("facts.traffic", *_UNKNOWNS), _inner_products)
+        matrices = products.reshape(len(_UNKNOWNS), STEPS_PER_CYCLE + 1, -1)
+        values = values.withColumns({name: _blend(name, matrix) for name, matrix in zip(_UNKNOWNS, matrices)})
+    raise RuntimeError(f"Page chances did not settle to {tolerance} in {max_cycles} cycles")

@@ -82,12 +82,13 @@ def exact_chances(events):
         np.add.at(system, (places, places), 1)
         np.add.at(system, (places[:-1], places[1:]), -1)
         wins[places[-1]] += converted[name]
-    return dict(zip(index, np.linalg.solve(system, wins)))
+    return dict(zip(index, np.linalg.solve(system, wins))), views.page_path.value_counts().to_dict()
 
 
-def assert_exact_chances(events, **options):
-    found = page_value.page_conversion_chance(events, **options).select("page_path", "conversion_chance")
-    assert dict(found.collect()) == pytest.approx(exact_chances(events), abs=1e-6)
+def assert_exact_chances(events):
+    found, (chances, views) = page_value.page_conversion_chance(events).collect(), exact_chances(events)
+    assert {row.page_path: row.conversion_chance for row in found} == pytest.approx(chances, abs=1e-6)
+    assert {row.page_path: row.views for row in found} == views
 
 
 def test_page_chances_equal_a_direct_solution(spark, folder):
@@ -107,9 +108,11 @@ def test_page_chances_on_walks_that_mix_slowly(spark):
     assert_exact_chances(events)
 
 
-def test_page_chances_across_shards(spark):
+def test_page_chances_with_hubs_joined_in_parts(spark, monkeypatch, configure):
+    monkeypatch.setattr(page_value, "LINKS_PER_PART", 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     loop = {f"buy_{number}": ["/a", "/b", "/c", "/d"] for number in range(40)}
-    assert_exact_chances(walks(spark, **loop, back=["/d", "/a"], away=["/e", "/b", "/b"]), shard_links=6)
+    assert_exact_chances(walks(spark, **loop, back=["/d", "/a"], away=["/e", "/b", "/b"]))
 
 
 def test_no_views_give_no_chances(spark):
