@@ -32,8 +32,5 @@ def any_transaction() -> Column:
 
 
 def varies(name: str) -> Column:
-    """Whether the group holds more than one value in a column, null being a value.
-
-    Comparing the extremes of a 64-bit hash needs 16 bytes per group and no shuffle of distinct values.
-    """
-    return F.expr(f"min(xxhash64({name})) != max(xxhash64({name}))")
+    """Whether the group holds more than one value in a column, null being a value. No distinct values are shuffled."""
+    return F.expr(f"count({name}) > 0 AND (count({name}) < count(*) OR min({name}) != max({name}))")

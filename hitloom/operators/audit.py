@@ -1,7 +1,7 @@
 """Describe a raw export before anything is filtered. Repeated and invalid rows count throughout.
 
 Text compares exactly as stored. A raw session is a pair of ``user_id`` and ``source_session_id``, null
-being a value. Six audits start from one of two summaries, so that a full report scans the export less often.
+being a value. Eight audits start from one of two summaries, so that a full report scans the export less often.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from hitloom import schemas
 from hitloom.functions import text, timestamps
 from hitloom.functions.aggregates import total, varies
-from hitloom.operators.reshape import literal_table, spread_rows, stack
+from hitloom.operators.reshape import literal_table, side_by_side, spread_rows, stack
 from hitloom.skew.blocks import count_steps, neighbour_pairs
-from hitloom.skew.heavy import by_key_weight
+from hitloom.skew.heavy import by_condition, from_a_copy
 from hitloom.skew.quantiles import column_quantiles
 
 VISIT_KEY = ("user_id", "source_session_id")
@@ -44,17 +44,17 @@ def value_counts(raw: DataFrame, columns: Sequence[str] = schemas.RAW_COLUMNS) -
     return cells.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
 
 
+def _visit_aggregates() -> list[Column]:
+    return [
+        F.count("*").alias("event_count"),
+        ((F.max("offset") - F.min("offset")) / 1000).alias("duration_seconds"),
+        *(varies(name).alias(name) for name in CONSTANT_COLUMNS),
+    ]
+
+
 def visit_summary(raw: DataFrame) -> DataFrame:
     """Each raw session's size and duration, and for each constant attribute whether it varies."""
-    return (
-        raw.withColumn("hit_time_ms", _number("hit_time_ms"))
-        .groupBy(*VISIT_KEY)
-        .agg(
-            F.count("*").alias("event_count"),
-            ((F.max("hit_time_ms") - F.min("hit_time_ms")) / 1000).alias("duration_seconds"),
-            *(varies(name).alias(name) for name in CONSTANT_COLUMNS),
-        )
-    )
+    return raw.withColumn("offset", _number("hit_time_ms")).groupBy(*VISIT_KEY).agg(*_visit_aggregates())
 
 
 def _by_column(counts: DataFrame, columns: Sequence[str]) -> GroupedData:
@@ -133,40 +133,36 @@ def session_quantiles(visits: DataFrame, levels: Mapping[str, float] = SESSION_Q
     )
 
 
-def duplicates(raw: DataFrame) -> DataFrame:
-    """One row on repetition: exact copies, rows that claim the same hit, and hits claimed by differing rows."""
-    hit_key, rows = [*VISIT_KEY, "hit_number"], F.col("rows")
-    content = text.fingerprint(name for name in schemas.RAW_COLUMNS if name not in hit_key)
-
-    def count_versions(claims: DataFrame) -> DataFrame:
-        return claims.groupBy(*hit_key).agg(F.count("*").alias("rows"), F.count_distinct(*content).alias("versions"))
-
-    def in_one_shuffle(claims: DataFrame) -> DataFrame:
-        return count_versions(claims.repartition(*VISIT_KEY))
-
-    return by_key_weight(raw.withColumns(content), VISIT_KEY, in_one_shuffle, count_versions).agg(
-        total(rows).alias("total_rows"),
-        total(rows - F.col("versions")).alias("duplicate_rows"),
-        total(F.when(rows > 1, rows)).alias("duplicate_hit_rows"),
-        F.count_if(F.col("versions") > 1).alias("conflicting_hit_keys"),
-    )
+def _content() -> Column:
+    """Stands in for the columns of a row other than its visit and hit number."""
+    hashes = text.fingerprint(name for name in schemas.RAW_COLUMNS if name not in (*VISIT_KEY, "hit_number"))
+    return F.struct(*hashes.values())
 
 
-def _sequences_whole(raw: DataFrame) -> DataFrame:
-    nulls_last = F.struct(F.isnull("hit_number"), "hit_number", F.isnull("hit_time_ms"), "hit_time_ms")
-    sessions = (
-        raw.select(*VISIT_KEY, "page_path", _number("hit_number"), _number("hit_time_ms"))
-        .groupBy(*VISIT_KEY)
-        .agg(
-            F.sort_array(F.collect_list(nulls_last))["hit_time_ms"].alias("offsets"),
-            (F.count("page_path") > F.size(F.collect_set("page_path"))).alias("revisits"),
-        )
+def _details_whole(raw: DataFrame) -> DataFrame:
+    nulls_last = F.struct(F.isnull("number"), "number", F.isnull("offset"), "offset")
+    parsed = raw.withColumns({"number": _number("hit_number"), "offset": _number("hit_time_ms"), "content": _content()})
+    visits = parsed.groupBy(*VISIT_KEY).agg(
+        *_visit_aggregates(),
+        (F.count("page_path") > F.size(F.collect_set("page_path"))).alias("revisits"),
+        F.sort_array(F.collect_list(nulls_last))["offset"].alias("offsets"),
+        F.sort_array(F.collect_list(F.struct("hit_number", "content"))).alias("claims"),
     )
-    reversals = count_steps(F.col("offsets"), lambda earlier, later: later < earlier)
-    return sessions.select("revisits", reversals.alias("reversals"))
+    shares_its_number = """filter(claims, (claim, place) ->
+        place > 0 AND claim.hit_number <=> claims[place - 1].hit_number
+        OR place < size(claims) - 1 AND claim.hit_number <=> claims[place + 1].hit_number)"""
+    differs = "place > 0 AND claim.hit_number <=> rivals[place - 1].hit_number AND claim != rivals[place - 1]"
+    details = {
+        "reversals": count_steps(F.col("offsets"), lambda earlier, later: later < earlier),
+        "duplicate_rows": count_steps(F.col("rivals"), lambda earlier, later: later == earlier),
+        "duplicate_hit_rows": F.expr("bigint(size(rivals))"),
+        "conflicting_hit_keys": F.expr(f"size(array_distinct(filter(rivals, (claim, place) -> {differs}).hit_number))"),
+    }
+    detailed = visits.withColumn("rivals", F.expr(shares_its_number)).withColumns(details)
+    return detailed.drop("offsets", "claims", "rivals")
 
 
-def _sequences_by_block(raw: DataFrame) -> DataFrame:
+def _details_by_block(raw: DataFrame) -> DataFrame:
     # Rows that share a hit number are taken by rising offset, nulls last, so only their ends matter.
     numbered = (
         raw.select(*VISIT_KEY, _number("hit_number"), _number("hit_time_ms"))
@@ -178,20 +174,41 @@ def _sequences_by_block(raw: DataFrame) -> DataFrame:
     )
     steps = neighbour_pairs(numbered, VISIT_KEY, ["first_offset", "last_offset"])
     pages = raw.groupBy(*VISIT_KEY, "page_path").agg(F.count("page_path").alias("views"))
-    return (
-        stack([steps, pages])
+    claims = raw.groupBy(*VISIT_KEY, "hit_number").agg(
+        F.count("*").alias("rows"), F.count_distinct(_content()).alias("versions")
+    )
+    rows = F.col("rows")
+    details = (
+        stack([steps, pages, claims])
         .groupBy(*VISIT_KEY)
         .agg(
             (F.max("views") > 1).alias("revisits"),
             F.count_if(F.col("later.first_offset") < F.col("earlier.last_offset")).alias("reversals"),
+            total(rows - F.col("versions")).alias("duplicate_rows"),
+            total(F.when(rows > 1, rows)).alias("duplicate_hit_rows"),
+            F.count_if(F.col("versions") > 1).alias("conflicting_hit_keys"),
         )
-        .drop(*VISIT_KEY)
     )
+    return side_by_side(visit_summary(raw), details, keys=VISIT_KEY)
+
+
+def visit_details(raw: DataFrame, is_heavy: Column | None = None) -> DataFrame:
+    """:func:`visit_summary` with the repeats and the order of each raw session's hits, from the same shuffle.
+
+    ``is_heavy`` holds for all rows of the sessions that are too large for one task.
+    """
+    return by_condition(raw, is_heavy, _details_whole, from_a_copy(_details_by_block))
+
+
+def duplicates(visits: DataFrame) -> DataFrame:
+    """From :func:`visit_details`: exact copies, rows that claim the same hit, and hits claimed by differing rows."""
+    repeats = ("duplicate_rows", "duplicate_hit_rows", "conflicting_hit_keys")
+    return visits.agg(total("event_count").alias("total_rows"), *(total(name).alias(name) for name in repeats))
 
 
-def hit_sequences(raw: DataFrame) -> DataFrame:
-    """One row on order within sessions: offsets that run backwards, and sessions that revisit a page."""
-    return by_key_weight(raw, VISIT_KEY, _sequences_whole, _sequences_by_block).agg(
+def hit_sequences(visits: DataFrame) -> DataFrame:
+    """From :func:`visit_details`: offsets that run backwards, and sessions that revisit a page."""
+    return visits.agg(
         F.count("*").alias("total_sessions"),
         total("reversals").alias("decreasing_hit_time_rows"),
         F.count_if("revisits").alias("sessions_with_repeated_pages"),

@@ -110,13 +110,15 @@ def as_events(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return timed.withColumns(calendar).selectExpr(*schemas.EVENTS.names, *keep)
 
 
-def distinct_events(valid: DataFrame) -> DataFrame:
+def distinct_events(valid: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
     """One event per distinct valid row, with the number of raw rows behind it in ``copies``.
 
-    Repeats are removed before the derived columns are added, which keeps the only shuffle narrow.
+    Each ``origin`` column keeps its least value among the copies. Repeats are removed before the derived columns
+    are added, which keeps the only shuffle narrow.
     """
-    distinct = valid.groupBy("session_id", *schemas.RAW_COLUMNS).agg(F.count("*").alias("copies"))
-    return as_events(distinct, keep=["copies"])
+    firsts = (F.min(name).alias(name) for name in origin)
+    distinct = valid.groupBy("session_id", *schemas.RAW_COLUMNS).agg(F.count("*").alias("copies"), *firsts)
+    return as_events(distinct, keep=["copies", *origin])
 
 
 def counted_events(raw: DataFrame) -> DataFrame:

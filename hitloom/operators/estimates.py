@@ -77,10 +77,12 @@ def frequent_journeys(events: DataFrame, min_share: float = 0.005, error: float
 
     A frequent-items sketch replaces the shuffle of all the journeys that occur once.
     """
-    sessions = events.select("session_id").distinct().count()
+    sessions, hits = events.agg(F.count_distinct("session_id"), F.count("*")).first()
     # The sketch miscounts by less than 4 / tracked of the sessions, which leaves half the error on either side.
     tracked, cut = math.ceil(8 / error), min_share - error / 2
-    journeys = shareable_journeys(events, math.ceil(cut * sessions))
+    # The table has too few hits for enough copies of a longer journey, which bounds the texts in the sketch.
+    needed = math.ceil(cut * sessions)
+    journeys = shareable_journeys(events, needed).where(F.col("journey_length") * needed <= hits)
     leaders = F.expr(f"approx_top_k(journey_text, {math.ceil(1 / (min_share - error))}, {tracked})")
     return (
         journeys.agg(leaders.alias("leaders"))

@@ -1,13 +1,15 @@
 """Checks that cleaned hits are safe to aggregate into sessions."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.functions.aggregates import total, varies
 from hitloom.operators.reshape import computed_once, stack
 from hitloom.skew.blocks import count_steps, neighbour_pairs
-from hitloom.skew.heavy import by_key_weight
+from hitloom.skew.heavy import by_key_weight, from_a_copy
 
 # Columns that must hold one value throughout a session.
 CONSTANT_COLUMNS = (
@@ -38,19 +40,15 @@ def _attribute_checks() -> list[Column]:
     ]
 
 
-def _with_reasons(counts: DataFrame, *keep: str) -> DataFrame:
+def _with_reasons(counts: DataFrame, keep: Sequence[str] = ("session_id",)) -> DataFrame:
     violated = ", ".join(f"if({check} > 0, '{check}', NULL)" for check in CHECKS)
-    return counts.selectExpr("session_id", *CHECKS, f"concat_ws(',', {violated}) AS reasons", *keep)
-
+    return counts.selectExpr(*keep, *CHECKS, f"concat_ws(',', {violated}) AS reasons")
 
-def check_whole(events: DataFrame, **also: Column) -> DataFrame:
-    """Each session's count under every check and its ``reasons``, for sessions that fit into one row.
 
-    ``also`` names further aggregates.
-    """
+def check_whole(events: DataFrame) -> DataFrame:
+    """Each session's count under every check and its ``reasons``, for sessions whose hit times fit into one row."""
     hits = F.sort_array(F.collect_list(F.struct("hit_number", "event_timestamp")))
-    aggregates = (aggregate.alias(name) for name, aggregate in {"hits": hits, **also}.items())
-    sessions = events.groupBy("session_id").agg(*_attribute_checks(), *aggregates)
+    sessions = events.groupBy("session_id").agg(*_attribute_checks(), hits.alias("hits"))
 
     def shares_its_number(hit: Column, index: Column) -> Column:
         return hit["hit_number"].isin(*(F.get("hits", index + side)["hit_number"] for side in (-1, 1)))
@@ -62,7 +60,24 @@ def check_whole(events: DataFrame, **also: Column) -> DataFrame:
         "duplicate_hit_number": F.size(F.filter("hits", shares_its_number)).cast("long"),
         "decreasing_timestamp": count_steps(F.col("hits"), goes_back),
     }
-    return _with_reasons(computed_once(sessions.withColumns(order_checks).drop("hits")), *also)
+    return _with_reasons(computed_once(sessions.withColumns(order_checks).drop("hits")))
+
+
+def check_in_place(events: DataFrame) -> DataFrame:
+    """Every hit with the result of :func:`check_whole` for its session, by windows, which spill if they must."""
+    session = Window.partitionBy("session_id").orderBy("hit_number", "event_timestamp")
+    neighbours = {
+        "before": F.lag(F.struct("hit_number", "event_timestamp", *CONSTANT_COLUMNS)).over(session),
+        "next_number": F.lead("hit_number").over(session),
+    }
+    counted = {
+        "missing_session_id": "count_if(session_id IS NULL)",
+        "duplicate_hit_number": "count_if(hit_number IN (before.hit_number, next_number))",
+        "decreasing_timestamp": "count_if(event_timestamp < before.event_timestamp)",
+    } | {f"conflicting_{n}": f"max(bigint(before IS NOT NULL AND NOT {n} <=> before.{n}))" for n in CONSTANT_COLUMNS}
+    whole = session.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    checks = {check: F.expr(count).over(whole) for check, count in counted.items()}
+    return _with_reasons(events.withColumns(neighbours).withColumns(checks), events.columns)
 
 
 def check_by_block(events: DataFrame) -> DataFrame:
@@ -87,8 +102,8 @@ def faulty_sessions(events: DataFrame) -> DataFrame:
     """The sessions that violate a check. A constant column that the events lack cannot conflict."""
     schemas.require_columns(events, [*schemas.EVENT_KEY, "event_timestamp"], "the events")
     absent = dict.fromkeys(set(CONSTANT_COLUMNS) - set(events.columns), F.lit(0))
-    checked = by_key_weight(events.withColumns(absent), ["session_id"], check_whole, check_by_block)
-    return checked.where("reasons != ''")
+    by_block = from_a_copy(check_by_block, [*schemas.EVENT_KEY, "event_timestamp", *CONSTANT_COLUMNS])
+    return by_key_weight(events.withColumns(absent), ["session_id"], check_whole, by_block).where("reasons != ''")
 
 
 def count_violations(violations: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Statistical outliers among sessions, by the modified z-score of Iglewicz and Hoaglin (1993)."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -62,12 +63,13 @@ def feature_distributions(sessions: DataFrame, features: Sequence[str] = FEATURE
 def fit_baseline(sessions: DataFrame, features: Sequence[str] = FEATURES) -> Baseline:
     """The exact spread of each feature. Sessions are scanned once; both passes work on value counts."""
     counts = materialize(count_values(select_features(sessions, [], features), features), "value-counts")
-    quartiles = {row.feature: row for row in quantiles_of_counts(counts, "feature", QUARTILES).collect()}
+    by_feature = partial(quantiles_of_counts, key="feature", few_keys=True)
+    quartiles = {row.feature: row for row in by_feature(counts, levels=QUARTILES).collect()}
     if not quartiles:
         return dict.fromkeys(features, Spread(0.0, 0.0, 0.0))
     median = F.coalesce(*(F.when(F.col("feature") == name, row.median) for name, row in quartiles.items()))
     deviations = counts.withColumn("value", F.abs(F.col("value") - median))
-    mads = {row.feature: row.mad for row in quantiles_of_counts(deviations, "feature", {"mad": 0.5}).collect()}
+    mads = {row.feature: row.mad for row in by_feature(deviations, levels={"mad": 0.5}).collect()}
     return {
         name: Spread(quartiles[name].median, mads[name], quartiles[name].upper - quartiles[name].lower)
         for name in features

@@ -5,7 +5,7 @@ from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.concurrency import run_together
@@ -75,18 +75,18 @@ def _as_text(value: object) -> str | None:
     return None if value is None else str(value)
 
 
-def audit_export(raw: DataFrame, source_name: str) -> Audit:
-    """What the unfiltered export holds."""
+def audit_export(raw: DataFrame, source_name: str, is_heavy: Column | None) -> Audit:
+    """What the unfiltered export holds. ``is_heavy`` marks the rows of the sessions that need several tasks."""
     hits = export_columns(raw)
     summaries = {
         "counts": lambda: materialize(audit.value_counts(hits), "value-counts"),
-        "visits": lambda: materialize(audit.visit_summary(hits), "visits"),
+        "visits": lambda: materialize(audit.visit_details(hits, is_heavy), "visits"),
     }
     counts, visits = run_together(raw.sparkSession, summaries).values()
     shared_ids = audit.shared_visit_ids(visits)
     sections = {
-        "duplicates": _Section(lambda: audit.duplicates(hits)),
-        "hit_sequences": _Section(lambda: audit.hit_sequences(hits)),
+        "duplicates": _Section(lambda: audit.duplicates(visits)),
+        "hit_sequences": _Section(lambda: audit.hit_sequences(visits)),
         "date_coverage": _Section(lambda: audit.date_coverage(hits)),
         "session_quantiles": _Section(lambda: audit.session_quantiles(visits), ["quantile_name"]),
         "attribute_conflicts": _Section(lambda: audit.attribute_conflicts(visits), ["column_name"]),

@@ -1,49 +1,59 @@
 """Clean an export and check its sessions in one shuffle, and divide the result into sound and faulty hits."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.functions.text import strip
 from hitloom.operators import cleaning, integrity
-from hitloom.skew.heavy import Plan, by_key_weight
+from hitloom.skew.heavy import Plan, by_condition, find_heavy_keys
 from hitloom.skew.joins import lookup_join
 from hitloom.sources.scratch import materialize
 
 
-def _clean_then(raw: DataFrame, light: Plan, heavy: Plan) -> DataFrame:
+def find_heavy_sessions(raw: DataFrame) -> Column | None:
+    """A condition for the raw rows of heavy sessions, however their ids are padded; None if there are none."""
+    session = cleaning.session_id(*(F.expr(f"nvl({strip(name)}, '')") for name in ("user_id", "source_session_id")))
+    return find_heavy_keys(cleaning.export_columns(raw), [session])
+
+
+def _clean_then(
+    raw: DataFrame, is_heavy: Column | None, light: Plan, heavy: Plan, origin: Sequence[str] = ()
+) -> DataFrame:
     """Clean an export, and hand on ordinary sessions gathered by that shuffle and heavy ones stored."""
 
+    def valid(rows: DataFrame) -> DataFrame:
+        return cleaning.valid_rows(cleaning.inspect_hits(rows, origin))
+
     def gathered(rows: DataFrame) -> DataFrame:
-        valid = cleaning.valid_rows(cleaning.inspect_hits(rows))
-        return light(cleaning.distinct_events(valid.repartition("session_id")))
+        return light(cleaning.distinct_events(valid(rows).repartition("session_id"), origin))
 
     def scattered(rows: DataFrame) -> DataFrame:
-        return heavy(materialize(cleaning.counted_events(rows), "heavy-sessions"))
+        return heavy(materialize(cleaning.distinct_events(valid(rows), origin), "heavy-sessions"))
 
-    session = cleaning.session_id(F.expr(strip("user_id")), F.expr(strip("source_session_id")))
-    return by_key_weight(cleaning.export_columns(raw), [session], gathered, scattered)
+    return by_condition(cleaning.export_columns(raw, origin), is_heavy, gathered, scattered)
 
 
 def export_faults(raw: DataFrame) -> DataFrame:
     """The sessions of an export that violate a check once it is cleaned."""
-    return _clean_then(raw, integrity.check_whole, integrity.check_by_block).where("reasons != ''")
+    checked = _clean_then(raw, find_heavy_sessions(raw), integrity.check_whole, integrity.check_by_block)
+    return checked.where("reasons != ''")
 
 
-def judged_hits(raw: DataFrame) -> DataFrame:
-    """The distinct events of an export, each with its session's count under every check and its ``reasons``."""
+def judged_hits(raw: DataFrame, is_heavy: Column | None = None, origin: Sequence[str] = ()) -> DataFrame:
+    """The distinct events of an export, each with its session's count under every check and its ``reasons``.
 
-    def carry_along(events: DataFrame) -> DataFrame:
-        sessions = integrity.check_whole(events, members=F.collect_list(F.struct(*events.columns)))
-        return sessions.select(F.inline("members"), *integrity.CHECKS, "reasons")
+    ``is_heavy`` is the result of :func:`find_heavy_sessions`; for ``origin`` see :func:`cleaning.distinct_events`.
+    """
 
     def join_back(events: DataFrame) -> DataFrame:
         sessions = materialize(integrity.check_by_block(events), "session-checks")
         return lookup_join(events, sessions, "session_id", "inner", F.struct(*events.columns))
 
-    return _clean_then(raw, carry_along, join_back)
+    return _clean_then(raw, is_heavy, integrity.check_in_place, join_back, origin)
 
 
 @dataclass(frozen=True)

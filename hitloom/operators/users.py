@@ -9,10 +9,11 @@ from hitloom import schemas
 from hitloom.functions.aggregates import ratio_or_zero
 from hitloom.functions.timestamps import from_epoch_micros, seconds_between
 from hitloom.operators.reshape import stack
-from hitloom.skew.heavy import by_key_weight
-from hitloom.skew.joins import salted_join
+from hitloom.skew.heavy import by_key_weight, from_a_copy
+from hitloom.skew.joins import lookup_join
 from hitloom.skew.quantiles import group_medians
 from hitloom.skew.windows import running_totals
+from hitloom.sources.scratch import materialize
 
 PROFILE_FEATURES = {
     "session_count": "Sessions of the visitor.",
@@ -54,7 +55,7 @@ _MEANS = {
 INPUT_COLUMNS = ("user_id", "session_start", *_MEANS.values())
 _PRIOR_MEANS = {name: column for name, column in _MEANS.items() if name != "avg_unique_action_count"}
 _PRIOR_AMOUNTS = ["sessions", "days", *_PRIOR_MEANS.values()]
-_DURATION, _MEDIAN = "session_duration_seconds", "median_session_duration_seconds"
+DURATION, MEDIAN = "session_duration_seconds", "median_session_duration_seconds"
 _NANOS = 1e9
 # The timeline of a heavy visitor is summed in this many parts.
 _PERIODS = 2048
@@ -62,12 +63,12 @@ _PERIODS = 2048
 
 def _addend(column: str) -> Column:
     """Durations are added as whole nanoseconds, so the order of addition leaves no trace in a mean."""
-    return F.rint(F.col(column) * _NANOS) if column == _DURATION else F.col(column)
+    return F.rint(F.col(column) * _NANOS) if column == DURATION else F.col(column)
 
 
 def _mean(column: str, amount: Column, count: Column) -> Column:
     mean = ratio_or_zero(amount, count)
-    return mean / _NANOS if column == _DURATION else mean
+    return mean / _NANOS if column == DURATION else mean
 
 
 def _start_day() -> Column:
@@ -83,17 +84,22 @@ def _sums() -> list[Column]:
     ]
 
 
+def aggregates(median: Column) -> list[Column]:
+    """All that a profile needs of a visitor's sessions, given the aggregate for their median duration."""
+    return [*_sums(), F.size(F.collect_set(_start_day())).cast("long").alias("active_days"), median.alias(MEDIAN)]
+
+
 def _aggregate_whole(sessions: DataFrame) -> DataFrame:
-    days = F.size(F.collect_set(_start_day())).cast("long").alias("active_days")
-    return sessions.groupBy("user_id").agg(*_sums(), days, F.median(_DURATION).alias(_MEDIAN))
+    return sessions.groupBy("user_id").agg(*aggregates(F.median(DURATION)))
 
 
 def _aggregate_by_value(sessions: DataFrame) -> DataFrame:
     sums = sessions.groupBy("user_id").agg(*_sums(), F.count_distinct(_start_day()).alias("active_days"))
-    return sums.join(group_medians(sessions, "user_id", _DURATION, _MEDIAN), "user_id", "left")
+    return sums.join(group_medians(sessions, "user_id", DURATION, MEDIAN), "user_id", "left")
 
 
-def _as_profiles(aggregated: DataFrame) -> DataFrame:
+def as_profiles(aggregated: DataFrame) -> DataFrame:
+    """Give each visitor's :func:`aggregates` the layout of the visitor table."""
     count = F.col("session_count")
     means = {name: _mean(column, F.col(column), count) for name, column in _MEANS.items()}
     derived = {
@@ -123,7 +129,8 @@ def user_behavior(sessions: DataFrame, long_names: bool = False) -> DataFrame:
     With ``long_names``, the means are repeated under the names in ``LONG_NAMES``.
     """
     identified = _checked(sessions).where(F.isnotnull("user_id"))
-    profiles = _as_profiles(by_key_weight(identified, ["user_id"], _aggregate_whole, _aggregate_by_value))
+    by_value = from_a_copy(_aggregate_by_value, INPUT_COLUMNS)
+    profiles = as_profiles(by_key_weight(identified, ["user_id"], _aggregate_whole, by_value))
     return profiles.withColumns({long: F.col(name) for long, name in LONG_NAMES.items()}) if long_names else profiles
 
 
@@ -132,13 +139,13 @@ def with_profile(sessions: DataFrame, features: Iterable[str]) -> DataFrame:
     wanted = ["user_id", *features]
 
     def gathered(rows: DataFrame) -> DataFrame:
-        return rows.join(_as_profiles(_aggregate_whole(rows)).select(*wanted), "user_id", "left")
+        return rows.join(as_profiles(_aggregate_whole(rows)).select(*wanted), "user_id", "left")
 
     def scattered(rows: DataFrame) -> DataFrame:
-        profiles = _as_profiles(_aggregate_by_value(rows)).select(*wanted)
-        return salted_join(rows, profiles, "user_id", "left", "session_id")
+        profiles = materialize(as_profiles(_aggregate_by_value(rows)).select(*wanted), "heavy-profiles")
+        return lookup_join(rows, profiles, "user_id", "left", "session_id")
 
-    return by_key_weight(_checked(sessions, "session_id"), ["user_id"], gathered, scattered)
+    return by_key_weight(_checked(sessions, "session_id"), ["user_id"], gathered, from_a_copy(scattered))
 
 
 def _timeline(sessions: DataFrame) -> DataFrame:
@@ -154,6 +161,19 @@ def _timeline(sessions: DataFrame) -> DataFrame:
     return stack([starts, ends, days.select("user_id", "at", F.lit(1).alias("days"))]).fillna(0, _PRIOR_AMOUNTS)
 
 
+def _timeline_in_one_shuffle(sessions: DataFrame) -> DataFrame:
+    """:func:`_timeline` from one scan, for visitors that fit into a task. A day counts with its first end."""
+    day = Window.partitionBy("user_id", _start_day()).orderBy("session_end")
+    amounts = {"sessions": F.lit(1), "days": F.col("opens_day"), **{c: _addend(c) for c in _PRIOR_MEANS.values()}}
+    marked = sessions.repartition("user_id").withColumn("opens_day", (F.row_number().over(day) == 1).cast("int"))
+    return marked.withColumn("is_end", F.explode(F.lit([False, True]))).select(
+        "user_id",
+        F.expr("if(is_end, session_end, session_start) AS at"),
+        F.expr("if(is_end, NULL, session_id) AS session_id"),
+        *(F.coalesce(F.when(F.col("is_end"), amount), F.lit(0)).alias(name) for name, amount in amounts.items()),
+    )
+
+
 def prior_user_history(sessions: DataFrame) -> DataFrame:
     """For each session, its visitor's profile over the sessions that had ended before it began.
 
@@ -164,7 +184,8 @@ def prior_user_history(sessions: DataFrame) -> DataFrame:
 
     def gathered(rows: DataFrame) -> DataFrame:
         so_far = Window.partitionBy("user_id").orderBy(*starts_first).rowsBetween(Window.unboundedPreceding, 0)
-        return _timeline(rows).withColumns({f"running_{name}": F.sum(name).over(so_far) for name in _PRIOR_AMOUNTS})
+        running = {f"running_{name}": F.sum(name).over(so_far) for name in _PRIOR_AMOUNTS}
+        return _timeline_in_one_shuffle(rows).withColumns(running)
 
     def period_by_period(rows: DataFrame) -> DataFrame:
         span = rows.agg(seconds_between(F.min("session_start"), F.max("session_end"))).first()[0] or 1.0
@@ -172,9 +193,9 @@ def prior_user_history(sessions: DataFrame) -> DataFrame:
         summed = running_totals(_timeline(rows), "user_id", starts_first, period, _PRIOR_AMOUNTS)
         return summed.drop(*(f"total_{name}" for name in _PRIOR_AMOUNTS))
 
-    count = F.col("running_sessions")
+    count, needed = F.col("running_sessions"), [*INPUT_COLUMNS, "session_id", "session_end"]
     return (
-        by_key_weight(_checked(sessions, "session_id", "session_end"), ["user_id"], gathered, period_by_period)
+        by_key_weight(_checked(sessions, *needed), ["user_id"], gathered, from_a_copy(period_by_period, needed))
         .where(F.isnotnull("session_id"))
         .select(
             "session_id",

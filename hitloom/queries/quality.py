@@ -6,6 +6,12 @@ from hitloom.operators import audit, estimates
 from hitloom.operators.quality import report_summary
 from hitloom.plans.preprocess import report_quality
 from hitloom.queries.inputs import fresh_output, table, table_path
+from hitloom.skew.heavy import find_heavy_keys
+
+
+def _visit_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = table(spark, data_dir, "raw_hits")
+    return audit.visit_details(raw, find_heavy_keys(raw, audit.VISIT_KEY))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +32,7 @@ def audit_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact copies of rows, and rows that claim the same hit."""
-    return audit.duplicates(table(spark, data_dir, "raw_hits"))
+    return audit.duplicates(_visit_details(spark, data_dir))
 
 
 def audit_shared_visit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +47,7 @@ def audit_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_hit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offsets that run backwards, and sessions that see a page twice."""
-    return audit.hit_sequences(table(spark, data_dir, "raw_hits"))
+    return audit.hit_sequences(_visit_details(spark, data_dir))
 
 
 def audit_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

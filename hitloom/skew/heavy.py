@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitloom.sources.scratch import materialize
+
 HEAVY_SETTING = "spark.hitloom.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 100_000
 # In a smaller table, a key is heavy already if it has this share of the rows, and at least this many.
@@ -41,9 +43,18 @@ def find_heavy_keys(frame: DataFrame, keys: Sequence[Column | str]) -> Column |
     return digest.isin(heavy) if heavy else None
 
 
-def by_key_weight(frame: DataFrame, keys: Sequence[Column | str], light: Plan, heavy: Plan) -> DataFrame:
-    """Apply ``light`` to the rows of ordinary keys and ``heavy`` to the others, and unite the results."""
-    is_heavy = find_heavy_keys(frame, keys)
+def by_condition(frame: DataFrame, is_heavy: Column | None, light: Plan, heavy: Plan) -> DataFrame:
+    """:func:`by_key_weight` for several steps that share one result of :func:`find_heavy_keys`."""
     if is_heavy is None:
         return light(frame)
     return light(frame.where(~is_heavy)).unionByName(heavy(frame.where(is_heavy)))
+
+
+def by_key_weight(frame: DataFrame, keys: Sequence[Column | str], light: Plan, heavy: Plan) -> DataFrame:
+    """Apply ``light`` to the rows of ordinary keys and ``heavy`` to the others, and unite the results."""
+    return by_condition(frame, find_heavy_keys(frame, keys), light, heavy)
+
+
+def from_a_copy(plan: Plan, columns: Sequence[str] = ("*",)) -> Plan:
+    """A heavy plan that reads its rows several times, run on a stored copy so that the table is scanned once."""
+    return lambda rows: plan(materialize(rows.select(*dict.fromkeys(columns)), "heavy-rows"))

@@ -20,11 +20,12 @@ def count_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.groupBy("feature", "value").agg(F.count("*").alias("rows"))
 
 
-def quantiles_of_counts(counts: DataFrame, key: str, levels: Mapping[str, float]) -> DataFrame:
+def quantiles_of_counts(counts: DataFrame, key: str, levels: Mapping[str, float], few_keys: bool = False) -> DataFrame:
     """One row per ``key`` (null included) with its size in ``rows`` and a column for each named level.
 
     ``counts`` has the columns ``value`` and ``rows``. Level q lies at zero-based position q(n - 1) of the
-    sorted values and is interpolated linearly.
+    sorted values and is interpolated linearly. ``few_keys`` promises that the keys come from a fixed list; the
+    wanted slices, at most two per key and level, are then broadcast.
     """
     # Structs compare equal on null fields, which makes the join below keep a null key.
     sliced = counts.select(
@@ -42,7 +43,7 @@ def quantiles_of_counts(counts: DataFrame, key: str, levels: Mapping[str, float]
         .where(" OR ".join(f"{at} > start - 1 AND {at} < start + rows" for at in positions.values()))
         .drop("rows")
     )
-    placed = sliced.join(wanted, ["part", "slice"]).selectExpr(
+    placed = sliced.join(F.broadcast(wanted) if few_keys else wanted, ["part", "slice"]).selectExpr(
         "part.*",
         "size",
         "value",
@@ -59,7 +60,7 @@ def _interpolate(position: str) -> Column:
 
 def column_quantiles(frame: DataFrame, columns: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     """Quantiles of several columns in one scan: a row for each ``feature`` that has values."""
-    return quantiles_of_counts(count_values(frame, columns), "feature", levels)
+    return quantiles_of_counts(count_values(frame, columns), "feature", levels, few_keys=True)
 
 
 def group_medians(frame: DataFrame, key: str, column: str, name: str) -> DataFrame:

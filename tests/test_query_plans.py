@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from hitloom.operators import cleaning, screening, sessions, users
+from hitloom.operators import audit, cleaning, screening, sessions, users
 from hitloom.queries import navigation, prediction, quality, traffic, unusual, visitors
 from hitloom.queries.inputs import table
+from hitloom.skew.heavy import HEAVY_SETTING
 
 
 @pytest.fixture
@@ -36,6 +37,8 @@ def columns_read(plan):
     [
         (cleaning.clean_hits, "raw_hits"),
         (screening.judged_hits, "raw_hits"),
+        (audit.visit_details, "raw_hits"),
+        (users.prior_user_history, "session_history"),
         (sessions.session_features, "processed_events"),
         (users.user_behavior, "session_history"),
     ],
@@ -45,6 +48,20 @@ def test_the_core_operators_scan_and_shuffle_once(spark, data_dir, plan_of, oper
     assert (plan.count("FileScan"), shuffles(plan)) == (1, 1)
 
 
+@pytest.mark.parametrize(
+    ("operator", "source"),
+    [
+        (sessions.session_features, "processed_events"),
+        (users.user_behavior, "session_history"),
+        (users.prior_user_history, "session_history"),
+    ],
+)
+def test_heavy_keys_cost_one_more_scan_for_a_copy_of_their_rows(spark, data_dir, configure, plan_of, operator, source):
+    configure(HEAVY_SETTING, 100)
+    plan = plan_of(operator(table(spark, data_dir, source)))
+    assert plan.count(f"{source}.parquet") == 1 and "heavy-rows" in plan
+
+
 @pytest.mark.parametrize("operator", [cleaning.clean_hits, cleaning.rejected_hits, screening.judged_hits])
 def test_cleaning_generates_methods_that_the_jvm_will_compile(spark, small_data_dir, plan_of, operator):
     code = plan_of(operator(table(spark, small_data_dir, "raw_hits")), "codegen")
