@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.functions.text import blank_to_null, csv_fields
-from hitloom.operators.reshape import computed_once
+from hitloom.operators.reshape import computed_once, stack
 from hitloom.skew.joins import lookup_join
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -74,3 +74,25 @@ def split_records(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, Data
         records.where(reason.isNull()).selectExpr("file_name", "line_no", *values),
         records.where(reason.isNotNull()).select("file_name", "line_no", "line_text", reason.alias("reason")),
     )
+
+
+def account_by_file(headers: DataFrame, malformed: DataFrame, rejected: DataFrame, judged: DataFrame) -> DataFrame:
+    """What became of each file's data lines. ``judged`` holds the distinct valid hits, each under its first file."""
+    fates = stack(
+        [
+            malformed.selectExpr("file_name", "'malformed_lines' AS fate"),
+            rejected.selectExpr("file_name", "'invalid_rows' AS fate"),
+            judged.selectExpr("file_name", "if(reasons = '', 'written_events', 'faulty_session_rows') AS fate"),
+        ]
+    )
+    names = ["malformed_lines", "invalid_rows", "faulty_session_rows", "written_events"]
+    counts = fates.groupBy("file_name").agg(*(F.count_if(F.col("fate") == name).alias(name) for name in names))
+    return headers.join(counts, "file_name", "left").fillna(0, names).selectExpr(
+        "file_name",
+        "status",
+        "data_lines",
+        "if(status = 'accepted', 0, data_lines) AS unread_lines",
+        *names[:2],
+        f"data_lines - unread_lines - {' - '.join(names)} AS duplicates_removed",
+        *names[2:],
+    )

@@ -1,14 +1,16 @@
 """Jobs that turn a raw export into events, sessions and a quality report."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom import schemas
 from hitloom.concurrency import run_together
-from hitloom.operators import cleaning, integrity, quality
-from hitloom.operators.screening import ScreenedHits, judged_hits
+from hitloom.operators import cleaning, integrity, landing, quality
+from hitloom.operators.screening import ScreenedHits, find_heavy_sessions, judged_hits
 from hitloom.operators.sessions import session_features
+from hitloom.plans.ingest import load_exports
 from hitloom.sources import delimited, files
 from hitloom.sources.scratch import materialize
 from hitloom.sources.tables import read_export, read_table, write_partitions, write_table, write_tables
@@ -33,9 +35,10 @@ def _audit_and_screen(spark: SparkSession, export: str) -> tuple[DataFrame, qual
     if delimited.is_csv(path):
         # The audits scan the export many times, so it is parsed once into columnar, splittable form.
         raw = materialize(raw, "raw-hits")
+    is_heavy = find_heavy_sessions(raw)
     steps = {
-        "audit": lambda: quality.audit_export(raw, path),
-        "screen": lambda: ScreenedHits(materialize(judged_hits(raw), "clean-hits")),
+        "audit": lambda: quality.audit_export(raw, path, is_heavy),
+        "screen": lambda: ScreenedHits(materialize(judged_hits(raw, is_heavy), "clean-hits")),
     }
     return raw, *run_together(spark, steps).values()
 
@@ -51,6 +54,16 @@ def report_quality(spark: SparkSession, export: str, output: str) -> dict[str, D
     return {"quality_report": _write_report(*_audit_and_screen(spark, export), output)}
 
 
+def _table_writes(screened: ScreenedHits, rejected: DataFrame, output: str) -> dict[str, Callable[[], DataFrame]]:
+    events, path = screened.sound_hits(), partial(files.join, output)
+    return {
+        "events": lambda: write_partitions(events, path("events"), "event_date", schemas.EVENT_KEY),
+        "sessions": lambda: write_table(session_features(events), path("sessions")),
+        "rejected_hits": lambda: write_table(rejected, path("rejected_hits")),
+        "faulty_session_hits": lambda: write_table(screened.faulty_hits(), path("faulty_session_hits")),
+    }
+
+
 def preprocess(spark: SparkSession, export: str, output: str, strict: bool = False) -> dict[str, DataFrame]:
     """Audit, clean and check an export, then write events, sessions, quarantines and the quality report.
 
@@ -60,15 +73,25 @@ def preprocess(spark: SparkSession, export: str, output: str, strict: bool = Fal
     raw, audited, screened = _audit_and_screen(spark, export)
     if strict:
         integrity.require_no_violations(integrity.count_violations(screened.faults()))
-    events, path = screened.sound_hits(), partial(files.join, output)
-    writes = {
-        "events": lambda: write_partitions(events, path("events"), "event_date", schemas.EVENT_KEY),
-        "sessions": lambda: write_table(session_features(events), path("sessions")),
-        "rejected_hits": lambda: write_table(cleaning.rejected_hits(raw), path("rejected_hits")),
-        "faulty_session_hits": lambda: write_table(screened.faulty_hits(), path("faulty_session_hits")),
-        "quality_report": lambda: _write_report(raw, audited, screened, output),
-    }
-    return run_together(spark, writes)
+    writes = _table_writes(screened, cleaning.rejected_hits(raw), output)
+    return run_together(spark, writes | {"quality_report": lambda: _write_report(raw, audited, screened, output)})
+
+
+def load_landing_folder(spark: SparkSession, folder: str, output: str) -> dict[str, DataFrame]:
+    """Turn a folder of CSV exports into ``events`` and ``sessions``, and write a ``file_account`` of every line.
+
+    Sessions may span files. Of several copies of a hit, that in the first file by name, and there the first, stays.
+    """
+    loaded = load_exports(spark, folder, output)
+    raw, place = loaded["raw_hits"], ["file_name", "line_no"]
+    judged = judged_hits(raw, find_heavy_sessions(raw), origin=["file_name"])
+    screened = ScreenedHits(materialize(judged, "clean-hits"))
+    rejected = cleaning.invalid_rows(cleaning.inspect_hits(raw, place), place)
+    written = loaded | run_together(spark, _table_writes(screened, rejected, output))
+    account = landing.account_by_file(
+        written["export_files"], written["malformed_lines"], written["rejected_hits"], screened.clean
+    )
+    return written | write_tables(spark, {"file_account": account}, output)
 
 
 def build_sessions(spark: SparkSession, events: str, output: str, strict: bool = False) -> dict[str, DataFrame]:

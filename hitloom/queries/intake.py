@@ -32,6 +32,12 @@ def malformed_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_exports(spark, lines, fresh_output(spark))["malformed_lines"]
 
 
+def load_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every data line of each export file on its way into the event and session tables."""
+    lines = table_path(data_dir, "export_lines")
+    return preprocess.load_landing_folder(spark, lines, fresh_output(spark))["file_account"]
+
+
 def clean_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct valid raw hits, typed and with session id, UTC times and calendar fields."""
     export = table_path(data_dir, "raw_hits")

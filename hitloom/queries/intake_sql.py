@@ -183,6 +183,22 @@ MALFORMED_EXPORT_LINES = f"""
 
 CLEAN_HITS = f"SELECT DISTINCT {_EVENT_COLUMNS} FROM ({_typed('raw_hits')})"
 
+LOAD_LANDING_FOLDER = f"""
+    WITH valid AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY {_EVENT_COLUMNS} ORDER BY file_name, line_no) AS copy
+        FROM ({_typed(f"({READ_EXPORT_FILES})", ", file_name, line_no")})),
+    faulty AS ({faults_of("(FROM valid WHERE copy = 1)")}),
+    fates AS (
+        SELECT file_name, 'malformed' AS fate FROM ({MALFORMED_EXPORT_LINES})
+        UNION ALL SELECT file_name, 'invalid' FROM ({inspected(f"({READ_EXPORT_FILES})")}) WHERE reasons <> ''
+        UNION ALL SELECT file_name, CASE WHEN copy > 1 THEN 'copy' WHEN reasons <> '' THEN 'faulty' ELSE 'written' END
+            FROM valid LEFT JOIN faulty USING (session_id))
+    SELECT file_name, status, data_lines, if(status = 'accepted', 0, data_lines) AS unread_lines,
+        count(*) FILTER (fate = 'malformed') AS malformed_lines, count(*) FILTER (fate = 'invalid') AS invalid_rows,
+        count(*) FILTER (fate = 'copy') AS duplicates_removed, count(*) FILTER (fate = 'faulty') AS faulty_session_rows,
+        count(*) FILTER (fate = 'written') AS written_events
+    FROM ({_FILES}) LEFT JOIN fates USING (file_name) GROUP BY ALL"""
+
 REJECTED_HITS = f"SELECT {RAW_COLUMNS}, reasons FROM ({inspected('raw_hits')}) WHERE reasons <> ''"
 
 CLEANING_COUNTS = f"""

@@ -4,6 +4,7 @@ import csv
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 
 from hitloom import schemas
 from hitloom.operators import cleaning, integrity, quality
@@ -99,6 +100,15 @@ def test_preprocessing_a_csv_export(spark, tmp_path):
     assert "| raw_rows | 7 |" in page and "hits.csv" in page and "| parsed_timestamp_share | 1.0 |" in page
 
 
+def test_an_unclosed_quote_stops_preprocessing_and_is_located(spark, tmp_path):
+    export = write_export(tmp_path / "in", [raw_hit(user_id=str(n), page_path=f"/p{n}/") for n in range(100)])
+    file = tmp_path / "in" / "hits.csv"
+    file.write_text(file.read_text().replace("/p7/", '"/p7/'))
+    with pytest.raises(PySparkException, match="Unclosed quote in line 9 of hits.csv"):
+        preprocess.preprocess(spark, export, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_strict_mode_stops_before_writing(spark, tmp_path):
     export = write_export(tmp_path / "in", [raw_hit(), raw_hit(hit_number="2", device_type="mobile")])
     with pytest.raises(integrity.IntegrityError, match=r"conflicting_device_type \(1\)"):
@@ -128,6 +138,34 @@ def test_a_landing_folder_feeds_cleaning(spark, tmp_path):
     assert cleaned["clean_hits"].count() == 3
 
 
+def test_every_line_of_every_landing_file_is_accounted_for(spark, tmp_path):
+    landing = tmp_path / "in"
+    write_export(landing, GOOD)
+    header, first, *_ = (landing / "hits.csv").read_text().splitlines()
+    torn = first.replace("007", "008").replace("desktop", "mobile")
+    (landing / "_b.csv").write_text("\n".join([header, '"open', first, "", first.replace("PAGE", ""), torn]))
+    (landing / ".c.csv").write_text(f"{header}\n{first}\n")
+    (landing / "empty.csv").touch()
+    builders.store(landing / "stray.parquet", GOOD, schemas.RAW_HITS)
+    before = {file: file.read_bytes() for file in landing.iterdir()}
+
+    written = preprocess.load_landing_folder(spark, str(landing), str(tmp_path / "out"))
+
+    account = {name: tuple(rest) for name, *rest in written["file_account"].collect()}
+    assert account.pop("stray.parquet")[0] == "ignored"
+    assert account == {
+        "_b.csv": ("accepted", 4, 0, 1, 1, 0, 1, 1),
+        "hits.csv": ("accepted", 3, 0, 0, 0, 1, 1, 1),
+        ".c.csv": ("ignored", 1, 1, 0, 0, 0, 0, 0),
+        "empty.csv": ("refused", 0, 0, 0, 0, 0, 0, 0),
+    }
+    assert written["sessions"].select("session_id", "event_count").collect() == [("007:1", written["events"].count())]
+    rejected = written["rejected_hits"].select("file_name", "line_no", "reasons")
+    assert rejected.collect() == [("_b.csv", 5, "missing_type")]
+    assert written["malformed_lines"].collect() == [("_b.csv", 2, '"open', "bad_quoting")]
+    assert {file: file.read_bytes() for file in landing.iterdir()} == before
+
+
 def test_publishing_a_day_again_replaces_that_day_only(spark, tmp_path):
     def publish(rows):
         source = builders.store(tmp_path / "events.parquet", rows, schemas.EVENTS)
