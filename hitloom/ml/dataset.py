@@ -1,5 +1,7 @@
 """The conversion modelling table, and the record of what may and may not be a feature."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from hitloom import schemas
 from hitloom.functions.chance import uniform
 from hitloom.operators.reshape import literal_table
 from hitloom.operators.users import prior_user_history, with_profile
+from hitloom.skew.joins import lookup_join
 from hitloom.skew.quantiles import quantiles_of_counts
+from hitloom.sources.tables import conform
 
 UNKNOWN = "unknown"
 SPLIT_ENDS = {"train": 0.6, "validation": 0.8}
@@ -75,6 +79,17 @@ def feature_names(dataset: DataFrame) -> list[str]:
     return features
 
 
+def _as_dataset(sessions: DataFrame, history_features: Iterable[str]) -> DataFrame:
+    kinds = dict(sessions.dtypes)
+    fillers = {"string": f"'{UNKNOWN}'", "boolean": "false"}
+    features = [*SESSION_FEATURES, *history_features]
+    return sessions.selectExpr(
+        "session_id AS entity_id",
+        *(f"coalesce({name}, {fillers.get(kinds[name], 0)}) AS {name}" for name in features),
+        "CAST(converted AS INT) AS target",
+    )
+
+
 def modeling_dataset(sessions: DataFrame, history: str = "all") -> DataFrame:
     """One row per session: ``entity_id``, its features without nulls, and ``target``.
 
@@ -88,15 +103,22 @@ def modeling_dataset(sessions: DataFrame, history: str = "all") -> DataFrame:
         sessions = sessions.join(prior_user_history(sessions).select("session_id", *prior), "session_id", "left")
     elif history != "none":
         raise ValueError(f"Unknown history {history!r}; choose from all, prior, none")
+    return _as_dataset(sessions, HISTORY_FEATURES if history != "none" else ())
 
-    kinds = dict(sessions.dtypes)
-    fillers = {"string": f"'{UNKNOWN}'", "boolean": "false"}
-    features = [*SESSION_FEATURES, *(HISTORY_FEATURES if history != "none" else ())]
-    return sessions.selectExpr(
-        "session_id AS entity_id",
-        *(f"coalesce({name}, {fillers.get(kinds[name], 0)}) AS {name}" for name in features),
-        "CAST(converted AS INT) AS target",
-    )
+
+def dataset_from_profiles(sessions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """:func:`modeling_dataset` with the history copied from a stored visitor table; 0 for visitors not in it.
+
+    History features that the table lacks are left out, and all of them if it is empty.
+    """
+    schemas.require_columns(sessions, ["session_id", "user_id", "converted", *SESSION_FEATURES], "the sessions")
+    schemas.require_columns(profiles, ["user_id"], "the visitor table")
+    kinds = {name: schemas.DOUBLE for name in HISTORY_FEATURES} | {"session_count": schemas.LONG}
+    present = {name: kind for name, kind in kinds.items() if name in profiles.columns}
+    if not present or profiles.isEmpty():
+        return _as_dataset(sessions, ())
+    history = conform(profiles, schemas.record(user_id=schemas.TEXT, **present), "the visitor table")
+    return _as_dataset(lookup_join(sessions, history, "user_id", "left", "session_id"), present)
 
 
 def target_rate(dataset: DataFrame) -> DataFrame:
@@ -112,7 +134,7 @@ def with_split(dataset: DataFrame, seed: int = 42) -> DataFrame:
     """
     luck = uniform("entity_id", seed)
     draws = dataset.select("target", luck.alias("value"), F.lit(1).alias("rows"))
-    cuts = quantiles_of_counts(draws, "target", SPLIT_ENDS).collect()
+    cuts = quantiles_of_counts(draws, "target", SPLIT_ENDS, few_keys=True).collect()
     target = F.col("target")
     choices = (F.when((target == cut.target) & (luck <= cut[name]), name) for cut in cuts for name in SPLIT_ENDS)
     return dataset.withColumn("split", F.coalesce(*choices, F.lit("test")))

@@ -33,12 +33,16 @@ class Stage:
     reads: str | None = None
 
 
+def _train_on_profiles(spark: SparkSession, profiles: str, output: str) -> dict[str, DataFrame]:
+    return modeling.train_models(spark, files.join(output, "sessions"), output, profiles=profiles)
+
+
 STAGES = {
     "preprocess": Stage(preprocess.preprocess, ("events", "sessions")),
     "journeys": Stage(analysis.analyze_journeys, ("journeys", "transitions", "patterns", "funnel"), "events"),
     "segments": Stage(analysis.segment_users, ("user_features",), "sessions"),
     "anomalies": Stage(analysis.detect_anomalies, ("anomaly_scores",), "sessions"),
-    "models": Stage(modeling.train_models, ("modeling_table", "model_comparison"), "sessions"),
+    "models": Stage(_train_on_profiles, ("modeling_table", "model_comparison"), "user_features"),
 }
 
 
@@ -65,8 +69,7 @@ class Workflow:
         if name not in self.stages:
             raise ValueError(f"Unknown stage {name!r}; choose from {', '.join(self.stages)}")
         stage, supplier = self.stages[name], self._supplier(name)
-        if supplier and not self.is_finished(supplier):
-            raise MissingInput(f"Stage {name} reads {stage.reads}; run stage {supplier} first")
+        self._require_input(name)
         record = {"input": self._input_version(name), "run": uuid.uuid4().hex}
         files.write_json(self.spark, self._record_path(name), {})
         written = stage.job(self.spark, self._path(stage.reads) if supplier else self.export, self.output)
@@ -108,6 +111,12 @@ class Workflow:
     def _supplier(self, name: str) -> str | None:
         return next((other for other, stage in self.stages.items() if self.stages[name].reads in stage.tables), None)
 
+    def _require_input(self, name: str) -> None:
+        if supplier := self._supplier(name):
+            self._require_input(supplier)
+            if not self.is_finished(supplier):
+                raise MissingInput(f"Stage {name} reads {self.stages[name].reads}; run stage {supplier} first")
+
     def _input_version(self, name: str) -> str | None:
         supplier = self._supplier(name)
         return self._record(supplier).get("run") if supplier else files.version_stamp(self.spark, self.export)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.ml import conversion, dataset, evaluation
 from hitloom.ml.encoding import TrainingData
-from hitloom.plans import modeling
+from hitloom.operators.sessions import session_features
+from hitloom.plans import analysis, modeling
 from hitloom.queries.inputs import fresh_output, table, table_path
 from hitloom.sources import files
+from hitloom.sources.tables import write_table
 
 
 def _scores_of(spark: SparkSession, data_dir: str, learner: str) -> DataFrame:
@@ -31,6 +33,15 @@ def modeling_dataset_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.modeling_dataset(table(spark, data_dir, "session_history"), history="prior")
 
 
+def modeling_dataset_from_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling table of the stored events, with history from the visitor table of the session history."""
+    output = fresh_output(spark)
+    sessions, profiles = files.join(output, "sessions"), files.join(output, "user_features")
+    analysis.profile_users(spark, table_path(data_dir, "session_history"), output)
+    write_table(session_features(table(spark, data_dir, "processed_events")), sessions)
+    return modeling.build_modeling_table(spark, sessions, output, profiles=profiles)["modeling_table"]
+
+
 def target_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the modelling table and its share of conversions."""
     return dataset.target_rate(dataset.modeling_dataset(table(spark, data_dir, "session_history"), "none"))
@@ -69,6 +80,18 @@ def train_conversion_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.train_models(spark, sessions, fresh_output(spark))["model_comparison"]
 
 
+def winner_heldout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best classifier's scores and labels on validation and test sessions, as the training job writes them."""
+    sessions = table_path(data_dir, "session_history")
+    return modeling.train_models(spark, sessions, fresh_output(spark))["heldout_scores"]
+
+
+def backtest_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a logistic model, retrained before each month on what was known then, predicts that month."""
+    sessions = table_path(data_dir, "session_history")
+    return modeling.backtest_model(spark, sessions, fresh_output(spark))["backtest_months"]
+
+
 def coefficient_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten strongest coefficients of the saved logistic model."""
     model = _saved_logistic_model(spark, data_dir)

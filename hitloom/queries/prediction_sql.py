@@ -1,5 +1,6 @@
 """DuckDB definitions of the modelling table and of model evaluation."""
 
+from hitloom.queries.intake_sql import BUILD_SESSIONS
 from hitloom.queries.visitors_sql import PRIOR_USER_HISTORY, USER_BEHAVIOR
 
 _HISTORY = (
@@ -13,22 +14,24 @@ _HISTORY = (
 )
 
 
-def _modeling_table(history: str, key: str, prefix: str) -> str:
+def _modeling_table(history: str, key: str, prefix: str, sessions: str = "session_history") -> str:
     texts = ("device_type", "platform", "browser", "entry_page", "exit_page")
     return f"""
         SELECT session_id AS entity_id, event_count, unique_event_count, unique_page_count, unique_action_count,
             navigation_depth, repeated_action_count,
             {", ".join(f"coalesce({name}, 'unknown') AS {name}" for name in texts)},
             session_duration_seconds, coalesce(events_per_minute, 0) AS events_per_minute, hour, day_of_week,
-            is_weekend, time_of_day, {", ".join(f"{prefix}{name} AS {name}" for name in _HISTORY)},
+            is_weekend, time_of_day, {", ".join(f"coalesce({prefix}{name}, 0) AS {name}" for name in _HISTORY)},
             converted::INT AS target
-        FROM session_history JOIN ({history}) USING ({key})"""
+        FROM {sessions} LEFT JOIN ({history}) USING ({key})"""
 
 
 MODELING_DATASET = _modeling_table(USER_BEHAVIOR, "user_id", "")
 
 MODELING_DATASET_AS_OF = _modeling_table(PRIOR_USER_HISTORY, "session_id", "prior_")
 
+MODELING_DATASET_FROM_PROFILES = _modeling_table(USER_BEHAVIOR, "user_id", "", f"({BUILD_SESSIONS})")
+
 TARGET_RATE = "SELECT count(*) AS sessions, avg(converted::INT) AS conversion_rate FROM session_history"
 
 _CURVES = """

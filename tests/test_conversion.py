@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.concurrency import run_together
-from hitloom.ml import conversion, dataset, logistic, trees
+from hitloom.ml import conversion, dataset, trees
 from hitloom.ml.conversion import ConversionModel
 from hitloom.ml.encoding import FeatureEncoding, TrainingData
+from hitloom.ml.logistic import LogisticModel
+from hitloom.operators.sessions import session_features
 from hitloom.plans import modeling
-from hitloom.queries import prediction
+from hitloom.queries import inputs, prediction
 from tests import builders
+from tests.compare import assert_same_rows
 from tests.settings import SHORT_LEARNERS
 
 TEXTS = ["device_type", "platform", "browser", "entry_page", "exit_page", "time_of_day"]
@@ -48,6 +51,10 @@ def rows(spark, folder, table):
 
 @pytest.fixture(scope="module")
 def optimum(rows):
+    return exact_fit(rows)
+
+
+def exact_fit(rows):
     """The exact logistic fit by Newton's method: its coefficients and its scores."""
     design = pd.concat(plain_encoding(rows), axis=1).assign(intercept=1).astype(float)
     x, y = design[rows.split == "train"].to_numpy(), rows.target[rows.split == "train"].to_numpy()
@@ -108,6 +115,80 @@ def test_a_saved_model_scores_a_later_period(spark, data_dir):
     assert len(scores) == pd.read_parquet(f"{data_dir}/processed_events.parquet").session_id.nunique()
     assert roc_auc(scores) > 0.8 and scores.threshold.nunique() == 1
     assert (scores.predicted_label == (scores.predicted_probability >= scores.threshold)).all()
+    tuning = by_entity(prediction.conversion_logistic(spark, data_dir)).query("split == 'validation'")
+
+    def f1(threshold):
+        flagged = tuning.predicted_probability >= threshold
+        return 2 * tuning.target[flagged].sum() / (flagged.sum() + tuning.target.sum())
+
+    assert scores.threshold.iloc[0] == pytest.approx(max(sorted(tuning.predicted_probability), key=f1))
+
+
+def test_a_model_keeps_its_history_mode_and_delivers_errors_and_held_out_scores(spark, tmp_path, data_dir):
+    sessions, events = (inputs.table_path(data_dir, name) for name in ("session_history", "processed_events"))
+    output, path = str(tmp_path), str(tmp_path / modeling.MODEL_FOLDER)
+    written = modeling.train_models(spark, sessions, output, "prior", ("logistic_regression",))
+    model, winner = ConversionModel.load(spark, path), written["model_comparison"].first()
+    as_of = dataset.modeling_dataset(session_features(inputs.table(spark, data_dir, "processed_events")), "prior")
+    assert_same_rows(modeling.score_events(spark, path, events, output)["session_scores"], model.score(as_of))
+
+    scored = model.score(written["modeling_table"])
+    wrong = scored.where("predicted_label != target")
+    errors = wrong.selectExpr("entity_id", "if(target = 1, 'false_negative', 'false_positive') AS error_type")
+    assert_same_rows(written["model_errors"].select(*errors.columns), errors)
+    held_out = dataset.with_split(scored).where("split != 'train'")
+    assert_same_rows(written["heldout_scores"].select(*held_out.columns), held_out)
+    for row in modeling.evaluate_scores(spark, str(tmp_path / "heldout_scores"), output)["model_metrics"].collect():
+        assert (row.threshold, row.f1) == (winner.validation_threshold, winner[f"{row.split}_f1"])
+
+
+def test_the_backtest_equals_exact_fits_on_each_months_past(spark, data_dir):
+    table = by_entity(prediction.modeling_dataset_as_of(spark, data_dir))
+    times = pd.read_parquet(f"{data_dir}/session_history.parquet").set_index("session_id").loc[table.index]
+    months, results = times.session_start.dt.to_period("M"), prediction.backtest_conversion(spark, data_dir).collect()
+    assert len(results) == months.nunique()
+    for result in results:
+        month = pd.Period(result.month_start, "M")
+        is_train, is_test = times.session_end < month.start_time, months == month
+        assert result[1:4] == (is_train.sum(), is_test.sum(), table.target[is_test].sum())
+        if not is_train.any():
+            assert result[4:] == (None, None, None)
+            continue
+        known = table.assign(split=np.where(is_train, "train", "test"))[is_train | is_test]
+        scores = known.assign(predicted_probability=exact_fit(known)[1]).query("split == 'test'")
+        assert result.mean_probability == pytest.approx(scores.predicted_probability.mean(), abs=0.002)
+        assert result.roc_auc == pytest.approx(roc_auc(scores), abs=0.002)
+
+
+def test_history_that_a_visitor_table_lacks_is_left_out(spark):
+    sessions = builders.frame(spark, [builders.session("a", "07"), builders.session("b", "7")], schemas.SESSIONS)
+    profiles = spark.sql("SELECT '07' AS user_id, '3' AS session_count, 'spare' AS note")
+    table = dataset.dataset_from_profiles(sessions, profiles)
+    assert dataset.feature_names(table) == [*dataset.SESSION_FEATURES, "session_count"]
+    assert dict(table.select("entity_id", "session_count").collect()) == {"a": 3, "b": 0}
+    without = dataset.dataset_from_profiles(sessions, profiles.limit(0))
+    assert dataset.feature_names(without) == list(dataset.SESSION_FEATURES)
+
+
+def many_levels(spark):
+    return spark.range(6000).selectExpr(
+        "string(id) AS entity_id", "id % 7 AS hour", "string(id % 1200) AS entry_page", "int(id % 10 = 0) AS target"
+    )
+
+
+def test_every_level_that_can_fill_a_leaf_has_its_own_indicator(spark):
+    data = TrainingData.prepare(many_levels(spark).withColumn("split", F.lit("train")))
+    vectors = trees.with_features(data.encoded, data.encoding, data.encoding.width(5)).collect()
+    indicators = {(int(row.entity_id) % 1200, row.features.indices[-1], row.features.values[-1]) for row in vectors}
+    assert sorted(indicator[1:] for indicator in indicators) == [(slot, 1) for slot in range(1, 1201)]
+
+
+def test_fitted_rows_stop_at_their_bound_while_all_rows_are_scored(spark):
+    data = TrainingData.prepare(many_levels(spark), max_train_rows=500)
+    fitted = by_entity(data.train)
+    assert fitted.target.value_counts().to_dict() == data.class_rows == {0: 450, 1: 50}
+    assert set(fitted.split) == {"train"} and data.encoding.width() == 1 + (fitted.index.astype(int) % 1200).nunique()
+    assert by_entity(conversion.score_all_rows(LogisticModel.fit(data), data)).predicted_probability.count() == 6000
 
 
 def test_the_comparison_can_be_recomputed_from_separate_fits(spark, data_dir):
@@ -131,9 +212,7 @@ def test_the_comparison_can_be_recomputed_from_separate_fits(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", SHORT_LEARNERS)
-def test_models_with_shared_slots_reload_and_refit_alike(spark, tmp_path, monkeypatch, awkward_dir, name):
-    monkeypatch.setattr(logistic, "OWN_SLOTS", 32)
-    monkeypatch.setattr(trees, "INDICATOR_SLOTS", 2)
+def test_models_reload_and_refit_alike(spark, tmp_path, awkward_dir, name):
     table = prediction.modeling_dataset(spark, awkward_dir)
     data = TrainingData.prepare(table)
     ConversionModel(name, SHORT_LEARNERS[name](data), 0.25).save(spark, str(tmp_path))
