@@ -22,6 +22,7 @@ JOBS = (
     ingest.hand_over_events,
     ingest.publish_events,
     preprocess.preprocess,
+    preprocess.load_landing_folder,
     preprocess.clean_export,
     preprocess.quarantine_export,
     preprocess.report_quality,
@@ -32,13 +33,18 @@ JOBS = (
     analysis.analyze_journeys,
     analysis.profile_users,
     analysis.segment_users,
+    analysis.segment_profiles,
+    analysis.reassign_segments,
     analysis.describe_features,
     analysis.detect_anomalies,
+    analysis.score_anomalies,
     reporting.session_report,
     reporting.funnel_report,
     modeling.build_modeling_table,
     modeling.encode_sessions,
     modeling.train_models,
+    modeling.backtest_model,
+    modeling.evaluate_scores,
     modeling.explain_model,
     modeling.score_events,
     streams.stream_clean_hits,

@@ -2,7 +2,7 @@
 
 Spark ML fits one start at a time, so ten starts of seven sizes would scan the points about a thousand times.
 Here a few passes draw well-spread candidates (Bahmani et al., "Scalable K-Means++", 2012), each start is
-seeded and pre-fitted on that fixed-size summary, and Lloyd's iterations over all points finish them together.
+seeded and pre-fitted on that fixed-size summary, and Lloyd's iterations over all points finish every one.
 """
 
 import math
@@ -23,8 +23,6 @@ _DRAWS, _CANDIDATES_PER_DRAW = 3, 200
 _MAX_ITERATIONS = 300
 # A start has settled when one more iteration would move less than this share of the points.
 _SETTLED_SHARE = 0.002
-# Starts are close to settled when they reach the full data; one this much worse than the best is given up.
-_HOPELESS = 1.05
 
 # The anchors to assign points by, and those of the iteration before.
 _Step = tuple[np.ndarray, np.ndarray | None]
@@ -46,8 +44,7 @@ class Clustering:
 
     def label(self, features: Sequence[str]) -> Column:
         """The cluster of each row."""
-        gaps = _squared_gaps(features, self.anchors)
-        return (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int")
+        return nearest(features, self.anchors)[0]
 
     def distance(self, features: Sequence[str], label: Column) -> Column:
         """The Euclidean distance of each row to the centre of a cluster."""
@@ -59,6 +56,12 @@ def _squared_gaps(features: Sequence[str], targets: np.ndarray) -> Column:
     return F.array(*(F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)) for gaps in offsets))
 
 
+def nearest(features: Sequence[str], targets: np.ndarray) -> tuple[Column, Column]:
+    """The number of each row's nearest target, the lowest on a tie, and the Euclidean distance to it."""
+    gaps = _squared_gaps(features, targets)
+    return (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int"), F.sqrt(F.array_min(gaps))
+
+
 def _distances(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Squared distances, one row per target."""
     return sum((axis - at[:, None]) ** 2 for axis, at in zip(points.T, targets.T))
@@ -169,7 +172,6 @@ def fit_kmeans(
         return min(rivals, key=lambda fit: (not fit.sizes.all(), fit.inertia))
 
     for _ in range(_MAX_ITERATIONS):
-        running = [fit for fit in running if fit.inertia <= _HOPELESS * best(len(fit.sizes)).inertia]
         if not running:
             break
         outcomes = _assign_all(points, [(_next_anchors(fit, candidates), fit.anchors) for fit in running])

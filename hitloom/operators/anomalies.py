@@ -1,15 +1,21 @@
 """Anomalous sessions by an isolation forest, with robust z-scores as a second opinion."""
 
+import io
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.concurrency import on_all_cores
 from hitloom.ml.isolation import IsolationForest
 from hitloom.operators.outliers import FEATURES, IDS, anomaly_features, fit_baseline, with_robust_z
+from hitloom.operators.scaling import Scales
 from hitloom.skew.quantiles import column_quantiles
 from hitloom.skew.windows import top_rows, with_rank
+from hitloom.sources import files
 from hitloom.sources.scratch import materialize
 
 ANOMALY_SHARE = 0.02
@@ -17,14 +23,60 @@ METHOD = "Isolation Forest + robust z-score"
 _VERDICT = ("anomaly_label", "anomaly_score", "isolation_decision")
 
 
-def score_sessions(
-    sessions: DataFrame, features: Sequence[str] = FEATURES, anomaly_share: float = ANOMALY_SHARE, seed: int = 42
-) -> DataFrame:
-    """Every session with its features, its verdict and its robust z-scores.
+@dataclass(frozen=True)
+class AnomalyModel:
+    """A fitted forest with the scaling of its features, and the ``cut`` above which its scores are anomalous."""
 
-    ``isolation_decision`` is negative for the most easily isolated ``anomaly_share`` of the sessions, and
-    ``anomaly_score`` stretches the same order from 0 (most ordinary) to 1.
-    """
+    forest: IsolationForest
+    scales: Scales
+    cut: float
+
+    def judge(self, sessions: DataFrame) -> DataFrame:
+        """Score, label and rank other sessions by the same standard; they do not affect each other's scores."""
+        matrix = on_all_cores(anomaly_features(sessions, list(self.scales)))
+        scores = matrix.select(*IDS, self.forest.score(_scaled(self.scales)).alias("isolation_score"))
+        judged = materialize(scores, "isolation-scores").withColumns({"cut": F.lit(self.cut), **self.verdict()})
+        return with_rank(judged, [F.desc("isolation_score"), "session_id"], "anomaly_rank")
+
+    def verdict(self) -> dict[str, Column]:
+        """What follows from the column ``isolation_score``."""
+        score = F.col("isolation_score")
+        label = F.when(score > self.cut, "anomaly").otherwise("normal")
+        return {"isolation_decision": self.cut - score, "anomaly_label": label}
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a folder. Its description is blank meanwhile, so a torn model does not load."""
+        description, forest = files.join(path, "model.json"), io.BytesIO()
+        np.savez_compressed(forest, **vars(self.forest))
+        files.write_json(spark, description, {})
+        files.write_bytes(spark, files.join(path, "forest.npz"), forest.getvalue())
+        files.write_json(spark, description, {"scales": self.scales, "cut": self.cut})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "AnomalyModel":
+        """The model that :meth:`save` stored."""
+        stored = files.read_json(spark, files.join(path, "model.json"))
+        if not stored:
+            raise FileNotFoundError(f"No complete model at {path}")
+        forest = np.load(io.BytesIO(files.read_bytes(spark, files.join(path, "forest.npz"))))
+        return cls(IsolationForest(**forest), stored["scales"], stored["cut"])
+
+
+class Detection(NamedTuple):
+    """The result of :func:`score_sessions`, and the model behind it."""
+
+    scored: DataFrame
+    model: AnomalyModel
+
+
+def _scaled(scales: Scales) -> list[Column]:
+    return [(F.col(name) - centre) / (spread or 1.0) for name, (centre, spread) in scales.items()]
+
+
+def detect(
+    sessions: DataFrame, features: Sequence[str] = FEATURES, anomaly_share: float = ANOMALY_SHARE, seed: int = 42
+) -> Detection:
+    """Fit a forest to some sessions, and cut its scores so that ``anomaly_share`` of them are anomalous."""
     if not 0 < anomaly_share < 0.5:
         raise ValueError(f"The anomaly share must lie strictly between 0 and 0.5, not {anomaly_share}")
     matrix = anomaly_features(sessions, features)
@@ -33,20 +85,27 @@ def score_sessions(
         raise ValueError(f"Anomaly detection needs at least two sessions, not {rows}")
 
     baseline = fit_baseline(matrix, features)
-    scaled = [(F.col(name) - s.median) / (s.quartile_range or 1.0) for name, s in baseline.items()]
-    forest = IsolationForest.fit(matrix, "session_id", scaled, rows, seed=seed)
-    scored = materialize(on_all_cores(matrix).withColumn("isolation", forest.score(scaled)), "isolation-scores")
-
-    bounds = column_quantiles(scored, ["isolation"], {"low": 0, "cut": 1 - anomaly_share, "high": 1}).first()
-    isolation = F.col("isolation")
-    judged = scored.select(
-        *IDS,
-        F.when(isolation > bounds.cut, "anomaly").otherwise("normal").alias("anomaly_label"),
-        ((isolation - bounds.low) / (bounds.high - bounds.low or 1.0)).alias("anomaly_score"),
-        (bounds.cut - isolation).alias("isolation_decision"),
-        *features,
-    )
-    return with_robust_z(judged, baseline)
+    scales = {name: (spread.median, spread.quartile_range) for name, spread in baseline.items()}
+    forest = IsolationForest.fit(matrix, "session_id", _scaled(scales), rows, seed=seed)
+    scored = on_all_cores(matrix).withColumn("isolation_score", forest.score(_scaled(scales)))
+    scored = materialize(scored, "isolation-scores")
+
+    bounds = column_quantiles(scored, ["isolation_score"], {"low": 0, "cut": 1 - anomaly_share, "high": 1}).first()
+    model = AnomalyModel(forest, scales, bounds.cut)
+    stretched = (F.col("isolation_score") - bounds.low) / (bounds.high - bounds.low or 1.0)
+    judged = scored.withColumns({"anomaly_score": stretched, **model.verdict()}).select(*IDS, *_VERDICT, *features)
+    return Detection(with_robust_z(judged, baseline), model)
+
+
+def score_sessions(
+    sessions: DataFrame, features: Sequence[str] = FEATURES, anomaly_share: float = ANOMALY_SHARE, seed: int = 42
+) -> DataFrame:
+    """Every session with its features, its verdict and its robust z-scores.
+
+    ``isolation_decision`` is negative for the most easily isolated ``anomaly_share`` of the sessions, and
+    ``anomaly_score`` stretches the same order from 0 (most ordinary) to 1.
+    """
+    return detect(sessions, features, anomaly_share, seed).scored
 
 
 def rank_sessions(scored: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -54,12 +54,16 @@ def apply_scales(frame: DataFrame, scales: Scales) -> DataFrame:
     return frame.withColumns(scaled)
 
 
-def scale_features(frame: DataFrame, features: Sequence[str], scaling: str = "robust") -> DataFrame:
-    """Scale the result of :func:`select_features` by its own statistics. The frame is read twice."""
+def fit_scales(frame: DataFrame, features: Sequence[str], scaling: str = "robust") -> Scales:
+    """The centre and spread of each feature of :func:`select_features`, in the order given."""
     if scaling not in SCALINGS:
         raise ValueError(f"Unknown scaling {scaling!r}; choose from {', '.join(SCALINGS)}")
-    if scaling == "none":
-        return frame
-    fit = robust_scales if scaling == "robust" else standard_scales
+    fit = {"robust": robust_scales, "standard": standard_scales}.get(scaling)
+    return dict.fromkeys(features, (0.0, 1.0)) | (fit(frame, features) if fit else {})
+
+
+def scale_features(frame: DataFrame, features: Sequence[str], scaling: str | Scales = "robust") -> DataFrame:
+    """Scale the result of :func:`select_features` by given scales, or by its own, for which it is read twice."""
+    scales = fit_scales(frame, features, scaling) if isinstance(scaling, str) else scaling
     denoised = {name: F.expr(f"if(abs(`{name}`) <= {_NOISE}, 0D, `{name}`)") for name in features}
-    return apply_scales(frame, fit(frame, features)).withColumns(denoised)
+    return frame if scaling == "none" else apply_scales(frame, scales).withColumns(denoised)

@@ -3,14 +3,16 @@
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitloom.ml.kmeans import Clustering, fit_kmeans
+from hitloom.ml.kmeans import Clustering, fit_kmeans, nearest
 from hitloom.operators.outliers import Baseline, with_robust_z
 from hitloom.operators.reshape import literal_table
-from hitloom.operators.scaling import scale_features, select_features
+from hitloom.operators.scaling import Scales, scale_features, select_features
 from hitloom.operators.users import user_behavior
+from hitloom.sources import files
 from hitloom.sources.scratch import materialize
 
 FEATURES = (
@@ -31,6 +33,37 @@ class Segmentation(NamedTuple):
     fit: Clustering
 
 
+class SegmentModel(NamedTuple):
+    """The scaling of each feature, and the scaled centre of each segment in the order of its label."""
+
+    scales: Scales
+    centres: np.ndarray
+
+    def assign(self, profiles: DataFrame, previous: DataFrame) -> DataFrame:
+        """Each visitor's unscaled features and nearest segment, beside their label among the ``previous`` members."""
+        features = list(self.scales)
+        selected = select_features(profiles.withColumn("own", F.struct(*features)), ["user_id", "own"], features)
+        label, distance = nearest(features, self.centres)
+        placed = scale_features(selected, features, self.scales).select(
+            "user_id", "own.*", label.alias("segment_label"), distance.alias("distance_to_center")
+        )
+        before = previous.select("user_id", F.col("segment_label").alias("previous_segment_label"))
+        return placed.join(before, "user_id", "left").withColumn("is_new_user", F.isnull("previous_segment_label"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a folder."""
+        description = {"scales": self.scales, "centres": dict(enumerate(self.centres.tolist()))}
+        files.write_json(spark, files.join(path, "model.json"), description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SegmentModel":
+        """The model that :meth:`save` stored."""
+        stored = files.read_json(spark, files.join(path, "model.json"))
+        if not stored:
+            raise FileNotFoundError(f"No complete model at {path}")
+        return cls(stored["scales"], np.array(list(stored["centres"].values())))
+
+
 def user_matrix(sessions: DataFrame, features: Sequence[str] = FEATURES, scaling: str = "robust") -> DataFrame:
     """``user_id`` and the scaled features of every visitor, straight from the session table."""
     selected = select_features(user_behavior(sessions), ["user_id"], features)
@@ -57,6 +90,11 @@ def summarize_segments(selected: DataFrame, members: DataFrame) -> DataFrame:
     return labelled.groupBy("segment_label").agg(F.count("*").alias("users"), *means)
 
 
+def count_moves(assignments: DataFrame) -> DataFrame:
+    """The ``users`` with each pair of previous and present segment; new visitors have no previous one."""
+    return assignments.groupBy("previous_segment_label", "segment_label").agg(F.count("*").alias("users"))
+
+
 def sweep_segment_counts(matrix: DataFrame, counts: Iterable[int] = range(2, 9), seed: int = 42) -> DataFrame:
     """The fit of each number of segments that the distinct points allow, for choosing among them."""
     fits = fit_kmeans(matrix, matrix.drop("user_id").columns, [1, *counts], seed=seed)

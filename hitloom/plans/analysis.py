@@ -5,8 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from hitloom import schemas
 from hitloom.operators import anomalies, funnel, journeys, outliers, scaling, segments, users
 from hitloom.operators.reshape import literal_table
-from hitloom.sources.tables import read_table, write_tables
+from hitloom.operators.sessions import session_features
+from hitloom.sources import files
+from hitloom.sources.scratch import materialize
+from hitloom.sources.tables import read_stored, read_table, write_tables
 
+SEGMENT_MODEL, ANOMALY_MODEL = "segment_model", "anomaly_model"
 _DICTIONARY = "feature string, description string"
 
 
@@ -46,16 +50,43 @@ def segment_users(
 ) -> dict[str, DataFrame]:
     """Profile and scale the visitors, cluster them, and write every step down to the ``segment_summary``."""
     written = profile_users(spark, sessions, output)
-    selected = scaling.select_features(written["user_features"], ["user_id"], features)
-    matrix = scaling.scale_features(selected, features, scale)
-    members = segments.find_segments(matrix, segment_count).members
+    profiles = files.join(output, "user_features")
+    return written | segment_profiles(spark, profiles, output, segment_count, features, scale)
+
+
+def segment_profiles(
+    spark: SparkSession,
+    profiles: str,
+    output: str,
+    segment_count: int = segments.SEGMENTS,
+    features: tuple[str, ...] = segments.FEATURES,
+    scale: str = "robust",
+) -> dict[str, DataFrame]:
+    """Scale and cluster a stored visitor table, write every step, and save the ``segment_model``."""
+    selected = scaling.select_features(read_stored(spark, profiles), ["user_id"], features)
+    scales = scaling.fit_scales(selected, features, scale)
+    matrix = scaling.scale_features(selected, features, scales)
+    members, fit = segments.find_segments(matrix, segment_count)
     tables = {
         "cluster_features": selected,
         "user_matrix": matrix,
         "user_segments": members,
         "segment_summary": segments.summarize_segments(selected, members),
+        files.join(SEGMENT_MODEL, "members"): members,
     }
-    return written | write_tables(spark, tables, output)
+    written = write_tables(spark, tables, output)
+    segments.SegmentModel(scales, fit.centres).save(spark, files.join(output, SEGMENT_MODEL))
+    return written
+
+
+def reassign_segments(spark: SparkSession, model: str, events: str, output: str) -> dict[str, DataFrame]:
+    """Place the visitors of stored events in saved segments: ``segment_assignments`` and ``segment_moves``."""
+    saved, previous = segments.SegmentModel.load(spark, model), read_stored(spark, files.join(model, "members"))
+    sessions = session_features(read_table(spark, events, schemas.EVENTS)).select(*users.INPUT_COLUMNS)
+    assignments = saved.assign(users.user_behavior(materialize(sessions, "new-sessions")), previous)
+    written = write_tables(spark, {"segment_assignments": assignments}, output)
+    moves = segments.count_moves(written["segment_assignments"])
+    return written | write_tables(spark, {"segment_moves": moves}, output)
 
 
 def describe_features(spark: SparkSession, sessions: str, output: str) -> dict[str, DataFrame]:
@@ -76,11 +107,19 @@ def detect_anomalies(
     anomaly_share: float = anomalies.ANOMALY_SHARE,
     features: tuple[str, ...] = outliers.FEATURES,
 ) -> dict[str, DataFrame]:
-    """Write every session's ``anomaly_scores``, the ``anomaly_summary`` by label and the ``top_anomalies``."""
-    scored = anomalies.score_sessions(read_table(spark, sessions, schemas.SESSIONS), features, anomaly_share)
+    """Write ``anomaly_scores``, the ``anomaly_summary`` and the ``top_anomalies``, and save the ``anomaly_model``."""
+    scored, model = anomalies.detect(read_table(spark, sessions, schemas.SESSIONS), features, anomaly_share)
+    model.save(spark, files.join(output, ANOMALY_MODEL))
     tables = {
         "anomaly_scores": lambda: anomalies.rank_sessions(scored, features),
         "anomaly_summary": lambda: anomalies.summarize_labels(scored, features),
         "top_anomalies": lambda: anomalies.top_anomalies(scored),
     }
     return write_tables(spark, tables, output)
+
+
+def score_anomalies(spark: SparkSession, model: str, events: str, output: str) -> dict[str, DataFrame]:
+    """Write the ``new_anomaly_scores`` that a saved forest and its cut give the sessions of stored events."""
+    saved = anomalies.AnomalyModel.load(spark, model)
+    scores = saved.judge(session_features(read_table(spark, events, schemas.EVENTS)))
+    return write_tables(spark, {"new_anomaly_scores": scores}, output)

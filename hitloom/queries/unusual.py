@@ -39,6 +39,13 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.detect_anomalies(spark, sessions, fresh_output(spark))["anomaly_scores"]
 
 
+def score_new_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions of the stored events, judged by the forest and cut saved from the session history."""
+    model, events = fresh_output(spark), table_path(data_dir, "processed_events")
+    anomalies.detect(table(spark, data_dir, "session_history")).model.save(spark, model)
+    return analysis.score_anomalies(spark, model, events, fresh_output(spark))["new_anomaly_scores"]
+
+
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean behaviour of anomalous and of normal sessions."""
     return anomalies.summarize_labels(anomalies.score_sessions(table(spark, data_dir, "session_history")))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitloom.operators import outliers, segments, users
 from hitloom.plans import analysis
 from hitloom.queries.inputs import fresh_output, table, table_path
+from hitloom.sources import files
 
 
 def user_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,14 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.segment_users(spark, sessions, fresh_output(spark))["segment_summary"]
 
 
+def reassign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visitors of the stored events, placed in the segments saved from the session history."""
+    output = fresh_output(spark)
+    analysis.segment_users(spark, table_path(data_dir, "session_history"), output)
+    model, events = files.join(output, analysis.SEGMENT_MODEL), table_path(data_dir, "processed_events")
+    return analysis.reassign_segments(spark, model, events, output)["segment_assignments"]
+
+
 def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well two to eight segments fit the visitors."""
     return segments.sweep_segment_counts(user_matrix_robust(spark, data_dir))

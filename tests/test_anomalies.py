@@ -5,7 +5,9 @@ import pytest
 from hitloom import schemas
 from hitloom.operators import anomalies
 from hitloom.operators.outliers import FEATURES
+from hitloom.plans import analysis
 from hitloom.queries import unusual
+from hitloom.queries.inputs import table, table_path
 from tests import builders
 from tests.compare import assert_same_rows
 
@@ -76,6 +78,21 @@ def test_reruns_give_the_same_summary_and_top_ten(spark, folder, score_table, sc
     assert list(summary.anomaly_count) == list(scores.groupby("anomaly_label").size())
 
 
+def test_a_saved_forest_judges_by_the_same_standard(spark, tmp_path, small_data_dir):
+    written = analysis.detect_anomalies(spark, table_path(small_data_dir, "session_history"), str(tmp_path))
+    model = anomalies.AnomalyModel.load(spark, str(tmp_path / analysis.ANOMALY_MODEL))
+    sessions = table(spark, small_data_dir, "session_history")
+    verdict = ["session_id", "isolation_decision", "anomaly_label", "anomaly_rank"]
+    assert_same_rows(model.judge(sessions).select(verdict), written["anomaly_scores"].select(verdict))
+    with pytest.raises(ValueError, match="navigation_depth"):
+        model.judge(sessions.drop("navigation_depth"))
+
+    later = unusual.score_new_anomalies(spark, small_data_dir).toPandas().sort_values("anomaly_rank")
+    assert len(later) == table(spark, small_data_dir, "processed_events").select("session_id").distinct().count()
+    assert later.isolation_score.is_monotonic_decreasing and (later.cut == model.cut).all()
+    assert ((later.anomaly_label == "anomaly") == (later.isolation_score > model.cut)).all()
+
+
 def test_planted_extremes_rank_first(spark):
     sessions = sessions_lasting(spark, [*np.random.default_rng(1).integers(60, size=396), 4000, 5000, 6000, 7000])
     top = anomalies.top_anomalies(anomalies.score_sessions(sessions), limit=4)

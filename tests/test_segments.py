@@ -3,17 +3,20 @@ import pyarrow as pa
 import pytest
 
 from hitloom import schemas
-from hitloom.ml import arrays
-from hitloom.operators import scaling, segments
+from hitloom.ml import arrays, kmeans
+from hitloom.operators import scaling, segments, users
+from hitloom.operators.sessions import session_features
+from hitloom.plans import analysis
 from hitloom.queries import unusual, visitors
-from hitloom.queries.inputs import table
+from hitloom.queries.inputs import table, table_path
 from tests import builders
+from tests.compare import assert_same_rows
 
 
 def matrix_of(spark, **columns):
     size = len(next(iter(columns.values())))
-    users = spark.createDataFrame(pa.table({"user_id": [str(n) for n in range(size)], **columns}))
-    return scaling.select_features(users, ["user_id"], list(columns))
+    profiles = spark.createDataFrame(pa.table({"user_id": [str(n) for n in range(size)], **columns}))
+    return scaling.select_features(profiles, ["user_id"], list(columns))
 
 
 def best_inertia(points, clusters):
@@ -103,6 +106,36 @@ def test_summary_and_outcomes_describe_the_same_segments(spark, folder, members)
     ]
 
 
+def test_a_start_that_begins_far_behind_can_still_win(spark, monkeypatch):
+    # Cutting the rectangle lengthwise is settled at once; cutting off its end is worse at first and better in the end.
+    starts = iter([np.array([[9.5, 0.0], [9.5, 9.0]]), np.array([[0.0, 4.5], [1.0, 4.5]])])
+    monkeypatch.setattr(kmeans, "_start", lambda *_: next(starts))
+    matrix = matrix_of(spark, x=np.repeat(np.arange(20.0), 2), y=[0.0, 9.0] * 20)
+    [fit] = kmeans.fit_kmeans(matrix, ["x", "y"], [2], starts=2)
+    assert fit.centres[:, 1].tolist() == [4.5, 4.5]
+
+
+def test_later_visitors_go_to_the_nearest_saved_centre(spark, tmp_path, folder, points, members):
+    written = analysis.segment_users(spark, table_path(folder, "session_history"), str(tmp_path))
+    assert_same_rows(written["cluster_features"], visitors.user_matrix_raw(spark, folder))
+    assert dict(written["user_feature_dictionary"].collect()).keys() == set(written["user_features"].columns[1:])
+    model, events = str(tmp_path / analysis.SEGMENT_MODEL), table_path(folder, "processed_events")
+    result = analysis.reassign_segments(spark, model, events, str(tmp_path))
+    profiles = users.user_behavior(session_features(table(spark, folder, "processed_events")))
+    columns = ["user_id", *segments.FEATURES]
+    assert_same_rows(result["segment_assignments"].select(columns), profiles.select(columns))
+
+    found = result["segment_assignments"].toPandas().set_index("user_id")
+    past = written["cluster_features"].drop("user_id").toPandas()
+    scaled = (found[past.columns] - past.median()) / (past.quantile(0.75) - past.quantile(0.25)).replace(0, 1)
+    gaps = np.linalg.norm(scaled.to_numpy()[:, None] - points.groupby(members.segment_label).mean().to_numpy(), axis=2)
+    assert list(found.segment_label) == list(gaps.argmin(axis=1))
+    np.testing.assert_allclose(found.distance_to_center, gaps.min(axis=1), atol=1e-8)
+    np.testing.assert_array_equal(found.previous_segment_label, members.segment_label.reindex(found.index))
+    assert list(found.is_new_user) == list(~found.index.isin(members.index))
+    assert sum(row.users for row in result["segment_moves"].collect()) == len(found)
+
+
 def test_partial_sums_are_added_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(arrays, "_FAN_IN", 2)
     rows = spark.range(100, numPartitions=7).where("id >= 20")
