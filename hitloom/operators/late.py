@@ -15,7 +15,7 @@ AMBIGUOUS = "ambiguous_version"
 
 
 class Deliveries(NamedTuple):
-    """The events to upsert, and the raw rows that were refused, with ``delivered_at`` and ``reasons``."""
+    """The events to upsert, and the raw rows that were refused with their ``reasons``; both have ``delivered_at``."""
 
     accepted: DataFrame
     refused: DataFrame
@@ -41,12 +41,19 @@ def resolve_deliveries(late: DataFrame) -> Deliveries:
     latest = (
         claims.where("is_clear")
         .groupBy("claim.session_id", "claim.hit_number")
-        .agg(F.max_by("version", "claim.delivered_at").alias("version"))
+        .agg(F.max_by("version", "claim.delivered_at").alias("version"), F.max("claim.delivered_at").alias("at"))
     )
     unclear = claims.where(~F.col("is_clear")).select("claim", F.lit(AMBIGUOUS).alias("reasons"))
     ambiguous = lookup_join(valid, unclear, "claim", "inner", "row")
     refused = invalid_rows(inspected, ["delivered_at"]).unionByName(invalid_rows(ambiguous, ["delivered_at"]))
-    return Deliveries(as_events(latest.select("version.*")), refused)
+    return Deliveries(as_events(latest.selectExpr("version.*", "at AS delivered_at"), ["delivered_at"]), refused)
+
+
+def unless_superseded(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The accepted hits of which no later delivery is stored. Only rows delivered late take part in the join."""
+    known = stored.where("delivered_at IS NOT NULL").selectExpr(*schemas.EVENT_KEY, "delivered_at AS stored_at")
+    compared = accepted.join(known, list(schemas.EVENT_KEY), "left")
+    return compared.where("stored_at IS NULL OR stored_at <= delivered_at").select(*accepted.columns)
 
 
 def hits_of_sessions(events: DataFrame, touched: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs that apply late deliveries to stored tables without rebuilding them.
 
 On first use, each job seeds a versioned table under ``output``; later runs write only what changes. A run
-that is stopped can simply be started again. Deliveries must be applied in time order, or all together.
+that is stopped can simply be started again. Each stored hit remembers its ``delivered_at``, so deliveries may be
+applied in any order, and any number of times.
 """
 
 from collections.abc import Callable, Sequence
@@ -29,19 +30,24 @@ def _seeded(spark: SparkSession, path: str, keys: Sequence[str], seed: Callable[
 
 def merge_late_hits(spark: SparkSession, events: str, deliveries: str, output: str) -> dict[str, DataFrame]:
     """Upsert late and corrected hits into a copy of the event table, and quarantine the refused ones."""
+
+    def seed() -> DataFrame:
+        return read_table(spark, events, schemas.EVENTS).selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS delivered_at")
+
     path = partial(files.join, output)
-    seed = partial(read_table, spark, events, schemas.EVENTS)
     preparations = {
         "table": lambda: _seeded(spark, path("merged_events"), schemas.EVENT_KEY, seed),
         "deliveries": lambda: late.resolve_deliveries(read_table(spark, deliveries, schemas.LATE_HITS)),
     }
     table, (accepted, refused) = run_together(spark, preparations).values()
-    quarantine = path("refused_late_hits")
+    quarantine, version = path("refused_late_hits"), table.next_version()
+    if version > 1:
+        accepted = late.unless_superseded(accepted, table.read())
     writes = {
-        "changed_events": lambda: table.upsert(accepted, table.next_version()),
+        "changed_events": lambda: table.upsert(accepted, version),
         "refused_late_hits": lambda: write_partitions(refused, quarantine, "delivered_at", keep_others=True),
     }
-    return run_together(spark, writes) | {"merged_events": table.read()}
+    return run_together(spark, writes) | {"merged_events": table.read().drop("delivered_at")}
 
 
 def refresh_sessions(spark: SparkSession, events: str, deliveries: str, output: str) -> dict[str, DataFrame]:

@@ -49,6 +49,14 @@ def test_deliveries_merge_alike_one_by_one_and_together(run):
         assert_same_rows(stepwise[table], together[table])
 
 
+def test_running_an_old_delivery_again_undoes_no_correction(run):
+    run(updates.refresh_sessions, FIRST)
+    corrected = run(updates.refresh_sessions, SECOND)["refreshed_sessions"].toArrow()
+    assert_same_rows(run(updates.refresh_sessions, FIRST)["refreshed_sessions"], corrected)
+    merged = run(updates.merge_late_hits, FIRST)["merged_events"]
+    assert merged.where("user_id = 'fixed'").select("page_path").collect() == [("/second",)]
+
+
 def test_a_stopped_refresh_can_be_started_again(run, monkeypatch):
     upsert = VersionedTable.upsert
 
