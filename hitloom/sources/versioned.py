@@ -3,7 +3,8 @@
 A table is a row of numbered folders: full snapshots, and between them the rows that changed. A
 folder counts once Spark has committed it, so a writer can stop at any point, and writing a version
 again replaces it. An upsert costs what its rows cost; readers take the latest row of each key. One
-writer at a time is assumed. Folders older than the last two snapshots are never read again and may be expired.
+writer at a time is assumed. Folders older than the last two snapshots are never read again; a writer removes
+those that it wrote itself, and leaves those of earlier runs alone.
 """
 
 import re
@@ -22,13 +23,18 @@ _MIN_SHARE_TO_COMPACT = 0.25
 
 
 class VersionedTable:
-    """A stored table with one row per value of ``keys``. Without keys it is an append-only log."""
+    """A stored table with one row per value of ``keys``. Without keys it is an append-only log.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    Each file is sorted by ``order``, so that a filter on those columns skips most of it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), order: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.order = list(order)
         self._schemas: dict[str, StructType] = {}
+        self._written: set[tuple[int, str]] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "VersionedTable | None":
@@ -42,7 +48,9 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, version, "full")
+        stored = self._write(rows, version, "full")
+        self._expire_own_folders()
+        return stored
 
     def upsert(self, rows: DataFrame, version: int, delete_if: Column | None = None) -> DataFrame:
         """Add or replace rows by key, and return them as stored. Rows meeting ``delete_if`` leave the table."""
@@ -96,10 +104,21 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
         if not self._schemas and self.open(self.spark, self.path) is None:
             files.write_json(self.spark, files.join(self.path, _DESCRIPTION), {"keys": self.keys})
-        rows.write.mode("overwrite").parquet(self._folder(version, kind))
+        in_order = rows.sortWithinPartitions(*self.order) if self.order else rows
+        in_order.write.mode("overwrite").parquet(self._folder(version, kind))
         self._schemas[kind] = rows.schema
+        self._written.add((version, kind))
         return self._scan([(version, kind)], kind)
 
+    def _expire_own_folders(self) -> None:
+        """The snapshot before the latest stays, for readers under way and for a batch that is written again."""
+        snapshots = sorted(folder for folder in self._written if folder[1] == "full")
+        expired = {folder for folder in self._written if len(snapshots) > 1 and folder < snapshots[-2]}
+        for folder in expired:
+            system, location = files.locate(self.spark, self._folder(*folder))
+            system.delete(location, True)
+        self._written -= expired
+
     def _compact_if_due(self, version: int) -> None:
         """Waiting until the changes are large for their snapshot keeps rewriting in proportion to them."""
         folders = self._live_folders(before=version)

@@ -1,84 +1,107 @@
 """Totals over sessions that a late hit can lower as well as raise.
 
-Spark's state store hands out a key's new value but not the one it replaces. So a short note of each hit is
-logged instead, and a batch corrects the totals by what its sessions contribute now, less what they did before.
+The state store keeps a short note of each hit, by session and block of hit numbers, stamped with the batch that
+brought it. A batch therefore sees each block that it touches both as it was and as it is, and corrects the totals by
+the difference, at a cost that does not depend on the age of the stream.
+
+Nearly all sessions lie in their first block. For the others, a table keeps an outline of every block, from which
+follows what joining the blocks changes.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.functions.aggregates import first_in_session, total
 from hitloom.operators import funnel
 from hitloom.operators.reshape import stack
-from hitloom.skew.blocks import hit_block
-from hitloom.skew.joins import lookup_join, row_bytes
+from hitloom.skew.blocks import collect_in_order, hit_block
+from hitloom.skew.joins import lookup_join
 from hitloom.sources.versioned import VersionedTable
+from hitloom.streaming.feeds import evaluated_once
 
 
 @dataclass(frozen=True)
-class CorrectedTotals:
-    """A ``foreachBatch`` sink. Each batch is a function of the versions before it, so it can be replayed.
+class Tally:
+    """What to ``note`` of a hit, the rows of ``keys`` and counts that an array ``notes`` in hit order ``yields``,
+    and a short ``outline`` that can stand in for such an array next to others."""
 
-    ``note`` reduces hits to rows with ``session_id`` and ``hit_number``. ``count`` turns all the notes of some
-    sessions into counts by ``keys``, which must add up over sessions.
-    """
-
-    notes: VersionedTable
-    totals: VersionedTable
     keys: Sequence[str]
-    note: Callable[[DataFrame], DataFrame]
-    count: Callable[[DataFrame], DataFrame]
-
-    def __call__(self, hits: DataFrame, batch: int) -> None:
-        visit = F.substring_index("session_id", ":", -1)
-        fresh = self.notes.upsert(self.note(hits).withColumn("visit", visit), batch)
-        standing = self.totals.read(before=batch)
-        if standing is None:
-            self.totals.replace(self.count(fresh), batch)
-            return
-
-        known = self._earlier_notes(fresh, batch)
-        counts = [name for name in standing.columns if name not in self.keys]
-        withdrawn = self.count(known).withColumns({name: -F.col(name) for name in counts})
-        corrected = (
-            stack([standing, withdrawn, self.count(known.unionByName(fresh))])
-            .groupBy(*self.keys)
-            .agg(*(F.sum(name).alias(name) for name in counts))
-        )
-        self.totals.replace(corrected.where(F.greatest(*counts, F.lit(0)) > 0), batch)
+    note: Sequence[Column | str]
+    yields: Callable[[DataFrame], DataFrame]
+    outline: Column
 
-    def _earlier_notes(self, fresh: DataFrame, batch: int) -> DataFrame:
-        """The logged notes of the batch's sessions.
 
-        Visit ids grow with time, so the range filter lets Parquet skip the old files. It is exact either way.
-        """
-        touched = fresh.select("session_id", "visit").distinct()
-        low, high, size = touched.agg(F.min("visit"), F.max("visit"), total(row_bytes(touched))).first()
-        recent = self.notes.read(before=batch).where(F.col("visit").between(low, high))
-        return lookup_join(recent, touched.select("session_id"), "session_id", "left_semi", hit_block(), size)
+def transition_tally() -> Tally:
+    """Transitions between neighbouring hits. Only a block's first and last hit have neighbours outside it."""
 
+    def yields(signed: DataFrame) -> DataFrame:
+        steps = signed.where("size(notes) > 1").selectExpr("*", "explode(sequence(1, size(notes) - 1)) AS step")
+        return steps.selectExpr(
+            "notes[step - 1].event_name AS from_event", "notes[step].event_name AS to_event", "sign AS transition_count"
+        )
 
-def note_steps(hits: DataFrame) -> DataFrame:
-    """What transition counts need to know of each hit."""
-    return hits.select("session_id", "hit_number", "event_name")
+    outline = F.expr("array_distinct(array(notes[0], element_at(notes, -1)))")
+    return Tally(["from_event", "to_event"], ["event_name"], yields, outline)
 
 
-def note_progress(hits: DataFrame, stages: funnel.Stages) -> DataFrame:
-    """What the funnel needs to know: for each session, the stages touched and the day of its earliest hit."""
-    return hits.groupBy("session_id").agg(
-        F.min("hit_number").alias("hit_number"),
-        first_in_session("source_event_date").alias("source_event_date"),
-        *funnel.touch_aggregates(stages),
-    )
+def funnel_tally(stages: funnel.Stages) -> Tally:
+    """The gated funnel by the day of the first hit. A block comes down to that hit and one for each stage."""
 
+    def yields(signed: DataFrame) -> DataFrame:
+        flags = {stage.name: F.array_contains(F.col("notes")[stage.name], True) for stage in stages}
+        passed = funnel.stages_passed(stages)
+        return signed.where("size(notes) > 0").withColumns(flags).select(
+            F.expr("notes[0].source_event_date AS source_event_date"),
+            F.col("sign").alias("sessions"),
+            *((F.col("sign") * (passed > index).cast("int")).alias(stage.name) for index, stage in enumerate(stages)),
+        )
 
-def count_progress(notes: DataFrame, stages: funnel.Stages) -> DataFrame:
-    """The gated funnel by source day, from the notes of :func:`note_progress`."""
-    sessions = notes.groupBy("session_id").agg(
-        first_in_session("source_event_date").alias("source_event_date"),
-        *(F.max(stage.name).alias(stage.name) for stage in stages),
+    witnesses = (f"slice(filter(notes, note -> note.`{stage.name}`), 1, 1)" for stage in stages)
+    note = ["source_event_date", *(stage.matches().alias(stage.name) for stage in stages)]
+    return Tally(["source_event_date"], note, yields, F.expr(f"concat(slice(notes, 1, 1), {', '.join(witnesses)})"))
+
+
+def running_blocks(hits: DataFrame, tally: Tally) -> DataFrame:
+    """Each touched block with its ``notes``, its ``earlier`` notes, and whether its session ``is_long``."""
+    now = F.current_timestamp()
+    note = F.struct("hit_number", *tally.note, now.alias("batch_time"))
+    noted = hits.select("session_id", hit_block(), note.alias("note")).withColumn("is_long", F.col("block") != 0)
+    # A hit beyond the first block also tells that block, without a note, that the session is long.
+    sent = noted.withColumn("to", F.explode(F.array_distinct(F.array("block", F.lit(0)))))
+    blocks = sent.groupBy("session_id", "to").agg(
+        F.sort_array(F.collect_list(F.expr("if(block = to, note, NULL)"))).alias("notes"),
+        F.max("is_long").alias("is_long"),
     )
-    return sessions.groupBy("source_event_date").agg(*funnel.gated_counts(stages))
+    earlier = F.filter("notes", lambda entry: entry["batch_time"] != now)
+    return blocks.where("size(notes) > 0").withColumnRenamed("to", "block").withColumn("earlier", earlier)
+
+
+@dataclass(frozen=True)
+class CorrectedTotals:
+    """The sink of :func:`running_blocks`. Each batch is a function of the versions before it, so it can be replayed."""
+
+    tally: Tally
+    outlines: VersionedTable
+    totals: VersionedTable
+
+    def __call__(self, changed: DataFrame, batch: int) -> None:
+        with evaluated_once(changed) as blocks:
+            signed = blocks.selectExpr("stack(2, notes, 1L, earlier, -1L) AS (notes, sign)")
+            if blocks.where("is_long").count():
+                signed = signed.unionByName(self._seam_changes(blocks.where("is_long"), batch))
+            changes, standing = self.tally.yields(signed), self.totals.read(before=batch)
+            counts = [name for name in changes.columns if name not in self.tally.keys]
+            everything = changes if standing is None else changes.unionByName(standing)
+            corrected = everything.groupBy(*self.tally.keys).agg(*(F.sum(name).alias(name) for name in counts))
+            self.totals.replace(corrected.where(F.greatest(*counts, F.lit(0)) > 0), batch)
+
+    def _seam_changes(self, blocks: DataFrame, batch: int) -> DataFrame:
+        """The outlines of the touched long sessions, joined less apart, as they are less as they were."""
+        fresh = self.outlines.upsert(blocks.select("session_id", "block", self.tally.outline.alias("notes")), batch)
+        versions = {1: self.outlines.read(before=batch + 1), -1: self.outlines.read(before=batch)}
+        both = stack(table.withColumn("sign", F.lit(sign)) for sign, table in versions.items() if table is not None)
+        theirs = lookup_join(both, fresh.select("session_id").distinct(), "session_id", "left_semi", "block")
+        joined = theirs.groupBy("session_id", "sign").agg(F.flatten(collect_in_order("block", "notes")).alias("notes"))
+        return joined.select("notes", "sign").union(theirs.select("notes", -F.col("sign")))

@@ -55,7 +55,8 @@ class Feed:
         if not delimited.is_csv(self.folder):
             return reader.schema(schema).parquet(self.folder)
         as_text = schemas.record(**dict.fromkeys(schema.names, schemas.TEXT))
-        return conform(reader.schema(as_text).options(**delimited.READ_OPTIONS).csv(self.folder), schema, self.folder)
+        rows = reader.schema(as_text).options(**delimited.STREAM_OPTIONS).csv(self.folder)
+        return conform(rows, schema, self.folder)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, output: str, name: str) -> StreamingQuery:
         """Start a query, or resume it from its checkpoint under ``output``."""
@@ -92,6 +93,15 @@ def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[N
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def evaluated_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """A stateful batch for a sink that reads it several times; each read would otherwise load the state again."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all queries have ended. If one fails, the others are stopped and the failure is raised."""
     try:

@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from hitloom import schemas
 from hitloom.functions.stages import SHOP_FUNNEL
-from hitloom.operators import cleaning, outliers, users
+from hitloom.operators import cleaning, outliers
 from hitloom.operators.funnel import Stages
-from hitloom.operators.journeys import count_transitions
-from hitloom.skew.joins import lookup_join
 from hitloom.sources import files
 from hitloom.sources.tables import read_table
 from hitloom.sources.versioned import VersionedTable
-from hitloom.streaming import corrections, state
+from hitloom.streaming import corrections, profiles, state
 from hitloom.streaming.feeds import Feed, wait_for
 
 
@@ -47,47 +45,33 @@ def stream_hourly_traffic(spark: SparkSession, events: Feed, output: str) -> dic
     return {"live_traffic": table.read()}
 
 
+def _keep_totals(
+    spark: SparkSession, events: Feed, output: str, name: str, tally: corrections.Tally
+) -> dict[str, DataFrame]:
+    outlines = VersionedTable(spark, files.join(output, f"{name}_outlines"), ["session_id", "block"])
+    sink = corrections.CorrectedTotals(tally, outlines, VersionedTable(spark, files.join(output, name)))
+    events.run(corrections.running_blocks(events.read(spark, schemas.EVENTS), tally), sink, output, name)
+    return {name: sink.totals.read()}
+
+
 def stream_funnel(spark: SparkSession, events: Feed, output: str, stages: Stages = SHOP_FUNNEL) -> dict[str, DataFrame]:
     """Keep ``live_funnel`` current: the gated funnel by the source day of each session's earliest hit."""
-    sink = corrections.CorrectedTotals(
-        notes=VersionedTable(spark, files.join(output, "funnel_notes")),
-        totals=VersionedTable(spark, files.join(output, "live_funnel")),
-        keys=["source_event_date"],
-        note=partial(corrections.note_progress, stages=stages),
-        count=partial(corrections.count_progress, stages=stages),
-    )
-    events.run(events.read(spark, schemas.EVENTS), sink, output, "live_funnel")
-    return {"live_funnel": sink.totals.read()}
+    return _keep_totals(spark, events, output, "live_funnel", corrections.funnel_tally(stages))
 
 
 def stream_transitions(spark: SparkSession, events: Feed, output: str) -> dict[str, DataFrame]:
     """Keep ``live_transitions`` current. A hit that lands between two others replaces their transition."""
-    sink = corrections.CorrectedTotals(
-        notes=VersionedTable(spark, files.join(output, "transition_notes")),
-        totals=VersionedTable(spark, files.join(output, "live_transitions")),
-        keys=["from_event", "to_event"],
-        note=corrections.note_steps,
-        count=count_transitions,
-    )
-    events.run(events.read(spark, schemas.EVENTS), sink, output, "live_transitions")
-    return {"live_transitions": sink.totals.read()}
+    return _keep_totals(spark, events, output, "live_transitions", corrections.transition_tally())
 
 
 def stream_user_behavior(spark: SparkSession, sessions: Feed, output: str) -> dict[str, DataFrame]:
-    """Keep ``live_profiles`` current, rebuilding only the visitors of each batch.
-
-    An exact median needs all of a visitor's sessions. They are logged in a table, not held as one state value.
-    """
-    log = VersionedTable(spark, files.join(output, "profile_notes"))
-    table = VersionedTable(spark, files.join(output, "live_profiles"), ["user_id"])
-
-    def store(arrived: DataFrame, batch: int) -> None:
-        touched = log.upsert(arrived.select(*users.INPUT_COLUMNS), batch).select("user_id").distinct()
-        theirs = lookup_join(log.read(before=batch + 1), touched, "user_id", "left_semi", "session_start")
-        table.upsert(users.user_behavior(theirs), batch)
-
-    sessions.run(sessions.read(spark, schemas.SESSIONS), store, output, "live_profiles")
-    return {"live_profiles": table.read()}
+    """Keep ``live_profiles`` current, with exact medians, upserting only the visitors of each batch."""
+    sink = profiles.ProfileUpserts(
+        durations=VersionedTable(spark, files.join(output, "profile_durations"), order=["user_id"]),
+        profiles=VersionedTable(spark, files.join(output, "live_profiles"), ["user_id"]),
+    )
+    sessions.run(profiles.running_sums(sessions.read(spark, schemas.SESSIONS)), sink, output, "live_profiles")
+    return {"live_profiles": sink.profiles.read()}
 
 
 def _fixed_baseline(spark: SparkSession, history: str, path: str) -> outliers.Baseline:

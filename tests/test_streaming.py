@@ -1,15 +1,20 @@
 """Whatever the order of arrival and wherever a stream is stopped, its tables end as the SQL defines them."""
 
 import random
+from collections import defaultdict
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from hitloom import schemas
+from hitloom.concurrency import run_together
 from hitloom.queries import intake_sql, live_sql, navigation_sql, visitors_sql
 from hitloom.queries.inputs import LAYOUTS, table_path
+from hitloom.skew import blocks
 from hitloom.sources import delimited
-from hitloom.streaming import jobs
+from hitloom.sources.versioned import VersionedTable
+from hitloom.streaming import jobs, profiles
 from hitloom.streaming.feeds import Feed, replay
 from tests import builders
 from tests.builders import START, event
@@ -23,10 +28,14 @@ STREAMS = {
     "live_transitions": (jobs.stream_transitions, "processed_events", navigation_sql.TRANSITION_COUNTS),
     "live_profiles": (jobs.stream_user_behavior, "session_history", visitors_sql.USER_BEHAVIOR),
 }
+LOOKING_BACK = ("live_funnel", "live_transitions", "live_profiles")
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_survives_shuffled_arrival_and_a_crash(spark, tmp_path, name):
+@pytest.mark.parametrize(("name", "long_keys"), [*((n, False) for n in STREAMS), *((n, True) for n in LOOKING_BACK)])
+def test_a_stream_survives_shuffled_arrival_and_a_crash(spark, tmp_path, monkeypatch, name, long_keys):
+    if long_keys:
+        monkeypatch.setattr(blocks, "BLOCK_HITS", 4)
+        monkeypatch.setattr(profiles, "BUSY_SESSIONS", 3)
     job, source, statement = STREAMS[name]
     rows = builders.awkward_tables()[source]
     random.Random(3).shuffle(rows)
@@ -47,6 +56,46 @@ def test_a_stream_survives_shuffled_arrival_and_a_crash(spark, tmp_path, name):
         assert_same_rows(written["live_rejected_hits"], expected.sql(intake_sql.REJECTED_HITS).to_arrow_table())
 
 
+def test_a_batch_costs_no_more_as_the_stream_ages(spark, tmp_path, monkeypatch):
+    tables, late = defaultdict(list), random.Random(1)
+    for batch in range(20):
+        visits = [f"{batch}-{number}:1" for number in range(20)] + [f"{late.randint(0, batch)}-{batch}:1"]
+        arrivals = {
+            "processed_events": [event(visit, hit) for visit in visits[:-1] for hit in (1, 3)] + [event(visits[-1], 2)],
+            "session_history": [builders.session(f"{batch}/{n}", user, seconds=n / 7) for n, user in enumerate(visits)],
+        }
+        for source, rows in arrivals.items():
+            tables[source] += rows
+            builders.store(tmp_path / source / f"{batch}.parquet", rows, LAYOUTS[source])
+
+    handed, read, run, read_table = [], set(), Feed.run, VersionedTable.read
+
+    def counting(feed, changes, store, *rest):
+        run(feed, changes, lambda rows, batch: (handed.append(rows.persist().count()), store(rows, batch)), *rest)
+
+    monkeypatch.setattr(Feed, "run", counting)
+    monkeypatch.setattr(VersionedTable, "read", lambda table, before=None: read.add(table) or read_table(table, before))
+    monkeypatch.setattr(VersionedTable, "_compact_if_due", lambda *_: None)
+    feeds = {name: Feed(str(tmp_path / STREAMS[name][1]), 1, state_partitions=1) for name in LOOKING_BACK}
+    runs = {name: partial(STREAMS[name][0], spark, feed, str(tmp_path / "out")) for name, feed in feeds.items()}
+    written, expected = run_together(spark, runs), duckdb_over(builders.store_folder(tmp_path / "all", **tables))
+
+    for name in LOOKING_BACK:
+        assert_same_rows(written[name][name], expected.sql(STREAMS[name][2]).to_arrow_table())
+    assert len(handed) == 60 and max(handed) <= 2 * 21
+    assert {table.path for table in read} == {str(tmp_path / "out" / name) for name in LOOKING_BACK}
+    assert len(list(tmp_path.glob("out/live_funnel/*-full"))) == 2
+
+
+def test_the_sketched_median_is_exact_for_every_visitor_who_is_not_busy(spark):
+    sizes = [1, 2, 3, 1000, profiles.BUSY_SESSIONS - 1, profiles.BUSY_SESSIONS]
+    rows = (builders.session("s", str(size), seconds=n * 7919 % size) for size in sizes for n in range(size))
+    sums = profiles.running_sums(builders.frame(spark, rows, schemas.SESSIONS).repartition(9)).where("NOT is_count")
+    assert dict(sums.select("user_id", "median_session_duration_seconds").collect()) == {
+        str(size): (size - 1) / 2 for size in sizes
+    }
+
+
 def test_an_alert_is_withdrawn_when_later_hits_disprove_it(spark, tmp_path):
     past = [builders.session(f"s{rate}", "u", events_per_minute=float(rate)) for rate in (1, 2, 3)]
     history = builders.store(tmp_path / "history.parquet", past, schemas.SESSIONS)
