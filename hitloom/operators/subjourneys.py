@@ -1,7 +1,7 @@
 """Frequent ordered steps, with gaps allowed, and how each goes with conversion.
 
 Patterns are grown one step at a time from frequent prefixes (Pei et al., "PrefixSpan", 2001). Sessions
-with the same steps are mined once, and growing is a projection, so only counts are shuffled.
+with the same steps are mined once, and a match is only an offset into its sequence, so only counts are shuffled.
 """
 
 import math
@@ -65,18 +65,35 @@ def _weighted_sequences(events: DataFrame, support: Callable[[int], int]) -> Dat
     )
 
 
-def _grow(matches: DataFrame) -> DataFrame:
-    """Extend each match by every name in its ``rest``, taking the earliest occurrence."""
-    taken = F.array_position("rest", F.col("step")).cast("int")
-    return (
-        matches.withColumn("step", F.explode(F.array_distinct("rest")))
-        .withColumns(
-            {"steps": F.array_append("steps", F.col("step")), "rest": F.slice("rest", taken + 1, F.size("rest"))}
-        )
-        .drop("step")
+def _indexed(sequences: DataFrame) -> DataFrame:
+    """Replace ``rest`` by its distinct ``names`` and, for each, the rising ``places`` where it occurs."""
+    by_name = "sort_array(transform(rest, (name, place) -> struct(name, place)))"
+    opens = "filter(transform(hits, (hit, at) -> if(hit.name = get(hits, at - 1).name, -1, at)), at -> at >= 0)"
+    places = "transform(opens, (at, run) -> slice(hits, at + 1, nvl(get(opens, run + 1), size(hits)) - at).place)"
+    runs = sequences.withColumn("hits", F.expr(by_name)).withColumn("opens", F.expr(opens))
+    return runs.selectExpr(
+        "sessions",
+        "converted_sessions",
+        "xxhash64(rest) AS origin",
+        "transform(opens, at -> hits[at].name) AS names",
+        f"{places} AS places",
     )
 
 
+def _grow(matches: DataFrame) -> DataFrame:
+    """Extend each match by every name whose last occurrence lies beyond its ``offset``."""
+    choices = matches.where("size(names) > 0").withColumn("name", F.expr("explode(sequence(0, size(names) - 1))"))
+    possible = choices.where("element_at(places[name], -1) > offset")
+    return possible.withColumn("steps", F.expr("array_append(steps, names[name])"))
+
+
+def _advance(matches: DataFrame) -> DataFrame:
+    """Move each match's ``offset`` to the earliest occurrence of its newest step."""
+    occurrences = matches.selectExpr("*", "posexplode(places[name]) AS (nth, place)")
+    earliest = occurrences.where("place > offset AND nvl(get(places[name], nth - 1), -1) <= offset")
+    return earliest.withColumn("offset", F.col("place")).drop("name", "nth", "place")
+
+
 def _prune(matches: DataFrame, frequent: DataFrame) -> DataFrame:
     """Keep the matches of frequent patterns. Only if those are too many to broadcast are matches ever stored."""
     size = measure_bytes(frequent)
@@ -94,17 +111,17 @@ def frequent_subjourneys(
         return max(min_sessions, math.ceil(Fraction(str(min_share)) * sessions))
 
     weights = [F.sum(name).alias(name) for name in ("sessions", "converted_sessions")]
-    sequences = materialize(_weighted_sequences(events, support), "sequences")
+    sequences = materialize(_indexed(_weighted_sequences(events, support)), "sequences")
     sessions, converted = (count or 0 for count in sequences.agg(*weights).first())
 
-    no_steps_yet = {"steps": F.array().cast("array<string>"), "origin": F.xxhash64("rest")}
+    no_steps_yet = {"steps": F.array().cast("array<string>"), "offset": F.lit(-1)}
     matches, levels = sequences.withColumns(no_steps_yet), []
     for length in range(1, MAX_STEPS + 1):
         matches = _grow(matches)
         frequent = matches.groupBy("steps").agg(*weights).where(F.col("sessions") >= support(sessions))
         if length < MAX_STEPS:
             frequent = materialize(frequent, "subjourneys")
-            matches = _prune(matches, frequent.select("steps"))
+            matches = _advance(_prune(matches, frequent.select("steps")))
         levels.append(frequent)
 
     rate = F.col("converted_sessions") / F.col("sessions")
