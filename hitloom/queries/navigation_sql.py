@@ -77,9 +77,19 @@ def _matches(discovery_page: str) -> str:
 
 
 # The parts of a path that mark a catalogue or search page.
-_FRAGMENTS = """/brand+redesign /store.html /asearch.html /apparel /bags /drinkware /electronics /accessories
-    /office /shop+by+brand"""
-_SHOP_MATCHES = _matches(" OR ".join(f"contains(lower(page_path), '{part}')" for part in _FRAGMENTS.split()))
+_FRAGMENTS = (
+    "/brand+redesign",
+    "/store.html",
+    "/asearch.html",
+    "/apparel",
+    "/bags",
+    "/drinkware",
+    "/electronics",
+    "/accessories",
+    "/office",
+    "/shop+by+brand",
+)
+_SHOP_MATCHES = _matches(" OR ".join(f"contains(lower(page_path), '{part}')" for part in _FRAGMENTS))
 _REPORT_MATCHES = _matches("contains(page_path, 'brand+redesign') OR page_path IN ('/store.html', '/asearch.html')")
 
 FUNNEL_STAGE_FLAGS = f"""
