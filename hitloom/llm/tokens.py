@@ -1,27 +1,50 @@
 """Tokenising documents into pieces that fit a training sequence."""
 
+import os
+import string
+from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hitloom.llm.arrays import bounds_of, from_lists, owners_of, ranges, to_binary, to_lists
+from hitloom.llm.arrays import bounds_of, from_lists, owners_of, ranges, to_binary
 from hitloom.llm.frames import CHUNK_BYTES, map_texts, share
-from hitloom.llm.words import Words
+from hitloom.llm.words import Words, byte_flags, slices
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 800_000
 _CALL_TEXTS = 512
-_PROBE = " It's 42,\tsay\v\"Zoë\"\f&  co.\r\n\nend "
+_PROBE = " It's 42,\tThe plain Unheardofword, e.g.\v\"Zoë\"\f&  we'll co.\r\n\nend "
+_STOPS, _CAPITALS = list(b".,"), list(string.ascii_uppercase.encode())
+
+
+def _simple_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words and each text's bounds, with a final stop set apart and an opening capital lowered.
+
+    Both happen only next to a small ASCII letter, where no Unicode normalisation can interfere.
+    """
+    words = Words(texts)
+    data, small = np.frombuffer(words.data, np.uint8).copy(), byte_flags(words.data, string.ascii_lowercase.encode())
+    longer = words.ends - words.starts > 1
+    firsts, lasts = words.starts[longer], words.ends[longer] - 1
+    data[firsts[np.isin(data[firsts], _CAPITALS) & small[firsts + 1]]] += ord("a") - ord("A")
+    stops = lasts[np.isin(data[lasts], _STOPS) & small[lasts - 1]]
+    starts, ends = (np.sort(np.append(edges, stops), kind="stable") for edges in (words.starts, words.ends))
+    return slices(data, starts, ends), np.searchsorted(starts, words.byte_bounds)
 
 
 class _Encoder:
-    """The ids of texts. Where white space only separates tokens, each distinct word is tokenised once and kept."""
+    """The ids of texts, by far fewer calls to the tokenizer than there are words.
+
+    Each distinct simple word is tokenised once and remembered, and one of plain small letters goes straight to the
+    tokenizer's model. A tokenizer whose ids that would change, as a probe shows, gets whole texts.
+    """
 
     def __init__(self, definition: str):
         self.definition = definition
@@ -29,6 +52,8 @@ class _Encoder:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -36,28 +61,39 @@ class _Encoder:
 
     @cached_property
     def works_by_word(self) -> bool:
-        return self._tokenize(pa.array([_PROBE])).flatten() == self._tokenize(pa.array(_PROBE.split())).flatten()
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        probes = pa.array([_PROBE, *added, *map(str.capitalize, added)])
+        return self._whole_texts(probes)[0] == self._word_by_word(probes)[0]
 
-    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        parts = [self.word_ids[:0]]
+    def _tokenize(self, texts: pa.Array) -> Iterator[list[int]]:
         for start in range(0, len(texts), _CALL_TEXTS):
             some = texts[start : start + _CALL_TEXTS].to_pylist()
-            ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            parts.append(to_lists(np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))))
-        return pa.concat_arrays(parts)
-
-    def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """All ids, and the bounds of each text's."""
-        if not self.works_by_word:
-            return from_lists(self._tokenize(texts.fill_null("")))
-        words, known = Words(texts), len(self.words)
-        numbered = pa.concat_arrays([self.words, words.strings()]).dictionary_encode()
-        word_ids = pa.concat_arrays([self.word_ids, self._tokenize(numbered.dictionary[known:])])
+            yield from (encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))
+
+    def _whole_texts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        return from_lists(pa.array(self._tokenize(texts.fill_null("")), self.word_ids.type))
+
+    def _new_words(self, words: pa.Array) -> Iterator[list[int]]:
+        is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))
+        split, others = self.tokenizer.model.tokenize, self._tokenize(words.filter(pc.invert(is_plain)))
+        for word, plain in zip(words.to_numpy(zero_copy_only=False), is_plain.to_numpy(zero_copy_only=False).tolist()):
+            yield [token.id for token in split(word)] if plain else next(others)
+
+    def _word_by_word(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        (words, bounds), known = _simple_words(texts), len(self.words)
+        local = words.dictionary_encode()
+        numbered = pa.concat_arrays([self.words, local.dictionary]).dictionary_encode()
+        fresh = pa.array(self._new_words(numbered.dictionary[known:]), self.word_ids.type)
+        word_ids = pa.concat_arrays([self.word_ids, fresh])
         # Common words are met early, so a full memory forgets its later half.
         kept = len(word_ids) if len(word_ids) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS // 2
         self.words, self.word_ids = numbered.dictionary[:kept], word_ids[:kept]
-        ids, word_bounds = from_lists(word_ids.take(numbered.indices[known:]))
-        return ids, word_bounds[words.bounds]
+        ids, word_bounds = from_lists(word_ids.take(numbered.indices[known:]).take(local.indices))
+        return ids, word_bounds[bounds]
+
+    def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All ids, and the bounds of each text's."""
+        return self._word_by_word(texts) if self.works_by_word else self._whole_texts(texts)
 
 
 def _cut(encoder: Broadcast, capacity: int, end_id: int, chunk: pa.RecordBatch) -> dict:
@@ -76,7 +112,12 @@ def _cut(encoder: Broadcast, capacity: int, end_id: int, chunk: pa.RecordBatch)
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int,
+    end_id: int,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Each document's ids and ``end_id``, cut into pieces of ``capacity`` tokens only if there are more.
 
@@ -91,4 +132,4 @@ def token_pieces(
     encoder = share(docs.sparkSession, _Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     schema = f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
-    return map_texts(texts, partial(_cut, encoder, capacity, end_id), schema, 4 * CHUNK_BYTES)
+    return map_texts(texts, partial(_cut, encoder, capacity, end_id), schema, 6 * CHUNK_BYTES)

@@ -44,6 +44,12 @@ def _strings(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
+def slices(data: bytes | np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Ascending ranges of UTF-8 bytes, which do not overlap, as an Arrow column."""
+    edges = np.append(np.column_stack([starts, ends]), len(data))
+    return _strings(data, edges).take(np.arange(0, 2 * len(starts), 2))
+
+
 class Words:
     """The longest runs of bytes between ASCII ``separators``, numbered through the whole batch.
 
@@ -62,8 +68,7 @@ class Words:
 
     def strings(self) -> pa.Array:
         """All words as one Arrow column."""
-        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
-        return _strings(self.data, edges).take(np.arange(0, 2 * len(self), 2))
+        return slices(self.data, self.starts, self.ends)
 
     def phrases(self, first: np.ndarray, sizes: np.ndarray) -> pa.Array:
         """The text from each ``first`` word through its ``sizes`` words."""
