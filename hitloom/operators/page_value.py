@@ -131,7 +131,8 @@ def _inner_products(batch: pa.RecordBatch) -> np.ndarray:
 def _blend(name: str, products: np.ndarray) -> Column:
     """The improved value of an unknown, as a list of one."""
     scale = np.sqrt(products.diagonal()[1:] + 1e-24 * products[0, 0] + np.finfo(float).tiny)
-    weights = np.linalg.lstsq(products[1:, 1:] / np.outer(scale, scale), products[1:, 0] / scale, rcond=1e-14)[0] / scale
+    normalised = products[1:, 1:] / np.outer(scale, scale)
+    weights = np.linalg.lstsq(normalised, products[1:, 0] / scale, rcond=1e-14)[0] / scale
     moves = " + ".join(f"{weight!r}D * {name}[{step}]" for step, weight in enumerate(weights.tolist(), 1))
     return F.expr(f"array({name}[0] + ({moves}))")
 

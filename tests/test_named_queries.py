@@ -28,9 +28,12 @@ SIZE_SENSITIVE = """
     read_export_files faulty_sessions preprocess_export build_sessions refused_late_hits refresh_sessions
     audit_duplicates audit_hit_sequences analyze_journeys event_sequences transition_frequencies page_transitions
     journey_patterns frequent_subjourneys funnel_in_hit_order user_behavior prior_user_history modeling_dataset
-    stream_transitions
+    stream_transitions load_landing_folder modeling_dataset_from_profiles
+""".split()
+NEED_ROWS = """
+    read_export_files malformed_export_lines load_landing_folder user_behavior feature_distributions modeling_dataset
+    modeling_dataset_from_profiles
 """.split()
-NEED_ROWS = "read_export_files malformed_export_lines user_behavior feature_distributions modeling_dataset".split()
 
 
 def compare_side_by_side(request, spark, folder):

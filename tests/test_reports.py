@@ -58,13 +58,14 @@ def test_the_anomaly_dictionary_describes_each_feature(spark, tmp_path, small_da
 
 
 def test_metrics_with_a_tied_f1_tied_scores_and_an_absent_class(spark):
-    tuning = [("m", "validation", target, score) for target, score in ((1, 0.9), (0, 0.6), (0, 0.4), (1, 0.4), (0, 0.1))]
+    tuning = [("m", "validation", *row) for row in ((1, 0.9), (0, 0.6), (0, 0.4), (1, 0.4), (0, 0.1))]
     rows = [*tuning, ("m", "test", 0, 0.4), ("m", "test", 0, 0.2), ("untuned", "test", 1, 0.5)]
     scores = spark.createDataFrame([(str(n), *row) for n, row in enumerate(rows)], schemas.SCORES)
 
     curve = evaluation.precision_recall_curve(scores).select("threshold", "true_positives", "false_positives", "f1")
     assert sorted(curve.collect()) == [(0.1, 2, 3, 4 / 7), (0.4, 2, 2, 2 / 3), (0.6, 1, 1, 0.5), (0.9, 1, 0, 2 / 3)]
-    assert sorted(evaluation.best_thresholds(scores).collect()) == [("m", 0.4, 2 / 3, 0.5, 1), ("untuned", 0.5, 0, 0, 0)]
+    best = evaluation.best_thresholds(scores)
+    assert sorted(best.collect()) == [("m", 0.4, 2 / 3, 0.5, 1), ("untuned", 0.5, 0, 0, 0)]
     assert {row[:2]: row[2:] for row in evaluation.model_metrics(scores).collect()} == {
         ("m", "validation"): pytest.approx((0.4, 4.5 / 6, 0.75, 2 / 3, 0.5, 1, 2 / 3)),
         ("m", "test"): (0.4, None, 0, 0, 0, 0, 0.5),
@@ -90,7 +91,8 @@ def test_a_session_that_ends_as_the_next_starts_is_not_yet_history(spark, either
     rows = (session(name, "u", START + timedelta(seconds=start), seconds) for name, (start, seconds) in spans.items())
     history = users.prior_user_history(builders.frame(spark, rows, schemas.SESSIONS))
     columns = ["session_id", "prior_session_count", "prior_avg_session_duration_seconds", "prior_return_frequency"]
-    assert sorted(history.select(columns).collect()) == [("a", 0, 0, 0), ("b", 0, 0, 0), ("c", 1, 10, 1), ("d", 3, 10, 3)]
+    found = sorted(history.select(columns).collect())
+    assert found == [("a", 0, 0, 0), ("b", 0, 0, 0), ("c", 1, 10, 1), ("d", 3, 10, 3)]
 
 
 def test_audits_of_repeats_order_and_conflicts(spark, either_plan):
