@@ -1,4 +1,9 @@
-"""From raw documents to packed training sequences, through a stored table after each stage."""
+"""From raw documents to packed training sequences, through a stored table after each stage.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``, where ``TABLES`` holds ``documents`` and ``benchmark``.
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +15,8 @@ from hitloom.llm.language import fit_language_model, identify_language
 from hitloom.llm.lines import remove_repeated_lines
 from hitloom.llm.packing import pack_pieces
 from hitloom.llm.queries import SEQUENCE_TOKENS, read, training_pieces
+from hitloom.session import build_session
+from hitloom.sources.scratch import removed_afterwards
 
 
 def _opened(docs: DataFrame) -> DataFrame:
@@ -74,3 +81,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the packed pieces to a new Parquet table, and remove the intermediate ones."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
+    parser.add_argument("tables")
+    parser.add_argument("output")
+    options, spark = parser.parse_args(), build_session()
+    with removed_afterwards(spark):
+        run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
