@@ -13,7 +13,7 @@ def _parents(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.min("low").alias("parent"), leaf.alias("leaf")).where("parent IS NOT NULL")
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _shorten(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """Hang each node and its lower neighbours on its parent, or on its grandparent if it has one."""
     hooked = edges.join(parents.selectExpr("node AS high", "parent"), "high")
     lifted = hooked.join(parents.selectExpr("node AS parent", "parent AS grandparent"), "parent", "left")
@@ -31,17 +31,17 @@ def lowest_reachable(links: DataFrame) -> DataFrame:
         parents = stored(_parents(edges), "parents")
         if parents.where("NOT leaf").isEmpty():
             return parents.selectExpr("node", "parent AS root")
-        edges = stored(_contract(edges, parents), "edges")
+        edges = stored(_shorten(edges, parents), "edges")
 
 
 def with_components(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component_id`` and ``kept`` to stored ``members``: (``row``, ``id``, ``node``), with ids rising by row.
+    """Add the ``root`` row and its id, ``component_id``, to stored members (``row``, ``id``, ``node``).
 
-    A member's ``node`` is the lowest row among its exact copies. One member of each component is ``kept``.
+    Ids rise by row, and a member's ``node`` is the lowest row among its exact copies. Only roots are ``kept``.
     """
     rooted = members.join(lowest_reachable(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.join(members.selectExpr("row AS root", "id AS component_id"), "root")
-    return named.withColumn("kept", F.col("row") == F.col("root")).drop("root")
+    return named.withColumn("kept", F.col("row") == F.col("root"))
 
 
 def with_first_copy(rows: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ class _Generator:
             start = match.end()
 
 
-_LOCAL = "[A-Za-z0-9._%+-]"
+_LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]{1,63}"
 _AT = r"(?: ?[\[({] ?(?i:at) ?[\])}] ?| (?i:at) | @ )"
 _DOT = r"(?: ?[\[({] ?(?i:dot) ?[\])}] ?| (?i:dot) |\.)"
 _GENERATORS = (
@@ -87,7 +87,7 @@ _GENERATORS = (
     _Generator("ip", r"[0-9]+(?:\.[0-9]+){3}", _is_ip, "[0-9]"),
     _Generator("card", "[0-9](?:[ -]?[0-9])++", _is_card),
     _Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(_digits(value)) <= 15),
-    _Generator("email", rf"{_LOCAL}{{1,64}}+{_AT}[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{1,4}}", None, _LOCAL),
+    _Generator("email", rf"{_LOCAL}{{1,64}}+{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,4}}", None, _LOCAL),
     _Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])"),
     _Generator("card", r"(?<!\w)[0-9]{4}(?:[ ./-]?[0-9]{4}){3}(?!\w)"),
     _Generator("phone", r"(?<![\w+])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}(?!\w)"),

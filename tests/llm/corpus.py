@@ -20,8 +20,8 @@ CLASHING = (
 
 def prose(seed: int, count: int) -> list[str]:
     """Words of one to twenty characters that repeat nothing from another seed."""
-    random = Random(seed)
-    return ["".join(random.choices("abcdefghijklmnopqrstuvwxyzé", k=random.choice((1, 3, 5, 8, 9, 20)))) for _ in range(count)]
+    random, letters = Random(seed), "abcdefghijklmnopqrstuvwxyzé"
+    return ["".join(random.choices(letters, k=random.choice((1, 3, 5, 8, 9, 20)))) for _ in range(count)]
 
 
 def edited(words: Sequence[str], seed: int, edits: int) -> list[str]:
@@ -60,7 +60,8 @@ def frame(spark: SparkSession, docs: Sequence[Doc], clashing: bool = True) -> Da
 
 def table_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of a stored table."""
-    return list(zip(*pq.read_table(os.path.join(data_dir, f"{table}.parquet"), columns=list(columns)).to_pydict().values()))
+    stored = pq.read_table(os.path.join(data_dir, f"{table}.parquet"), columns=list(columns))
+    return list(zip(*stored.to_pydict().values()))
 
 
 def in_order(rows: Sequence[Sequence]) -> list[tuple]:

@@ -13,7 +13,7 @@ from hitloom.llm.pii_examples import marked_examples
 from tests.llm.brute_force import base_spans
 from tests.llm.corpus import frame, in_order, odd_docs, prose, table_rows
 
-FRAGMENTS = ["a", "_", "@", "b.c", ".", "1", "256", "0.00", "+1", " ", "-", "(", "\n", "é", "4111111111111111", "5550100"]
+FRAGMENTS = [*"a_@.1 -(\né", "b.c", "256", "0.00", "+1", "4111111111111111", "5550100"]
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +57,11 @@ def test_format_and_context_decide_what_is_added(spark, model):
         f'set token = "{code}" first': 'set token = "<SECRET>" first',
         "x 4111111111111111@example.com y": "x <EMAIL> y",
     }
-    harmless = ["your order 4155550134 has left", f"see commit {code} for it", "on 2024-03-15 at 10:30:45 it cost 1234.56"]
+    harmless = [
+        "your order 4155550134 has left",
+        f"see commit {code} for it",
+        "on 2024-03-15 at 10:30:45 it cost 1234.56",
+    ]
     redactions |= dict(zip(harmless, harmless))
     rows = redact_personal_data(frame(spark, list(enumerate(redactions))), model).orderBy("doc_id").collect()
     assert [row.text for row in rows] == list(redactions.values())

@@ -53,7 +53,8 @@ def test_held_out_documents_get_their_label(spark, data_dir):
 
 def test_held_out_labels_change_nothing(spark, small_data_dir, tmp_path):
     flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality)")
-    queries.read(spark, small_data_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = queries.read(spark, small_data_dir, "labels")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     queries.read(spark, small_data_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     first, second = (queries.document_quality(spark, folder).collect() for folder in (small_data_dir, str(tmp_path)))
     assert in_order(first) == in_order(second)
