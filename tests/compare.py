@@ -1,22 +1,18 @@
 """Order-free comparison of results, with a tolerance for floating-point sums."""
 
 import math
-import os
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hitloom.queries.inputs import LAYOUTS, table_path
-
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in LAYOUTS:
-        path = table_path(data_dir, name)
-        if os.path.exists(path):
-            connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
