@@ -1,12 +1,11 @@
 """The corpus queries that SQL can state, against DuckDB."""
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from hitloom.llm import queries, queries_sql
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duckdb_over
 from tests.llm.corpus import odd_docs, table_rows
 
 STATED = ("repeated_lines", "repeated_passages", "benchmark_overlap", "near_duplicate_texts")
@@ -25,8 +24,5 @@ def corpus_dir(tmp_path_factory, small_data_dir):
 
 @pytest.mark.parametrize("name", STATED)
 def test_a_query_equals_its_sql(spark, corpus_dir, name):
-    connection = duckdb.connect()
-    for table in ("documents", "benchmark"):
-        connection.read_parquet(f"{corpus_dir}/{table}.parquet").create_view(table)
-    expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table()
+    expected = duckdb_over(corpus_dir).sql(getattr(queries_sql, name.upper())).to_arrow_table()
     assert_same_rows(getattr(queries, name)(spark, corpus_dir), expected)
