@@ -1,4 +1,4 @@
-"""The word shingles that documents share, with exact document frequencies.
+"""The word shingles that documents share, with their document frequencies.
 
 A shingle of a single document takes part in no intersection, so it is only counted. Shingles that occur in exactly
 the same documents are interchangeable, so they become one weighted *token*. A copied passage is then one token, and
@@ -33,9 +33,11 @@ from hitloom.llm.frames import CHUNK_BYTES, map_groups, map_texts, share
 from hitloom.llm.words import Words
 
 BUCKET_SHINGLES = 1 << 19
-# A shingle in this many documents of one chunk is common; at most so many of the commonest are broadcast.
-COMMON_IN_CHUNK = 16
+# Common shingles would crowd a bucket. At most this many are broadcast; which ones changes no result.
 COMMON_SHINGLES = 1 << 18
+# A chunk reports the shingles of so many of its documents, and one in so many of the others, which finds those that
+# are thinly spread over a huge corpus.
+COMMON_IN_CHUNK, REPORTED_ONE_IN = 16, 4096
 
 _CHUNK_BYTES = 4 * CHUNK_BYTES
 _TOKENS = "node long, frequency long, token long, weight long"
@@ -57,7 +59,8 @@ def _describe(width: int, chunk: pa.RecordBatch) -> dict:
     shingles, bounds = _shingle_sets(chunk["text"], width)
     sizes = np.diff(bounds)
     distinct, counts = np.unique(shingles, return_counts=True)
-    common = to_structs(shingle=distinct, documents=counts).filter(counts >= COMMON_IN_CHUNK)
+    drawn = mix(distinct ^ chunk["row"][0].as_py()) % np.uint64(REPORTED_ONE_IN) == 0
+    common = to_structs(shingle=distinct, documents=counts).filter(drawn | (counts >= COMMON_IN_CHUNK))
     sums = np.column_stack([sums_of(shingles, bounds), sums_of(mix(shingles).view(np.int64), bounds)])
     return {
         "row": chunk["row"],
@@ -71,7 +74,7 @@ def _describe(width: int, chunk: pa.RecordBatch) -> dict:
 def describe_sets(texts: DataFrame, width: int) -> DataFrame:
     """For each (``row``, ``id``, ``text``): ``n_shingles``, and a 128-bit ``digest`` of its set unless that is empty.
 
-    The first row of each chunk also lists the shingles that are ``common`` there.
+    The first row of each chunk also reports the shingles that may be ``common``.
     """
     schema = (
         f"row long, id {dict(texts.dtypes)['id']}, n_shingles long, digest binary,"
@@ -81,8 +84,10 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _commonest(sets: DataFrame) -> pd.Series:
-    counts = sets.selectExpr("inline(common)").groupBy("shingle").agg(F.sum("documents").alias("documents"))
-    top = counts.orderBy(F.desc("documents"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    dense, thin = (F.expr(f"sum(if(documents {side} {COMMON_IN_CHUNK}, documents, 0))") for side in (">=", "<"))
+    estimate = dense + F.when(thin >= COMMON_IN_CHUNK, thin * REPORTED_ONE_IN).otherwise(0)
+    counts = sets.selectExpr("inline(common)").groupBy("shingle").agg(estimate.alias("documents"))
+    top = counts.where("documents > 0").orderBy(F.desc("documents"), "shingle").limit(COMMON_SHINGLES).toArrow()
     return pd.Series(top["documents"].to_numpy(), top["shingle"].to_numpy())
 
 
@@ -136,7 +141,7 @@ def shared_tokens(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """Rows of ``node`` (the document's row), ``token``, its ``frequency`` in documents and its ``weight`` in shingles.
 
     ``sets`` is the stored result of :func:`describe_sets`. Shingles are shuffled once, as about nine bytes each.
-    The frequency of a common shingle counts the chunks where it is common; frequencies only put tokens in order.
+    Frequencies only put tokens in order. They are exact except for common shingles, which go by the chunks' reports.
     """
     common = share(texts.sparkSession, _commonest(sets))
     buckets = math.ceil((sets.agg(F.sum("n_shingles")).first()[0] or 0) / BUCKET_SHINGLES)
