@@ -2,12 +2,13 @@
 
 Put all shingles in one order, rarest first. If two sets must share ``overlap`` shingles, they share at least
 ``matches`` among the first ``size - overlap + matches`` of each. Every document chooses its own ``matches``: it
-lengthens its prefix while the longer lists that it must scan cost less than the verifications that they spare.
+lengthens its prefix while that costs less than the verifications that it spares. Pairs meet on the shortest prefixes,
+must then match often enough in the lengthened ones, and only then are their whole sets compared.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.llm.arrays import bounds_of, from_lists, mix, owners_of, sums_of, to_lists, to_structs
-from hitloom.llm.components import with_components, with_first_copy
+from hitloom.llm.components import lowest_reachable, with_components, with_first_copy
 from hitloom.llm.frames import stored, with_row_key
 from hitloom.llm.shingles import describe_sets, shared_tokens
+from hitloom.operators.reshape import stack
 
 MOST_MATCHES = 16
 # Verifying a pair costs about as much as scanning so many entries of a token's list.
@@ -27,8 +29,9 @@ TILE_DOCUMENTS = 64
 # Groups are gathered around leaders first while the join would make more comparisons than this per list entry.
 AFFORDABLE_COMPARISONS = 16
 
+_PROGRESS = 0.8
 _RECORDS = (
-    "node long, size long, own_share double, matches long, tokens array<long>, weights array<long>,"
+    "node long, size long, centrality double, matches long, tokens array<long>, weights array<long>,"
     " prefix array<struct<token: long, position: long, weight: long>>"
 )
 
@@ -48,6 +51,19 @@ def choose_matches(
     return choices[np.where(choices <= most[:, None], cost, np.inf).argmin(axis=1)]
 
 
+def _centrality(
+    size: np.ndarray, bounds: np.ndarray, position: np.ndarray, frequency: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
+    """How well each document stands for its group of near copies, whose size its middle shingle's frequency tells.
+
+    Shingles that are much rarer are its edits, and those that are much commoner are boilerplate.
+    """
+    doc = owners_of(bounds)
+    group = frequency[bounds[:-1] + np.maximum(sums_of(2 * position <= size[doc], bounds) - 1, 0)]
+    likeness = np.minimum(frequency, group[doc]) / np.maximum(frequency, group[doc])
+    return group * sums_of(weight * likeness, bounds, np.float64) / np.sqrt(size)
+
+
 def _choose_prefixes(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         entries, bounds = from_lists(batch["entries"])
@@ -64,7 +80,7 @@ def _choose_prefixes(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterato
             {
                 "node": batch["node"],
                 "size": size,
-                "own_share": own / size,
+                "centrality": _centrality(size, bounds, position, frequency, weight),
                 "matches": matches,
                 "tokens": to_lists(token, bounds),
                 "weights": to_lists(weight, bounds),
@@ -73,7 +89,7 @@ def _choose_prefixes(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterato
         )
 
 
-def _shared_weight(tokens: pa.Array, weights: pa.Array, other_tokens: pa.Array) -> pa.Array:
+def _intersect(tokens: pa.Array, weights: pa.Array, other_tokens: pa.Array) -> pa.Array:
     (mine, bounds), (theirs, other_bounds) = from_lists(tokens), from_lists(other_tokens)
     mine, theirs = (
         values.to_numpy() ^ mix(owners_of(edges)).view(np.int64)
@@ -82,6 +98,11 @@ def _shared_weight(tokens: pa.Array, weights: pa.Array, other_tokens: pa.Array)
     return pa.array(sums_of(weights.flatten().to_numpy() * np.isin(mine, theirs, assume_unique=True), bounds))
 
 
+def _shared_weight(tokens: Column | str, weights: Column | str, other_tokens: Column | str) -> Column:
+    """The summed weights of the tokens that are also among the others."""
+    return F.arrow_udf(_intersect, "long").asNondeterministic()(tokens, weights, other_tokens)
+
+
 def _tile(node: str, documents: str) -> Column:
     return F.pmod(F.xxhash64(node), F.ceil(F.col(documents) / TILE_DOCUMENTS))
 
@@ -90,6 +111,11 @@ def _every_tile(documents: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(documents) / TILE_DOCUMENTS) - 1))
 
 
+def _labels(links: DataFrame) -> DataFrame:
+    """Every linked ``node`` with the ``label`` of its component."""
+    return lowest_reachable(links).selectExpr("explode(array(node, root)) AS node", "root AS label").distinct()
+
+
 class ShingleJoin:
     """Links documents whose shingle sets have a Jaccard similarity of at least ``percent`` in a hundred.
 
@@ -128,93 +154,113 @@ class ShingleJoin:
         hopeful = entries.join(sizes.hint("shuffle_hash"), "node").where(f"100 * shared >= {self._percent} * size")
         return hopeful.mapInArrow(partial(_choose_prefixes, self._percent), _RECORDS)
 
-    def _postings(self, labels: DataFrame | None) -> DataFrame:
-        """The entries of all prefixes. Documents with the same ``label`` are known to be connected."""
-        records = self._records.drop("tokens", "weights")
-        if labels is None:
-            records = records.withColumn("label", F.col("node"))
-        else:
-            records = records.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        return records.selectExpr("node", "label", "size", "own_share", "matches", "inline(prefix)")
-
-    @staticmethod
-    def _open_lists(postings: DataFrame, attempt: int = 0) -> DataFrame:
-        """The tokens whose ``members`` have several labels, with a ``leader`` from the largest label."""
-        leader = F.min(F.struct("own_share" if attempt == 0 else F.xxhash64("node", F.lit(attempt)), "node"))
-        by_label = postings.groupBy("token", "label").agg(F.count("*").alias("count"), leader.alias("best"))
+    def _overlap(self, size: str, other_size: str) -> str:
+        """SQL for the fewest shingles that two sets of these sizes must share."""
+        return f"(({self._percent} * ({size} + {other_size}) + {99 + self._percent}) DIV {100 + self._percent})"
+
+    def _postings(self, labels: DataFrame | None = None) -> DataFrame:
+        """The entries of the shortest prefixes, with the shingles ``left`` from each on.
+
+        Documents with the same ``label`` are known to be connected; those without one are still ``alone``.
+        """
+        unlabelled = self._records.withColumn("label", F.lit(None).cast("long"))
+        records = unlabelled if labels is None else self._records.join(labels, "node", "left")
+        entries = records.selectExpr(
+            "node", "size", "centrality", "label IS NULL AS alone", "nvl(label, node) AS label", "inline(prefix)"
+        )
+        return entries.withColumn("left", F.expr("size - position")).where(f"100 * left >= {self._percent} * size")
+
+    def _open_lists(self, postings: DataFrame) -> DataFrame:
+        """The tokens that have ``outsiders`` among their ``members``: documents without the ``main`` label.
+
+        ``prospects`` counts the outsiders that could meet a set of their own size here, and the ``leader`` is the
+        most central member that is still alone.
+        """
+        by_label = postings.groupBy("token", "label").agg(
+            F.count("*").alias("count"),
+            F.expr(f"count_if(left >= {self._overlap('size', 'size')}) AS prospects"),
+            F.min("size").alias("smallest"),
+            F.expr("max(if(alone, centrality, NULL)) AS centrality"),
+        )
+        main = "max(struct(count, label, prospects))"
         lists = by_label.groupBy("token").agg(
-            F.sum("count").alias("members"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-            F.min(F.struct(-F.col("count"), "best", "label")).alias("leader"),
+            F.expr(f"{main}.label AS main"),
+            F.expr("sum(count) AS members"),
+            F.expr("sum(count) - max(count) AS outsiders"),
+            F.expr(f"sum(prospects) - {main}.prospects AS prospects"),
+            F.expr("min(smallest) AS smallest"),
+            F.expr("max(struct(centrality, label AS node)) AS leader"),
         )
         return stored(lists.where("outsiders > 0"), "open-lists")
 
-    def _candidates(self, postings: DataFrame, lists: DataFrame) -> DataFrame:
-        """The pairs with different labels whose prefixes match as often as one of the two requires."""
-        listed = postings.join(lists, "token").withColumn("outside", F.col("label") != F.col("leader.label"))
-        entry = F.struct("node", "label", "size", "matches", "position", "weight", "outside")
-        probes = listed.where("outside").select(
+    def _meetings(self, postings: DataFrame, lists: DataFrame) -> DataFrame:
+        """The pairs with different labels that share a token early enough for their sizes."""
+        listed = postings.join(lists, "token").where(f"left >= {self._overlap('size', 'smallest')}")
+        entry = F.expr("struct(node, label, size, left, label != main AS outside)")
+        probes = listed.where("label != main").select(
             "token", _tile("node", "outsiders").alias("down"), _every_tile("members").alias("across"), entry.alias("a")
         )
         index = listed.select(
             "token", _every_tile("outsiders").alias("down"), _tile("node", "members").alias("across"), entry.alias("b")
         )
-        # Knowing both sizes, the pair's prefixes are shorter than those that had to suit any partner.
-        matches = F.least("a.matches", "b.matches")
-        overlap = F.expr(f"({self._percent} * (a.size + b.size) + {99 + self._percent}) DIV {100 + self._percent}")
-        room = F.expr("least(a.size - a.position, b.size - b.position)") - overlap + matches
         met = probes.join(index, ["token", "down", "across"]).where(
-            F.expr("a.label != b.label AND (a.node < b.node OR NOT b.outside)")
-            & (F.least("a.size", "b.size") >= overlap)
-            & (room > 0)
-        )
-        pair = F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("other")
-        counted = met.groupBy(*pair).agg(
-            ((F.sum(F.least("a.weight", room)) >= F.max(matches)) & (F.max(room - matches) >= 0)).alias("enough")
+            "a.label != b.label AND (a.node < b.node OR NOT b.outside)"
+            f" AND least(a.left, b.left) >= {self._overlap('a.size', 'b.size')}"
         )
-        return counted.where("enough").drop("enough")
+        return met.selectExpr("greatest(a.node, b.node) AS node", "least(a.node, b.node) AS other").distinct()
+
+    def _with_both(self, pairs: DataFrame, *fields: str) -> DataFrame:
+        """Add some fields of the two records as ``a`` and ``b``."""
+        record = F.struct(*fields)
+        theirs = pairs.join(self._records.select(F.col("node").alias("other"), record.alias("b")), "other")
+        return theirs.join(self._records.select("node", record.alias("a")), "node")
+
+    def _candidates(self, postings: DataFrame, lists: DataFrame) -> DataFrame:
+        """The pairs that meet, and whose lengthened prefixes match as often as one of the two requires."""
+        pairs = self._with_both(self._meetings(postings, lists), "size", "matches", "prefix")
+        pairs = pairs.withColumn("matches", F.least("a.matches", "b.matches"))
+        # Knowing both sizes, the pair's prefixes are shorter than those that had to suit any partner.
+        spared = f"({self._overlap('a.size', 'b.size')} - matches)"
+        mine, theirs = (F.expr(f"filter({side}.prefix, at -> at.position < {side}.size - {spared})") for side in "ab")
+        counted = pairs.withColumn("found", _shared_weight(mine["token"], mine["weight"], theirs["token"]))
+        return counted.where("found >= matches").select("node", "other")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that link, with their exact ``jaccard`` similarity."""
-        mine = self._records.select("node", "size", "tokens", "weights")
-        theirs = self._records.selectExpr("node AS other", "size AS other_size", "tokens AS other_tokens")
-        shared = F.arrow_udf(_shared_weight, "long").asNondeterministic()("tokens", "weights", "other_tokens")
-        measured = pairs.join(theirs, "other").join(mine, "node").withColumn("shared", shared)
-        union = F.col("size") + F.col("other_size") - F.col("shared")
-        linked = measured.where(100 * F.col("shared") >= self._percent * union)
-        return linked.select(*pairs.columns, (F.col("shared") / union).alias("jaccard"))
+        both = self._with_both(pairs, "size", "tokens", "weights")
+        measured = both.withColumn("shared", _shared_weight("a.tokens", "a.weights", "b.tokens"))
+        linked = measured.where(f"shared >= {self._overlap('a.size', 'b.size')}")
+        return linked.selectExpr("node", "other", "shared / (a.size + b.size - shared) AS jaccard")
 
     def _follow_leaders(self, postings: DataFrame, lists: DataFrame) -> DataFrame:
-        """Verify each document against the best leader of its lists; those that link take the leader's label."""
-        chosen = postings.join(lists, "token").groupBy("node", "label").agg(F.min("leader").alias("leader"))
-        others = chosen.where("label != leader.label")
-        return self._verified(others.selectExpr("node", "leader.best.node AS other", "leader.label"))
+        """The links between documents and the most central leader of their lists."""
+        chosen = postings.join(lists, "token").groupBy("node").agg(F.max("leader")["node"].alias("other"))
+        return stored(self._verified(chosen), "followers")
 
     def _spanning_links(self) -> DataFrame:
         """Enough links to connect all that is connected, without the pairs inside a large group of near copies.
 
-        Following leaders takes linear work and goes on while it halves the comparisons left. The join then finds
-        every link between different labels.
+        Following leaders takes linear work and goes on while it clearly lowers the comparisons left. The join then
+        finds every link between different labels.
         """
-        followers, labels, before = None, None, None
-        for attempt in count():
+        known, labels, before = [], None, math.inf
+        while True:
             postings = self._postings(labels)
-            lists = self._open_lists(postings, attempt)
-            entries, comparisons = lists.selectExpr("sum(members)", "sum(double(members) * outsiders)").first()
-            if not entries or comparisons <= AFFORDABLE_COMPARISONS * entries or (before and 2 * comparisons > before):
-                break
-            found = stored(self._follow_leaders(postings, lists), "followers").withColumn("attempt", F.lit(attempt))
-            followers, before = found if followers is None else followers.union(found), comparisons
-            labels = followers.groupBy("node").agg(F.max_by("label", "attempt").alias("label"))
-        links = stored(self._verified(self._candidates(postings, lists)).select("node", "other"), "links")
-        return links if followers is None else links.union(followers.select("node", "other"))
+            lists = self._open_lists(postings)
+            entries, comparisons = lists.selectExpr("sum(members)", "sum(double(members) * prospects)").first()
+            if not entries or not AFFORDABLE_COMPARISONS * entries < comparisons < _PROGRESS * before:
+                links = stored(self._verified(self._candidates(postings, lists)), "links")
+                return stack([*known, links])
+            known, before = [*known, self._follow_leaders(postings, lists)], comparisons
+            # The first leaders make stars, which need no search for components.
+            labels = known[0].selectExpr("node", "other AS label") if len(known) == 1 else _labels(stack(known))
 
     def _grouped(self) -> DataFrame:
         return with_components(self._members, self._spanning_links())
 
     def pairs(self) -> DataFrame:
         """Every link between different sets: ``id_a``, ``id_b`` and ``jaccard``. The first of equal sets stands in."""
-        postings = self._postings(None)
+        postings = self._postings()
         links = self._verified(self._candidates(postings, self._open_lists(postings)))
         named = links.selectExpr("least(node, other) AS a", "greatest(node, other) AS b", "jaccard")
         for side in "ab":

@@ -49,9 +49,11 @@ def test_no_pair_is_lost_among_sets_that_overlap_in_every_way(spark, percent):
     assert reported(join.components()) == expected_components(docs, percent, 1)
 
 
-def test_a_large_group_of_near_copies_is_connected_without_its_pairs(spark):
+def test_large_groups_of_near_copies_are_connected_without_their_pairs(spark):
     base, passage = prose(3, 150), prose(4, 60)
+    sibling = edited(base, 999, 6)
     texts = [edited(base, seed, 1) for seed in range(400)] + [edited(base, seed, 5) for seed in range(400, 406)]
+    texts += [base, sibling] + [edited(sibling, seed, 1 + seed % 7) for seed in range(500, 800)]
     texts += [prose(5, 80)] * 200 + [passage + prose(1000 + seed, 40) for seed in range(200)]
     docs = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
     join = ShingleJoin(frame(spark, docs))
