@@ -26,7 +26,7 @@ MOST_MATCHES = 16
 VERIFICATION_COST = 64
 # A token's list is joined in tiles of about this many documents by as many.
 TILE_DOCUMENTS = 64
-# Groups are gathered around leaders first while the join would make more comparisons than this per list entry.
+# Further leaders are tried while the join would make more comparisons than this per list entry.
 AFFORDABLE_COMPARISONS = 16
 
 _PROGRESS = 0.8
@@ -240,15 +240,15 @@ class ShingleJoin:
     def _spanning_links(self) -> DataFrame:
         """Enough links to connect all that is connected, without the pairs inside a large group of near copies.
 
-        Following leaders takes linear work and goes on while it clearly lowers the comparisons left. The join then
-        finds every link between different labels.
+        Following leaders takes linear work. It is repeated while many comparisons are left and it clearly lowers
+        them. The join then finds every link between different labels.
         """
         known, labels, before = [], None, math.inf
         while True:
             postings = self._postings(labels)
             lists = self._open_lists(postings)
             entries, comparisons = lists.selectExpr("sum(members)", "sum(double(members) * prospects)").first()
-            if not entries or not AFFORDABLE_COMPARISONS * entries < comparisons < _PROGRESS * before:
+            if not entries or (known and not AFFORDABLE_COMPARISONS * entries < comparisons < _PROGRESS * before):
                 links = stored(self._verified(self._candidates(postings, lists)), "links")
                 return stack([*known, links])
             known, before = [*known, self._follow_leaders(postings, lists)], comparisons
