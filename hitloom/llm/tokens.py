@@ -2,6 +2,7 @@
 
 import os
 import string
+import unicodedata
 from collections.abc import Iterator
 from functools import cached_property, partial
 from pathlib import Path
@@ -20,7 +21,9 @@ from hitloom.llm.words import Words, byte_flags, slices
 
 _REMEMBERED_WORDS = 800_000
 _CALL_TEXTS = 512
-_PROBE = " It's 42,\tThe plain Unheardofword, e.g.\v\"Zoë\"\f&  we'll co.\r\n\nend "
+# The code points up to the end of the Latin, Greek and Cyrillic letters.
+_ALPHABETS = range(0x530)
+_PROBE = " It's 42,\tThe plain größe Unheardofword, e.g.\v\"Zoë\"\f&  we'll co.\r\n\nend "
 _STOPS, _CAPITALS = list(b".,"), list(string.ascii_uppercase.encode())
 
 
@@ -73,22 +76,39 @@ class _Encoder:
     def _whole_texts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         return from_lists(pa.array(self._tokenize(texts.fill_null("")), self.word_ids.type))
 
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """How the tokenizer spells each small letter for its model, unless it would end a word there."""
+        normalizer, splitter, spellings = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, {}
+        for letter in filter(str.islower, map(chr, _ALPHABETS)):
+            word = normalizer.normalize_str(f"a{letter}a") if normalizer else f"a{letter}a"
+            parts = splitter.pre_tokenize_str(word) if splitter else [(word, None)]
+            if len(parts) == 1 and not unicodedata.combining(letter):
+                spellings[ord(letter)] = parts[0][0][1:-1]
+        return spellings
+
     def _new_words(self, words: pa.Array) -> Iterator[list[int]]:
-        is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))
+        is_plain = pc.match_substring_regex(words, f"^[{''.join(map(chr, self._spellings))}]+$")
         split, others = self.tokenizer.model.tokenize, self._tokenize(words.filter(pc.invert(is_plain)))
         for word, plain in zip(words.to_numpy(zero_copy_only=False), is_plain.to_numpy(zero_copy_only=False).tolist()):
-            yield [token.id for token in split(word)] if plain else next(others)
-
-    def _word_by_word(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        (words, bounds), known = _simple_words(texts), len(self.words)
-        local = words.dictionary_encode()
-        numbered = pa.concat_arrays([self.words, local.dictionary]).dictionary_encode()
-        fresh = pa.array(self._new_words(numbered.dictionary[known:]), self.word_ids.type)
-        word_ids = pa.concat_arrays([self.word_ids, fresh])
+            yield [token.id for token in split(word.translate(self._spellings))] if plain else next(others)
+
+    def _remembered_ids(self, distinct: pa.Array) -> pa.ListArray:
+        wanted = pc.index_in(self.words, distinct)
+        entry = np.full(len(distinct), -1)
+        entry[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        new = distinct.filter(entry < 0)
+        entry[entry < 0] = len(self.words) + np.arange(len(new))
+        word_ids = pa.concat_arrays([self.word_ids, pa.array(self._new_words(new), self.word_ids.type)])
         # Common words are met early, so a full memory forgets its later half.
         kept = len(word_ids) if len(word_ids) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS // 2
-        self.words, self.word_ids = numbered.dictionary[:kept], word_ids[:kept]
-        ids, word_bounds = from_lists(word_ids.take(numbered.indices[known:]).take(local.indices))
+        self.words, self.word_ids = pa.concat_arrays([self.words, new])[:kept], word_ids[:kept]
+        return word_ids.take(entry)
+
+    def _word_by_word(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        words, bounds = _simple_words(texts)
+        numbered = words.dictionary_encode()
+        ids, word_bounds = from_lists(self._remembered_ids(numbered.dictionary).take(numbered.indices))
         return ids, word_bounds[bounds]
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -132,4 +152,4 @@ def token_pieces(
     encoder = share(docs.sparkSession, _Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     schema = f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
-    return map_texts(texts, partial(_cut, encoder, capacity, end_id), schema, 6 * CHUNK_BYTES)
+    return map_texts(texts, partial(_cut, encoder, capacity, end_id), schema, 3 * CHUNK_BYTES)
