@@ -45,9 +45,9 @@ def with_components(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def with_first_copy(rows: DataFrame) -> DataFrame:
-    """Add to stored ``rows`` the lowest ``row`` with the same ``digest`` as ``node``, and the number of ``copies``.
+    """Add the lowest ``row`` with the same ``digest`` as ``node``, and the number of ``copies``.
 
-    A row with a null digest is a copy of nothing.
+    A row with a null digest is a copy of nothing. The rows are read more than once.
     """
     known = rows.where("digest IS NOT NULL")
     groups = known.groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("copies"))

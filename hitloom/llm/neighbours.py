@@ -3,6 +3,9 @@
 Every vector keeps a list of its best neighbours. Lists start from blocks of vectors that random projections sort
 together, and improve by comparing the neighbours of a vector with each other. A list that is full of links doubles.
 An audit against brute force decides whether more projections are needed.
+
+Lists stop growing at a fixed length, so that a huge group of near copies is never spelled out in pairs. Its members
+keep a random choice of their links, which connects the group, and the links among them are then counted exactly.
 """
 
 import warnings
@@ -16,43 +19,26 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitloom.functions.chance import uniform
 from hitloom.llm.arrays import bounds_of, from_lists, ranges, run_bounds, to_lists, to_structs
 from hitloom.llm.components import with_components, with_first_copy
 from hitloom.llm.frames import share, stored, with_row_key
+from hitloom.llm.vectors import SLICE_VECTORS, DenseGroups, by_dimension, unit_vectors
 
 PROJECTIONS = 12
 BLOCK_VECTORS = 256
-TILE_VECTORS = 512
+LONGEST_LIST = 128
 # Descent has converged when a pass adds less than this share of links.
 CONVERGED = 0.001
 
 # A sort code is this many symbols, each naming the nearest of so many random directions or their opposites.
 _SYMBOLS, _DIRECTIONS = 6, 32
-_SLICE_VECTORS = 1024
-# Lists sort by ``distance``, the negated cosine.
+# ``distance`` is the negated cosine.
 _PROPOSALS = "node long, neighbours array<struct<distance: double, other: long>>"
 
 
-def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
-    """Equally long vectors as rows of length 1. Scaling by the largest component first keeps squares finite."""
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
-
-
-def _by_dimension(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Bounded slices of rows whose vectors are equally long, in their order, with their unit vectors."""
-    for batch in batches:
-        dimensions = batch["vector"].value_lengths().to_numpy()
-        for dimension in np.unique(dimensions):
-            alike = batch.filter(dimensions == dimension)
-            for start in range(0, len(alike), _SLICE_VECTORS):
-                rows = alike.slice(start, _SLICE_VECTORS)
-                yield rows, _unit_vectors(rows["vector"])
-
-
 def _sort_codes(projections: range, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, units in _by_dimension(batches):
+    for rows, units in by_dimension(batches):
         for projection in projections:
             directions = np.random.default_rng(projection).standard_normal((units.shape[1], _SYMBOLS * _DIRECTIONS))
             along = (units @ directions).reshape(len(units), _SYMBOLS, _DIRECTIONS)
@@ -70,12 +56,12 @@ def _local_join(nodes: np.ndarray, units: np.ndarray, threshold: float, size: in
     worst = np.partition(cosines, max(members - size, 0), axis=2)[:, :, [max(members - size, 0)]]
     proposed = cosines >= np.clip(worst, -2, threshold)
     others = np.broadcast_to(nodes[:, None, :], cosines.shape)[proposed]
-    neighbours = to_lists(to_structs(distance=-cosines[proposed], other=others), bounds_of(proposed.sum(axis=2).ravel()))
-    return pa.record_batch({"node": nodes.ravel(), "neighbours": neighbours})
+    entries, bounds = to_structs(distance=-cosines[proposed], other=others), bounds_of(proposed.sum(axis=2).ravel())
+    return pa.record_batch({"node": nodes.ravel(), "neighbours": to_lists(entries, bounds)})
 
 
 def _join_blocks(threshold: float, size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, units in _by_dimension(batches):
+    for rows, units in by_dimension(batches):
         nodes = rows["node"].to_numpy()
         for start in range(0, len(nodes), BLOCK_VECTORS):
             block = slice(start, start + BLOCK_VECTORS)
@@ -89,15 +75,15 @@ def _join_neighbourhoods(threshold: float, size: int, batches: Iterable[pa.Recor
         sizes, dimensions = np.diff(bounds), vectors.value_lengths().to_numpy()[bounds[:-1]]
         order = np.lexsort([sizes, dimensions])
         for alike in np.split(order, run_bounds(sizes[order], dimensions[order])[1:-1]):
-            at_once = max(_SLICE_VECTORS // sizes[alike[0]], 1)
+            at_once = max(SLICE_VECTORS // sizes[alike[0]], 1)
             for groups in np.split(alike, np.arange(at_once, len(alike), at_once)):
                 places = ranges(bounds[groups], sizes[groups])
-                units = _unit_vectors(vectors.take(places)).reshape(len(groups), sizes[groups[0]], -1)
+                units = unit_vectors(vectors.take(places)).reshape(len(groups), sizes[groups[0]], -1)
                 yield _local_join(nodes[places].reshape(len(groups), -1), units, threshold, size)
 
 
 def _count_links(probes: Broadcast, threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, units in _by_dimension(batches):
+    for rows, units in by_dimension(batches):
         for nodes, probe_units in probes.value:
             if probe_units.shape[1] == units.shape[1]:
                 linked = (probe_units @ units.T >= threshold) & (nodes[:, None] != rows["node"].to_numpy())
@@ -113,16 +99,22 @@ class _Descent:
     list_size: int
 
     def merge(self, graph: DataFrame | None, proposals: DataFrame) -> DataFrame:
-        """Keep the best of each list, doubling its capacity until its links no longer fill it."""
+        """Keep the best of each list, doubling its capacity until its links no longer fill it.
+
+        Links sort first, at random, so that a list which cannot hold them all is not confined to its closest ones.
+        """
         lists = proposals if graph is None else proposals.union(graph.select("node", "neighbours"))
         edges = lists.repartition("node").selectExpr("node", "inline(neighbours)")
         best = edges.groupBy("node", "other").agg(F.min("distance").alias("distance"))
+        is_link = F.col("distance") <= -self.threshold
+        priority = F.when(is_link, uniform(F.struct("node", "other")) - 3).otherwise(F.col("distance"))
+        entry = F.struct(priority, F.struct("distance", "other").alias("entry"))
         ranked = best.groupBy("node").agg(
-            F.sort_array(F.collect_list(F.struct("distance", "other"))).alias("neighbours"),
-            F.count_if(F.col("distance") <= -self.threshold).cast("int").alias("links"),
+            F.sort_array(F.collect_list(entry))["entry"].alias("neighbours"),
+            F.least(F.count_if(is_link), F.lit(LONGEST_LIST)).cast("int").alias("links"),
         )
         doublings = F.greatest(F.ceil(F.log2((F.col("links") + 1) / self.list_size)), F.lit(0))
-        capacity = (self.list_size * F.pow(2, doublings)).cast("int")
+        capacity = F.least(self.list_size * F.pow(2, doublings), F.lit(LONGEST_LIST)).cast("int")
         return stored(ranked.withColumn("neighbours", F.slice("neighbours", 1, capacity)), "neighbour-graph")
 
     def project(self, attempt: int) -> DataFrame:
@@ -134,38 +126,29 @@ class _Descent:
         return in_order.mapInArrow(partial(_join_blocks, self.threshold, self.list_size), _PROPOSALS)
 
     def _neighbourhoods(self, graph: DataFrame, step: int) -> DataFrame:
-        """Rows of (``centre``, ``tile``, ``node``) for a centre, its list, and some of the nodes that list it.
+        """Rows of (``centre``, ``node``) for a centre, its list, and some of the nodes that list it.
 
-        The members of a dense group have the same long lists, so only about ``list_size`` of them act in a pass.
-        A long list is split into parts, and every two parts make a tile.
+        The members of a dense group have much the same long lists, so only a few of them act in a pass.
         """
-        length = F.size("neighbours")
-        acting = graph.where(F.pmod(F.xxhash64("node", F.lit(step)), F.greatest(length, F.lit(1))) < self.list_size)
-        forward = acting.select(
-            F.col("node").alias("centre"),
-            F.ceil((length + 1) / TILE_VECTORS).cast("int").alias("parts"),
-            F.posexplode(F.array_append("neighbours.other", F.col("node"))).alias("place", "node"),
-        )
-        paired = forward.selectExpr("*", "place % parts AS part", "explode(sequence(0, parts - 1)) AS partner")
-        tiles = paired.where("part != partner OR parts = 1").selectExpr(
-            "centre", "bigint(least(part, partner)) * parts + greatest(part, partner) AS tile", "node"
-        )
+        length = F.greatest(F.size("neighbours"), F.lit(1))
+        acting = graph.where(F.pmod(F.xxhash64("node", F.lit(step)), length) < self.list_size)
+        forward = acting.selectExpr("node AS centre", "explode(array_append(neighbours.other, node)) AS node")
         reverse = graph.where(F.col("links") < self.list_size).selectExpr("explode(neighbours.other) AS centre", "node")
         draw = F.row_number().over(Window.partitionBy("centre").orderBy(F.xxhash64("centre", "node", F.lit(step))))
         drawn = reverse.withColumn("draw", draw).where(F.col("draw") <= self.list_size)
-        return tiles.union(drawn.selectExpr("centre", "0L AS tile", "node"))
+        return forward.union(drawn.select("centre", "node"))
 
     def refine(self, graph: DataFrame, step: int) -> DataFrame:
         """Proposals from the neighbours of neighbours."""
-        filled = self._neighbourhoods(graph, step).join(self.points, "node").repartition("centre", "tile")
-        groups = filled.groupBy("centre", "tile").agg(F.collect_list(F.struct("node", "vector")).alias("members"))
+        filled = self._neighbourhoods(graph, step).join(self.points, "node").repartition("centre")
+        groups = filled.groupBy("centre").agg(F.collect_list(F.struct("node", "vector")).alias("members"))
         join = partial(_join_neighbourhoods, self.threshold, self.list_size)
         return groups.select("members").mapInArrow(join, _PROPOSALS)
 
     def true_links(self, audit_vectors: int) -> dict[int, int]:
         """The exact number of links of those among ``audit_vectors`` nodes that have any, against all points."""
         sample = self.points.orderBy(F.xxhash64("node")).limit(audit_vectors).toArrow().combine_chunks()
-        probes = [(rows["node"].to_numpy(), units) for rows, units in _by_dimension(sample.to_batches())]
+        probes = [(rows["node"].to_numpy(), units) for rows, units in by_dimension(sample.to_batches())]
         count = partial(_count_links, share(self.points.sparkSession, probes), self.threshold)
         return dict(self.points.mapInArrow(count, "node long, links long").groupBy("node").sum("links").collect())
 
@@ -179,8 +162,8 @@ def _recall(graph: DataFrame, truth: dict[int, int]) -> float:
     return min(overall, sum(links / truth[node] for node, links in audited) / len(truth))
 
 
-def _descend(descent: _Descent, target_recall: float, audit_vectors: int, max_passes: int) -> tuple[DataFrame, float]:
-    truth = descent.true_links(audit_vectors)
+def _descend(descent: _Descent, truth: dict[int, int], target_recall: float, max_passes: int) -> DataFrame:
+    listable = {node: min(links, LONGEST_LIST) for node, links in truth.items()}
     graph = descent.merge(None, descent.project(0))
     links, converged = graph.agg(F.sum("links")).first()[0] or 0, False
     for step in range(1, max_passes + 1):
@@ -188,9 +171,33 @@ def _descend(descent: _Descent, target_recall: float, audit_vectors: int, max_pa
         graph = descent.merge(graph, proposals.union(descent.project(step)) if converged else proposals)
         before, links = links, graph.agg(F.sum("links")).first()[0] or 0
         converged = links - before <= CONVERGED * links
-        if converged and (recall := _recall(graph, truth)) >= target_recall:
-            return graph, recall
-    return graph, _recall(graph, truth)
+        if converged and _recall(graph, listable) >= target_recall:
+            break
+    return graph
+
+
+def _listed_links(graph: DataFrame) -> DataFrame:
+    entries = graph.selectExpr("node", "inline(slice(neighbours, 1, links))")
+    return entries.selectExpr("node", "other", "-distance AS cosine")
+
+
+def _all_links(descent: _Descent, graph: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every link both ways, and each node's counts. ``nodes`` have their ``copies`` and their component's ``root``.
+
+    A list that is not full names all the links of its node. That leaves the links between full lists.
+    """
+    known = _listed_links(graph.where(F.col("links") < LONGEST_LIST))
+    both_ways = known.union(known.select("other", "node", "cosine"))
+    links = both_ways.groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
+    copied = nodes.where("copies > 1").selectExpr("node AS other", "copies")
+    counts = links.join(copied, "other", "left").selectExpr("node", "1L AS links", "nvl(copies, 1) AS linked_rows")
+    full = graph.where(F.col("links") == LONGEST_LIST)
+    if not full.isEmpty():
+        points = nodes.join(full, "node", "left_semi").join(descent.points, "node")
+        dense = DenseGroups(stored(points, "dense-points"), descent.threshold)
+        links, counts = links.union(dense.links()), counts.union(dense.counts())
+    sums = (F.sum(name).alias(name) for name in ("links", "linked_rows"))
+    return links, stored(counts.groupBy("node").agg(*sums), "link-counts")
 
 
 @dataclass(frozen=True)
@@ -213,7 +220,7 @@ def _members(embeddings: DataFrame, id_column: str, vector_column: str) -> DataF
     rows = keyed.select(key, id_column, vector_column).toDF("row", "id", "vector")
     usable = F.expr("forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
     digest = F.when(usable, F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
-    members = with_first_copy(stored(rows.withColumn("digest", digest), "vectors"))
+    members = with_first_copy(rows.withColumn("digest", digest))
     vector = F.expr("if(row = node AND digest IS NOT NULL, vector, NULL)")
     return stored(members.withColumn("vector", vector).drop("digest"), "vector-members")
 
@@ -231,31 +238,25 @@ def find_near_duplicates(
     """Link vectors whose cosine, in double precision, is at least ``threshold``; no link is below it.
 
     Passes go on until they add no links and ``audit_vectors`` vectors, compared with all rows, show
-    ``target_recall``. If ``max_passes`` do not get there, a warning gives the recall reached. A link once found is
-    never dropped. Exact copies are searched once; a group of different near copies costs its number of links.
+    ``target_recall``. If ``max_passes`` do not get there, a warning gives the recall reached. Exact copies are
+    searched once, and every row and task stays bounded however large a group of near copies is.
 
     Vectors that are null, empty or zero, or that hold a null or non-finite component, link with nothing; nor do
     vectors of different lengths link. Rows that repeat an id are separate vectors, and null ids rank after all others.
     Equally near neighbours rank by id. Other columns are ignored, and an empty table gives empty results.
     """
     members = _members(embeddings, id_column, vector_column)
-    points = members.where("vector IS NOT NULL")
-    descent = _Descent(points.select("node", "vector"), threshold, list_size)
-    graph, recall = _descend(descent, target_recall, audit_vectors, max_passes)
-    if recall < target_recall:
+    descent = _Descent(members.where("vector IS NOT NULL").select("node", "vector"), threshold, list_size)
+    truth = descent.true_links(audit_vectors)
+    graph = _descend(descent, truth, target_recall, max_passes)
+    grouped = stored(with_components(members.drop("vector"), _listed_links(graph)), "vector-groups")
+    links, counts = _all_links(descent, graph, grouped.where("row = node").select("node", "copies", "root"))
+    if (recall := _recall(counts, truth)) < target_recall:
         warnings.warn(f"Audited recall is {recall:.3f} after {max_passes} passes", stacklevel=2)
 
-    linked = graph.where("links > 0").selectExpr("node", "slice(neighbours, 1, links) AS neighbours")
-    links = linked.selectExpr("node", "inline(neighbours)").where("node < other")
-    # Links are mutual, so a node's count is the sum of the copies of the nodes that list it.
-    votes = linked.join(points.select("node", "copies"), "node").selectExpr("explode(neighbours.other) node", "copies")
-    counts = stored(votes.groupBy("node").agg(F.sum("copies").alias("others")), "link-counts")
-    vectors = with_components(members.drop("vector"), links).join(counts, "node", "left")
-    named = links
+    counted = grouped.join(counts, "node", "left").withColumn("n_links", F.expr("copies - 1 + nvl(linked_rows, 0)"))
+    pairs = links.where("node < other")
     for end, side in (("node", "a"), ("other", "b")):
-        named = named.join(members.selectExpr(f"row AS {end}", f"id AS id_{side}"), end)
-    return NearDuplicates(
-        vectors.selectExpr(f"id AS `{id_column}`", "copies - 1 + nvl(others, 0) AS n_links", "component_id", "kept"),
-        named.selectExpr("id_a", "id_b", "-distance AS cosine"),
-        recall,
-    )
+        pairs = pairs.join(members.selectExpr(f"row AS {end}", f"id AS id_{side}"), end)
+    vectors = counted.select(F.col("id").alias(id_column), "n_links", "component_id", "kept")
+    return NearDuplicates(vectors, pairs.select("id_a", "id_b", "cosine"), recall)

@@ -39,14 +39,15 @@ def test_links_near_the_threshold_are_found_and_none_below_it(spark):
     found, truth = {(a, b) for a, b, _ in result.pairs.collect()}, true_links(vectors)
     assert found <= truth
     assert len(found) >= 0.98 * len(truth) and result.recall >= 0.98
-    degrees, roots = np.bincount(np.ravel(list(found)), minlength=len(vectors)), component_ids(range(len(vectors)), found)
+    degrees = np.bincount(np.ravel(list(found)), minlength=len(vectors))
+    roots = component_ids(range(len(vectors)), found)
     assert in_order(result.vectors.collect()) == in_order(
         (node, int(degrees[node]), root, node == root) for node, root in enumerate(roots)
     )
 
 
 def test_descent_and_growing_lists_complete_what_poor_projections_began(spark, monkeypatch):
-    for name, value in {"PROJECTIONS": 2, "BLOCK_VECTORS": 12, "TILE_VECTORS": 40}.items():
+    for name, value in {"PROJECTIONS": 2, "BLOCK_VECTORS": 12, "LONGEST_LIST": 256}.items():
         monkeypatch.setattr(neighbours, name, value)
     vectors = clusters([1] * 100 + [200], noise=0.1)
     table = embeddings(spark, list(enumerate(vectors.tolist())))
@@ -55,6 +56,21 @@ def test_descent_and_growing_lists_complete_what_poor_projections_began(spark, m
     assert {(a, b) for a, b, _ in find_near_duplicates(table).pairs.collect()} == true_links(vectors)
 
 
+def test_groups_too_dense_to_list_are_counted_exactly(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LONGEST_LIST", 32)
+    monkeypatch.setattr("hitloom.llm.vectors.PART_VECTORS", 100)
+    vectors = clusters([1] * 50 + [20, 90, 300], noise=np.resize([0.1, 0.3, 0.5, 0.6], (460, 1)))
+    vectors = np.vstack([vectors, vectors[:40]])
+    result, truth = find_near_duplicates(embeddings(spark, list(enumerate(vectors.tolist())))), true_links(vectors)
+    degrees = np.bincount(np.ravel(list(truth)), minlength=len(vectors))
+    assert ((degrees > 0) & (degrees < 32)).sum() > 50 < (degrees > 100).sum()
+    assert in_order(result.vectors.collect()) == in_order(
+        (node, int(degrees[node]), root, node == root)
+        for node, root in enumerate(component_ids(range(len(vectors)), truth))
+    )
+    assert sorted(pair[:2] for pair in result.pairs.collect()) == sorted(pair for pair in truth if pair[1] < 460)
+
+
 def test_odd_rows_and_a_large_group_of_copies(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     copies = [(100 + number, [0.0, -1.0]) for number in range(2000)]
