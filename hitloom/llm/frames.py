@@ -24,6 +24,8 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Kernels need several times the memory of their batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 

@@ -2,8 +2,11 @@ import math
 import os
 import zlib
 from collections import defaultdict
+from pathlib import Path
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -78,3 +81,11 @@ def test_pieces_that_cannot_fit_are_refused(spark):
 
 def test_an_empty_table(spark):
     assert pack_pieces(queries.training_pieces(frame(spark, [])), 4096).collect() == []
+
+
+def test_tokenising_word_by_word_changes_no_id():
+    encoder, random = tokens._Encoder(Path(tokenizer_path()).read_text()), Random(0)
+    fragments = [*"aesAEJ.,.,  '\n1ßÉéİςΣǰµж\xa0\x1ć̌ͅ", "'s", "'ll", "<|endoftext|>", "<|Endoftext|>"]
+    texts = pa.array(["".join(random.choices(fragments, k=random.randrange(12))) for _ in range(20_000)])
+    (ids, bounds), (expected_ids, expected_bounds) = encoder.encode(texts), encoder._whole_texts(texts)
+    assert encoder.works_by_word and ids == expected_ids and (bounds == expected_bounds).all()
