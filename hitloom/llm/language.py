@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.llm.arrays import bounds_of, from_lists, owners_of, ranges, sums_of, to_lists
+from hitloom.llm.arrays import bounds_of, owners_of, ranges, sums_of
 from hitloom.llm.frames import share, with_computed
 from hitloom.llm.sampling import bounded_sample
 
@@ -56,14 +56,14 @@ def _subwords(characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return buckets
 
 
-def _excerpt_subwords(chunk: pa.RecordBatch) -> dict:
+def _excerpts(chunk: pa.RecordBatch) -> dict:
     characters, bounds, has_letter = _characters(chunk["text"])
     sizes = np.diff(bounds)
     taken = np.minimum(sizes, _EXCERPTS * _EXCERPT_CHARACTERS) * has_letter
     text, step = owners_of(bounds_of(taken)), ranges(np.zeros_like(taken), taken)
     skipped = (sizes - taken)[text] * (step // _EXCERPT_CHARACTERS + 1) // (_EXCERPTS + 1)
-    subwords = _subwords(characters, bounds)[:, bounds[text] + step + skipped]
-    return {"subwords": to_lists(subwords.T.astype(np.int32).ravel(), bounds_of(LONGEST_SUBWORD * taken))}
+    parts = np.split(characters[bounds[text] + step + skipped].astype("<u4"), bounds_of(taken)[1:-1])
+    return {"text": pa.array([part.tobytes().decode("utf-32-le") for part in parts])}
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -127,7 +127,7 @@ class LanguageModel:
 
 
 def _training_sample(labelled: DataFrame, max_train_docs: int) -> pa.Table:
-    """Subwords and ``lang`` of up to ``max_train_docs`` rows, with an equal allowance for each language."""
+    """The ``lang`` and excerpts from the ``text`` of up to ``max_train_docs`` rows, with an equal allowance for each language."""
     counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
@@ -135,8 +135,7 @@ def _training_sample(labelled: DataFrame, max_train_docs: int) -> pa.Table:
     share_of = F.create_map(*shares).cast("map<string, double>")[F.col("lang")]
 
     def describe(drawn: DataFrame) -> DataFrame:
-        described = with_computed(drawn, _excerpt_subwords, "subwords array<int>", text="text")
-        return described.where("size(subwords) > 0").drop("text")
+        return with_computed(drawn, _excerpts, "text string", text="text").where("text != ''")
 
     return bounded_sample(labelled, F.col("text"), share_of, max_train_docs, describe).toArrow()
 
@@ -159,9 +158,8 @@ def fit_language_model(
     if not len(sample):
         return LanguageModel((UNDETERMINED,), np.zeros((1 << BUCKET_BITS, 1), np.float32), np.zeros((1, 1), np.float32))
     languages, firsts, labels = np.unique(sample["lang"].to_numpy(), return_index=True, return_inverse=True)
-    subwords, bounds = from_lists(sample["subwords"].combine_chunks())
-    subwords, bounds = subwords.to_numpy().reshape(-1, LONGEST_SUBWORD), bounds // LONGEST_SUBWORD
-    starts, sizes = bounds[:-1], np.diff(bounds)
+    characters, bounds, _ = _characters(sample["text"].combine_chunks())
+    subwords, starts, sizes = _subwords(characters, bounds).T, bounds[:-1], np.diff(bounds)
     spared = (np.arange(len(labels)) - firsts[labels]) % 5 == 4
     model = LanguageModel(tuple(languages), *_descend(subwords, starts[~spared], sizes[~spared], labels[~spared], seed))
     if not spared.any():
