@@ -3,10 +3,15 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from hitloom.sources import files
+
+_ROW_GROUP_BYTES = 128 << 20
+
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
@@ -23,6 +28,12 @@ def run_together(
 
 
 def on_all_cores(frame: DataFrame) -> DataFrame:
-    """Rows in enough partitions for a step that costs far more per row than a shuffle does."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if len(frame.inputFiles()) >= cores else frame.repartition(cores)
+    """Rows in enough partitions for a step that costs far more per row than a shuffle does.
+
+    Only an input of a few small files is shuffled; any other has a row group for every core.
+    """
+    spark, paths = frame.sparkSession, frame.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores or sum(files.size_in_bytes(spark, unquote(p)) for p in paths) >= cores * _ROW_GROUP_BYTES:
+        return frame
+    return frame.repartition(cores)

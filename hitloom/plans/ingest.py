@@ -11,7 +11,15 @@ from hitloom import schemas
 from hitloom.operators import landing, reports
 from hitloom.operators.visits import flatten_visits
 from hitloom.sources import delimited, files
-from hitloom.sources.tables import read_landing, read_stored, read_table, write_partitions, write_table, write_tables
+from hitloom.sources.tables import (
+    conform,
+    read_landing,
+    read_stored,
+    read_table,
+    write_partitions,
+    write_table,
+    write_tables,
+)
 
 log = logging.getLogger(__name__)
 
@@ -19,8 +27,8 @@ log = logging.getLogger(__name__)
 def export_visits(spark: SparkSession, visits: str, output: str) -> dict[str, DataFrame]:
     """Flatten nested visits into the CSV hit export ``hits.csv``."""
     export = files.join(output, "hits.csv")
-    delimited.write_csv(flatten_visits(read_table(spark, visits, schemas.VISITS)), export)
-    return {"hits": read_table(spark, export, schemas.EXPORTED_HITS)}
+    stored = delimited.write_csv(flatten_visits(read_table(spark, visits, schemas.VISITS)), export)
+    return {"hits": conform(stored, schemas.EXPORTED_HITS, export)}
 
 
 def load_exports(spark: SparkSession, folder: str, output: str) -> dict[str, DataFrame]:
@@ -40,15 +48,14 @@ def export_csv(spark: SparkSession, table: str, output: str) -> dict[str, DataFr
     rows = read_stored(spark, table)
     nested = {field.name: F.to_json(field.name) for field in rows.schema if not isinstance(field.dataType, AtomicType)}
     name = PurePosixPath(table).stem
-    delimited.write_csv(rows.withColumns(nested), files.join(output, f"{name}.csv"))
-    return {name: read_stored(spark, files.join(output, f"{name}.csv"))}
+    return {name: delimited.write_csv(rows.withColumns(nested), files.join(output, f"{name}.csv"))}
 
 
 def hand_over_events(spark: SparkSession, events: str, output: str) -> dict[str, DataFrame]:
     """Write cleaned hits as the CSV hand-over ``events.csv``."""
     hand_over = files.join(output, "events.csv")
-    delimited.write_csv(read_table(spark, events, schemas.EVENTS), hand_over)
-    return {"events": read_table(spark, hand_over, schemas.EVENTS)}
+    stored = delimited.write_csv(read_table(spark, events, schemas.EVENTS), hand_over)
+    return {"events": conform(stored, schemas.EVENTS, hand_over)}
 
 
 def publish_events(spark: SparkSession, hand_over: str, output: str, lenient: bool = False) -> dict[str, DataFrame]:

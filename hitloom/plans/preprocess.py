@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom import schemas
-from hitloom.concurrency import run_together
+from hitloom.concurrency import on_all_cores, run_together
 from hitloom.operators import cleaning, integrity, landing, quality
 from hitloom.operators.screening import ScreenedHits, find_heavy_sessions, judged_hits
 from hitloom.operators.sessions import session_features
@@ -38,7 +38,7 @@ def _audit_and_screen(spark: SparkSession, export: str) -> tuple[DataFrame, qual
     is_heavy = find_heavy_sessions(raw)
     steps = {
         "audit": lambda: quality.audit_export(raw, path, is_heavy),
-        "screen": lambda: ScreenedHits(materialize(judged_hits(raw, is_heavy), "clean-hits")),
+        "screen": lambda: ScreenedHits(materialize(judged_hits(on_all_cores(raw), is_heavy), "clean-hits")),
     }
     return raw, *run_together(spark, steps).values()
 

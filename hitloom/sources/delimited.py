@@ -8,7 +8,9 @@ import csv
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hitloom import schemas
 from hitloom.operators.reshape import computed_once
 from hitloom.sources import files
 from hitloom.sources.lines import part_lines
@@ -23,8 +25,8 @@ _DIALECT = {
 # Spark reads "" as null unless null has a spelling of its own. These noncharacters are never written.
 _UNUSED_NULL_SPELLING = "\ufdd0\ufdd1\ufdd2"
 _READ_OPTIONS = {**_DIALECT, "nullValue": _UNUSED_NULL_SPELLING, "multiLine": True, "enforceSchema": False}
-# A stream reads each arriving file in one task, and stops at a record that does not fit its header.
-STREAM_OPTIONS = {**_READ_OPTIONS, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+# For reading each file in one task, and stopping at a record that does not fit its header.
+WHOLE_FILE_OPTIONS = {**_READ_OPTIONS, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 
 
 def is_csv(path: str) -> bool:
@@ -32,21 +34,31 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").endswith(".csv")
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Overwrite a folder of CSV parts, with timestamps in ISO 8601."""
+def as_text(schema: StructType) -> StructType:
+    """The same columns, all as text."""
+    return schemas.record(**dict.fromkeys(schema.names, schemas.TEXT))
+
+
+def write_csv(frame: DataFrame, path: str) -> DataFrame:
+    """Overwrite a folder of CSV parts, with timestamps in ISO 8601, and return its text as stored.
+
+    These parts are well formed and one task wrote each, so reading them back needs no checks and no splitting.
+    """
     frame.write.mode("overwrite").options(
         **_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     ).csv(path)
+    return spark.read.schema(as_text(frame.schema)).options(**WHOLE_FILE_OPTIONS).csv(path)
 
 
-def _column_names(records: DataFrame, path: str) -> list[str]:
+def _column_names(lines: DataFrame, path: str) -> list[str]:
     """The header's names. An empty or repeated one is replaced by its position."""
-    headers = [text for text, in records.where("line_no = 1").select("line_text").distinct().take(2)]
+    first_lines = lines.where("line_no = 1").select(F.rtrim("line_text", F.lit("\r")))
+    headers = [text for text, in first_lines.distinct().take(2)]
     if len(headers) > 1:
         raise ValueError(f"The parts of {path} have differing headers")
     if not any(headers) or "\r" in headers[0]:
         raise ValueError(f"{path} must start with a header that ends in a line feed")
-    names = next(csv.reader(headers))
+    names = next(csv.reader(headers, strict=True))
     folded = [name.lower() for name in names]
     return [name if name and folded.index(name.lower()) == place else f"_c{place}" for place, name in enumerate(names)]
 
@@ -57,8 +69,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     Empty lines are skipped, the missing fields of a short record are null, and a quote inside an unquoted field is
     ordinary text. No row is ever lost: broken quoting or a surplus field fails the job, naming file and line.
     """
-    records, text = csv_records(part_lines(spark, path)), F.col("line_text")
-    names = _column_names(records, path)
+    lines, text = part_lines(spark, path), F.col("line_text")
+    names, records = _column_names(lines, path), csv_records(lines)
     checked = (
         F.when(text.rlike(rf"\A(?:{FIELD},){{0,{len(names) - 1}}}+{FIELD}\z"), text)
         .when(text.rlike(rf"\A(?:{FIELD},)*+{FIELD}\z"), complaint("More fields than in the header"))

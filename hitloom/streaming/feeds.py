@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from hitloom import schemas
 from hitloom.sources import delimited, files
 from hitloom.sources.scratch import scratch_path
 from hitloom.sources.tables import conform, read_table
@@ -54,8 +53,7 @@ class Feed:
         reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         if not delimited.is_csv(self.folder):
             return reader.schema(schema).parquet(self.folder)
-        as_text = schemas.record(**dict.fromkeys(schema.names, schemas.TEXT))
-        rows = reader.schema(as_text).options(**delimited.STREAM_OPTIONS).csv(self.folder)
+        rows = reader.schema(delimited.as_text(schema)).options(**delimited.WHOLE_FILE_OPTIONS).csv(self.folder)
         return conform(rows, schema, self.folder)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, output: str, name: str) -> StreamingQuery:
