@@ -47,7 +47,7 @@ def write_csv(frame: DataFrame, path: str) -> DataFrame:
     frame.write.mode("overwrite").options(
         **_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     ).csv(path)
-    return spark.read.schema(as_text(frame.schema)).options(**WHOLE_FILE_OPTIONS).csv(path)
+    return frame.sparkSession.read.schema(as_text(frame.schema)).options(**WHOLE_FILE_OPTIONS).csv(path)
 
 
 def _column_names(lines: DataFrame, path: str) -> list[str]:
