@@ -258,15 +258,30 @@ class ShingleJoin:
     def _grouped(self) -> DataFrame:
         return with_components(self._members, self._spanning_links())
 
+    def _all_links(self) -> DataFrame:
+        postings = self._postings()
+        return self._verified(self._candidates(postings, self._open_lists(postings)))
+
     def pairs(self) -> DataFrame:
         """Every link between different sets: ``id_a``, ``id_b`` and ``jaccard``. The first of equal sets stands in."""
-        postings = self._postings()
-        links = self._verified(self._candidates(postings, self._open_lists(postings)))
-        named = links.selectExpr("least(node, other) AS a", "greatest(node, other) AS b", "jaccard")
+        named = self._all_links().selectExpr("least(node, other) AS a", "greatest(node, other) AS b", "jaccard")
         for side in "ab":
             named = named.join(self._members.selectExpr(f"row AS {side}", f"id AS id_{side}"), side)
         return named.select("id_a", "id_b", "jaccard")
 
+    def classes(self) -> DataFrame:
+        """Per document: its id, the ``class_id`` that stands for its set in :meth:`pairs`, and ``n_links``, the other
+        documents that it links with directly. Equal sets are counted, not paired; all other links are verified."""
+        firsts = self._members.where("row = node")
+        ends = self._all_links().selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        weighed = ends.join(firsts.selectExpr("node AS other", "copies"), "other")
+        linked = weighed.groupBy("node").agg(F.sum("copies").alias("linked"))
+        counted = firsts.join(linked, "node", "left").selectExpr(
+            "node", "id AS class_id", "copies - 1 + nvl(linked, 0) AS n_links"
+        )
+        members = self._members.join(stored(counted, "classes"), "node")
+        return members.select(F.col("id").alias(self._id_column), "class_id", "n_links")
+
     def components(self) -> DataFrame:
         """Per document: its id, ``n_shingles``, ``component_id`` (the smallest id that links reach), the ``copies``
         of its set, and ``kept``, which is true for the first document of each component."""

@@ -1,3 +1,4 @@
+from collections import Counter
 from random import Random
 from unittest.mock import patch
 
@@ -62,6 +63,18 @@ def test_large_groups_of_near_copies_are_connected_without_their_pairs(spark):
     assert sum(call.args[0].count() for call in verified.call_args_list) < 10 * 400
 
 
+def test_every_document_has_its_class_and_the_number_of_its_links(spark):
+    base = prose(6, 100)
+    texts = [base] * 3 + [edited(base, seed % 6, 1 + seed % 3) for seed in range(9)] + [prose(7, 30)] * 2
+    docs = list(enumerate(map(" ".join, texts))) + odd_docs()
+    docs.sort(key=lambda doc: (doc[0] is None, doc[0] or 0))
+    ids, sets = [doc_id for doc_id, _ in docs], [shingle_set(text) for _, text in docs]
+    links = Counter(place for pair in similar_sets(sets, 75) for place in pair)
+    expected = [(ids[at], ids[sets.index(own) if own else at], links[at]) for at, own in enumerate(sets)]
+    assert len(set(links.values())) > 3
+    assert in_order(ShingleJoin(frame(spark, docs)).classes().collect()) == in_order(expected)
+
+
 def test_a_prefix_grows_only_while_that_is_cheap():
     def matches(frequencies, most=16):
         count = len(frequencies)
@@ -73,4 +86,5 @@ def test_a_prefix_grows_only_while_that_is_cheap():
 
 
 def test_an_empty_table(spark):
-    assert ShingleJoin(frame(spark, [])).components().collect() == []
+    join = ShingleJoin(frame(spark, []))
+    assert join.components().collect() == join.classes().collect() == []
