@@ -5,6 +5,7 @@ Null is an empty field and empty text is ``""``. An export is one ``*.csv`` file
 """
 
 import csv
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from hitloom import schemas
 from hitloom.operators.reshape import computed_once
 from hitloom.sources import files
-from hitloom.sources.lines import part_lines
+from hitloom.sources.lines import numbered_lines, part_lines
 from hitloom.sources.records import FIELD, complaint, csv_records
 
 _DIALECT = {
@@ -26,7 +27,7 @@ _DIALECT = {
 _UNUSED_NULL_SPELLING = "\ufdd0\ufdd1\ufdd2"
 _READ_OPTIONS = {**_DIALECT, "nullValue": _UNUSED_NULL_SPELLING, "multiLine": True, "enforceSchema": False}
 # For reading each file in one task, and stopping at a record that does not fit its header.
-WHOLE_FILE_OPTIONS = {**_READ_OPTIONS, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+_WHOLE_FILE_OPTIONS = {**_READ_OPTIONS, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
 
 
 def is_csv(path: str) -> bool:
@@ -34,7 +35,7 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").endswith(".csv")
 
 
-def as_text(schema: StructType) -> StructType:
+def _as_text(schema: StructType) -> StructType:
     """The same columns, all as text."""
     return schemas.record(**dict.fromkeys(schema.names, schemas.TEXT))
 
@@ -47,7 +48,7 @@ def write_csv(frame: DataFrame, path: str) -> DataFrame:
     frame.write.mode("overwrite").options(
         **_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     ).csv(path)
-    return frame.sparkSession.read.schema(as_text(frame.schema)).options(**WHOLE_FILE_OPTIONS).csv(path)
+    return frame.sparkSession.read.schema(_as_text(frame.schema)).options(**_WHOLE_FILE_OPTIONS).csv(path)
 
 
 def _column_names(lines: DataFrame, path: str) -> list[str]:
@@ -63,14 +64,15 @@ def _column_names(lines: DataFrame, path: str) -> list[str]:
     return [name if name and folded.index(name.lower()) == place else f"_c{place}" for place, name in enumerate(names)]
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, parts: Sequence[str] | None = None) -> DataFrame:
     """Every column as text, under its header name. Files of any size are read alike, split over many tasks.
 
     Empty lines are skipped, the missing fields of a short record are null, and a quote inside an unquoted field is
     ordinary text. No row is ever lost: broken quoting or a surplus field fails the job, naming file and line.
+    ``parts`` names the files to read, if not all in the folder.
     """
-    lines, text = part_lines(spark, path), F.col("line_text")
-    names, records = _column_names(lines, path), csv_records(lines)
+    lines = part_lines(spark, path) if parts is None else numbered_lines(spark, parts, line_end="\n")
+    names, records, text = _column_names(lines, path), csv_records(lines), F.col("line_text")
     checked = (
         F.when(text.rlike(rf"\A(?:{FIELD},){{0,{len(names) - 1}}}+{FIELD}\z"), text)
         .when(text.rlike(rf"\A(?:{FIELD},)*+{FIELD}\z"), complaint("More fields than in the header"))

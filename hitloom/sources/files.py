@@ -73,6 +73,13 @@ def version_stamp(spark: SparkSession, path: str) -> str:
     return f"{system.makeQualified(location).toString()} {size_in_bytes(spark, path)} {newest}"
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
+    system, location = locate(spark, path)
+    if not system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace one small file."""
     system, location = locate(spark, path)

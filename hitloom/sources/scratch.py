@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,7 +14,8 @@ from hitloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_open_blocks: list[list[str]] = []
+# For each open block: the thread that it watches, or None for all, and the paths made since it began.
+_open_blocks: dict[object, tuple[int | None, list[str]]] = {}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,19 +35,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, under this application's part of the shared folder."""
     application = f"hitloom-{spark.sparkContext.applicationId}"
     path = files.join(_shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
-    for made in _open_blocks:
-        made.append(path)
+    for thread, made in list(_open_blocks.values()):
+        if thread in (None, threading.get_ident()):
+            made.append(path)
     return path
 
 
 @contextmanager
-def removed_afterwards(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the scratch folders that this process made during it."""
-    _open_blocks.append([])
+def removed_afterwards(spark: SparkSession, all_threads: bool = True) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that this process, or only this thread, made during it."""
+    block, made = object(), []
+    _open_blocks[block] = None if all_threads else threading.get_ident(), made
     try:
         yield
     finally:
-        for path in _open_blocks.pop():
+        del _open_blocks[block]
+        for path in made:
             system, location = files.locate(spark, path)
             system.delete(location, True)
 

@@ -2,16 +2,17 @@
 
 import math
 import threading
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hitloom.sources import delimited, files
-from hitloom.sources.scratch import scratch_path
+from hitloom.sources.scratch import removed_afterwards, scratch_path
 from hitloom.sources.tables import conform, read_table
 
 # No row may be dropped for being late, so state is never evicted and has to live outside the JVM heap.
@@ -29,6 +30,7 @@ _LOCAL_DISK_SETTINGS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+_LISTED_FILES = "path string, modificationTime timestamp, length long, content binary"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 _ROWS_WORTH_A_TASK = 25_000
@@ -36,7 +38,7 @@ _ROWS_WORTH_A_TASK = 25_000
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which Parquet files arrive, or CSV files with the declared header if its name ends in ``.csv``.
+    """A folder into which Parquet files arrive, or CSV files with one header if its name ends in ``.csv``.
 
     With an ``interval`` such as "1 minute", queries keep running. Without one, they work off the files that are
     there and stop, to be resumed by the next run. ``state_partitions`` replaces the session's number of shuffle
@@ -48,31 +50,61 @@ class Feed:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The arriving rows. A file counts whenever it appears, however old it is."""
-        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
-        if not delimited.is_csv(self.folder):
-            return reader.schema(schema).parquet(self.folder)
-        rows = reader.schema(delimited.as_text(schema)).options(**delimited.WHOLE_FILE_OPTIONS).csv(self.folder)
-        return conform(rows, schema, self.folder)
-
-    def start(self, spark: SparkSession, writer: DataStreamWriter, output: str, name: str) -> StreamingQuery:
-        """Start a query, or resume it from its checkpoint under ``output``."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = files.join(output, "_checkpoints", name)
+
+class Arrivals:
+    """The ``rows`` of a feed as the job ``name`` sees them, which keeps its checkpoints under ``output``.
+
+    A file counts whenever it appears, however old it is. CSV files first pass through the batch reader into Parquet
+    under ``output``, so they are split over many tasks, and a broken record stops the job with its file and line.
+    """
+
+    def __init__(self, spark: SparkSession, feed: Feed, schema: StructType, output: str, name: str):
+        self._spark, self._feed, self._schema, self._output, self._name = spark, feed, schema, output, name
+        self._parsed = files.join(output, "_parsed", name) if delimited.is_csv(feed.folder) else None
+        folder = files.join(self._parsed, "batch-*") if self._parsed else feed.folder
+        self.rows = self._reader().schema(schema).parquet(folder)
+
+    def _reader(self) -> DataStreamReader:
+        return self._spark.readStream.options(maxFilesPerTrigger=self._feed.files_per_batch, maxFileAge="36500d")
+
+    def _parse(self, arrived: DataFrame, batch: int) -> None:
+        """Store a batch of CSV files. It appears whole, by a rename, and only once however often it is retried."""
+        spark, folder, target = self._spark, self._feed.folder, files.join(self._parsed, f"batch-{batch}")
+        parts = [row.path for row in arrived.collect() if row.length]
+        if parts and not files.exists(spark, target):
+            draft = files.join(self._parsed, f"draft-{uuid.uuid4().hex}")
+            with removed_afterwards(spark, all_threads=False):
+                conform(delimited.read_csv(spark, folder, parts), self._schema, folder).write.parquet(draft)
+            files.rename(spark, draft, target)
+
+    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        """Start a query, or resume it from its checkpoint."""
+        spark, feed = self._spark, self._feed
+        trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
+        checkpoint = files.join(self._output, "_checkpoints", name)
         is_local = files.locate(spark, checkpoint)[0].getScheme() == "file"
         defaults = _STATE_SETTINGS | (_LOCAL_DISK_SETTINGS if is_local else {})
         with _STARTING:
             settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-            if self.state_partitions:
-                settings[_PARTITIONS] = str(self.state_partitions)
+            if feed.state_partitions:
+                settings[_PARTITIONS] = str(feed.state_partitions)
             with _while_starting(spark, settings):
                 return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
-    def run(self, changes: DataFrame, store: Callable[[DataFrame, int], object], output: str, name: str) -> None:
+    def write(self, writers: Mapping[str, DataStreamWriter]) -> None:
+        """Run named queries on ``rows`` side by side, until all have ended or one fails."""
+        parsing = []
+        if self._parsed:
+            listed = self._reader().format("binaryFile").schema(_LISTED_FILES).load(self._feed.folder)
+            parser = listed.select("path", "length").writeStream.foreachBatch(self._parse)
+            parsing.append(self._start(parser, f"{self._name}_files"))
+        if not self._feed.interval:
+            wait_for(*parsing)
+        wait_for(*parsing, *(self._start(writer, name) for name, writer in writers.items()))
+
+    def run(self, changes: DataFrame, store: Callable[[DataFrame, int], object]) -> None:
         """Hand each batch of changed rows to ``store``, which must be able to write a batch again."""
-        writer = changes.writeStream.outputMode("update").foreachBatch(store)
-        wait_for(self.start(changes.sparkSession, writer, output, name))
+        self.write({self._name: changes.writeStream.outputMode("update").foreachBatch(store)})
 
 
 @contextmanager

@@ -16,32 +16,35 @@ from hitloom.sources import files
 from hitloom.sources.tables import read_table
 from hitloom.sources.versioned import VersionedTable
 from hitloom.streaming import corrections, profiles, state
-from hitloom.streaming.feeds import Feed, wait_for
+from hitloom.streaming.feeds import Arrivals, Feed
 
 
 def stream_clean_hits(spark: SparkSession, raw_hits: Feed, output: str) -> dict[str, DataFrame]:
     """Append each valid hit once to ``live_events``, and every invalid row to ``live_rejected_hits``."""
-    inspected = cleaning.inspect_hits(raw_hits.read(spark, schemas.RAW_HITS))
+    arrivals = Arrivals(spark, raw_hits, schemas.RAW_HITS, output, "live_events")
+    inspected = cleaning.inspect_hits(arrivals.rows)
     streams = {"live_events": state.new_events(inspected), "live_rejected_hits": cleaning.invalid_rows(inspected)}
     writers = {
         name: rows.writeStream.format("parquet").option("path", files.join(output, name))
         for name, rows in streams.items()
     }
-    wait_for(*(raw_hits.start(spark, writer, output, name) for name, writer in writers.items()))
+    arrivals.write(writers)
     return {name: spark.read.schema(rows.schema).parquet(files.join(output, name)) for name, rows in streams.items()}
 
 
 def stream_sessions(spark: SparkSession, events: Feed, output: str) -> dict[str, DataFrame]:
     """Keep ``live_sessions`` current, upserting the sessions that each batch changes."""
     table = VersionedTable(spark, files.join(output, "live_sessions"), ["session_id"])
-    events.run(state.running_sessions(events.read(spark, schemas.EVENTS)), table.upsert, output, "live_sessions")
+    arrivals = Arrivals(spark, events, schemas.EVENTS, output, "live_sessions")
+    arrivals.run(state.running_sessions(arrivals.rows), table.upsert)
     return {"live_sessions": table.read()}
 
 
 def stream_hourly_traffic(spark: SparkSession, events: Feed, output: str) -> dict[str, DataFrame]:
     """Keep ``live_traffic`` current: hits, sessions and visitors by UTC hour and device category."""
     table = VersionedTable(spark, files.join(output, "live_traffic"), ["hour_start", "device_type"])
-    events.run(state.running_hourly_traffic(events.read(spark, schemas.EVENTS)), table.upsert, output, "live_traffic")
+    arrivals = Arrivals(spark, events, schemas.EVENTS, output, "live_traffic")
+    arrivals.run(state.running_hourly_traffic(arrivals.rows), table.upsert)
     return {"live_traffic": table.read()}
 
 
@@ -50,7 +53,8 @@ def _keep_totals(
 ) -> dict[str, DataFrame]:
     outlines = VersionedTable(spark, files.join(output, f"{name}_outlines"), ["session_id", "block"])
     sink = corrections.CorrectedTotals(tally, outlines, VersionedTable(spark, files.join(output, name)))
-    events.run(corrections.running_blocks(events.read(spark, schemas.EVENTS), tally), sink, output, name)
+    arrivals = Arrivals(spark, events, schemas.EVENTS, output, name)
+    arrivals.run(corrections.running_blocks(arrivals.rows, tally), sink)
     return {name: sink.totals.read()}
 
 
@@ -70,7 +74,8 @@ def stream_user_behavior(spark: SparkSession, sessions: Feed, output: str) -> di
         durations=VersionedTable(spark, files.join(output, "profile_durations"), order=["user_id"]),
         profiles=VersionedTable(spark, files.join(output, "live_profiles"), ["user_id"]),
     )
-    sessions.run(profiles.running_sums(sessions.read(spark, schemas.SESSIONS)), sink, output, "live_profiles")
+    arrivals = Arrivals(spark, sessions, schemas.SESSIONS, output, "live_profiles")
+    arrivals.run(profiles.running_sums(arrivals.rows), sink)
     return {"live_profiles": sink.profiles.read()}
 
 
@@ -87,8 +92,9 @@ def stream_outlier_alerts(spark: SparkSession, history: str, events: Feed, outpu
     """Keep ``live_alerts`` current: sessions that are unusual against a past session table, until disproved."""
     baseline = _fixed_baseline(spark, history, files.join(output, "alert_baseline.json"))
     table = VersionedTable(spark, files.join(output, "live_alerts"), ["session_id"])
-    scored = outliers.with_robust_z(state.running_sessions(events.read(spark, schemas.EVENTS)), baseline)
+    arrivals = Arrivals(spark, events, schemas.EVENTS, output, "live_alerts")
+    scored = outliers.with_robust_z(state.running_sessions(arrivals.rows), baseline)
     verdicts = scored.select("session_id", "user_id", "event_count", "robust_z_max", "feature_count_flagged")
     store = partial(table.upsert, delete_if=F.col("feature_count_flagged") == 0)
-    events.run(verdicts, store, output, "live_alerts")
+    arrivals.run(verdicts, store)
     return {"live_alerts": table.read()}

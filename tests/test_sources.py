@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -156,6 +157,13 @@ def test_only_the_scratch_of_the_block_is_removed(spark):
     assert not files.exists(spark, part) and earlier.count() == 3
 
 
+def test_a_block_can_spare_the_scratch_of_other_threads(spark):
+    with scratch.removed_afterwards(spark, all_threads=False), ThreadPoolExecutor(1) as other:
+        theirs = other.submit(scratch.materialize, spark.range(3), "theirs").result()
+        [mine] = scratch.materialize(spark.range(3).coalesce(1), "mine").inputFiles()
+    assert not files.exists(spark, mine) and theirs.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -6,6 +6,7 @@ from datetime import timedelta
 from functools import partial
 
 import pytest
+from pyspark.errors import PySparkException
 
 from hitloom import schemas
 from hitloom.concurrency import run_together
@@ -15,7 +16,7 @@ from hitloom.skew import blocks
 from hitloom.sources import delimited
 from hitloom.sources.versioned import VersionedTable
 from hitloom.streaming import jobs, profiles
-from hitloom.streaming.feeds import Feed, replay
+from hitloom.streaming.feeds import Arrivals, Feed, replay
 from tests import builders
 from tests.builders import START, event
 from tests.compare import assert_same_rows, duckdb_over
@@ -68,12 +69,12 @@ def test_a_batch_costs_no_more_as_the_stream_ages(spark, tmp_path, monkeypatch):
             tables[source] += rows
             builders.store(tmp_path / source / f"{batch}.parquet", rows, LAYOUTS[source])
 
-    handed, read, run, read_table = [], set(), Feed.run, VersionedTable.read
+    handed, read, run, read_table = [], set(), Arrivals.run, VersionedTable.read
 
-    def counting(feed, changes, store, *rest):
-        run(feed, changes, lambda rows, batch: (handed.append(rows.persist().count()), store(rows, batch)), *rest)
+    def counting(arrivals, changes, store):
+        run(arrivals, changes, lambda rows, batch: (handed.append(rows.persist().count()), store(rows, batch)))
 
-    monkeypatch.setattr(Feed, "run", counting)
+    monkeypatch.setattr(Arrivals, "run", counting)
     monkeypatch.setattr(VersionedTable, "read", lambda table, before=None: read.add(table) or read_table(table, before))
     monkeypatch.setattr(VersionedTable, "_compact_if_due", lambda *_: None)
     feeds = {name: Feed(str(tmp_path / STREAMS[name][1]), 1, state_partitions=1) for name in LOOKING_BACK}
@@ -124,3 +125,38 @@ def test_exports_can_arrive_as_csv(spark, tmp_path):
     delimited.write_csv(rows, str(tmp_path / "arriving.csv"))
     written = jobs.stream_clean_hits(spark, Feed(str(tmp_path / "arriving.csv")), str(tmp_path / "out"))
     assert written["live_events"].select("session_id", "event_label").collect() == [("007:1", "two\nlines")]
+
+
+def export_text(*hits: int) -> str:
+    rows = [schemas.RAW_COLUMNS]
+    rows += [map(builders.raw_hit(hit_number=str(hit)).get, schemas.RAW_COLUMNS) for hit in hits]
+    return "".join(",".join(value or "" for value in row) + "\n" for row in rows)
+
+
+@pytest.mark.parametrize("interval", [None, "1 second"])
+def test_an_unclosed_quote_stops_a_csv_stream_until_it_is_repaired(spark, tmp_path, interval):
+    folder, output = tmp_path / "arriving.csv", str(tmp_path / "out")
+    folder.mkdir()
+    # The damage is made up for the test.
+    (folder / "a.csv").write_text(export_text(1, 2, 3).replace(",\n", ',"1\n', 1))
+    with pytest.raises(PySparkException, match="Unclosed quote in line 2 of a.csv"):
+        jobs.stream_clean_hits(spark, Feed(str(folder), interval=interval), output)
+    assert not spark.streams.active
+
+    (folder / "a.csv").write_text(export_text(1, 2, 3))
+    written = jobs.stream_clean_hits(spark, Feed(str(folder)), output)
+    assert sorted(written["live_events"].select("hit_number").collect()) == [(1,), (2,), (3,)]
+
+
+def test_a_csv_stream_doubles_no_row_after_a_crash(spark, tmp_path):
+    folder, output = tmp_path / "arriving.csv", tmp_path / "out"
+    folder.mkdir()
+    (folder / "day 1.csv").write_text(export_text(0, 1))
+    jobs.stream_clean_hits(spark, Feed(str(folder)), str(output))
+    for note in output.glob("_checkpoints/*/commits/*0*"):
+        note.unlink()
+    (folder / "empty.csv").touch()
+    (folder / "day 2.csv").write_text(export_text(1, 2))
+    written = jobs.stream_clean_hits(spark, Feed(str(folder), files_per_batch=1), str(output))
+    assert sorted(written["live_events"].select("hit_number").collect()) == [(1,), (2,)]
+    assert written["live_rejected_hits"].select("reasons").collect() == [("bad_hit_number",)]
