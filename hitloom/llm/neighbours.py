@@ -5,7 +5,8 @@ together, and improve by comparing the neighbours of a vector with each other. A
 An audit against brute force decides whether more projections are needed.
 
 Lists stop growing at a fixed length, so that a huge group of near copies is never spelled out in pairs. Its members
-keep a random choice of their links, which connects the group, and the links among them are then counted exactly.
+keep a random choice of their links, and the links among them are then counted exactly. Components do not depend on
+that choice: each comparison ties the vectors that its links connect to one anchor, before any list is shortened.
 """
 
 import warnings
@@ -33,8 +34,8 @@ CONVERGED = 0.001
 
 # A sort code is this many symbols, each naming the nearest of so many random directions or their opposites.
 _SYMBOLS, _DIRECTIONS = 6, 32
-# ``distance`` is the negated cosine.
-_PROPOSALS = "node long, neighbours array<struct<distance: double, other: long>>"
+# ``distance`` is the negated cosine, and ``anchor`` the lowest node that the links of the same comparison lead to.
+_PROPOSALS = "node long, neighbours array<struct<distance: double, other: long>>, anchor long"
 
 
 def _sort_codes(projections: range, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,6 +48,22 @@ def _sort_codes(projections: range, batches: Iterable[pa.RecordBatch]) -> Iterat
             yield rows.append_column("code", pa.array(code))
 
 
+def _anchors(nodes: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each member of several equally large groups, the lowest node that it reaches by the group's mutual links."""
+    members, nodes = nodes.shape[1], nodes.ravel()
+    ends, others = np.divmod(np.flatnonzero(linked), members)
+    others += ends - ends % members
+    labels = np.arange(len(nodes))
+    while (apart := labels[ends] != labels[others]).any():
+        ends, others = ends[apart], others[apart]
+        np.minimum.at(labels, labels[ends], labels[others])
+        while (labels != labels[labels]).any():
+            labels = labels[labels]
+    lowest = nodes.copy()
+    np.minimum.at(lowest, labels, nodes)
+    return lowest[labels]
+
+
 def _local_join(nodes: np.ndarray, units: np.ndarray, threshold: float, size: int) -> pa.RecordBatch:
     """Compare all vectors within each of several equally large groups; propose a node's links and ``size`` best."""
     members = nodes.shape[1]
@@ -57,7 +74,8 @@ def _local_join(nodes: np.ndarray, units: np.ndarray, threshold: float, size: in
     proposed = cosines >= np.clip(worst, -2, threshold)
     others = np.broadcast_to(nodes[:, None, :], cosines.shape)[proposed]
     entries, bounds = to_structs(distance=-cosines[proposed], other=others), bounds_of(proposed.sum(axis=2).ravel())
-    return pa.record_batch({"node": nodes.ravel(), "neighbours": to_lists(entries, bounds)})
+    anchors = _anchors(nodes, cosines >= threshold)
+    return pa.record_batch({"node": nodes.ravel(), "neighbours": to_lists(entries, bounds), "anchor": anchors})
 
 
 def _join_blocks(threshold: float, size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,16 +120,18 @@ class _Descent:
         """Keep the best of each list, doubling its capacity until its links no longer fill it.
 
         Links sort first, at random, so that a list which cannot hold them all is not confined to its closest ones.
+        Both ends of every proposed link share one of their ``anchors``, whether or not a list keeps that link.
         """
-        lists = proposals if graph is None else proposals.union(graph.select("node", "neighbours"))
-        edges = lists.repartition("node").selectExpr("node", "inline(neighbours)")
-        best = edges.groupBy("node", "other").agg(F.min("distance").alias("distance"))
+        lists = proposals if graph is None else proposals.union(graph.select("node", "neighbours", F.lit(None)))
+        edges = lists.repartition("node").selectExpr("node", "inline(neighbours)", "anchor")
+        best = edges.groupBy("node", "other").agg(*(F.min(name).alias(name) for name in ("distance", "anchor")))
         is_link = F.col("distance") <= -self.threshold
         priority = F.when(is_link, uniform(F.struct("node", "other")) - 3).otherwise(F.col("distance"))
         entry = F.struct(priority, F.struct("distance", "other").alias("entry"))
         ranked = best.groupBy("node").agg(
             F.sort_array(F.collect_list(entry))["entry"].alias("neighbours"),
             F.least(F.count_if(is_link), F.lit(LONGEST_LIST)).cast("int").alias("links"),
+            F.collect_set(F.when(is_link, F.col("anchor"))).alias("anchors"),
         )
         doublings = F.greatest(F.ceil(F.log2((F.col("links") + 1) / self.list_size)), F.lit(0))
         capacity = F.least(self.list_size * F.pow(2, doublings), F.lit(LONGEST_LIST)).cast("int")
@@ -162,18 +182,23 @@ def _recall(graph: DataFrame, truth: dict[int, int]) -> float:
     return min(overall, sum(links / truth[node] for node, links in audited) / len(truth))
 
 
-def _descend(descent: _Descent, truth: dict[int, int], target_recall: float, max_passes: int) -> DataFrame:
+def _descend(
+    descent: _Descent, truth: dict[int, int], target_recall: float, max_passes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The last graph, and ties (``node``, ``other``) that connect just what the links of all passes connect."""
     listable = {node: min(links, LONGEST_LIST) for node, links in truth.items()}
     graph = descent.merge(None, descent.project(0))
+    anchored = graph.select("node", "anchors")
     links, converged = graph.agg(F.sum("links")).first()[0] or 0, False
     for step in range(1, max_passes + 1):
         proposals = descent.refine(graph, step)
         graph = descent.merge(graph, proposals.union(descent.project(step)) if converged else proposals)
+        anchored = anchored.union(graph.select("node", "anchors"))
         before, links = links, graph.agg(F.sum("links")).first()[0] or 0
         converged = links - before <= CONVERGED * links
         if converged and _recall(graph, listable) >= target_recall:
             break
-    return graph
+    return graph, anchored.selectExpr("node", "explode(anchors) AS other")
 
 
 def _listed_links(graph: DataFrame) -> DataFrame:
@@ -248,8 +273,8 @@ def find_near_duplicates(
     members = _members(embeddings, id_column, vector_column)
     descent = _Descent(members.where("vector IS NOT NULL").select("node", "vector"), threshold, list_size)
     truth = descent.true_links(audit_vectors)
-    graph = _descend(descent, truth, target_recall, max_passes)
-    grouped = stored(with_components(members.drop("vector"), _listed_links(graph)), "vector-groups")
+    graph, ties = _descend(descent, truth, target_recall, max_passes)
+    grouped = stored(with_components(members.drop("vector"), ties), "vector-groups")
     links, counts = _all_links(descent, graph, grouped.where("row = node").select("node", "copies", "root"))
     if (recall := _recall(counts, truth)) < target_recall:
         warnings.warn(f"Audited recall is {recall:.3f} after {max_passes} passes", stacklevel=2)

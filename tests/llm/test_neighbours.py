@@ -71,6 +71,19 @@ def test_groups_too_dense_to_list_are_counted_exactly(spark, monkeypatch):
     assert sorted(pair[:2] for pair in result.pairs.collect()) == sorted(pair for pair in truth if pair[1] < 460)
 
 
+@pytest.mark.parametrize("size", [600, 1000])
+def test_a_single_pair_joins_two_groups_too_dense_to_list(spark, size):
+    angles = np.radians([0] * size + [60] * size + [21, 39])
+    noise = 0.002 * np.random.default_rng(0).standard_normal((len(angles), 30))
+    vectors = np.column_stack([np.cos(angles), np.sin(angles), noise])
+    truth, left = true_links(vectors), angles < np.radians(30)
+    assert [(a, b) for a, b in truth if left[a] != left[b]] == [(2 * size, 2 * size + 1)]
+    rows = find_near_duplicates(embeddings(spark, list(enumerate(vectors.tolist())))).vectors.collect()
+    assert {row.component_id for row in rows} == {0}
+    degrees = np.bincount(np.ravel(list(truth))).tolist()
+    assert in_order(rows) == in_order((node, links, 0, node == 0) for node, links in enumerate(degrees))
+
+
 def test_odd_rows_and_a_large_group_of_copies(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     copies = [(100 + number, [0.0, -1.0]) for number in range(2000)]
