@@ -2,7 +2,7 @@
 
 Every vector keeps a list of its best neighbours. Lists start from blocks of vectors that random projections sort
 together, and improve by comparing the neighbours of a vector with each other. A list that is full of links doubles.
-An audit against brute force decides whether more projections are needed.
+An audit of a share of the vectors against brute force decides whether more projections are needed.
 
 Lists stop growing at a fixed length, so that a huge group of near copies is never spelled out in pairs. Its members
 keep a random choice of their links, and the links among them are then counted exactly. Components do not depend on
@@ -12,12 +12,12 @@ that choice: each comparison ties the vectors that its links connect to one anch
 import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom.functions.chance import uniform
@@ -29,6 +29,7 @@ from hitloom.llm.vectors import SLICE_VECTORS, DenseGroups, by_dimension, unit_v
 PROJECTIONS = 12
 BLOCK_VECTORS = 256
 LONGEST_LIST = 128
+AUDIT_BLOCK_VECTORS = 8192
 # Descent has converged when a pass adds less than this share of links.
 CONVERGED = 0.001
 
@@ -108,6 +109,25 @@ def _count_links(probes: Broadcast, threshold: float, batches: Iterable[pa.Recor
                 yield pa.record_batch({"node": nodes, "links": linked.sum(axis=1)}).filter(linked.any(axis=1))
 
 
+@dataclass(frozen=True)
+class _Audit:
+    """The ``true_links`` of each audited ``node`` that has any. A ``complete`` audit left no node out."""
+
+    truth: DataFrame
+    complete: bool
+
+    def recall(self, found: DataFrame, longest: int | None = None) -> float | None:
+        """The share of the audited links that were found, or the mean share per audited node if that is lower.
+
+        At most ``longest`` links are expected of a node. An audit without links measures nothing and gives None,
+        unless it is complete and so proves that there is no link to miss.
+        """
+        links, expected = F.coalesce("links", F.lit(0)), F.least("true_links", F.lit(longest))
+        shares = F.sum(links) / F.sum(expected), F.avg(links / expected)
+        recall = self.truth.join(found, "node", "left").agg(F.least(*shares)).first()[0]
+        return 1.0 if recall is None and self.complete else recall
+
+
 @dataclass(frozen=True)
 class _Descent:
     """The steps over stored ``points`` (``node``, ``vector``). A graph has ``neighbours`` and ``links`` per node."""
@@ -165,28 +185,30 @@ class _Descent:
         join = partial(_join_neighbourhoods, self.threshold, self.list_size)
         return groups.select("members").mapInArrow(join, _PROPOSALS)
 
-    def true_links(self, audit_vectors: int) -> dict[int, int]:
-        """The exact number of links of those among ``audit_vectors`` nodes that have any, against all points."""
-        sample = self.points.orderBy(F.xxhash64("node")).limit(audit_vectors).toArrow().combine_chunks()
+    def audit(self, audit_vectors: int, audit_share: float) -> _Audit:
+        """Compare the ``audit_share`` of the nodes, and at least ``audit_vectors``, with all points, block by block."""
+        draw = F.xxhash64("node")
+        first = self.points.select(draw.alias("draw")).orderBy("draw").limit(audit_vectors)
+        by_share = F.lit(min(int(audit_share * 2**64), 2**64 - 1) - 2**63)
+        drawn = draw <= first.agg(F.greatest(F.max("draw"), by_share)).first()[0]
+        audited, total = self.points.agg(F.count_if(drawn), F.count("*")).first()
+        blocks = audited // AUDIT_BLOCK_VECTORS + 1
+        counts = (self._true_links(drawn & (F.pmod(draw, F.lit(blocks)) == block)) for block in range(blocks))
+        return _Audit(reduce(lambda some, more: some.union(more), counts), audited == total)
+
+    def _true_links(self, chosen: Column) -> DataFrame:
+        """The exact number of links of those among the ``chosen`` nodes that have any, against all points."""
+        sample = self.points.where(chosen).toArrow().combine_chunks()
         probes = [(rows["node"].to_numpy(), units) for rows, units in by_dimension(sample.to_batches())]
-        count = partial(_count_links, share(self.points.sparkSession, probes), self.threshold)
-        return dict(self.points.mapInArrow(count, "node long, links long").groupBy("node").sum("links").collect())
-
-
-def _recall(graph: DataFrame, truth: dict[int, int]) -> float:
-    """The share of the audited links that were found, or the mean share per audited node if that is lower."""
-    if not truth:
-        return 1.0
-    audited = graph.where(f"node IN ({', '.join(map(str, truth))})").select("node", "links").collect()
-    overall = sum(links for _, links in audited) / sum(truth.values())
-    return min(overall, sum(links / truth[node] for node, links in audited) / len(truth))
+        shared = share(self.points.sparkSession, probes)
+        counts = self.points.mapInArrow(partial(_count_links, shared, self.threshold), "node long, links long")
+        truth = stored(counts.groupBy("node").agg(F.sum("links").alias("true_links")), "audited-links")
+        shared.unpersist()
+        return truth
 
 
-def _descend(
-    descent: _Descent, truth: dict[int, int], target_recall: float, max_passes: int
-) -> tuple[DataFrame, DataFrame]:
+def _descend(descent: _Descent, audit: _Audit, target_recall: float, max_passes: int) -> tuple[DataFrame, DataFrame]:
     """The last graph, and ties (``node``, ``other``) that connect just what the links of all passes connect."""
-    listable = {node: min(links, LONGEST_LIST) for node, links in truth.items()}
     graph = descent.merge(None, descent.project(0))
     anchored = graph.select("node", "anchors")
     links, converged = graph.agg(F.sum("links")).first()[0] or 0, False
@@ -196,7 +218,7 @@ def _descend(
         anchored = anchored.union(graph.select("node", "anchors"))
         before, links = links, graph.agg(F.sum("links")).first()[0] or 0
         converged = links - before <= CONVERGED * links
-        if converged and _recall(graph, listable) >= target_recall:
+        if converged and (audit.recall(graph, LONGEST_LIST) or 0) >= target_recall:
             break
     return graph, anchored.selectExpr("node", "explode(anchors) AS other")
 
@@ -231,12 +253,13 @@ class NearDuplicates:
 
     ``vectors`` has one row per input row: its id, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id that links reach) and ``kept`` (true for the first row of each component). ``pairs`` has ``id_a``,
-    ``id_b`` and ``cosine``, where the first of equal vectors stands in for all. ``recall`` is the audit's result.
+    ``id_b`` and ``cosine``, where the first of equal vectors stands in for all. ``recall`` is the audit's result,
+    or None if it is unmeasured because only some vectors were audited and none of them has a link.
     """
 
     vectors: DataFrame
     pairs: DataFrame
-    recall: float
+    recall: float | None
 
 
 def _members(embeddings: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -259,12 +282,15 @@ def find_near_duplicates(
     max_passes: int = 12,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    audit_share: float = 0.02,
 ) -> NearDuplicates:
     """Link vectors whose cosine, in double precision, is at least ``threshold``; no link is below it.
 
-    Passes go on until they add no links and ``audit_vectors`` vectors, compared with all rows, show
-    ``target_recall``. If ``max_passes`` do not get there, a warning gives the recall reached. Exact copies are
-    searched once, and every row and task stays bounded however large a group of near copies is.
+    Passes go on until they add no links and an audit shows ``target_recall``. It compares the ``audit_share`` of the
+    vectors, and at least ``audit_vectors``, with all rows, so its cost grows with the square of a large table. If
+    ``max_passes`` do not get there, a warning gives the recall reached. If the audit measures nothing, all passes are
+    used and a warning says so. Exact copies are searched once, and every row and task stays bounded however large a
+    group of near copies is.
 
     Vectors that are null, empty or zero, or that hold a null or non-finite component, link with nothing; nor do
     vectors of different lengths link. Rows that repeat an id are separate vectors, and null ids rank after all others.
@@ -272,11 +298,13 @@ def find_near_duplicates(
     """
     members = _members(embeddings, id_column, vector_column)
     descent = _Descent(members.where("vector IS NOT NULL").select("node", "vector"), threshold, list_size)
-    truth = descent.true_links(audit_vectors)
-    graph, ties = _descend(descent, truth, target_recall, max_passes)
+    audit = descent.audit(audit_vectors, audit_share)
+    graph, ties = _descend(descent, audit, target_recall, max_passes)
     grouped = stored(with_components(members.drop("vector"), ties), "vector-groups")
     links, counts = _all_links(descent, graph, grouped.where("row = node").select("node", "copies", "root"))
-    if (recall := _recall(counts, truth)) < target_recall:
+    if (recall := audit.recall(counts)) is None:
+        warnings.warn("Recall is unmeasured: no audited vector has a link", stacklevel=2)
+    elif recall < target_recall:
         warnings.warn(f"Audited recall is {recall:.3f} after {max_passes} passes", stacklevel=2)
 
     counted = grouped.join(counts, "node", "left").withColumn("n_links", F.expr("copies - 1 + nvl(linked_rows, 0)"))

@@ -84,6 +84,27 @@ def test_a_single_pair_joins_two_groups_too_dense_to_list(spark, size):
     assert in_order(rows) == in_order((node, links, 0, node == 0) for node, links in enumerate(degrees))
 
 
+def test_an_audit_without_links_leaves_recall_unmeasured_and_the_search_goes_on(spark, monkeypatch):
+    attempts, project = [], neighbours._Descent.project
+    monkeypatch.setattr(neighbours._Descent, "project", lambda self, step: attempts.append(step) or project(self, step))
+    vectors = clusters([1] * 200 + [2], noise=0.1)
+    with pytest.warns(UserWarning, match="unmeasured"):
+        table = embeddings(spark, list(enumerate(vectors.tolist())))
+        result = find_near_duplicates(table, audit_vectors=4, max_passes=2)
+    assert (result.recall, attempts) == (None, [0, 2])
+    assert {(a, b) for a, b, _ in result.pairs.collect()} == true_links(vectors)
+
+
+def test_the_audit_grows_with_the_table_and_is_exact_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "AUDIT_BLOCK_VECTORS", 32)
+    rows = list(enumerate(clusters([3] * 1000, noise=0.01).tolist()))
+    points = spark.createDataFrame(rows, "node long, vector array<double>")
+    audit = neighbours._Descent(points, 0.9, 8).audit(audit_vectors=4, audit_share=0.02)
+    nodes, links = zip(*audit.truth.collect())
+    assert 40 <= len(set(nodes)) == len(nodes) <= 80
+    assert set(links) == {2} and not audit.complete
+
+
 def test_odd_rows_and_a_large_group_of_copies(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     copies = [(100 + number, [0.0, -1.0]) for number in range(2000)]
