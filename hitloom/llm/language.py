@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.llm.arrays import bounds_of, owners_of, ranges, sums_of
+from hitloom.llm.arrays import bounds_of, owners_of, ranges, sums_of, to_lists
 from hitloom.llm.frames import share, with_computed
 from hitloom.llm.sampling import bounded_sample
 
@@ -23,8 +23,6 @@ DIMENSIONS = 16
 MAX_LANGUAGES = 1000
 
 _SPACE = ord(" ")
-# A training document is described by so many excerpts of so many characters, spread over its whole text.
-_EXCERPTS, _EXCERPT_CHARACTERS = 8, 32
 _BATCH_DOCUMENTS, _BATCH_CHARACTERS, _STEPS, _RATE = 32, 16, 1500, 4.0
 
 
@@ -56,12 +54,12 @@ def _subwords(characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return buckets
 
 
-def _excerpts(chunk: pa.RecordBatch) -> dict:
+def _excerpts(excerpts: int, excerpt_characters: int, chunk: pa.RecordBatch) -> dict:
     characters, bounds, has_letter = _characters(chunk["text"])
     sizes = np.diff(bounds)
-    taken = np.minimum(sizes, _EXCERPTS * _EXCERPT_CHARACTERS) * has_letter
+    taken = np.minimum(sizes, excerpts * excerpt_characters) * has_letter
     text, step = owners_of(bounds_of(taken)), ranges(np.zeros_like(taken), taken)
-    skipped = (sizes - taken)[text] * (step // _EXCERPT_CHARACTERS + 1) // (_EXCERPTS + 1)
+    skipped = (sizes - taken)[text] * (step // excerpt_characters + 1) // (excerpts + 1)
     parts = np.split(characters[bounds[text] + step + skipped].astype("<u4"), bounds_of(taken)[1:-1])
     return {"text": pa.array([part.tobytes().decode("utf-32-le") for part in parts])}
 
@@ -109,8 +107,8 @@ class LanguageModel:
         """Calibrated chances of all languages, from the mean logits and the lengths of texts."""
         return _softmax(logits * (self.sharpness * sizes / (sizes + self.half_length))[:, None])
 
-    def calibrated(self, logits: np.ndarray, sizes: np.ndarray, labels: np.ndarray, error_cost: float) -> Self:
-        """The model with the likeliest scaling of unseen examples, and the threshold that costs the least on them."""
+    def scaled(self, logits: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> Self:
+        """The model with the likeliest scaling of unseen examples."""
 
         def loss(model: Self) -> float:
             # A little of each label is spread over all languages, or separable examples would ask for certainty.
@@ -118,16 +116,19 @@ class LanguageModel:
             return -(1 - doubt) * logs[np.arange(len(labels)), labels].mean() - doubt * logs.mean()
 
         scalings = product(2.0 ** np.arange(-2, 5, 0.5), 2.0 ** np.arange(9))
-        best = min((replace(self, sharpness=sharp, half_length=half) for sharp, half in scalings), key=loss)
-        chances = best.chances(logits, sizes)
+        return min((replace(self, sharpness=sharp, half_length=half) for sharp, half in scalings), key=loss)
+
+    def calibrated(self, logits: np.ndarray, sizes: np.ndarray, labels: np.ndarray, error_cost: float) -> Self:
+        """The model with the rejection threshold that costs the least on unseen examples."""
+        chances = self.chances(logits, sizes)
         scores, wrong = chances.max(axis=1), chances.argmax(axis=1) != labels
         thresholds = np.linspace(0.5, max(0.5, 1 - 1 / error_cost), 11)
         costs = [np.where(scores < threshold, 1, error_cost * wrong).sum() for threshold in thresholds]
-        return replace(best, threshold=float(thresholds[np.argmin(costs)]))
+        return replace(self, threshold=float(thresholds[np.argmin(costs)]))
 
 
-def _training_sample(labelled: DataFrame, max_train_docs: int) -> pa.Table:
-    """The ``lang`` and excerpts from the ``text`` of up to ``max_train_docs`` rows, with an equal allowance for each language."""
+def _training_sample(labelled: DataFrame, max_train_docs: int, excerpts: int, excerpt_characters: int) -> pa.Table:
+    """Up to ``max_train_docs`` rows with excerpts as their ``text``, with an equal allowance for each ``lang``."""
     counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
@@ -135,11 +136,30 @@ def _training_sample(labelled: DataFrame, max_train_docs: int) -> pa.Table:
     share_of = F.create_map(*shares).cast("map<string, double>")[F.col("lang")]
 
     def describe(drawn: DataFrame) -> DataFrame:
-        return with_computed(drawn, _excerpts, "text string", text="text").where("text != ''")
+        shorten = partial(_excerpts, excerpts, excerpt_characters)
+        return with_computed(drawn, shorten, "text string", text="text").where("text != ''")
 
     return bounded_sample(labelled, F.col("text"), share_of, max_train_docs, describe).toArrow()
 
 
+def _measure(shared: Broadcast, chunk: pa.RecordBatch) -> dict:
+    characters, bounds, _ = _characters(chunk["text"])
+    logits = _mean_logits(shared.value, _subwords(characters, bounds), bounds)
+    return {"logits": to_lists(logits.ravel(), np.arange(len(bounds)) * logits.shape[1]), "size": np.diff(bounds)}
+
+
+def _whole_examples(labelled: DataFrame, chosen: pa.Table, votes: np.ndarray) -> tuple:
+    """The mean logits, lengths and labels of the whole texts that are ``chosen`` by ``lang`` and ``digest``."""
+    spark = labelled.sparkSession
+    texts = labelled.join(F.broadcast(spark.createDataFrame(chosen)), ["lang", "digest"])
+    measure = partial(_measure, share(spark, np.asfortranarray(votes)))
+    measured = with_computed(texts, measure, "logits array<double>, size long", text="text").drop("lang", "text")
+    rows = measured.dropDuplicates(["label", "digest"]).toArrow()
+    rows = rows.sort_by([("label", "ascending"), ("digest", "ascending")])
+    logits = rows["logits"].combine_chunks().flatten().to_numpy().reshape(len(rows), votes.shape[1])
+    return logits, rows["size"].to_numpy(), rows["label"].to_numpy()
+
+
 def fit_language_model(
     docs: DataFrame,
     max_train_docs: int = 8000,
@@ -147,14 +167,22 @@ def fit_language_model(
     seed: int = 0,
     label_column: str = "lang",
     text_column: str = "text",
+    excerpts: int = 8,
+    excerpt_characters: int = 32,
 ) -> LanguageModel:
     """Train on at most ``max_train_docs`` distinct labelled texts, of which a fifth only calibrate.
 
+    Training sees each text through so many ``excerpts`` of ``excerpt_characters`` each, spread over its length, and
+    sees it whole if it is no longer than they are together. Rejection is calibrated on whole texts, as it is applied.
+
     ``error_cost`` is the cost of a wrong answer in rejections. Rows with a null label or without a letter are not
     used; if none is left, the model knows only ``und``.
     """
+    if min(excerpts, excerpt_characters) < 1:
+        raise ValueError("excerpts and excerpt_characters must be at least 1")
     labelled = docs.select(F.col(label_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
-    sample = _training_sample(labelled.where("lang IS NOT NULL"), max_train_docs).sort_by("lang")
+    labelled = labelled.where("lang IS NOT NULL").withColumn("digest", F.xxhash64("text"))
+    sample = _training_sample(labelled, max_train_docs, excerpts, excerpt_characters).sort_by("lang")
     if not len(sample):
         return LanguageModel((UNDETERMINED,), np.zeros((1 << BUCKET_BITS, 1), np.float32), np.zeros((1, 1), np.float32))
     languages, firsts, labels = np.unique(sample["lang"].to_numpy(), return_index=True, return_inverse=True)
@@ -165,12 +193,15 @@ def fit_language_model(
     if not spared.any():
         return model
 
+    votes = model.embeddings @ model.weights
+    chosen = sample.select(["lang", "digest"]).append_column("label", pa.array(labels)).filter(spared)
+    whole = _whole_examples(labelled, chosen, votes)
     # Each spared document is also judged by a few of its characters, to learn how little a short text proves.
     lengths = np.minimum(sizes[spared, None], 4 ** np.arange(1, 5))
     places = ranges(np.repeat(starts[spared], lengths.shape[1]), lengths.ravel())
-    votes = model.embeddings @ model.weights
     logits = _mean_logits(votes, subwords[places].T, bounds_of(lengths.ravel()))
-    return model.calibrated(logits, lengths.ravel(), np.repeat(labels[spared], lengths.shape[1]), error_cost)
+    short = logits, lengths.ravel(), np.repeat(labels[spared], lengths.shape[1])
+    return model.scaled(*map(np.concatenate, zip(whole, short))).calibrated(*whole, error_cost)
 
 
 def _mean_logits(votes: np.ndarray, subwords: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitloom.llm import queries
-from hitloom.llm.language import fit_language_model, identify_language
+from hitloom.llm.language import LanguageModel, fit_language_model, identify_language
 from hitloom.llm.sampling import bounded_sample
 from tests.llm.corpus import frame, in_order, odd_docs, table_rows
 
@@ -47,6 +47,34 @@ def test_the_whole_text_decides(spark, model, data_dir):
     assert identify_language(frame(spark, [(1, english[:20_000] + german)]), model).first().lang_pred == "de"
 
 
+def two_alphabets(spark):
+    # Both languages are made up for the test. Every text occurs twice.
+    words = {"aa": "abc bca", "zz": "xyz zyx"}
+    rows = [(lang, " ".join([pair] * repeats)) for lang, pair in words.items() for repeats in range(200, 210)]
+    return spark.createDataFrame(rows * 2, "lang string, text string")
+
+
+def test_rejection_is_calibrated_on_the_scores_of_whole_texts(spark, monkeypatch):
+    seen, calibrated, docs = [], LanguageModel.calibrated, two_alphabets(spark)
+    with monkeypatch.context() as patch:
+        patch.setattr(LanguageModel, "calibrated", lambda self, *given: seen.extend(given) or calibrated(self, *given))
+        fitted = fit_language_model(docs)
+    logits, sizes, labels, _ = seen
+    assert sizes.min() > 1600
+    assert labels.tolist() == [0, 0, 1, 1]
+    scores = {(row.lang, len(row.text) + 2): row.score for row in identify_language(docs, fitted).collect()}
+    expected = [scores[fitted.languages[label], size] for label, size in zip(labels, sizes)]
+    assert fitted.chances(logits, sizes).max(axis=1) == pytest.approx(expected)
+
+
+def test_the_excerpts_decide_how_much_of_a_text_training_sees(spark):
+    docs = two_alphabets(spark)
+    little, much = (fit_language_model(docs, excerpts=1, excerpt_characters=size) for size in (2, 2000))
+    assert little.embeddings.any(axis=1).sum() < much.embeddings.any(axis=1).sum()
+    with pytest.raises(ValueError, match="at least 1"):
+        fit_language_model(docs, excerpt_characters=0)
+
+
 def test_without_labels_everything_is_undetermined_and_an_empty_table_stays_empty(spark):
     unlabelled = frame(spark, [(1, "some words")]).withColumn("lang", F.lit(None))
     model = fit_language_model(unlabelled)
