@@ -96,7 +96,7 @@ _GENERATORS = (
     _Generator("secret", r"(?<![\w+-])(?=[A-Za-z_+-]*+[0-9])[\w+-]{20,}+"),
 )
 _TRIGGER = re.compile(TRIGGER)
-_SHORTEST, _LONGEST = 7, 256
+_SHORTEST = 7
 
 
 def _triggered_lines(text: str) -> Iterator[tuple[int, int]]:
@@ -107,13 +107,13 @@ def _triggered_lines(text: str) -> Iterator[tuple[int, int]]:
 
 
 def propose(text: str) -> list[Candidate]:
-    """All base spans, and the overlapping proposals of plausible length that no base span contains."""
+    """All base spans, and the overlapping proposals that are not too short and that no base span contains."""
     found = {
         candidate
         for line in _triggered_lines(text)
         for generator in _GENERATORS
         for candidate in generator.propose(text, *line)
-        if candidate.base or _SHORTEST <= candidate.end - candidate.start <= _LONGEST
+        if candidate.base or candidate.end - candidate.start >= _SHORTEST
     }
     kept, base_end = [], 0
     for candidate in sorted(found, key=lambda span: (span.start, not span.base, span)):

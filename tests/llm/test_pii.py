@@ -1,6 +1,8 @@
 """All addresses, numbers and keys in this file are made up for the tests."""
 
+from base64 import urlsafe_b64encode
 from hashlib import sha256
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -68,6 +70,15 @@ def test_format_and_context_decide_what_is_added(spark, model):
     assert rows[0].pii_spans == [("email", 7, 22, True, 1.0), ("ip", 28, 36, True, 1.0)]
 
 
+@pytest.mark.parametrize("length", [257, 342, 100_000])
+def test_a_long_secret_is_redacted_whole(spark, model, length):
+    # The token is made up for the test.
+    token = urlsafe_b64encode(Random(length).randbytes(length)).decode()[:length]
+    row = redact_personal_data(frame(spark, [(1, f'set token = "{token}" first')]), model).first()
+    assert [span[:4] for span in row.pii_spans] == [("secret", 13, 13 + length, False)]
+    assert row.text == 'set token = "<SECRET>" first'
+
+
 def test_precision_and_recall_on_unseen_examples(spark, model):
     texts, marks = zip(*marked_examples([" ".join(prose(seed, 30)) for seed in range(500, 600)], 1500, seed=7))
     rows = redact_personal_data(frame(spark, list(enumerate(texts))), model).collect()
