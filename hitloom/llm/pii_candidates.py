@@ -11,7 +11,7 @@ KINDS = (*BASE_KINDS, "national_id", "iban", "secret")
 CONTEXT_CHARACTERS = 40
 
 # Every candidate holds one of these, so a text without them needs no further look.
-TRIGGER = r"[0-9@]|[\[({] ?(?i:at) ?[\])}]| (?i:dot) "
+TRIGGER = r"[0-9@]|[\[({] ?(?i:at|dot) ?[\])}]| (?i:dot) | (?i:at) [A-Za-z0-9-]+\.[A-Za-z0-9-]"
 
 # Words that announce each kind of personal data, and those that announce a harmless number or code.
 CUES = {

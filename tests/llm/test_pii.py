@@ -2,7 +2,9 @@
 
 from base64 import urlsafe_b64encode
 from hashlib import sha256
+from itertools import product
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -29,6 +31,16 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
     assert sorted(span[:3] for span in propose(text) if span.base) == sorted(base_spans(text))
 
 
+def test_the_prefilter_hides_no_candidate():
+    ats = [" at ", " AT ", " @ ", "@", "[at]", " ( At ) ", "{at} ", " "]
+    dots = [".", " dot ", " DOT ", "[dot]", " [dot] ", " ( Dot ) ", "{dot} ", ". "]
+    parts = product(["kim", "line 1\nkim.lee"], ats, ["example", "-", "x" * 63], dots, ["com", "co.uk\nlast line"])
+    texts = list(map("".join, parts))
+    with patch("hitloom.llm.pii_candidates._triggered_lines", lambda text: [(0, len(text))]):
+        unfiltered = list(map(propose, texts))
+    assert sum(propose(text) != spans for text, spans in zip(texts, unfiltered)) == 0
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a-", "a@", "+1", "+1(", "a:1"])
 def test_long_runs_take_linear_time(unit):
     assert propose(unit * 100_000 + " x@example.com")[-1].kind == "email"
@@ -70,6 +82,11 @@ def test_format_and_context_decide_what_is_added(spark, model):
     assert rows[0].pii_spans == [("email", 7, 22, True, 1.0), ("ip", 28, 36, True, 1.0)]
 
 
+@pytest.mark.parametrize("address", ["kim at example.com", "kim at example [dot] com"])
+def test_a_disguised_address_needs_nothing_else_on_its_line(spark, model, address):
+    assert redact_personal_data(frame(spark, [(1, f"mail {address} now")]), model).first().text == "mail <EMAIL> now"
+
+
 @pytest.mark.parametrize("length", [257, 342, 100_000])
 def test_a_long_secret_is_redacted_whole(spark, model, length):
     # The token is made up for the test.
