@@ -13,7 +13,7 @@ from hitloom.concurrency import run_together
 from hitloom.queries import intake_sql, live_sql, navigation_sql, visitors_sql
 from hitloom.queries.inputs import LAYOUTS, table_path
 from hitloom.skew import blocks
-from hitloom.sources import delimited
+from hitloom.sources import delimited, files
 from hitloom.sources.versioned import VersionedTable
 from hitloom.streaming import jobs, profiles
 from hitloom.streaming.feeds import Arrivals, Feed, replay
@@ -160,3 +160,16 @@ def test_a_csv_stream_doubles_no_row_after_a_crash(spark, tmp_path):
     written = jobs.stream_clean_hits(spark, Feed(str(folder), files_per_batch=1), str(output))
     assert sorted(written["live_events"].select("hit_number").collect()) == [(1,), (2,)]
     assert written["live_rejected_hits"].select("reasons").collect() == [("bad_hit_number",)]
+
+
+def test_a_replay_has_more_state_partitions_than_cores_only_once_they_are_filled(
+    spark, tmp_path, monkeypatch, configure
+):
+    cores, table = max(spark.sparkContext.defaultParallelism, 4), str(tmp_path / "table")
+    rows = spark.range(100 * cores, numPartitions=3)
+    rows.write.parquet(table)
+    configure("spark.sql.shuffle.partitions", 100 * cores)
+    monkeypatch.setattr("hitloom.streaming.feeds._ROWS_WORTH_A_TASK", 1)
+    assert replay(spark, table, rows.schema).state_partitions == cores
+    monkeypatch.setattr("hitloom.streaming.feeds._ROWS_PER_STATE_PARTITION", 50)
+    assert replay(spark, table, rows.schema).state_partitions == 2 * cores
