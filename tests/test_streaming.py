@@ -173,3 +173,20 @@ def test_a_replay_has_more_state_partitions_than_cores_only_once_they_are_filled
     assert replay(spark, table, rows.schema).state_partitions == cores
     monkeypatch.setattr("hitloom.streaming.feeds._ROWS_PER_STATE_PARTITION", 50)
     assert replay(spark, table, rows.schema).state_partitions == 2 * cores
+
+
+@pytest.mark.parametrize("name", ["live_funnel"])
+def test_totals_are_corrected_from_a_passing_copy_of_the_batch(spark, tmp_path, monkeypatch, name):
+    job, source, statement = STREAMS[name]
+    rows, copies, replace = [event("long:1", hit) for hit in (1, 2, 5000)], [], VersionedTable.replace
+    builders.store(tmp_path / "feed" / "0.parquet", rows, schemas.EVENTS)
+
+    def noting(table, totals, version):
+        copies.extend(path for path in totals.inputFiles() if "/batch-" in path)
+        return replace(table, totals, version)
+
+    monkeypatch.setattr(VersionedTable, "replace", noting)
+    written = job(spark, Feed(str(tmp_path / "feed")), str(tmp_path / "out"))
+    expected = duckdb_over(builders.store_folder(tmp_path / "all", **{source: rows}))
+    assert_same_rows(written[name], expected.sql(statement).to_arrow_table())
+    assert copies and not any(files.exists(spark, path) for path in copies)
