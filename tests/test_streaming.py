@@ -175,7 +175,7 @@ def test_a_replay_has_more_state_partitions_than_cores_only_once_they_are_filled
     assert replay(spark, table, rows.schema).state_partitions == 2 * cores
 
 
-@pytest.mark.parametrize("name", ["live_funnel"])
+@pytest.mark.parametrize("name", ["live_funnel", "live_transitions"])
 def test_totals_are_corrected_from_a_passing_copy_of_the_batch(spark, tmp_path, monkeypatch, name):
     job, source, statement = STREAMS[name]
     rows, copies, replace = [event("long:1", hit) for hit in (1, 2, 5000)], [], VersionedTable.replace
