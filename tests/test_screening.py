@@ -9,7 +9,7 @@ from hitloom.plans import preprocess
 from tests import builders
 
 
-@pytest.mark.parametrize("job", [preprocess.preprocess])
+@pytest.mark.parametrize("job", [preprocess.preprocess, preprocess.report_quality])
 def test_a_large_export_is_checked_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, job):
     hits = [builders.raw_hit(user_id=str(user), hit_number=str(hit)) for user in range(1000) for hit in (1, 2)]
     export, sizes = builders.store(tmp_path / "hits.parquet", hits, schemas.RAW_HITS), []
