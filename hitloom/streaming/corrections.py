@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from hitloom.operators import funnel
 from hitloom.operators.reshape import stack
 from hitloom.skew.blocks import collect_in_order, hit_block
-from hitloom.skew.joins import lookup_join
 from hitloom.sources.versioned import VersionedTable
 from hitloom.streaming.feeds import evaluated_once
 
@@ -98,10 +97,14 @@ class CorrectedTotals:
             self.totals.replace(corrected.where(F.greatest(*counts, F.lit(0)) > 0), batch)
 
     def _seam_changes(self, blocks: DataFrame, batch: int) -> DataFrame:
-        """The outlines of the touched long sessions, joined less apart, as they are less as they were."""
+        """The outlines of the touched long sessions, joined less apart, as they are less as they were.
+
+        A shuffle has to gather each session's outlines anyway, so it also picks the sessions, and none is broadcast.
+        """
         fresh = self.outlines.upsert(blocks.select("session_id", "block", self.tally.outline.alias("notes")), batch)
         versions = {1: self.outlines.read(before=batch + 1), -1: self.outlines.read(before=batch)}
         both = stack(table.withColumn("sign", F.lit(sign)) for sign, table in versions.items() if table is not None)
-        theirs = lookup_join(both, fresh.select("session_id").distinct(), "session_id", "left_semi", "block")
-        joined = theirs.groupBy("session_id", "sign").agg(F.flatten(collect_in_order("block", "notes")).alias("notes"))
-        return joined.select("notes", "sign").union(theirs.select("notes", -F.col("sign")))
+        theirs = both.join(fresh.select("session_id").hint("merge"), "session_id", "left_semi")
+        gathered = theirs.groupBy("session_id", "sign").agg(collect_in_order("block", "notes").alias("parts"))
+        placed = gathered.selectExpr("sign", "posexplode(concat(array(flatten(parts)), parts)) AS (place, notes)")
+        return placed.selectExpr("notes", "if(place = 0, sign, -sign) AS sign")

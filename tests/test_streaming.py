@@ -190,3 +190,22 @@ def test_totals_are_corrected_from_a_passing_copy_of_the_batch(spark, tmp_path,
     expected = duckdb_over(builders.store_folder(tmp_path / "all", **{source: rows}))
     assert_same_rows(written[name], expected.sql(statement).to_arrow_table())
     assert copies and not any(files.exists(spark, path) for path in copies)
+
+
+def test_long_sessions_are_joined_up_without_a_broadcast(spark, tmp_path, monkeypatch):
+    job, source, statement = STREAMS["live_transitions"]
+    batches = [[event(f"long:{n}", hit) for n in range(20) for hit in hits] for hits in ((1, 5000), (2, 3000))]
+    for number, rows in enumerate(batches):
+        builders.store(tmp_path / "feed" / f"{number}.parquet", rows, schemas.EVENTS)
+    plans, replace = [], VersionedTable.replace
+
+    def noting(table, totals, version):
+        plans.append(totals._jdf.queryExecution().executedPlan().toString())
+        return replace(table, totals, version)
+
+    monkeypatch.setattr(VersionedTable, "replace", noting)
+    written = job(spark, Feed(str(tmp_path / "feed"), 1, state_partitions=1), str(tmp_path / "out"))
+    expected = duckdb_over(builders.store_folder(tmp_path / "all", **{source: batches[0] + batches[1]}))
+    assert_same_rows(written["live_transitions"], expected.sql(statement).to_arrow_table())
+    # One join for each version of the outlines; the first batch has no earlier one.
+    assert [(plan.count("LeftSemi"), plan.count("Broadcast")) for plan in plans] == [(1, 0), (2, 0)]
