@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitloom import schemas
-from hitloom.operators import quality, screening
+from hitloom.operators import audit, quality, screening
 from hitloom.plans import preprocess
 from tests import builders
+from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("job", [preprocess.preprocess, preprocess.report_quality])
@@ -24,3 +25,15 @@ def test_a_large_export_is_checked_in_tasks_of_bounded_size(spark, tmp_path, mon
     summary = dict(quality.report_summary(job(spark, export, str(tmp_path / "out"))["quality_report"]).collect())
     assert sum(sizes) == summary["clean_rows"] == 2000 and summary["clean_sessions"] == 1000
     assert max(sizes) <= 300
+
+
+def test_the_sessions_of_one_large_file_are_audited_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    hits = [builders.raw_hit(user_id=str(user), hit_number=str(hit)) for user in range(700) for hit in (1, 2, 2)]
+    hits += [builders.raw_hit(user_id=None)] * 2
+    raw = spark.read.parquet(builders.store(tmp_path / "hits.parquet", hits, schemas.RAW_HITS))
+    expected = audit.visit_details(raw)
+    monkeypatch.setattr(audit, "ROWS_PER_TASK", 200, raising=False)
+    visits = audit.visit_details(raw)
+    sizes = [rows for _, rows in visits.groupBy(F.spark_partition_id()).sum("event_count").collect()]
+    assert sum(sizes) == 2102 and max(sizes) <= 300
+    assert_same_rows(visits, expected)
